@@ -22,9 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    files, location = resolve(spark, pattern)
-    return len(files.globStatus(location) or ())
+def count_files(spark: SparkSession, folder: str, name_glob: str) -> int:
+    files, location = resolve(spark, folder)
+    if not files.exists(location):
+        return 0
+    return len(files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(name_glob)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,26 +7,27 @@ Every subject gets a level and every assay an offset, so as to minimise, over al
 The best level is the subject's mean potency less its mean offset. With that put in, the offsets
 solve one sparse equation per assay, in which only shared subjects occur:
 
-    (shared rows + ridge * all rows) * offset = excess + echo
+    weight * offset = excess + echo,    weight = shared rows + ridge * all rows
 
 ``excess`` sums how far the assay's rows lie above their subjects' means, and ``echo`` sums those
 subjects' mean offsets. One sweep over the shared readings evaluates the right-hand side.
 """
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.assay_network import comparable_rows, shared_readings
-from assaylake.operators.joins import lookup_join
+from assaylake.operators.joins import salted_join
 from assaylake.operators.skew import HotKeys
 from assaylake.schemas import SUBJECT
 from assaylake.scratch import Staged
 
+_MAX_SWEEPS_PER_PLAN = 12
 
-def assay_bias(activities: DataFrame, ridge: float = 0.25, tolerance: float = 0.004) -> DataFrame:
+
+def assay_bias(activities: DataFrame, ridge: float = 0.25, tolerance: float = 0.005) -> DataFrame:
     """``(assay_id, n_rows, bias_factor)``, the factor being 10 to the power of the offset.
 
     Sweeps go on until every factor is provably within the relative ``tolerance`` of the optimum.
@@ -35,78 +36,88 @@ def assay_bias(activities: DataFrame, ridge: float = 0.25, tolerance: float = 0.
     if ridge <= 0 or tolerance <= 0:
         raise ValueError("ridge and tolerance must be positive")
     sizes = comparable_rows(activities).groupBy("assay_id").agg(F.count("*").alias("n_rows"))
-    readings = shared_readings(activities, level=_mean_over_rows("reading"))
-    excess = F.col("n_rows") * (F.col("reading") - F.col("level"))
-    with Staged(readings.select(*SUBJECT, "assay_id", "n_rows", excess.alias("excess"))) as links:
-        offsets = _solve(links.rows, sizes, ridge, math.log10(1 + tolerance))
-    factor = F.pow(10.0, F.coalesce("offset", F.lit(0.0)))
+    readings = shared_readings(activities, level=_mean_over_rows("reading")).select(
+        F.to_json(F.array(*SUBJECT)).alias("subject"),
+        "assay_id",
+        "n_rows",
+        (F.col("n_rows") * (F.col("reading") - F.col("level"))).alias("excess"),
+    )
+    with Staged(readings) as shared, Staged(_links(shared.rows, sizes, ridge)) as links:
+        offsets = _solve(links.rows, ridge, math.log10(1 + tolerance))
+    factor = F.pow(10.0, F.coalesce("solved", F.lit(0.0)))
     calibrated = sizes.join(offsets, "assay_id", "left")
     return calibrated.select("assay_id", "n_rows", factor.alias("bias_factor"))
 
 
-def _solve(links: DataFrame, sizes: DataFrame, ridge: float, max_error: float) -> DataFrame:
-    hot_assays, hot_subjects = HotKeys(links, ["assay_id"]), HotKeys(links, SUBJECT)
-    # A plain sweep shrinks the largest error by this factor at least, which bounds the error that
-    # is left by the size of the sweep's largest step.
-    contraction = 1 / (1 + ridge)
-    error_bound = F.max(F.abs(F.col("solved") - F.col("guess"))) * contraction / (1 - contraction)
-
-    state = Staged(_first_sweep(links, sizes, ridge), error=error_bound)
-    for momentum in _chebyshev_weights(contraction):
-        if (state.stats["error"] or 0) <= max_error:
-            break
-        with state as last:
-            guesses = _extrapolate(last.rows, contraction, momentum)
-            state = Staged(_sweep(links, guesses, hot_assays, hot_subjects), error=error_bound)
-    return state.rows.select("assay_id", F.col("solved").alias("offset"))
+def _links(readings: DataFrame, sizes: DataFrame, ridge: float) -> DataFrame:
+    """The readings, and one link from each assay to a subject of its own.
 
-
-def _first_sweep(links: DataFrame, sizes: DataFrame, ridge: float) -> DataFrame:
-    """Each linked assay's equation, solved for the guess that all offsets are zero."""
-    shared = links.groupBy("assay_id").agg(
+    That link holds the assay's ``weight`` and ``excess``, and hands its guess back to it. A sweep
+    thus reads the guesses only once, and many sweeps form a plan that is a simple chain, in which
+    Spark shuffles the links once for all of them.
+    """
+    totals = readings.groupBy("assay_id").agg(
         F.sum("n_rows").alias("n_shared"), F.sum("excess").alias("excess")
     )
-    weight = F.col("n_shared") + ridge * F.col("n_rows")
-    return shared.join(sizes, "assay_id").select(
+    own = totals.join(sizes, "assay_id").select(
+        F.to_json(F.array("assay_id")).alias("subject"),
         "assay_id",
+        F.lit(1).alias("n_rows"),
         "excess",
-        weight.alias("weight"),
-        F.lit(0.0).alias("earlier_guess"),
-        F.lit(0.0).alias("guess"),
-        (F.col("excess") / weight).alias("solved"),
+        (F.col("n_shared") + ridge * F.col("n_rows")).alias("weight"),
     )
+    return own.unionByName(readings.drop("excess"), allowMissingColumns=True)
+
+
+def _solve(links: DataFrame, ridge: float, max_error: float) -> DataFrame:
+    """``(assay_id, solved)``, with no offset further than ``max_error`` from the optimum."""
+    hot_assays, hot_subjects = HotKeys(links, ["assay_id"]), HotKeys(links, ["subject"])
+    guess, change = F.col("guess"), F.col("solved") - F.col("guess")
+    # A sweep shrinks the largest error by 1 + ridge or more, so its largest change bounds the rest.
+    error_bound = F.coalesce(F.max(F.abs(change)), F.lit(0.0)) / ridge
+
+    state = links.where(F.col("weight").isNotNull()).select(
+        "assay_id", F.lit(0.0).alias("guess"), (F.col("excess") / F.col("weight")).alias("solved")
+    )
+    staged = Staged(state, error=error_bound)
+    while (error := staged.stats["error"]) > max_error:
+        with staged as start:
+            state = start.rows
+            for step in _chebyshev_steps(ridge, error / max_error):
+                guesses = state.select("assay_id", (guess + step * change).alias("guess"))
+                state = _sweep(links, guesses, hot_assays, hot_subjects)
+            staged = Staged(state, error=error_bound)
+    return staged.rows.select("assay_id", "solved")
 
 
 def _sweep(
-    links: DataFrame, state: DataFrame, hot_assays: HotKeys, hot_subjects: HotKeys
+    links: DataFrame, guesses: DataFrame, hot_assays: HotKeys, hot_subjects: HotKeys
 ) -> DataFrame:
-    """Solve every assay's equation with the echo of the current guesses."""
-    guessed = lookup_join(links, state.select("assay_id", "guess"), ["assay_id"], hot=hot_assays)
-    means = guessed.groupBy(*SUBJECT).agg(_mean_over_rows("guess").alias("mean_offset"))
-    echoes = (
-        lookup_join(links, means, SUBJECT, hot=hot_subjects)
+    """``(assay_id, guess, solved)``: every assay's equation, solved with the guesses' echo."""
+    guessed = salted_join(links, guesses, ["assay_id"], hot=hot_assays)
+    means = guessed.groupBy("subject").agg(_mean_over_rows("guess").alias("mean"))
+    is_own, mean = F.col("weight").isNotNull(), F.col("mean")
+    right_side = F.sum(F.when(is_own, F.col("excess")).otherwise(F.col("n_rows") * mean))
+    return (
+        salted_join(links, means, ["subject"], hot=hot_subjects)
         .groupBy("assay_id")
-        .agg(F.sum(F.col("n_rows") * F.col("mean_offset")).alias("echo"))
+        .agg(
+            F.max(F.when(is_own, mean)).alias("guess"),
+            (right_side / F.max("weight")).alias("solved"),
+        )
     )
-    solved = (F.col("excess") + F.col("echo")) / F.col("weight")
-    return state.join(echoes, "assay_id").withColumn("solved", solved).drop("echo")
 
 
-def _extrapolate(state: DataFrame, contraction: float, momentum: float) -> DataFrame:
-    """The next guess of Chebyshev's semi-iteration, which needs a quarter of the plain sweeps."""
-    earlier, guess = F.col("earlier_guess"), F.col("guess")
-    relaxed = guess + (F.col("solved") - guess) * 2 / (2 - contraction)
-    return state.withColumns(
-        {"earlier_guess": guess, "guess": earlier + momentum * (relaxed - earlier)}
-    )
-
+def _chebyshev_steps(ridge: float, reduction: float) -> list[float]:
+    """The step lengths that shrink the error by ``reduction`` in the fewest sweeps.
 
-def _chebyshev_weights(contraction: float) -> Iterator[float]:
-    spread = (contraction / (2 - contraction)) ** 2
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spread * weight / 4)
-        yield weight
+    They are the reciprocal Chebyshev nodes of the interval that holds the equations' eigenvalues,
+    and need about a quarter of the sweeps that steps of length 1 would.
+    """
+    lowest = ridge / (1 + ridge)
+    centre, radius = (1 + lowest) / 2, (1 - lowest) / 2
+    n = min(math.ceil(math.acosh(reduction) / math.acosh(centre / radius)), _MAX_SWEEPS_PER_PLAN)
+    return [1 / (centre + radius * math.cos(math.pi * (node + 0.5) / n)) for node in range(n)]
 
 
 def _mean_over_rows(column: str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from assaylake.functions.activities import has_invalid_number, lacks_required, row_checks
 from assaylake.operators.ordered import Groups, best_per_group, over_groups
 from assaylake.operators.records import conform, type_checked
-from assaylake.operators.skew import HotKeys
 from assaylake.schemas import ACTIVITY_FIELDS, CONTENT_FIELDS
 
 RECENCY = ("fetched_at", "delivery_id")
@@ -54,14 +53,16 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
     A revision is valid from its first delivery's ``fetched_at`` until the next revision's.
     """
     identified = deliveries.where(F.col("activity_id").isNotNull())
-    content, one = F.struct(*CONTENT_FIELDS), F.lit(1)
+    content = F.struct(*CONTENT_FIELDS)
+    is_original = (~F.col("delivery_id").eqNullSafe(F.col("earlier.delivery_id"))).cast("int")
 
     def revisions(rows: DataFrame, activities: Groups) -> DataFrame:
-        rows = activities.previous(rows, content, "earlier")
-        rows = activities.running_sum(rows, one, "place")
-        rows = activities.total(rows, one, "n_places")
-        starts = rows.where(~content.eqNullSafe(F.col("earlier")))
-        starts = activities.running_sum(starts, one, "revision_no")
+        delivery = F.struct("delivery_id", content.alias("content"))
+        rows = activities.previous(rows, delivery, "earlier")
+        rows = activities.running_sum(rows, is_original, "place")
+        rows = activities.total(rows, is_original, "n_places")
+        starts = rows.where(~content.eqNullSafe(F.col("earlier.content")))
+        starts = activities.running_sum(starts, F.lit(1), "revision_no")
         starts = activities.following(starts, F.struct("fetched_at", "place"), "next")
         end = F.coalesce(F.col("next.place"), F.col("n_places") + 1)
         return starts.select(
@@ -74,9 +75,10 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
             (end - F.col("place")).alias("n_deliveries"),
         )
 
-    once_each = conform(identified, *RECENCY).distinct()
-    hot = HotKeys(identified, ["activity_id"])
-    return over_groups(once_each, ["activity_id"], RECENCY, revisions, hot)
+    conformed = conform(identified, *RECENCY)
+    return over_groups(
+        conformed, ["activity_id"], RECENCY, revisions, merge_ties=lambda rows: rows.distinct()
+    )
 
 
 def changed_rows(

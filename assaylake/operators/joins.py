@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import HotKeys, estimated_bytes
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 250_000
@@ -53,7 +53,7 @@ def salted_join(
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return equi_join(rows, lookup, keys, how, null_safe=null_safe)
-    n_salts = F.when(hot.contain_row(), hot.splits_of_largest()).otherwise(1)
+    n_salts = hot.n_splits()
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return equi_join(salted, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
@@ -113,5 +113,4 @@ def equi_join(
 
 def _is_below_broadcast_threshold(lookup: DataFrame) -> bool:
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()

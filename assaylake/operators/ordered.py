@@ -83,19 +83,21 @@ def over_groups(
     order: Sequence[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
     hot: HotKeys | None = None,
+    merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Apply ``compute(rows, groups)`` to the ordinary and to the hot groups, and unite the two.
 
-    ``order`` is ascending and must tell the rows of a group apart. ``compute`` may filter rows and
-    add columns between its calls to ``groups``, but may drop columns only after the last one.
+    ``order`` is ascending. Rows that tie in it cannot be cut apart, so where there may be many,
+    ``merge_ties`` must reduce those of the hot groups to one. ``compute`` may filter rows and add
+    columns between its calls to ``groups``, but may drop columns only after the last one.
     """
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return compute(rows, Groups(keys, order))
-    ranges = rows.where(hot.contain_row()).repartitionByRange(hot.splits_of_all(), *keys, *order)
+    ranges = merge_ties(rows.where(hot.is_hot())).repartitionByRange(hot.n_tasks(), *keys, *order)
     # Spark draws new range bounds on every execution, so the slices are fixed by writing them.
     slices = Staged(ranges.withColumn("_slice", F.spark_partition_id())).rows
-    ordinary = compute(rows.where(~hot.contain_row()), Groups(keys, order))
+    ordinary = compute(rows.where(~hot.is_hot()), Groups(keys, order))
     return ordinary.unionByName(compute(slices, _SlicedGroups(keys, order)).drop("_slice"))
 
 

@@ -1,6 +1,6 @@
 """Parsing and auditing tables of page files: ``(feed_id or batch_id, file_name, body)``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ def page_files(files: DataFrame) -> DataFrame:
     return files.where(is_page_file(F.col("file_name")))
 
 
-def parse_raw_pages(files: DataFrame, source_keys: Mapping[str, str] | None = None) -> DataFrame:
+def parse_raw_pages(
+    files: DataFrame, source_keys: Mapping[str, str] | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """``(feed_id, file_name, records)`` per raw page file; ``records`` is null if unreadable."""
-    records = page_json.raw_records(F.col("body"), source_keys)
-    return page_files(files).select("feed_id", "file_name", computed_once(records, "records"))
+    records = computed_once(page_json.raw_records(F.col("body"), source_keys), "records")
+    return page_files(files).select("feed_id", "file_name", *carried, records)
 
 
 def parse_silver_pages(files: DataFrame) -> DataFrame:

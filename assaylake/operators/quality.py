@@ -117,7 +117,7 @@ def orphan_keys(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
             F.col("count").alias("n_rows"),
         )
 
-    return reduce(DataFrame.unionByName, map(orphans, lookups))
+    return reduce(lambda found, more: found.unionByName(more), map(orphans, lookups))
 
 
 def reconcile_counts(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

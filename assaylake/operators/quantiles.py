@@ -41,11 +41,12 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group: its keys, ``n_rows`` and the named quantiles of its non-null values.
 
-    Equal values are counted before the shuffle. The quantiles are then read off the running
-    total of those counts, which is computed in slices for a hot group.
+    The quantiles are read off a running count of the rows in order of value. For a hot group,
+    equal values are counted before the shuffle and the running count is computed in slices.
     """
-    present = rows.where(F.col(value).isNotNull())
-    histogram = present.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+
+    def histogram(bins: DataFrame) -> DataFrame:
+        return bins.groupBy(*keys, value).agg(F.sum("_count").alias("_count"))
 
     def read_off(bins: DataFrame, groups: Groups) -> DataFrame:
         bins = groups.running_sum(bins, F.col("_count"), "_through")
@@ -53,4 +54,5 @@ def exact_quantiles(
         found = [quantile(value).alias(name) for name, quantile in quantiles.items()]
         return bins.groupBy(*keys).agg(F.sum("_count").alias("n_rows"), *found)
 
-    return over_groups(histogram, keys, [value], read_off, HotKeys(present, keys))
+    present = rows.where(F.col(value).isNotNull()).select(*keys, value, F.lit(1).alias("_count"))
+    return over_groups(present, keys, [value], read_off, merge_ties=histogram)

@@ -1,6 +1,7 @@
 """Find the keys that hold too many rows for one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.assaylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key that is not among this many heaviest holds less than this fraction of all rows.
+# A key that is not among this many heaviest holds less than one in this many of all rows.
 MAX_HOT_KEYS = 10_000
-MAX_SPLITS = 10_000
+MAX_TASKS = 20_000
 
 _PROBES_PER_HOT_KEY = 200
+_SPLIT_BASE = 8
 
 
 class HotKeys:
@@ -33,21 +35,24 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._sizes)
 
-    def contain_row(self) -> Column:
+    def is_hot(self) -> Column:
         """Whether a row's key is hot. Applies to any DataFrame that has the key columns."""
         return self._fingerprint.isin(list(self._sizes))
 
-    def splits_of_largest(self) -> int:
-        """The number of tasks that the heaviest key needs."""
-        return self._splits(max(self._sizes.values()))
-
-    def splits_of_all(self) -> int:
-        """The number of tasks that all hot keys need together."""
-        return self._splits(sum(self._sizes.values()))
-
-    def _splits(self, n_rows: float) -> int:
+    def n_splits(self) -> Column:
+        """Into how many parts a row's key should be split: 1, or a power of 8 that fits its size."""
+        tiers = defaultdict(list)
+        for key, size in self._sizes.items():
+            power = math.ceil(math.log(size / self._rows_per_task, _SPLIT_BASE))
+            tiers[min(_SPLIT_BASE**power, MAX_TASKS)].append(key)
+        cases = [F.when(self._fingerprint.isin(keys), splits) for splits, keys in tiers.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+    def n_tasks(self) -> int:
+        """The number of tasks over which to spread all hot keys together."""
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        return min(max(math.ceil(n_rows / self._rows_per_task), cores), MAX_SPLITS)
+        needed = math.ceil(sum(self._sizes.values()) / self._rows_per_task)
+        return min(max(needed, cores), MAX_TASKS)
 
     @cached_property
     def _fingerprint(self) -> Column:
@@ -57,9 +62,16 @@ class HotKeys:
 
     @cached_property
     def _sizes(self) -> dict[int, float]:
+        if estimated_bytes(self._rows) <= self._rows_per_task:
+            return {}
         fraction = min(1.0, _PROBES_PER_HOT_KEY / self._rows_per_task)
-        probes = self._rows.select(self._fingerprint.alias("key")).sample(fraction, seed=0)
-        counts = probes.groupBy("key").count()
+        probes = self._rows.select(*self._keys).sample(fraction, seed=0)
+        counts = probes.groupBy(self._fingerprint).count()
         hot = counts.where(F.col("count") > self._rows_per_task * fraction)
         heaviest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         return {key: count / fraction for key, count in heaviest}
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a DataFrame's size. Starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,7 +15,7 @@ from assaylake.operators.quality import reconcile_counts
 from assaylake.plans.reporting import DataQualityError, describe_rows
 from assaylake.scratch import run_together
 from assaylake.sources.datasets import save_parquet
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import WRITTEN, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +71,16 @@ def upsert(silver: VersionedTable, deliveries: DataFrame, quarantine: str) -> Up
 
 def merge_actions(silver: VersionedTable, version_no: int) -> DataFrame:
     """The rows of a merged version, each marked 'kept', 'updated' or 'inserted' by that merge."""
-    key = ["activity_id"]
-    merged_ids = silver.changes(version_no).select(*key)
-    old_ids = lookup_join(silver.read(version_no - 1).select(*key), merged_ids, key, "left_semi")
-    mentions = merged_ids.unionByName(old_ids).groupBy(*key).count()
-    action = F.when(F.col("count") > 1, "updated").when(F.col("count") == 1, "inserted")
-    marked = lookup_join(silver.read(version_no), mentions, key, "left")
-    return marked.withColumn("merge_action", action.otherwise("kept")).drop("count")
+    key, rows = ["activity_id"], silver.read_marked(version_no)
+    merged, kept = rows.where(F.col(WRITTEN)), rows.where(~F.col(WRITTEN))
+    old_ids = silver.read(version_no - 1).select(*key)
+    updated = lookup_join(old_ids, merged.select(*key), key, "left_semi").distinct()
+    marked = merged.join(updated.withColumn("merge_action", F.lit("updated")), key, "left")
+    return (
+        kept.withColumn("merge_action", F.lit("kept"))
+        .unionByName(marked.fillna({"merge_action": "inserted"}))
+        .drop(WRITTEN)
+    )
 
 
 def write_snapshots(

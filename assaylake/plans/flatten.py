@@ -45,8 +45,8 @@ def flatten_feeds(
     ``combined`` (JSON Lines) and ``unreadable``. The raw JSON is parsed once for all of them.
     """
     with Staged(pages.parse_raw_pages(files, source_keys)) as parsed:
-        unreadable, n_unreadable = _report_unreadable(parsed.rows, output)
-        sound = lookup_join(parsed.rows, _ids(unreadable, "feed_id"), ["feed_id"], "left_anti")
+        unreadable, n_unreadable = _report(_unreadable(parsed.rows), output)
+        sound = _without_folders_of(unreadable, parsed.rows, "feed_id")
         silver_pages, records = run_together(
             files.sparkSession,
             lambda: _save_pages(sound, output),
@@ -59,31 +59,31 @@ def export_pages(
     files: DataFrame, output: str, source_keys: Mapping[str, str] | None = None
 ) -> Export:
     """Re-encode each readable raw page as a Silver JSON array, whatever its feed's other files."""
-    with Staged(pages.parse_raw_pages(files, source_keys)) as parsed:
-        saved, report = run_together(
-            files.sparkSession,
-            lambda: _save_pages(parsed.rows.where(F.col("records").isNotNull()), output),
-            lambda: _report_unreadable(parsed.rows, output),
-        )
-    return Export(saved, *report)
+    readable = pages.parse_raw_pages(files, source_keys).where(F.col("records").isNotNull())
+    saved = _save_pages(readable, output)
+    names = pages.page_files(files).select("feed_id", "file_name")
+    return Export(saved, *_report(names.join(saved, names.columns, "left_anti"), output))
 
 
 def combine_batches(files: DataFrame, output: str) -> Export:
     """Export each fully readable batch of Silver pages as numbered records in JSON Lines."""
     with Staged(pages.parse_silver_pages(files)) as parsed:
-        unreadable, n_unreadable = _report_unreadable(parsed.rows, output)
-        sound = lookup_join(parsed.rows, _ids(unreadable, "batch_id"), ["batch_id"], "left_anti")
+        unreadable, n_unreadable = _report(_unreadable(parsed.rows), output)
+        sound = _without_folders_of(unreadable, parsed.rows, "batch_id")
         records = _save_combined(pages.concatenate_pages(sound), output)
     return Export(records, unreadable, n_unreadable)
 
 
-def _ids(files: DataFrame, column: str) -> DataFrame:
-    return files.select(column).distinct()
+def _unreadable(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("records").isNull()).drop("records")
+
+
+def _without_folders_of(unreadable: DataFrame, parsed: DataFrame, folder_id: str) -> DataFrame:
+    return lookup_join(parsed, unreadable.select(folder_id).distinct(), [folder_id], "left_anti")
 
 
-def _report_unreadable(parsed: DataFrame, output: str) -> tuple[DataFrame, int]:
-    names = parsed.where(F.col("records").isNull()).drop("records")
-    saved = datasets.save_parquet(names, f"{output}/unreadable")
+def _report(unreadable: DataFrame, output: str) -> tuple[DataFrame, int]:
+    saved = datasets.save_parquet(unreadable, f"{output}/unreadable")
     report_rows(log, saved.n_rows, "page files are unreadable", saved.rows)
     return saved.rows, saved.n_rows
 

@@ -28,10 +28,7 @@ SILVER_TYPES = {**TEXT_TYPES, **dict.fromkeys(MEASUREMENT_FIELDS, "double")}
 TEXT_ACTIVITY = ", ".join(f"{name} {kind}" for name, kind in TEXT_TYPES.items())
 SILVER_ACTIVITY = ", ".join(f"{name} {kind}" for name, kind in SILVER_TYPES.items())
 
-DELIVERY = (
-    f"delivery_id bigint, {TEXT_ACTIVITY}, standard_relation string, activity_comment string, "
-    "fetched_at timestamp, landed_at timestamp"
-)
+DELIVERY = f"delivery_id bigint, {TEXT_ACTIVITY}, fetched_at timestamp, landed_at timestamp"
 RECORDED_CALL = (
     "feed_id bigint, page_offset bigint, attempt int, recorded_at timestamp, elapsed_ms int, "
     "network_error string, http_status int, body string"

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from assaylake import filesystem
 from assaylake.schemas import TABLES
@@ -42,6 +42,14 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*_as_struct(schema).names)
 
 
+def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A dataset from elsewhere. Raises if it lacks a column, which would read as all null."""
+    present = spark.read.parquet(path).columns
+    if absent := [name for name in _as_struct(schema).names if name not in present]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    return read_parquet(spark, path, schema)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A dataset that may not have been written yet."""
     if filesystem.exists(spark, path):
@@ -51,8 +59,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> Dat
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame that the optimiser knows to be empty, so that joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(0).select(*columns).where(F.lit(False))
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(_as_struct(schema))))).limit(0)
 
 
 def save_parquet(rows: DataFrame, path: str, **metrics: Column) -> Saved:

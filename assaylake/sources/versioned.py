@@ -23,6 +23,9 @@ from assaylake.sources.datasets import no_rows, save_parquet
 # The optional column of a merge that is true for keys to remove.
 DELETED = "_deleted"
 
+# The column of ``read_marked`` that is true for the rows that the version itself wrote.
+WRITTEN = "_written"
+
 _HISTORY = "version_no bigint, operation string, n_rows bigint, committed_micros bigint"
 
 
@@ -46,8 +49,8 @@ class Version:
 class VersionedTable:
     """The table at ``root``. Versions are numbered from 0.
 
-    A merge writes only its changes, and readers apply them. The snapshot is rewritten once the
-    changes amount to half its rows or number more than ``max_patches``.
+    A merge writes only its changes, and readers apply them. It first folds the earlier changes
+    into a new snapshot if they amount to half the old one's rows or number ``max_patches``.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_patches: int = 64):
@@ -56,7 +59,7 @@ class VersionedTable:
         self._max_patches = max_patches
 
     def n_versions(self) -> int:
-        return filesystem.count_matches(self.spark, f"{self.root}/history/*.json")
+        return filesystem.count_files(self.spark, f"{self.root}/history", "*.json")
 
     def version(self, version_no: int | None = None) -> Version:
         """The record of a version, by default the newest. Raises ``LookupError`` without one."""
@@ -82,15 +85,45 @@ class VersionedTable:
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect them."""
-        return self._rows(self.version(version_no))
+        return self.read_marked(version_no).drop(WRITTEN)
+
+    def read_marked(self, version_no: int | None = None) -> DataFrame:
+        """Like ``read``, with the ``WRITTEN`` flag."""
+        version = self.version(version_no)
+        schema = StructType.fromJson(version.schema)
+        snapshot = self.spark.read.schema(schema).parquet(self.folder(version.snapshot))
+        if not version.patches:
+            return snapshot.withColumn(WRITTEN, F.lit(version.operation == "overwrite"))
+        patches = self._read_patches(version, version.patches)
+        patched_keys = patches.select(*version.keys)
+        untouched = lookup_join(snapshot, patched_keys, version.keys, "left_anti", null_safe=True)
+        if len(version.patches) > 1:
+            patches = best_per_group(patches, version.keys, [F.desc("_version")])
+        is_newest = (F.col("_version") == version.version_no).alias(WRITTEN)
+        patched = patches.where(~F.col(DELETED)).select(*schema.names, is_newest)
+        return untouched.withColumn(WRITTEN, F.lit(False)).unionByName(patched)
 
     def changes(self, version_no: int) -> DataFrame:
         """The rows that a version wrote; for a merge, with the ``DELETED`` flag."""
         version = self.version(version_no)
         if version.operation == "overwrite":
-            return self._rows(version)
+            return self.read(version_no)
         return self._read_patches(version, [version.written]).drop("_version")
 
+    def retired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the newest ``keep_versions`` need.
+
+        The table never deletes them. Removing them frees their space and ends those versions.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        needs = [
+            {version.snapshot, version.written, *version.patches}
+            for version in map(self.version, range(self.n_versions()))
+        ]
+        retired = set().union(*needs[:-keep_versions]).difference(*needs[-keep_versions:])
+        return sorted(map(self.folder, retired))
+
     def folder(self, name: str) -> str:
         return f"{self.root}/data/{name}"
 
@@ -119,6 +152,7 @@ class VersionedTable:
         if changes.select(*stored.names).schema.simpleString() != stored.simpleString():
             raise ValueError(f"the changes do not have the types of {stored.simpleString()}")
 
+        previous = self._compacted(previous)
         version_no = previous.version_no + 1
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         name, n_rows = self._write(
@@ -134,27 +168,15 @@ class VersionedTable:
             patches=[*previous.patches, name] if n_rows else previous.patches,
             patch_rows=previous.patch_rows + n_rows,
         )
-        return self._commit(self._compacted(version))
+        return self._commit(version)
 
     def _compacted(self, version: Version) -> Version:
         few_rows = 2 * version.patch_rows <= version.snapshot_rows
-        if few_rows and len(version.patches) <= self._max_patches:
+        if few_rows and len(version.patches) < self._max_patches:
             return version
-        name, n_rows = self._write(self._rows(version))
+        name, n_rows = self._write(self.read(version.version_no))
         return replace(version, snapshot=name, snapshot_rows=n_rows, patches=[], patch_rows=0)
 
-    def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        snapshot = self.spark.read.schema(schema).parquet(self.folder(version.snapshot))
-        if not version.patches:
-            return snapshot
-        patches = self._read_patches(version, version.patches)
-        patched_keys = patches.select(*version.keys)
-        untouched = lookup_join(snapshot, patched_keys, version.keys, "left_anti", null_safe=True)
-        if len(version.patches) > 1:
-            patches = best_per_group(patches, version.keys, [F.desc("_version")])
-        return untouched.unionByName(patches.where(~F.col(DELETED)).select(*schema.names))
-
     def _read_patches(self, version: Version, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         schema.add(DELETED, "boolean").add("_version", "integer")

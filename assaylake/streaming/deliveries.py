@@ -15,7 +15,7 @@ from assaylake.operators.gold import gold_measurements, summarise_pairs
 from assaylake.operators.joins import broadcast_join
 from assaylake.operators.records import conform, label, type_unchecked
 from assaylake.plans.gold import refresh_gold
-from assaylake.schemas import SILVER_ACTIVITY, TEXT_ACTIVITY
+from assaylake.schemas import ACTIVITY_FIELDS, DELIVERY, SILVER_ACTIVITY, TEXT_ACTIVITY
 from assaylake.scratch import run_together
 from assaylake.sources.versioned import VersionedTable
 from assaylake.streaming.runner import AppendedTable, StreamJob, UpdatedTable
@@ -41,11 +41,16 @@ _ALERT = (
 class CurrentSilver(StreamJob):
     """Keeps each activity's latest valid delivery in ``silver``, invalid ones in ``quarantine``."""
 
+    input_schema = DELIVERY
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.silver = UpdatedTable(spark, f"{root}/silver", _CURRENT, ["activity_id"])
         self.quarantine = AppendedTable(spark, f"{root}/quarantine", _QUARANTINED)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*ACTIVITY_FIELDS, *RECENCY)
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         known = self.quarantine.read(before=batch_no)
         invalid = rejected(batch).join(known, "delivery_id", "left_anti")
@@ -79,27 +84,31 @@ class CurrentGold(CurrentSilver):
 class HourlyQuality(StreamJob):
     """Keeps counts of deliveries, replays, failed checks and lateness per hour, in ``hourly``."""
 
+    input_schema = DELIVERY
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.hourly = UpdatedTable(spark, f"{root}/hourly", _HOURLY, ["hour_start"])
         self._seen = AppendedTable(spark, f"{root}/seen", _CHECKED)
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.hourly.update(batch_no, lambda hourly: self._add_up(hourly, batch, batch_no))
-
-    def result(self) -> DataFrame:
-        return self.hourly.read()
-
-    def _add_up(self, hourly: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-        checked = batch.select(
+        return stream.select(
             "delivery_id",
             "fetched_at",
             has_invalid_number().alias("invalid_number"),
             lacks_required().alias("missing_required"),
             (delay > MICROS_PER_HOUR).alias("late"),
         )
-        new = self._seen.append(_first_sightings(checked, self._seen, batch_no), batch_no)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.hourly.update(batch_no, lambda hourly: self._add_up(hourly, batch, batch_no))
+
+    def result(self) -> DataFrame:
+        return self.hourly.read()
+
+    def _add_up(self, hourly: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+        new = self._seen.append(_first_sightings(batch, self._seen, batch_no), batch_no)
 
         # Every row counts as a replay, and every new delivery takes one back.
         hour = utc_hour(F.col("fetched_at")).alias("hour_start")
@@ -127,6 +136,8 @@ class PotentHitAlerts(StreamJob):
     A replay never alerts again, and a later correction retracts nothing.
     """
 
+    input_schema = DELIVERY
+
     def __init__(
         self, spark: SparkSession, root: str, targets: DataFrame, max_nanomolar: float = 100
     ):
@@ -135,15 +146,17 @@ class PotentHitAlerts(StreamJob):
         self._descriptions = targets.select("target_id", "description")
         self._max_nanomolar = max_nanomolar
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         value = F.col("standard_value")
-        hits = (
-            type_unchecked(conform(batch, *RECENCY))
+        return (
+            type_unchecked(conform(stream, *RECENCY))
             .where(all_present("molecule_id", "target_id") & is_measured_as())
             .where((value > 0) & (value <= self._max_nanomolar))
             .select(*RECENCY, "activity_id", "molecule_id", "target_id", "standard_value")
         )
-        new = _first_sightings(hits, self.alerts, batch_no)
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        new = _first_sightings(batch, self.alerts, batch_no)
         self.alerts.append(broadcast_join(new, self._descriptions, ["target_id"], "left"), batch_no)
 
     def result(self) -> DataFrame:
@@ -167,5 +180,6 @@ def _first_sightings(rows: DataFrame, seen: AppendedTable, batch_no: int) -> Dat
         return rows.distinct()
     fetched = F.unix_micros("fetched_at")
     span = rows.agg(F.min(fetched), F.max(fetched)).first()
-    in_span = F.col("fetched_at").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
-    return rows.distinct().join(seen.read(before=batch_no).where(in_span), "delivery_id", "left_anti")
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+    earlier = seen.read(before=batch_no).where(F.col("fetched_at").between(first, last))
+    return rows.distinct().join(earlier, "delivery_id", "left_anti")

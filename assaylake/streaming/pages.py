@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from assaylake.functions.paging import PAGE_SIZE
 from assaylake.operators.cursors import first_stop
 from assaylake.operators.joins import lookup_join
-from assaylake.operators.pages import (
-    numbered_files,
-    numbered_pages,
-    parse_raw_pages,
-    unnest_records,
-)
+from assaylake.operators.pages import numbered_pages, parse_raw_pages, unnest_records
 from assaylake.operators.records import type_unchecked
 from assaylake.schemas import RAW_FILE, SILVER_ACTIVITY
-from assaylake.scratch import Staged, run_together
+from assaylake.scratch import run_together
 from assaylake.streaming.runner import AppendedTable, StreamJob, UpdatedTable
 
 _RECORD = (
@@ -32,21 +27,26 @@ _PROGRESS = (
 class PageFlattener(StreamJob):
     """Appends each page's typed records to ``silver``, and unreadable files to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, root: str, source_keys: Mapping[str, str] | None = None):
+    input_schema = RAW_FILE
+
+    def __init__(
+        self, spark: SparkSession, root: str, source_keys: Mapping[str, str] | None = None
+    ):
         super().__init__(spark, root)
         self.silver = AppendedTable(spark, f"{root}/silver", _RECORD)
         self.quarantine = AppendedTable(spark, f"{root}/quarantine", RAW_FILE)
         self._source_keys = source_keys
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        pages = parse_raw_pages(stream, self._source_keys, carried=("modified_at", "body"))
+        return pages.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        with Staged(parse_raw_pages(batch, self._source_keys)) as parsed:
-            unreadable = parsed.rows.where(F.col("records").isNull())
-            bad_files = batch.join(unreadable, ["feed_id", "file_name"], "left_semi")
-            run_together(
-                self.spark,
-                lambda: self.silver.append(type_unchecked(unnest_records(parsed.rows)), batch_no),
-                lambda: self.quarantine.append(bad_files, batch_no),
-            )
+        run_together(
+            self.spark,
+            lambda: self.silver.append(type_unchecked(unnest_records(batch)), batch_no),
+            lambda: self.quarantine.append(batch.where(F.col("records").isNull()), batch_no),
+        )
 
     def result(self) -> DataFrame:
         return self.silver.read()
@@ -59,12 +59,17 @@ class FeedProgress(StreamJob):
     never shuffled again.
     """
 
+    input_schema = RAW_FILE
+
     def __init__(self, spark: SparkSession, root: str, page_size: int = PAGE_SIZE):
         super().__init__(spark, root)
         self.progress = UpdatedTable(spark, f"{root}/progress", _PROGRESS, ["feed_id"])
         self._pages = AppendedTable(spark, f"{root}/pages", _PAGE)
         self._page_size = page_size
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return numbered_pages(stream).where(F.col("n_records").isNotNull())
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.progress.update(batch_no, lambda progress: self._advance(progress, batch, batch_no))
 
@@ -81,11 +86,8 @@ class FeedProgress(StreamJob):
             return lookup_join(pages, runs, ["feed_id"], how).where(beyond).select(*pages.columns)
 
         waiting = past_the_run(self._pages.read(before=batch_no), "inner")
-        unseen = past_the_run(numbered_files(batch), "left").join(
-            waiting, ["feed_id", "page"], "left_anti"
-        )
-        good = numbered_pages(unseen).where(F.col("n_records").isNotNull())
-        once_each = good.groupBy("feed_id", "page").agg(F.max("n_records").alias("n_records"))
+        unseen = past_the_run(batch, "left").join(waiting, ["feed_id", "page"], "left_anti")
+        once_each = unseen.groupBy("feed_id", "page").agg(F.max("n_records").alias("n_records"))
         new = self._pages.append(once_each, batch_no)
 
         totals = self._add_up(touched, new)

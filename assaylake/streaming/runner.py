@@ -39,13 +39,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class StreamJob(ABC):
     """A job that applies each micro-batch to tables below ``root``."""
 
+    input_schema: str
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job. Only here do filters and columns reach the source."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring the tables up to this batch. Safe to call again for the newest batch."""
+        """Bring the tables up to a prepared batch. Safe to call again for the newest batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -53,7 +59,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval like '5 minutes', keep going."""
-        writer = stream.writeStream.foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_cached)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
@@ -62,6 +68,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _apply_cached(self, batch: DataFrame, batch_no: int) -> None:
+        try:
+            self.apply(batch.persist(), batch_no)
+        finally:
+            batch.unpersist()
+
 
 class AppendedTable:
     """A plain Parquet dataset that grows by one folder, ``batch_no=<n>``, per micro-batch."""
