@@ -22,13 +22,13 @@ from assaylake.plans.ingest import ingest
 from assaylake.plans.labelled import publish_labelled
 from assaylake.plans.reporting import DataQualityError
 from assaylake.plans.silver import publish_silver
-from assaylake.queries.catalogue import all_queries
+from assaylake.queries.catalogue import all_queries, describe_queries
 from assaylake.session import create_session
 from assaylake.sources.catalog import NamedTable
 from assaylake.sources.datasets import read_checked, save_parquet
 from assaylake.sources.http_client import PageClient, RetryPolicy
 from assaylake.sources.landing import LandingZone
-from assaylake.sources.page_files import SOLE_FOLDER_ID, read_cursor_files, read_files
+from assaylake.sources.page_files import SOLE_FOLDER_ID, read_cursor_files, read_files, write_files
 from assaylake.sources.service import LiveService, PageService, RecordedService
 from assaylake.sources.versioned import VersionedTable
 from assaylake.streaming import deliveries as delivery_jobs
@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("assaylake").setLevel(logging.INFO)
     try:
         return arguments.run(create_session(), arguments) or 0
-    except (DataQualityError, FileNotFoundError) as problem:
+    except (DataQualityError, FileExistsError, FileNotFoundError) as problem:
         log.error(problem)
         return 1
 
@@ -72,18 +72,19 @@ def _flatten(spark: SparkSession, arguments: Arguments) -> None:
 
 def _combine(spark: SparkSession, arguments: Arguments) -> None:
     """Export each batch of Silver pages as one numbered sequence of records."""
-    combine_batches(_silver_files(spark, arguments), arguments.output)
+    combine_batches(_silver_files(spark, arguments), arguments.output, dict(arguments.source_key))
 
 
 def _silver(spark: SparkSession, arguments: Arguments) -> None:
     """Gate Silver pages, and write flat and type-partitioned Parquet."""
-    publish_silver(_silver_files(spark, arguments), arguments.output, arguments.strict)
+    files = _silver_files(spark, arguments)
+    publish_silver(files, arguments.output, arguments.strict, dict(arguments.source_key))
 
 
 def _labelled(spark: SparkSession, arguments: Arguments) -> None:
     """Publish Silver Parquet as a base table and as a labelled, versioned table."""
     publish_labelled(
-        read_checked(spark, arguments.input, schemas.SILVER_ACTIVITY),
+        _silver_rows(spark, arguments.input, arguments),
         VersionedTable(spark, f"{arguments.output}/base_copy"),
         NamedTable(spark, arguments.base_table, f"{arguments.output}/base"),
         NamedTable(spark, arguments.labelled_table, f"{arguments.output}/labelled"),
@@ -93,7 +94,7 @@ def _labelled(spark: SparkSession, arguments: Arguments) -> None:
 def _gold(spark: SparkSession, arguments: Arguments) -> None:
     """Build, save and check Gold from Silver Parquet."""
     publish_gold(
-        read_checked(spark, arguments.input, schemas.SILVER_ACTIVITY),
+        _silver_rows(spark, arguments.input, arguments),
         NamedTable(spark, arguments.labelled_table, f"{arguments.output}/labelled"),
         NamedTable(spark, arguments.gold_table, f"{arguments.output}/gold"),
         arguments.molecule_lists,
@@ -123,6 +124,12 @@ def _archive(spark: SparkSession, arguments: Arguments) -> None:
     archive_pages(_raw_files(spark, arguments.input, arguments.layout), arguments.output)
 
 
+def _unpack(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a table of raw or Silver pages out as single files, into a new folder."""
+    files = read_checked(spark, arguments.input, "feed_id bigint, file_name string, body string")
+    log.info("wrote %d files", write_files(files, arguments.output))
+
+
 def _triage(spark: SparkSession, arguments: Arguments) -> None:
     """Split deliveries into an accepted and a quarantine table."""
     triage(read_checked(spark, arguments.input, schemas.DELIVERY), arguments.output)
@@ -132,7 +139,7 @@ def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     """Merge deliveries into versioned Silver, and refresh the Gold beside it."""
     silver = VersionedTable(spark, f"{arguments.output}/silver")
     if arguments.initial_silver and not silver.n_versions():
-        silver.overwrite(read_checked(spark, arguments.initial_silver, schemas.SILVER_ACTIVITY))
+        silver.overwrite(_silver_rows(spark, arguments.initial_silver, arguments))
     deliveries = read_checked(spark, arguments.input, schemas.DELIVERY)
     upsert(silver, deliveries, f"{arguments.output}/quarantine")
     refresh_gold(silver, VersionedTable(spark, f"{arguments.output}/gold"))
@@ -160,6 +167,12 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
     _present(all_queries()[arguments.name](spark, arguments.data), arguments)
 
 
+def _retired(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders that only a table's old versions need. Nothing is deleted."""
+    for folder in VersionedTable(spark, arguments.table).retired_folders(arguments.keep):
+        print(folder)
+
+
 def _service(spark: SparkSession, arguments: Arguments) -> tuple[PageService, DataFrame]:
     """The service and the feeds to read from it."""
     policy = RetryPolicy(arguments.max_calls, arguments.first_wait, arguments.timeout)
@@ -185,6 +198,10 @@ def _silver_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.read.parquet(arguments.input).withColumnRenamed("feed_id", "batch_id")
 
 
+def _silver_rows(spark: SparkSession, path: str, arguments: Arguments) -> DataFrame:
+    return read_checked(spark, path, schemas.SILVER_ACTIVITY, dict(arguments.source_key))
+
+
 def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
     root = arguments.output
     match arguments.job:
@@ -216,7 +233,8 @@ def _present(rows: DataFrame, arguments: Arguments) -> None:
 def _field_and_key(text: str) -> tuple[str, str]:
     field, _, key = text.partition("=")
     if field not in schemas.ACTIVITY_FIELDS or not key:
-        raise argparse.ArgumentTypeError(f"expected FIELD=KEY with one of {schemas.ACTIVITY_FIELDS}")
+        fields = ", ".join(schemas.ACTIVITY_FIELDS)
+        raise argparse.ArgumentTypeError(f"expected FIELD=KEY, with a FIELD among {fields}")
     return field, key
 
 
@@ -243,7 +261,7 @@ _OPTIONS = {
         action="append",
         default=[],
         metavar="FIELD=KEY",
-        help="the service's own JSON key for a field; may be repeated",
+        help="the input's own name for a field; may be repeated",
     ),
     "--strict": dict(action="store_true", help="write no Silver if any batch fails the gate"),
     "--base-table": dict(default="activity_base", help="catalog name of the base table"),
@@ -259,7 +277,8 @@ _OPTIONS = {
     "--targets": dict(help="the targets table, for the hits job"),
     "table": dict(help="the folder of a versioned table"),
     "--version": dict(type=int, help="an earlier version to read"),
-    "name": dict(choices=list(all_queries()), metavar="NAME", help="one of: %(choices)s"),
+    "--keep": dict(type=int, required=True, help="how many of the newest versions stay readable"),
+    "name": dict(choices=list(all_queries()), metavar="NAME", help="one of the queries below"),
     "--data": dict(required=True, help="the folder that holds <table>.parquet"),
     "--rows": dict(type=int, default=20, help="rows to show"),
     "--save": dict(metavar="FOLDER", help="write all rows to FOLDER/result instead"),
@@ -268,24 +287,27 @@ _OPTIONS = {
 
 _PATHS = ("--input", "--output")
 _PAGES = (*_PATHS, "--layout")
+_SILVER = (*_PATHS, "--source-key")
 _PAGING = ("--feed", "--page-size", "--connections", "--max-calls", "--first-wait", "--timeout")
 _SHOWING = ("--rows", "--save", "--explain")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest": (_ingest, ("--output", *_PAGING, "--earlier-pages", "--earlier-cursors", "--layout")),
     "flatten": (_flatten, (*_PAGES, "--source-key")),
-    "combine": (_combine, _PAGES),
-    "silver": (_silver, (*_PAGES, "--strict")),
-    "labelled": (_labelled, (*_PATHS, "--base-table", "--labelled-table")),
-    "gold": (_gold, (*_PATHS, "--labelled-table", "--gold-table", "--molecule-lists")),
+    "combine": (_combine, (*_PAGES, "--source-key")),
+    "silver": (_silver, (*_PAGES, "--source-key", "--strict")),
+    "labelled": (_labelled, (*_SILVER, "--base-table", "--labelled-table")),
+    "gold": (_gold, (*_SILVER, "--labelled-table", "--gold-table", "--molecule-lists")),
     "chain": (_chain, ("--output", *_PAGING, "--source-key", "--table-prefix", "--molecule-lists")),
     "inventory": (_inventory, _PAGES),
     "archive": (_archive, _PAGES),
+    "unpack": (_unpack, _PATHS),
     "triage": (_triage, _PATHS),
-    "upsert": (_upsert, (*_PATHS, "--initial-silver")),
+    "upsert": (_upsert, (*_SILVER, "--initial-silver")),
     "stream": (_stream, ("job", *_PATHS, "--every", "--targets", "--page-size", "--source-key")),
     "history": (_history, ("table", *_SHOWING)),
     "read": (_read, ("table", "--version", *_SHOWING)),
+    "retired": (_retired, ("table", "--keep")),
     "query": (_query, ("name", "--data", *_SHOWING)),
 }
 
@@ -294,8 +316,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assaylake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
-        summary = inspect.getdoc(run)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(
+            name,
+            help=inspect.getdoc(run),
+            description=inspect.getdoc(run),
+            epilog=describe_queries() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         if "--feed" in options:
             source = command.add_mutually_exclusive_group(required=True)

@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a percent-encoded URI, for libraries other than Hadoop's."""
+    files, location = resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def count_files(spark: SparkSession, folder: str, name_glob: str) -> int:
     files, location = resolve(spark, folder)
     if not files.exists(location):

@@ -19,9 +19,11 @@ _PARSER_OPTIONS = {
 }
 
 # The closing quote of a key and its colon, then a number without quotes. A quote that follows a
-# word character can only be a closing one, so text inside strings never matches.
+# word character can only be a closing one, so text inside strings never matches. Positive integers
+# are passed over, since the parser keeps them as written anyway.
 _BARE_NUMBER = (
-    r'("(?<=\w")\s*+:\s*+)'
+    r'"(?<=\w")\s*+:\s*+'
+    r"(?![1-9]\d*+[^.eE])"
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)"
 )
 
@@ -33,7 +35,9 @@ def is_json(text: Column) -> Column:
 
 def count_records(raw_page: Column) -> Column:
     """The length of a raw page's ``activities`` array."""
-    return F.array_size(_activities(raw_page, "string"))
+    # Objects can be skipped unread. Only a page with other elements needs them copied as text.
+    sizes = [F.array_size(_activities(raw_page, kind)) for kind in ("struct<>", "string")]
+    return F.coalesce(*sizes)
 
 
 def raw_records(raw_page: Column, source_keys: Mapping[str, str] | None = None) -> Column:
@@ -42,9 +46,7 @@ def raw_records(raw_page: Column, source_keys: Mapping[str, str] | None = None)
     Measurements stay text, exactly as written. ``source_keys`` gives the JSON key of each field
     that the service calls by another name.
     """
-    keys = {name: name for name in ACTIVITY_FIELDS} | dict(source_keys or {})
-    if unknown := keys.keys() - set(ACTIVITY_FIELDS):
-        raise ValueError(f"not activity fields: {sorted(unknown)}")
+    keys = _json_keys(source_keys)
 
     def flatten(record: Column) -> Column:
         fields = _fields(record, keys)
@@ -54,9 +56,9 @@ def raw_records(raw_page: Column, source_keys: Mapping[str, str] | None = None)
     return F.transform(_elements(_quote_numbers(raw_page), _text_struct(keys)), flatten)
 
 
-def silver_records(silver_page: Column) -> Column:
+def silver_records(silver_page: Column, source_keys: Mapping[str, str] | None = None) -> Column:
     """A Silver page's records, unchanged. Null unless every element is an object."""
-    keys = {name: name for name in ACTIVITY_FIELDS}
+    keys = _json_keys(source_keys)
     parsed = _sole_value(_quote_numbers(silver_page), f"array<{_text_struct(keys)}>")
     return _bind(
         F.get(parsed, 0),
@@ -130,7 +132,14 @@ def _elements(raw_page: Column, element_type: str) -> Column:
 
 def _quote_numbers(text: Column) -> Column:
     """Keep bare numbers as written: read into a string field, 1.50 would come out as 1.5."""
-    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return F.regexp_replace(text, _BARE_NUMBER, '":"$1"')
+
+
+def _json_keys(source_keys: Mapping[str, str] | None) -> dict[str, str]:
+    keys = {name: name for name in ACTIVITY_FIELDS} | dict(source_keys or {})
+    if unknown := keys.keys() - set(ACTIVITY_FIELDS):
+        raise ValueError(f"not activity fields: {sorted(unknown)}")
+    return keys
 
 
 def _text_struct(keys: Mapping[str, str]) -> str:

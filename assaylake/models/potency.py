@@ -94,7 +94,8 @@ def train_and_score(activities: DataFrame, output: str) -> Saved:
 
     The result's ``stats`` hold the held-out root mean squared error of the model and the baseline.
     """
-    rows = with_potency(activities, "molecule_id", "target_id").withColumn("held_out", is_held_out())
+    usable = with_potency(activities, "molecule_id", "target_id")
+    rows = usable.withColumn("held_out", is_held_out())
     model = PotencyModel.fit(rows.where(~F.col("held_out")), f"{output}/model")
     predictions = model.predict(model.with_baseline(rows)).select(
         "activity_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present, has_plausible_potency, is_active
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ordered import best_per_group, first_per_group, number_rows
 from assaylake.operators.overlap import shared_molecules
@@ -28,9 +29,7 @@ def suggest_targets(
     ``min_support`` molecules, and shares are smoothed with ``prior_molecules`` average ones.
     """
     measured = Staged(
-        activities.where(all_present("molecule_id"))
-        .groupBy(*_KEYS)
-        .agg(F.max(F.when(has_plausible_potency(), is_active())).alias("active")),
+        _measured_targets(activities),
         hit_rate=F.avg(F.when(all_present("target_id"), F.col("active").cast("int"))),
     )
     outcomes = measured.rows.where(all_present("target_id", "active"))
@@ -49,6 +48,17 @@ def suggest_targets(
     )
 
 
+def _measured_targets(activities: DataFrame) -> DataFrame:
+    """Per molecule and target: ``active``, null without a potency; and the molecule's targets."""
+    active = F.when(has_plausible_potency(), is_active()).alias("active")
+    return with_group_totals(
+        activities.where(all_present("molecule_id")).select(*_KEYS, active),
+        ["molecule_id"],
+        {"n_targets": F.count("target_id")},
+        lambda rows: rows.groupBy(*_KEYS).agg(F.max("active").alias("active")),
+    )
+
+
 def _links(outcomes: DataFrame, hit_rate: float, min_support: int, prior: float) -> DataFrame:
     """Each evidence target's links, numbered by ``place`` from the best. Null links to all."""
     hits = F.col("active").cast("int")
@@ -56,8 +66,8 @@ def _links(outcomes: DataFrame, hit_rate: float, min_support: int, prior: float)
         ((F.sum(hits) + prior * hit_rate) / (F.count("*") + prior)).alias("hit_chance"),
         F.count("*").alias("n_support"),
     )
-    different = F.col("target_a") != F.col("target_b")
-    pairs = shared_molecules(outcomes, min_support, F.col("active"), different, n_hits=hits)
+    actives, different = outcomes.where("active"), F.col("target_a") != F.col("target_b")
+    pairs = shared_molecules(actives, outcomes, min_support, different, n_hits=hits)
     pairs = pairs.toDF("evidence_target_id", "target_id", "n_support", "n_hits")
     chance = (F.col("n_hits") + prior * F.col("hit_chance")) / (F.col("n_support") + prior)
     telling = (
@@ -78,10 +88,11 @@ def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
     links of any list, so leaving out the later links changes nothing.
     """
     evidence = ["evidence_target_id"]
-    depths = measured.groupBy("molecule_id").agg((F.count("target_id") + n).alias("depth"))
-    hits = measured.where(F.col("active") & all_present("target_id")).select(*_KEYS)
-    hits = lookup_join(hits.toDF("molecule_id", *evidence), depths, ["molecule_id"])
-    reasons = hits.unionByName(depths, allowMissingColumns=True)
+    molecule = ["molecule_id", (F.col("n_targets") + n).alias("depth")]
+    hits = measured.where(F.col("active") & all_present("target_id"))
+    reasons = hits.select(*molecule, F.col("target_id").alias(*evidence)).unionByName(
+        measured.select(*molecule).distinct(), allowMissingColumns=True
+    )
 
     hot = HotKeys(reasons, evidence)
     lengths = links.groupBy(*evidence).agg(F.max("place").alias("length"))

@@ -75,9 +75,10 @@ class UnitModel:
                 hot=HotKeys(described, context),
             )
         last_resort = F.lit(self.commonest).cast("string")
+        answers = [f"by_{label}" for label in CONTEXTS]
         return answered.select(
             *rows.columns,
-            F.coalesce(*(f"by_{label}" for label in CONTEXTS), last_resort).alias("predicted_units"),
+            F.coalesce(*answers, last_resort).alias("predicted_units"),
             F.coalesce("by_type", last_resort).alias("baseline_units"),
         )
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.components import connected_components
-from assaylake.operators.joins import lookup_join
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.potency import with_potency
-from assaylake.operators.skew import HotKeys
 from assaylake.schemas import SUBJECT
 
 
 def comparable_rows(activities: DataFrame) -> DataFrame:
-    return with_potency(activities, "assay_id", *SUBJECT)
+    """The plausible potencies whose assay and subject are known."""
+    known = ("assay_id", *SUBJECT)
+    return with_potency(activities, *known).select(*known, "potency_value")
 
 
 def shared_readings(activities: DataFrame, **per_subject: Column) -> DataFrame:
@@ -23,15 +24,9 @@ def shared_readings(activities: DataFrame, **per_subject: Column) -> DataFrame:
 
     Each row also has its subject's ``n_assays`` and the ``per_subject`` aggregates of readings.
     """
-    rows = comparable_rows(activities)
-    readings = rows.groupBy(*SUBJECT, "assay_id").agg(
-        F.avg("potency_value").alias("reading"), F.count("*").alias("n_rows")
-    )
-    subjects = readings.groupBy(*SUBJECT).agg(
-        F.count("*").alias("n_assays"), *(value.alias(name) for name, value in per_subject.items())
-    )
-    shared = subjects.where(F.col("n_assays") > 1)
-    return lookup_join(readings, shared, SUBJECT, hot=HotKeys(rows, SUBJECT))
+    totals = {"n_assays": F.count("*"), **per_subject}
+    readings = with_group_totals(comparable_rows(activities), SUBJECT, totals, _readings)
+    return readings.where(F.col("n_assays") > 1)
 
 
 def agreement(activities: DataFrame, discord: float = 1.000001) -> DataFrame:
@@ -50,16 +45,39 @@ def agreement(activities: DataFrame, discord: float = 1.000001) -> DataFrame:
     )
 
 
+def replicate_noise(activities: DataFrame) -> DataFrame:
+    """Per measurement type: the pooled standard deviation between assays of the same subject.
+
+    ``between_assay_sd`` is in log units, and null for a type whose subjects were all read once.
+    """
+    subjects = _readings(comparable_rows(activities)).groupBy(*SUBJECT)
+    spreads = subjects.agg(F.count("*").alias("n_assays"), F.var_pop("reading").alias("variance"))
+    n_assays = F.col("n_assays")
+    pooled_variance = F.try_divide(F.sum(n_assays * F.col("variance")), F.sum(n_assays - 1))
+    return spreads.groupBy("standard_type").agg(
+        F.count("*").alias("n_subjects"),
+        F.count_if(n_assays > 1).alias("n_replicated"),
+        F.sqrt(pooled_variance).alias("between_assay_sd"),
+    )
+
+
 def comparable_groups(activities: DataFrame) -> DataFrame:
-    """Per assay: the lowest id and the size of the group that chains of shared subjects form."""
+    """Per assay: the lowest id and the size of the group that chains of shared subjects form.
+
+    A subject links each of its assays to the lowest of them, which connects them all.
+    """
     links = shared_readings(activities, hub=F.min("assay_id")).select("assay_id", "hub")
     linked = connected_components(links.toDF("node", "neighbour")).toDF("assay_id", "component")
-    groups = linked.groupBy("component").agg(
-        F.min("assay_id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    totals = {"group_id": F.min("assay_id"), "group_size": F.count("*")}
     assays = comparable_rows(activities).select("assay_id").distinct()
-    return assays.join(lookup_join(linked, groups, ["component"]), "assay_id", "left").select(
+    return assays.join(with_group_totals(linked, ["component"], totals), "assay_id", "left").select(
         "assay_id",
         F.coalesce("group_id", "assay_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _readings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SUBJECT, "assay_id").agg(
+        F.avg("potency_value").alias("reading"), F.count("*").alias("n_rows")
+    )

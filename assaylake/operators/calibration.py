@@ -36,19 +36,25 @@ def assay_bias(activities: DataFrame, ridge: float = 0.25, tolerance: float = 0.
     if ridge <= 0 or tolerance <= 0:
         raise ValueError("ridge and tolerance must be positive")
     sizes = comparable_rows(activities).groupBy("assay_id").agg(F.count("*").alias("n_rows"))
-    readings = shared_readings(activities, level=_mean_over_rows("reading")).select(
-        F.to_json(F.array(*SUBJECT)).alias("subject"),
-        "assay_id",
-        "n_rows",
-        (F.col("n_rows") * (F.col("reading") - F.col("level"))).alias("excess"),
-    )
-    with Staged(readings) as shared, Staged(_links(shared.rows, sizes, ridge)) as links:
+    with (
+        Staged(_excesses(activities)) as shared,
+        Staged(_links(shared.rows, sizes, ridge)) as links,
+    ):
         offsets = _solve(links.rows, ridge, math.log10(1 + tolerance))
     factor = F.pow(10.0, F.coalesce("solved", F.lit(0.0)))
     calibrated = sizes.join(offsets, "assay_id", "left")
     return calibrated.select("assay_id", "n_rows", factor.alias("bias_factor"))
 
 
+def _excesses(activities: DataFrame) -> DataFrame:
+    """Per shared subject and assay: its rows, and how far they lie above the subject's mean."""
+    potency = F.col("n_rows") * F.col("reading")
+    readings = shared_readings(activities, all_rows=F.sum("n_rows"), all_potency=F.sum(potency))
+    expected = F.col("n_rows") * F.col("all_potency") / F.col("all_rows")
+    subject = F.to_json(F.array(*SUBJECT)).alias("subject")
+    return readings.select(subject, "assay_id", "n_rows", (potency - expected).alias("excess"))
+
+
 def _links(readings: DataFrame, sizes: DataFrame, ridge: float) -> DataFrame:
     """The readings, and one link from each assay to a subject of its own.
 

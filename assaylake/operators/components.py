@@ -1,59 +1,67 @@
 """Connected components of a graph given as a table of edges."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.joins import lookup_join
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import HotKeys, hot_key_rows
+from assaylake.operators.union_find import lowest_reachable
 from assaylake.scratch import Staged
 
+_ENDS = ("node", "neighbour")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``(node, neighbour)`` edges join to another.
 
-    A component is named after one of its nodes. Each pass merges every node into whichever of
-    itself and its neighbours has the lowest hash, which shrinks the graph by a constant factor
-    whatever its shape, so even a long chain takes a logarithmic number of ever smaller passes
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after one of its nodes. Each pass merges every node into the node of
+    lowest hash that some task reaches from it, which is at least the lowest of its neighbours.
+    That shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
+    logarithmic number of ever smaller passes (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
-    graphs = [Staged(_undirected(edges))]
-    merges = []
-    while graphs[-1].n_rows:
-        merges.append(_merge_targets(graphs[-1].rows, seed=len(merges)))
-        graphs.append(Staged(_contract(graphs[-1].rows, merges[-1])))
-
-    labels = graphs[-1].rows.select("node", F.col("neighbour").alias("component"))
-    for merged in reversed(merges):
-        known = lookup_join(merged, labels.withColumnRenamed("node", "into"), ["into"], "left")
-        labels = known.select("node", F.coalesce("component", "into").alias("component"))
-    result = Staged(labels)
-    for graph in graphs:
-        graph.discard()
-    return result.rows
+    graph = Staged(_undirected(edges))
+    merges: list[Staged] = []
+    while graph.n_rows:
+        with graph as current:
+            merges.append(Staged(_merge_targets(current, seed=len(merges))))
+            graph = Staged(_contract(current.rows, merges[-1].rows))
+
+    labels = merges.pop() if merges else graph
+    while merges:
+        with labels as later, merges.pop() as earlier:
+            labels = Staged(_follow(earlier.rows, later.rows))
+    return labels.rows.toDF("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    return proper.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+
 
+def _merge_targets(graph: Staged, seed: int) -> DataFrame:
+    """``(node, into)``. Edges may be split over tasks in any way, so a hub is no bottleneck."""
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, into)``: the lowest-hashed node in each node's closed neighbourhood."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("into"))
-        for end in ("node", "neighbour")
-    ]
-    offers = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("end"), F.least(*ranked).alias("offer")
-    )
-    best = offers.groupBy("end").agg(F.min("offer")["into"])
-    return best.toDF("node", "into")
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_rank")
+
+    n_tasks = math.ceil(graph.n_rows / hot_key_rows(graph.rows.sparkSession))
+    ranked = graph.rows.coalesce(n_tasks).select(*_ENDS, *map(rank, _ENDS))
+    offers = ranked.mapInArrow(lowest_reachable, graph.rows.toDF("node", "into").schema)
+    return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     moved = edges
-    for end in ("node", "neighbour"):
+    for end in _ENDS:
         targets = merges.toDF(end, f"new_{end}")
         moved = lookup_join(moved, targets, [end], hot=HotKeys(edges, [end]))
-    return _undirected(moved.select("new_node", "new_neighbour").toDF("node", "neighbour"))
+    return _undirected(moved.select("new_node", "new_neighbour").toDF(*_ENDS))
+
+
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Where each node of an earlier pass ends up after the later ones."""
+    onward = lookup_join(earlier, later.toDF("into", "onward"), ["into"], "left")
+    return onward.select("node", F.coalesce("onward", "into").alias("into"))

@@ -64,7 +64,8 @@ def audit_cursors(files: DataFrame, cursors: DataFrame, page_size: int = PAGE_SI
         .when(F.col("saved_completed") != F.col("derived_completed"), "flag_differs")
         .otherwise("agrees")
     )
-    return derived.join(labelled(cursors, "saved"), "feed_id", "left").withColumn("verdict", verdict)
+    compared = derived.join(labelled(cursors, "saved"), "feed_id", "left")
+    return compared.withColumn("verdict", verdict)
 
 
 def pending_requests(

@@ -23,15 +23,16 @@ def is_valid() -> Column:
     return ~lacks_required() & ~has_invalid_number()
 
 
-def accepted(deliveries: DataFrame) -> DataFrame:
+def accepted(deliveries: DataFrame, *carried: str) -> DataFrame:
     """The valid rows as typed Silver, with ``delivery_id`` and ``fetched_at``. Replays stay."""
-    return type_checked(conform(deliveries.where(is_valid()), "delivery_id", "fetched_at"))
+    valid = deliveries.where(is_valid())
+    return type_checked(conform(valid, "delivery_id", "fetched_at", *carried))
 
 
-def rejected(deliveries: DataFrame) -> DataFrame:
+def rejected(deliveries: DataFrame, *carried: str) -> DataFrame:
     """Each invalid delivery once, as delivered, with its comma-separated ``reasons``."""
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in row_checks().items()))
-    invalid = deliveries.where(~is_valid()).select("delivery_id", *ACTIVITY_FIELDS)
+    invalid = deliveries.where(~is_valid()).select("delivery_id", *ACTIVITY_FIELDS, *carried)
     return invalid.distinct().withColumn("reasons", reasons)
 
 

@@ -87,11 +87,24 @@ def exclusion_reasons(activities: DataFrame) -> DataFrame:
     return fates.groupBy("target_id").agg(F.count("*").alias("n_rows"), *counts)
 
 
+def censored_pairs(activities: DataFrame) -> DataFrame:
+    """The pairs whose mean takes in values that are only bounds, and their mean without those.
+
+    ``activities`` must still have ``standard_relation``. Any relation but '=' marks a bound.
+    """
+    is_bound = F.coalesce(F.col("standard_relation") != "=", F.lit(False))
+    pairs = activities.where(is_measured_as()).groupBy(*PAIR)
+    return pairs.agg(
+        F.count("*").alias("n_activities"),
+        F.count_if(is_bound).alias("n_censored"),
+        F.avg("standard_value").alias("avg_standard_value"),
+        F.avg(F.when(~is_bound, F.col("standard_value"))).alias("avg_exact_value"),
+    ).where(F.col("n_censored") > 0)
+
+
 def _molecule_list() -> Column:
-    """Aggregates ``molecule_totals``. Repeats travel as counts and are spelled out at the end."""
-    entry = F.when(F.col("molecule_id").isNotNull(), F.struct("molecule_id", "n_activities"))
-    repeats = F.transform(
-        F.sort_array(F.collect_list(entry)),
-        lambda item: F.array_repeat(item["molecule_id"], item["n_activities"].cast("int")),
-    )
-    return F.flatten(repeats).alias("molecule_ids")
+    """Aggregates ``molecule_totals``, in which a molecule's repeats are only a count."""
+    molecule = F.col("molecule_id")
+    repeats = F.array_repeat(molecule, F.col("n_activities").cast("int"))
+    gathered = F.collect_list(F.when(molecule.isNotNull(), repeats))
+    return F.sort_array(F.flatten(gathered)).alias("molecule_ids")

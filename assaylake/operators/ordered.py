@@ -102,11 +102,15 @@ def over_groups(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1. Without keys, the whole table is one group."""
     return over_groups(
-        rows, keys, order, lambda part, groups: groups.running_sum(part, F.lit(1), name)
+        rows, keys, order, lambda part, groups: groups.running_sum(part, F.lit(1), name), hot
     )
 
 

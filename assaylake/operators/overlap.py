@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present, is_active
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import blocked_join, lookup_join
 from assaylake.operators.ordered import first_per_group
 from assaylake.scratch import Staged
@@ -20,9 +21,9 @@ _TARGETS = ["target_a", "target_b"]
 
 def active_overlap(activities: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of targets with at least ``min_shared`` active molecules in common, and how alike."""
-    actives = activities.where(is_active() & all_present(*_MEMBER)).select(*_MEMBER).distinct()
-    in_order = F.col("target_a") < F.col("target_b")
-    pairs = shared_molecules(actives, min_shared, F.lit(True), in_order)
+    hits = activities.where(is_active() & all_present(*_MEMBER)).select(*_MEMBER)
+    actives = Staged(count_targets(hits)).rows
+    pairs = shared_molecules(actives, actives, min_shared, F.col("target_a") < F.col("target_b"))
     sizes = actives.groupBy("target_id").count()
     for side in ("a", "b"):
         pairs = lookup_join(pairs, sizes.toDF(f"target_{side}", f"n_{side}"), [f"target_{side}"])
@@ -30,39 +31,38 @@ def active_overlap(activities: DataFrame, min_shared: int = 3) -> DataFrame:
     return pairs.withColumn("jaccard", F.col("n_shared") / union)
 
 
+def count_targets(members: DataFrame) -> DataFrame:
+    """Each ``(target_id, molecule_id)`` row once, with its molecule's ``n_targets``."""
+    totals = {"n_targets": F.count("*")}
+    return with_group_totals(members, ["molecule_id"], totals, lambda rows: rows.distinct())
+
+
 def shared_molecules(
-    members: DataFrame, min_shared: int, counts_for_a: Column, wanted: Column, **sums: Column
+    firsts: DataFrame, seconds: DataFrame, min_shared: int, wanted: Column, **sums: Column
 ) -> DataFrame:
     """``(target_a, target_b, n_shared)`` for the ``wanted`` pairs with enough in common.
 
-    ``members`` holds distinct ``(target_id, molecule_id)``. The first target of a pair brings only
-    its rows for which ``counts_for_a`` holds. ``sums`` add up values from the second target's rows
-    over the shared molecules.
+    ``firsts`` has the molecules that count for ``target_a`` and ``seconds`` those for
+    ``target_b``, as distinct ``(target_id, molecule_id, n_targets)``. Both are read several times.
+    ``sums`` add up values from the rows of ``seconds`` over the shared molecules.
     """
     sums = {"n_shared": F.lit(1), **sums}
 
     def summed(matches: DataFrame) -> DataFrame:
-        totals = [F.sum(value).alias(name) for name, value in sums.items()]
-        return matches.groupBy(*_TARGETS).agg(*totals)
+        return matches.groupBy(*_TARGETS).agg(*(F.sum(name).alias(name) for name in sums))
 
-    spread = members.groupBy("molecule_id").agg(F.count("*").alias("n_targets"))
-    shareable = lookup_join(members, spread.where(F.col("n_targets") > 1), ["molecule_id"])
-    with Staged(shareable) as staged:
-        seconds = staged.rows.withColumnRenamed("target_id", "target_b")
-        firsts = staged.rows.where(counts_for_a).select(
-            F.col("target_id").alias("target_a"), "molecule_id", "n_targets"
-        )
-        by_spread = [F.desc("n_targets"), "molecule_id"]
-        leaders = first_per_group(firsts, ["target_a"], by_spread, min_shared - 1, "place")
-        widespread = leaders.select("target_a", "molecule_id")
-        rare = firsts.join(widespread, widespread.columns, "left_anti")
-        matches = blocked_join(rare, seconds, "molecule_id", "n_targets", "target_a")
-        with Staged(summed(matches.where(wanted))) as proposed:
-            probes = lookup_join(proposed.rows.select(*_TARGETS), widespread, ["target_a"])
-            confirmed = summed(lookup_join(probes, seconds, ["target_b", "molecule_id"]))
-            pairs = (
-                proposed.rows.unionByName(confirmed)
-                .groupBy(*_TARGETS)
-                .agg(*(F.sum(name).alias(name) for name in sums))
-            )
+    shareable = F.col("n_targets") > 1
+    seconds = seconds.where(shareable).withColumnRenamed("target_id", "target_b")
+    firsts = firsts.where(shareable).select(
+        F.col("target_id").alias("target_a"), "molecule_id", "n_targets"
+    )
+    by_spread = [F.desc("n_targets"), "molecule_id"]
+    leaders = first_per_group(firsts, ["target_a"], by_spread, min_shared - 1, "place")
+    with Staged(leaders.select("target_a", "molecule_id")) as widespread:
+        rare = firsts.join(widespread.rows, widespread.rows.columns, "left_anti")
+        matches = blocked_join(rare, seconds, "molecule_id", "n_targets", "target_a").where(wanted)
+        with Staged(summed(matches.withColumns(sums))) as proposed:
+            probes = lookup_join(proposed.rows.select(*_TARGETS), widespread.rows, ["target_a"])
+            confirmed = lookup_join(probes, seconds, ["target_b", "molecule_id"]).withColumns(sums)
+            pairs = summed(proposed.rows.unionByName(confirmed.select(*proposed.rows.columns)))
             return Staged(pairs.where(F.col("n_shared") >= min_shared)).rows

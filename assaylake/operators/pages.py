@@ -23,9 +23,9 @@ def parse_raw_pages(
     return page_files(files).select("feed_id", "file_name", *carried, records)
 
 
-def parse_silver_pages(files: DataFrame) -> DataFrame:
-    """``(batch_id, file_name, records)`` per Silver page file; ``records`` is null if unreadable."""
-    records = page_json.silver_records(F.col("body"))
+def parse_silver_pages(files: DataFrame, source_keys: Mapping[str, str] | None = None) -> DataFrame:
+    """``(batch_id, file_name, records)`` per Silver page; ``records`` is null if unreadable."""
+    records = page_json.silver_records(F.col("body"), source_keys)
     return page_files(files).select("batch_id", "file_name", computed_once(records, "records"))
 
 

@@ -1,25 +1,31 @@
 """Sizes, distributions and layouts of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.ordered import number_rows
+from assaylake.scratch import Staged
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its place, type, nulls and exact number of different values, from one scan."""
-    described = [
-        F.struct(
+    cells = _cells(rows)
+    values = cells.groupBy(*cells.columns).count()
+
+    def described(place: int, name: str, kind: str) -> Column:
+        own, is_null = F.col("column_no") == place, F.col("is_null")
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(place).alias("column_no"),
             F.lit(kind).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(rows[name].isNull()).alias("n_nulls"),
-            F.count_distinct(rows[name]).alias("n_distinct"),
+            F.coalesce(F.sum(F.when(own, F.col("count"))), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(own & is_null, F.col("count"))), F.lit(0)).alias("n_nulls"),
+            F.count_if(own & ~is_null).alias("n_distinct"),
         )
-        for place, (name, kind) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+
+    # Without a grouping key, an empty table still gets its rows of zeros.
+    columns = [described(place, *column) for place, column in enumerate(rows.dtypes, start=1)]
+    return values.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -29,7 +35,7 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def ranked_counts(rows: DataFrame, column: str) -> DataFrame:
     """``value_counts`` with a ``frequency_rank``, most frequent first and ties by value."""
-    counts = value_counts(rows, column).withColumn("rarity", -F.col("n_rows"))
+    counts = Staged(value_counts(rows, column)).rows.withColumn("rarity", -F.col("n_rows"))
     ranked = number_rows(counts, [], ["rarity", column], "frequency_rank")
     rank = F.col("frequency_rank").cast("int")
     return ranked.select(column, "n_rows", rank).orderBy("frequency_rank")
@@ -60,3 +66,14 @@ def task_profile(rows: DataFrame) -> DataFrame:
         F.min("count").alias("smallest_partition"),
         F.max("count").alias("largest_partition"),
     )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """One row per cell: its ``column_no``, ``is_null``, and its value in the slot of its type."""
+    kinds = sorted({kind for _, kind in rows.dtypes})
+    entries = []
+    for place, (name, own_kind) in enumerate(rows.dtypes, start=1):
+        slots = [rows[name] if kind == own_kind else F.lit(None).cast(kind) for kind in kinds]
+        entries += [F.lit(place), rows[name].isNull(), *slots]
+    names = ["column_no", "is_null", *(f"slot_{n}" for n in range(len(kinds)))]
+    return rows.select(F.stack(F.lit(len(rows.columns)), *entries).alias(*names))

@@ -37,7 +37,11 @@ def interpolated(share: float) -> Quantile:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Quantile],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per group: its keys, ``n_rows`` and the named quantiles of its non-null values.
 
@@ -55,4 +59,4 @@ def exact_quantiles(
         return bins.groupBy(*keys).agg(F.sum("_count").alias("n_rows"), *found)
 
     present = rows.where(F.col(value).isNotNull()).select(*keys, value, F.lit(1).alias("_count"))
-    return over_groups(present, keys, [value], read_off, merge_ties=histogram)
+    return over_groups(present, keys, [value], read_off, hot, merge_ties=histogram)

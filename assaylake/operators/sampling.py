@@ -1,10 +1,15 @@
 """Previews and samples that depend on the rows alone, not on how they are ordered or split."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import equi_join
+from assaylake.operators.joins import equi_join, lookup_join
 from assaylake.operators.ordered import first_per_group
+from assaylake.scratch import Staged
+
+_BUCKETS_PER_GROUP = 2048
 
 
 def preview(rows: DataFrame, n: int = 10) -> DataFrame:
@@ -15,28 +20,55 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
 def sample_per_group(rows: DataFrame, key: str, n: int = 10, seed: int = 0) -> DataFrame:
     """Draw ``n`` rows per value of ``key`` without replacement, each with the same chance.
 
-    Adds ``sample_no`` and the group's ``n_group_rows``. Every row gets a waiting time from a hash
-    of its content, and the earliest are drawn. Identical rows cannot be told apart, so they are
-    counted, and only the ``n`` earliest times of that many rows are generated.
+    Adds ``sample_no`` and the group's ``n_group_rows``. Identical rows share every hash, so to be
+    fair to them they must be counted. To spare a shuffle of the whole table, rows are hashed into
+    buckets: one scan draws the buckets by their sizes, and a second draws within those alone.
     """
-    copies, content = F.col("_copies"), F.col("_content")
-
-    def gap_before(place: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(content, place), 11) + 0.5) / 2**53
-        return -F.log(uniform) / (copies - place + 1)
-
-    # Hashing skips nulls, so their places are hashed too.
-    hashed = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    different = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), *hashed))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(n)))))
-    )
+    bucket = [key, "_bucket"]
+    bucketed = rows.withColumn("_bucket", _row_hash(rows.columns, seed) % _BUCKETS_PER_GROUP)
+
+    group_rows = F.sum("_copies").over(Window.partitionBy(key))
+    sizes = _count_copies(bucketed.select(*bucket)).withColumn("n_group_rows", group_rows)
+    drawn_buckets = Staged(_draw(sizes, [key], n, seed, "sample_no")).rows
+
+    shortlist = lookup_join(bucketed, drawn_buckets, bucket, "left_semi", null_safe=True)
+    drawn_rows = _draw(_count_copies(shortlist), bucket, n, seed, "_turn").drop("_copy")
+    turns = drawn_buckets.withColumnRenamed("_copy", "_turn")
+    return equi_join(drawn_rows, turns, [*bucket, "_turn"], null_safe=True).drop("_bucket", "_turn")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def _draw(counted: DataFrame, keys: Sequence[str], n: int, seed: int, name: str) -> DataFrame:
+    """Draw ``n`` copies per group, numbered in ``name``; ``_copy`` numbers those of each row.
+
+    Every copy gets an exponential waiting time, and the earliest are drawn. A row's times are
+    generated in ascending order, so only the first ``n`` of the ``n`` earliest rows are needed.
+    """
+    columns = [column for column in counted.columns if column != "_copies"]
+    copies = F.col("_copies")
+
+    def gap_before(copy: Column) -> Column:
+        # Both rankings must see the same first gap, and integers of two widths hash differently.
+        bits = F.xxhash64(_row_hash(columns, seed), copy.cast("bigint"))
+        uniform = (F.shiftrightunsigned(bits, 11) + 0.5) / 2**53
+        return -F.log(uniform) / (copies - copy + 1)
+
+    leaders = first_per_group(counted, keys, [gap_before(F.lit(1)), *columns], n, name)
+    each_copy = leaders.withColumn("_copy", F.explode(_one_to(F.least(copies, F.lit(n)))))
     waiting_time = F.aggregate(
-        F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda time, place: time + gap_before(place)
+        _one_to(F.col("_copy")), F.lit(0.0), lambda time, copy: time + gap_before(copy)
     )
-    timed = different.select(*rows.columns, waiting_time.alias("_time"))
-    drawn = first_per_group(timed, [key], ["_time", *rows.columns], n, "sample_no")
-    sizes = rows.groupBy(key).agg(F.count("*").alias("n_group_rows"))
-    return equi_join(drawn.drop("_time"), sizes, [key], null_safe=True)
+    return first_per_group(each_copy, keys, [waiting_time, *columns], n, name).drop("_copies")
+
+
+def _one_to(last: Column) -> Column:
+    return F.sequence(F.lit(1), last)
+
+
+def _row_hash(columns: Sequence[str], seed: int) -> Column:
+    """A non-negative hash. Spark's skips nulls, so their places are hashed too."""
+    parts = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 1)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.times import utc_date
 from assaylake.operators.quantiles import exact_quantiles, nearest_rank
-from assaylake.sources.http_client import CLIENT_ERRORS, SERVER_ERRORS
+from assaylake.sources.http_client import CLIENT_ERRORS, SERVER_ERRORS, RetryPolicy
+from assaylake.sources.service import ADDRESS, is_transient, total_wait
 
 
 def daily_health(calls: DataFrame) -> DataFrame:
@@ -23,3 +24,32 @@ def daily_health(calls: DataFrame) -> DataFrame:
     p95 = {"p95_elapsed_ms": nearest_rank(Fraction(95, 100))}
     latency = exact_quantiles(dated, ["call_date"], "elapsed_ms", p95)
     return errors.join(latency.drop("n_rows"), "call_date", "left")
+
+
+def retry_budgets(calls: DataFrame, most_calls: int = 5) -> DataFrame:
+    """How the recorded pages would end under a limit of 1, 2, ... ``most_calls`` calls each.
+
+    A page's first answer that is not transient decides its fate under every limit, so the pages
+    are counted by that answer once and no body is read.
+    """
+    is_final = (F.col("attempt") >= 1) & ~is_transient()
+    is_refusal = is_final & F.col("http_status").between(*CLIENT_ERRORS)
+    pages = calls.groupBy(*ADDRESS).agg(
+        F.min(F.when(is_final, F.col("attempt"))).alias("ends_at"),
+        F.min(F.when(is_refusal, F.col("attempt"))).alias("refused_at"),
+    )
+    limits = F.explode(F.sequence(F.lit(1), F.lit(most_calls)))
+    fates = pages.groupBy("ends_at", "refused_at").count().withColumn("max_calls", limits)
+
+    ended = F.coalesce(F.col("ends_at") <= F.col("max_calls"), F.lit(False))
+    refused = F.col("refused_at").eqNullSafe(F.col("ends_at"))
+    n_calls = F.least("ends_at", "max_calls")
+    per_page = {
+        "n_answered": (ended & ~refused).cast("int"),
+        "n_refused": (ended & refused).cast("int"),
+        "n_exhausted": (~ended).cast("int"),
+        "n_calls": n_calls,
+        "wait_seconds": total_wait(RetryPolicy(most_calls), n_calls),
+    }
+    totals = [F.sum(F.col("count") * value).alias(name) for name, value in per_page.items()]
+    return fates.groupBy("max_calls").agg(*totals)

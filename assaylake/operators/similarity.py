@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import blocked_join, lookup_join
 from assaylake.operators.ordered import number_rows
+from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
 # Filters are loosened by this much, so that floating-point noise never rules out a true pair.
@@ -21,52 +23,65 @@ _SLACK = 1e-9
 def similar_assays(
     activities: DataFrame, min_jaccard: float = 0.7, min_molecules: int = 10
 ) -> DataFrame:
-    """``(assay_a, assay_b, n_shared, jaccard)`` for all pairs at or above ``min_jaccard``."""
+    """``(assay_a, assay_b, n_shared, jaccard)`` for all pairs at or above ``min_jaccard``.
+
+    Sets are compared rather than assays, so a set that was deposited many times is compared once.
+    """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    ids = ["assay_id", "molecule_id"]
-    members = activities.where(all_present(*ids)).select(*ids).distinct()
-    assays = Staged(_group_equal_sets(members, min_molecules)).rows
-    sets = assays.where(F.col("assay_id") == F.col("set_id"))
+    with Staged(_members(activities, min_molecules)) as members:
+        assays = Staged(members.rows.drop("molecule_id").distinct()).rows
+        tokens = Staged(_shareable_molecules(members.rows)).rows
 
-    tokens = lookup_join(members, sets.drop("n_assays"), ["assay_id"]).drop("assay_id")
-    spread = tokens.groupBy("molecule_id").agg(F.count("*").alias("n_sets"))
-    tokens = Staged(lookup_join(tokens, spread, ["molecule_id"])).rows
+    large_sets = HotKeys(tokens, ["set_id"])
+    candidates = _candidates(tokens, large_sets, min_jaccard - _SLACK)
+    similar = _verify(candidates, tokens, large_sets).where(F.col("jaccard") >= min_jaccard)
+    repeated = assays.groupBy("set_id", "size").count().where(F.col("count") > 1)
+    with_itself = repeated.select("set_id", "set_id", "size", F.lit(1.0)).toDF(*similar.columns)
+    return _expand(similar.unionByName(with_itself), assays)
 
-    similar = _verify(_candidates(tokens, min_jaccard - _SLACK), tokens)
-    equal = sets.where(F.col("n_assays") > 1).select("set_id", "set_id", "size", F.lit(1.0))
-    return _expand(similar.where(F.col("jaccard") >= min_jaccard).union(equal), assays)
 
+def _members(activities: DataFrame, min_molecules: int) -> DataFrame:
+    """``(assay_id, molecule_id, size, set_id)`` of the assays with enough molecules.
 
-def _group_equal_sets(members: DataFrame, min_molecules: int) -> DataFrame:
-    """``(assay_id, size, set_id, n_assays)``, so that a set deposited many times is compared once.
-
-    Sets count as equal if they agree in size and in a 128-bit digest.
+    ``set_id`` is a 128-bit digest of the assay's molecules that does not depend on their order.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "molecule_id")) for seed in (1, 2)]
-    assays = (
-        members.groupBy("assay_id")
-        .agg(F.count("*").alias("size"), F.array(F.count("*"), *digests).alias("digest"))
-        .where(F.col("size") >= min_molecules)
-    )
-    sets = assays.groupBy("digest").agg(
-        F.min("assay_id").alias("set_id"), F.count("*").alias("n_assays")
+    ids = ["assay_id", "molecule_id"]
+    totals = {
+        "size": F.count("*"),
+        "first_hash": F.bit_xor(F.xxhash64(F.lit(1), "molecule_id")),
+        "second_hash": F.bit_xor(F.xxhash64(F.lit(2), "molecule_id")),
+    }
+    measured = activities.where(all_present(*ids)).select(*ids)
+    sized = with_group_totals(measured, ["assay_id"], totals, lambda rows: rows.distinct())
+    set_id = F.unhex(F.md5(F.concat_ws(",", *totals))).alias("set_id")
+    return sized.where(F.col("size") >= min_molecules).select(*ids, "size", set_id)
+
+
+def _shareable_molecules(members: DataFrame) -> DataFrame:
+    """Each set's molecules that other sets have too, with the number of sets, ``n_sets``."""
+    counted = with_group_totals(
+        members.drop("assay_id"),
+        ["molecule_id"],
+        {"n_sets": F.count("*")},
+        lambda rows: rows.distinct(),
     )
-    return lookup_join(assays, sets, ["digest"]).drop("digest")
+    return counted.where(F.col("n_sets") > 1)
 
 
-def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
+def _candidates(tokens: DataFrame, large_sets: HotKeys, threshold: float) -> DataFrame:
     """Pairs of a small and a large set that meet while enough of both is still to come."""
-    placed = number_rows(tokens, ["set_id"], ["n_sets", "molecule_id"], "place")
-    rest = F.col("size") - F.col("place") + 1
+    # Counted from the commonest molecule, a place is the number of molecules from there to the end.
+    ordered = tokens.withColumn("rarity", -F.col("n_sets"))
+    placed = number_rows(ordered, ["set_id"], ["rarity", "molecule_id"], "rest", large_sets)
 
     def prefixes(side: str, least_share: float) -> DataFrame:
-        return placed.where((F.col("n_sets") > 1) & (rest >= least_share * F.col("size"))).select(
+        return placed.where(F.col("rest") >= least_share * F.col("size")).select(
             "molecule_id",
             "n_sets",
             F.col("set_id").alias(side),
             F.col("size").alias(f"{side}_size"),
-            rest.alias(f"{side}_rest"),
+            F.col("rest").alias(f"{side}_rest"),
         )
 
     small, large = prefixes("small", 2 * threshold / (1 + threshold)), prefixes("large", threshold)
@@ -80,12 +95,13 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
+def _verify(candidates: DataFrame, tokens: DataFrame, large_sets: HotKeys) -> DataFrame:
     """``(small, large, n_shared, jaccard)``, by seeking the small set's molecules in the large."""
-    shareable = tokens.where(F.col("n_sets") > 1).select("set_id", "molecule_id")
-    probes = lookup_join(shareable.toDF("small", "molecule_id"), candidates, ["small"])
+    molecules = tokens.select("set_id", "molecule_id")
+    by_small_set = candidates.withColumn("set_id", F.col("small"))
     shared = (
-        probes.join(shareable.toDF("large", "molecule_id"), ["large", "molecule_id"], "left_semi")
+        lookup_join(molecules, by_small_set, ["set_id"], hot=large_sets)
+        .join(molecules.toDF("large", "molecule_id"), ["large", "molecule_id"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
     )

@@ -1,11 +1,15 @@
-"""Find the keys that hold too many rows for one task."""
+"""Find the keys that hold too many rows for one task.
+
+Joins, windows and group totals each have a plain route and one that splits such hot keys.
+``HotKeys`` tells them which rows must take the second.
+"""
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.assaylake.hotKeyRows"
@@ -19,16 +23,20 @@ _PROBES_PER_HOT_KEY = 200
 _SPLIT_BASE = 8
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is hot in this session."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 class HotKeys:
-    """The values of ``keys`` that have more than ``spark.assaylake.hotKeyRows`` rows.
+    """The values of ``keys`` that have more than ``hot_key_rows`` rows. False if there are none.
 
     They only choose which of two exact routes a row takes, so an estimate is enough and a hash
     collision is harmless. The estimate reads the key columns once, the first time it is needed.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        setting = rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-        self._rows_per_task = int(setting)
+        self._rows_per_task = hot_key_rows(rows.sparkSession)
         self._rows = rows
         self._keys = keys
 
@@ -40,7 +48,7 @@ class HotKeys:
         return self._fingerprint.isin(list(self._sizes))
 
     def n_splits(self) -> Column:
-        """Into how many parts a row's key should be split: 1, or a power of 8 that fits its size."""
+        """Into how many parts to split a row's key: 1, or a power of 8 that fits its size."""
         tiers = defaultdict(list)
         for key, size in self._sizes.items():
             power = math.ceil(math.log(size / self._rows_per_task, _SPLIT_BASE))
@@ -62,6 +70,7 @@ class HotKeys:
 
     @cached_property
     def _sizes(self) -> dict[int, float]:
+        # Input with fewer bytes than a hot key has rows is not worth a job.
         if estimated_bytes(self._rows) <= self._rows_per_task:
             return {}
         fraction = min(1.0, _PROBES_PER_HOT_KEY / self._rows_per_task)

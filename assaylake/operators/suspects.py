@@ -5,11 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.activities import GOLD_UNITS, all_present
+from assaylake.functions.activities import GOLD_UNITS, all_present, is_active
 from assaylake.functions.numbers import is_finite, is_finite_positive
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.potency import with_potency
 from assaylake.operators.quantiles import exact_quantiles, interpolated
+from assaylake.operators.skew import HotKeys
 from assaylake.schemas import SUBJECT
 
 # Keeps a value that lies exactly on a fence from being flagged through floating-point noise.
@@ -35,9 +37,11 @@ def quoted_measurements(activities: DataFrame) -> DataFrame:
     kept = activities.where(
         is_finite(F.col("standard_value")) & all_present(*SUBJECT, "document_id")
     )
-    reports = kept.groupBy(*SUBJECT, "standard_units", "standard_value").agg(
-        F.count_distinct("document_id").alias("n_documents"),
-        F.count("*").alias("n_rows"),
+    measurement = [*SUBJECT, "standard_units", "standard_value"]
+    per_document = kept.groupBy(*measurement, "document_id").count()
+    reports = per_document.groupBy(*measurement).agg(
+        F.count("*").alias("n_documents"),
+        F.sum("count").alias("n_rows"),
         F.min("document_id").alias("first_document_id"),
     )
     return reports.where(F.col("n_documents") > 1)
@@ -77,13 +81,40 @@ def outliers(activities: DataFrame, min_rows: int = 8, reach: float = 1.5) -> Da
         "activity_id", "assay_id", "molecule_id", "potency_value"
     )
     wanted = {"lower_quartile": interpolated(0.25), "upper_quartile": interpolated(0.75)}
-    quartiles = exact_quantiles(kept, ["assay_id"], "potency_value", wanted)
+    hot = HotKeys(kept, ["assay_id"])
+    quartiles = exact_quantiles(kept, ["assay_id"], "potency_value", wanted, hot)
     judged = quartiles.where(F.col("n_rows") >= min_rows).drop("n_rows")
 
     value, lower, upper = F.col("potency_value"), F.col("lower_quartile"), F.col("upper_quartile")
     margin = reach * (upper - lower)
     beyond = F.greatest(lower - margin - value, value - (upper + margin))
-    return lookup_join(kept, judged, ["assay_id"]).where(beyond > _FENCE_SLACK)
+    return lookup_join(kept, judged, ["assay_id"], hot=hot).where(beyond > _FENCE_SLACK)
+
+
+def promiscuous_molecules(
+    activities: DataFrame, min_targets: int = 5, min_z_score: float = 2
+) -> DataFrame:
+    """Molecules that are active on far more of their targets than other molecules are.
+
+    Each tested target offers the hit rate of its other molecules, smoothed by one hit and one
+    miss. ``z_score`` is the surplus of hits over the sum of those rates, in standard deviations.
+    """
+    keys = ["molecule_id", "target_id"]
+    outcomes = with_group_totals(
+        with_potency(activities, *keys).select(*keys, is_active().cast("int").alias("hit")),
+        ["target_id"],
+        {"n_tested": F.count("*"), "n_hits": F.sum("hit")},
+        lambda rows: rows.groupBy(*keys).agg(F.max("hit").alias("hit")),
+    )
+    chance = (F.col("n_hits") - F.col("hit") + 1) / (F.col("n_tested") + 1)
+    surplus = F.sum(F.col("hit") - chance)
+    molecules = outcomes.groupBy("molecule_id").agg(
+        F.count("*").alias("n_targets"),
+        F.sum("hit").alias("n_active"),
+        F.sum(chance).alias("expected_active"),
+        (surplus / F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+    )
+    return molecules.where((F.col("n_targets") >= min_targets) & (F.col("z_score") >= min_z_score))
 
 
 def _nanomolar(activities: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def archive_pages(files: DataFrame, archive: str) -> DataFrame:
     new.hint("rebalance", *_FILE_KEY).write.parquet(archive, mode="append", compression="zstd")
 
     archived = read_parquet(spark, archive, RAW_FILE)
-    expected = fingerprints(source)
-    lost = equi_join(expected, fingerprints(archived), expected.columns, "left_anti", null_safe=True)
+    expected, found = fingerprints(source), fingerprints(archived)
+    lost = equi_join(expected, found, expected.columns, "left_anti", null_safe=True)
     if n_lost := lost.count():
         raise DataQualityError(describe_rows(n_lost, "files differ from the archive", lost))
     return archived

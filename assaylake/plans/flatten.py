@@ -65,9 +65,11 @@ def export_pages(
     return Export(saved, *_report(names.join(saved, names.columns, "left_anti"), output))
 
 
-def combine_batches(files: DataFrame, output: str) -> Export:
+def combine_batches(
+    files: DataFrame, output: str, source_keys: Mapping[str, str] | None = None
+) -> Export:
     """Export each fully readable batch of Silver pages as numbered records in JSON Lines."""
-    with Staged(pages.parse_silver_pages(files)) as parsed:
+    with Staged(pages.parse_silver_pages(files, source_keys)) as parsed:
         unreadable, n_unreadable = _report(_unreadable(parsed.rows), output)
         sound = _without_folders_of(unreadable, parsed.rows, "batch_id")
         records = _save_combined(pages.concatenate_pages(sound), output)

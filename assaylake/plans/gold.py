@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from assaylake.functions.activities import is_measured_as
 from assaylake.operators.gold import gold_measurements, gold_summary, summarise_pairs
 from assaylake.operators.joins import equi_join, lookup_join
 from assaylake.operators.quality import check_gold
@@ -66,14 +67,20 @@ def refresh_gold(silver: VersionedTable, gold: VersionedTable) -> DataFrame:
 def _refresh_touched_pairs(silver: VersionedTable, gold: VersionedTable, version_no: int) -> None:
     """Recompute, not adjust: neither a distinct count nor a sum with NaN in it can be undone."""
     changes = silver.changes(version_no)
-    before = gold_measurements(silver.read(version_no - 1))
-    replaced = lookup_join(
-        before, changes.select("activity_id"), ["activity_id"], "left_semi", null_safe=True
-    )
+    replaced = _measurements_of(changes.select("activity_id"), silver, version_no - 1)
     pairs = replaced.select(*PAIR).unionByName(gold_measurements(changes).select(*PAIR))
     with Staged(pairs.distinct()) as touched:
-        after = gold_measurements(silver.read(version_no))
-        fresh = summarise_pairs(lookup_join(after, touched.rows, PAIR, "left_semi", null_safe=True))
+        fresh = summarise_pairs(_measurements_of(touched.rows, silver, version_no))
         updates = equi_join(touched.rows, fresh, PAIR, "left", null_safe=True)
         gold.merge(updates.withColumn(DELETED, F.col("n_activities").isNull()), PAIR)
     log.info("Gold version %d recomputed %d pairs", version_no, touched.n_rows)
+
+
+def _measurements_of(wanted: DataFrame, silver: VersionedTable, version_no: int) -> DataFrame:
+    """The rows of a Silver version that reach Gold and match a row of ``wanted``."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        in_gold = rows.where(is_measured_as())
+        return lookup_join(in_gold, wanted, wanted.columns, "left_semi", null_safe=True)
+
+    return silver.read(version_no, keep)

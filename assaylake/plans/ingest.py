@@ -91,7 +91,8 @@ def _run_wave(
         good = answers.rows.where(F.col("n_records").isNotNull())
         reached = lookup_join(good, stops.rows, ["feed_id"]).where(F.col("page") <= F.col("stop"))
         zone.land(reached)
-        return zone.save_cursors(_advance(cursors, stops.rows, reached, zone.page_size)), stops.stats
+        advanced = _advance(cursors, stops.rows, reached, zone.page_size)
+        return zone.save_cursors(advanced), stops.stats
 
 
 def _stops(

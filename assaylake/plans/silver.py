@@ -1,6 +1,7 @@
 """Silver JSON to Silver Parquet, through the quality gate."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,18 @@ class SilverResult:
     n_rejected: int
 
 
-def publish_silver(files: DataFrame, output: str, strict: bool = False) -> SilverResult:
+def publish_silver(
+    files: DataFrame,
+    output: str,
+    strict: bool = False,
+    source_keys: Mapping[str, str] | None = None,
+) -> SilverResult:
     """Type the batches that pass the gate, and replace ``flat`` and ``by_type`` below ``output``.
 
     Nothing of a failing batch is written; ``gate_report`` says what stopped it. If ``strict``, a
     failing batch raises ``DataQualityError`` instead, and both datasets stay as they were.
     """
-    with Staged(parse_silver_pages(files)) as parsed:
+    with Staged(parse_silver_pages(files, source_keys)) as parsed:
         report = save_parquet(
             gate_report(parsed.rows, files),
             f"{output}/gate_report",

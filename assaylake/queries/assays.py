@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.operators.assay_network import agreement, comparable_groups
+from assaylake.operators.assay_network import agreement, comparable_groups, replicate_noise
 from assaylake.operators.calibration import assay_bias
 from assaylake.operators.dense_core import dense_core
 from assaylake.operators.similarity import similar_assays
@@ -32,6 +32,25 @@ AGREEMENT_SQL = f"""
     GROUP BY assay_id"""
 
 
+def replicate_noise_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far assays scatter when they measure the same thing, per measurement type.
+
+    ``between_assay_sd`` is the noise floor of the data, in log units: a smaller difference between
+    two results means little, and no model can be expected to predict more closely.
+    """
+    return replicate_noise(load_silver(spark, data_dir))
+
+
+REPLICATE_NOISE_SQL = f"""
+    SELECT subject[3] AS standard_type, count(DISTINCT subject) AS n_subjects,
+           count(DISTINCT subject) FILTER (n_assays > 1) AS n_replicated,
+           sqrt(sum(deviation * deviation) / nullif(count(*) - n_subjects, 0)) AS between_assay_sd
+    FROM (SELECT subject, reading - avg(reading) OVER (PARTITION BY subject) AS deviation,
+                 count(*) OVER (PARTITION BY subject) AS n_assays
+          FROM ({_READINGS_SQL}))
+    GROUP BY standard_type"""
+
+
 def comparable_assay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of assays that chains of shared subjects put on one scale."""
     return comparable_groups(load_silver(spark, data_dir))

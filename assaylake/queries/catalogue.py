@@ -1,6 +1,7 @@
 """The ready-made queries by name."""
 
 import inspect
+import textwrap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,3 +33,11 @@ def all_queries() -> dict[str, Query]:
         if inspect.isfunction(member) and member.__module__ == topic.__name__
         if not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """Each query's name and documentation, as text for the command line."""
+    return "\n\n".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}"
+        for name, query in all_queries().items()
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators import gold
+from assaylake.operators.deliveries import accepted, latest_per_activity
 from assaylake.operators.quality import check_gold
 from assaylake.plans.deliveries import upsert
 from assaylake.plans.gold import publish_gold, refresh_gold
@@ -124,3 +125,21 @@ EXCLUSIONS_SQL = f"""
                AS other_units,
            count(*) FILTER ({sql.IN_GOLD}) AS kept
     FROM silver_activities GROUP BY target_id"""
+
+
+def gold_censored_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose mean IC50 rests partly on bounds, from each activity's latest valid delivery.
+
+    Silver drops ``standard_relation``, so Gold averages a result of "more than 10000 nM" as if it
+    were exact. This shows where that happens, and what the mean is without such results.
+    """
+    valid = accepted(load_deliveries(spark, data_dir), "standard_relation")
+    return gold.censored_pairs(latest_per_activity(valid))
+
+
+CENSORED_PAIRS_SQL = f"""
+    SELECT assay_id, target_id, count(*) AS n_activities,
+           count(*) FILTER (standard_relation <> '=') AS n_censored,
+           avg(standard_value) AS avg_standard_value,
+           avg(standard_value) FILTER (coalesce(standard_relation, '=') = '=') AS avg_exact_value
+    FROM ({sql.WINNERS}) WHERE {sql.IN_GOLD} GROUP BY assay_id, target_id HAVING n_censored > 0"""

@@ -1,18 +1,25 @@
-"""Ingest from the recorded service in ``api_responses``, and the state of its cursors."""
+"""Ingest from the service, live or as recorded in ``api_responses``, and audits of it."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.operators.cursors import audit_cursors, pending_requests
-from assaylake.operators.service_health import daily_health
+from assaylake.operators.service_health import daily_health, retry_budgets
 from assaylake.plans.chain import run_chain
 from assaylake.plans.ingest import ingest
 from assaylake.queries import sql_parts as sql
 from assaylake.queries.workspace import load_raw_files
 from assaylake.scratch import new_folder, unique_name
 from assaylake.sources.datasets import load_table
+from assaylake.sources.http_client import PageClient
 from assaylake.sources.landing import LandingZone
-from assaylake.sources.service import RecordedService
+from assaylake.sources.service import LiveService, RecordedService
+
+log = logging.getLogger(__name__)
+
+SERVICE_URL_SETTING = "spark.assaylake.serviceUrl"
 
 # The last call that a client makes for each recorded page.
 _LAST_CALLS_SQL = """
@@ -47,6 +54,15 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(load_table(spark, data_dir, "api_responses"))
 
 
+def _zone_after_earlier_ingests(spark: SparkSession, data_dir: str) -> LandingZone:
+    return LandingZone(
+        spark,
+        new_folder(spark, "raw"),
+        earlier_files=load_raw_files(spark, data_dir),
+        earlier_cursors=load_table(spark, data_dir, "ingest_state"),
+    )
+
+
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every feed from its first page, and list the pages that landed."""
     service = _recorded_service(spark, data_dir)
@@ -64,12 +80,7 @@ LANDED_PAGES_SQL = f"""
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry on from the saved cursors and stored files, and show where each feed ends up."""
     service = _recorded_service(spark, data_dir)
-    zone = LandingZone(
-        spark,
-        new_folder(spark, "raw"),
-        earlier_files=load_raw_files(spark, data_dir),
-        earlier_cursors=load_table(spark, data_dir, "ingest_state"),
-    )
+    zone = _zone_after_earlier_ingests(spark, data_dir)
     return ingest(service, service.feeds(), zone).cursors.drop("stop_cause")
 
 
@@ -98,6 +109,20 @@ RESUMED_CURSORS_SQL = f"""
     """
 
 
+def ingest_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry on every known feed against the real service, and show where each ends up and why.
+
+    Executors call the address in ``spark.assaylake.serviceUrl``, in which ``{feed_id}`` stands for
+    the feed: three calls of at most 30 seconds per page, with waits of 2 and 4 seconds. Without an
+    address nothing is called, and open feeds stop after their stored pages with 'request_error'.
+    """
+    url = spark.conf.get(SERVICE_URL_SETTING, "")
+    if not url:
+        log.warning("%s is not set, so no page can be fetched", SERVICE_URL_SETTING)
+    zone = _zone_after_earlier_ingests(spark, data_dir)
+    return ingest(LiveService(PageClient(url)), zone.cursors(), zone).cursors
+
+
 def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the service to Gold, and return the saved Gold table."""
     service = _recorded_service(spark, data_dir)
@@ -181,3 +206,29 @@ DAILY_HEALTH_SQL = """
            count(*) FILTER (network_error IS NULL AND http_status // 100 = 4) AS n_client_errors,
            list(elapsed_ms ORDER BY elapsed_ms)[(95 * count(*) + 99) // 100] AS p95_elapsed_ms
     FROM api_responses GROUP BY call_date"""
+
+
+def retry_budget_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a limit of one to five calls per page would gain and cost, from the recorded calls.
+
+    Per limit: the pages answered, refused and given up on, the calls made and the seconds waited.
+    It shows whether one more retry would save enough pages to be worth its load.
+    """
+    return retry_budgets(load_table(spark, data_dir, "api_responses"))
+
+
+RETRY_BUDGETS_SQL = """
+    SELECT max_calls, count(attempt) FILTER (NOT refused) AS n_answered,
+           count(*) FILTER (refused) AS n_refused, count(*) - count(attempt) AS n_exhausted,
+           sum(calls)::BIGINT AS n_calls, sum(2 ** calls - 2)::BIGINT AS wait_seconds
+    FROM (SELECT max_calls, attempt, coalesce(attempt, max_calls) AS calls,
+                 coalesce(http_status // 100 = 4, false) AS refused
+          FROM (SELECT DISTINCT feed_id, page_offset, unnest([1, 2, 3, 4, 5]) AS max_calls
+                FROM api_responses) page
+          LEFT JOIN api_responses answer
+                 ON answer.feed_id = page.feed_id AND answer.page_offset = page.page_offset
+                AND attempt BETWEEN 1 AND max_calls AND network_error IS NULL
+                AND http_status // 100 IS DISTINCT FROM 5
+          QUALIFY row_number() OVER (
+              PARTITION BY page.feed_id, page.page_offset, max_calls ORDER BY attempt) = 1)
+    GROUP BY max_calls"""

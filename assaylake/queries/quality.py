@@ -152,3 +152,29 @@ OUTLIERS_SQL = f"""
     QUALIFY count(*) OVER assay >= 8 AND (
         potency_value < lower_quartile - 1.5 * (upper_quartile - lower_quartile) - 1e-9 OR
         potency_value > upper_quartile + 1.5 * (upper_quartile - lower_quartile) + 1e-9)"""
+
+
+def frequent_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Molecules that are active on suspiciously many of the targets they were tested on.
+
+    Such molecules often disturb the assay instead of binding the target. Listed are those with
+    five targets or more whose hits lie two standard deviations above what the targets' hit rates
+    lead one to expect.
+    """
+    return suspects.promiscuous_molecules(load_silver(spark, data_dir))
+
+
+PROMISCUOUS_MOLECULES_SQL = f"""
+    WITH outcomes AS (
+        SELECT molecule_id, target_id, (max(potency_value) >= 6)::INTEGER AS hit
+        FROM silver_activities
+        WHERE molecule_id IS NOT NULL AND target_id IS NOT NULL AND {sql.PLAUSIBLE} GROUP BY ALL),
+    chances AS (
+        SELECT *, (coalesce(sum(hit) OVER peers, 0) + 1) / (count(*) OVER peers + 2) AS chance
+        FROM outcomes
+        WINDOW peers AS (PARTITION BY target_id ROWS BETWEEN UNBOUNDED PRECEDING
+                         AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+    SELECT molecule_id, count(*) AS n_targets, sum(hit)::BIGINT AS n_active,
+           sum(chance) AS expected_active,
+           (n_active - expected_active) / sqrt(sum(chance * (1 - chance))) AS z_score
+    FROM chances GROUP BY molecule_id HAVING n_targets >= 5 AND z_score >= 2"""

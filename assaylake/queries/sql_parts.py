@@ -56,7 +56,8 @@ IS_LATEST = (
 # Each activity's latest valid delivery, typed.
 WINNERS = f"""
     SELECT * REPLACE ({UPPER_TYPE}, {AS_NUMBERS}) FROM (
-        SELECT * FROM raw_activities WHERE NOT {LACKS_ID} AND NOT {BAD_NUMBER} QUALIFY {IS_LATEST})"""
+        SELECT * FROM raw_activities WHERE NOT {LACKS_ID} AND NOT {BAD_NUMBER}
+        QUALIFY {IS_LATEST})"""
 
 MOLECULE_LIST = (
     "coalesce(list(molecule_id ORDER BY molecule_id) FILTER (molecule_id IS NOT NULL), [])"

@@ -131,7 +131,9 @@ def read_table_version(spark: SparkSession, data_dir: str, version_no: int = 1)
 FEBRUARY_STATE_SQL = _snapshot_sql(1)
 
 
-def diff_table_versions(spark: SparkSession, data_dir: str, old: int = 1, new: int = 2) -> DataFrame:
+def diff_table_versions(
+    spark: SparkSession, data_dir: str, old: int = 1, new: int = 2
+) -> DataFrame:
     """Write three monthly states of the deliveries, then list what changed between two."""
     table = _snapshots(spark, data_dir)
     return changed_rows(table.read(old), table.read(new))

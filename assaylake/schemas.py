@@ -41,7 +41,7 @@ TABLES = {
     "api_responses": RECORDED_CALL,
     "assays": "assay_id string, description string",
     "ingest_state": CURSOR,
-    "raw_activities": DELIVERY,
+    "raw_activities": f"{DELIVERY}, standard_relation string",
     "raw_pages": RAW_FILE,
     "silver_activities": SILVER_ACTIVITY,
     "silver_pages": SILVER_FILE,

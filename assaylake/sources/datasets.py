@@ -1,11 +1,12 @@
 """Parquet and JSON Lines datasets. Saving one replaces it and reads it back."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from assaylake import filesystem
 from assaylake.schemas import TABLES
@@ -42,12 +43,23 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*_as_struct(schema).names)
 
 
-def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A dataset from elsewhere. Raises if it lacks a column, which would read as all null."""
+def read_checked(
+    spark: SparkSession, path: str, schema: Schema, source_keys: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A dataset from elsewhere. Raises if it lacks a column, which would read as all null.
+
+    ``source_keys`` gives the stored name of each column that the dataset calls by another.
+    """
+    wanted, renamed = _as_struct(schema), source_keys or {}
+    stored = StructType(
+        [StructField(renamed.get(field.name, field.name), field.dataType) for field in wanted]
+    )
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     present = spark.read.parquet(path).columns
-    if absent := [name for name in _as_struct(schema).names if name not in present]:
+    if absent := [name for name in stored.names if name not in present]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return read_parquet(spark, path, schema)
+    return read_parquet(spark, path, stored).toDF(*wanted.names)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

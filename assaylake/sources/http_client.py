@@ -1,4 +1,4 @@
-"""The calls that an executor makes to the live service: the only Python that runs in a task.
+"""The calls that an executor makes to the live service.
 
 The module imports nothing from the package and travels with the task, so that executors need no
 copy of the library.

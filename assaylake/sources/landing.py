@@ -34,8 +34,10 @@ class LandingZone:
         self.spark = spark
         self.root = root
         self.page_size = page_size
-        self._earlier_files = earlier_files or no_rows(spark, RAW_FILE)
-        self._earlier_cursors = earlier_cursors or no_rows(spark, CURSOR)
+        self._earlier_files = no_rows(spark, RAW_FILE) if earlier_files is None else earlier_files
+        self._earlier_cursors = (
+            no_rows(spark, CURSOR) if earlier_cursors is None else earlier_cursors
+        )
         self._cursors = VersionedTable(spark, f"{root}/cursors")
 
     def claim_page_size(self) -> None:

@@ -1,9 +1,14 @@
-"""Folders of page files, as tables with one row per file.
+"""Folders of page files, as tables with one row per file, and back.
 
 Jobs work on such tables rather than on the files themselves. A page holds a handful of records,
 and a file system copes badly with billions of them.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,8 @@ from assaylake.functions.paging import PAGE_FILE_GLOB
 # The id of files that do not lie in a numbered folder of their own.
 SOLE_FOLDER_ID = 1
 
+_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
+
 
 def read_files(
     spark: SparkSession,
@@ -23,46 +30,81 @@ def read_files(
 ) -> DataFrame:
     """``(id_column, file_name, modified_at, body)`` for the matching UTF-8 files of a folder.
 
-    ``root`` holds either the files of one feed or batch, or one numbered folder for each. Raises
-    ``FileNotFoundError`` if nothing matches, unless ``allow_empty``.
+    ``root`` holds either the files of one feed or batch, or one numbered folder for each. A file
+    of zero bytes has an empty body and no time. Raises ``FileNotFoundError`` if nothing matches,
+    unless ``allow_empty``.
     """
-    files = _matching(spark, root, name_glob, allow_empty)
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist")
+    reader = spark.read.format("binaryFile")
+    scan = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True).load(root)
+    uris = scan.inputFiles()
+    if not uris and not allow_empty:
+        raise FileNotFoundError(f"{root} holds no {name_glob}")
+
+    # Spark lists files of zero bytes but gives no row for them, which would hide a broken page.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = listing.select(_below(spark, root, decoded).alias("path"))
+    scanned = scan.withColumn("path", _below(spark, root, F.col("path")))
+    files = scanned.unionByName(listed.join(scanned, "path", "left_anti"), allowMissingColumns=True)
     return files.select(
-        _folder_id(spark, root).alias(id_column),
+        _folder_id(F.col("path")).alias(id_column),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
     )
 
 
 def read_cursor_files(spark: SparkSession, root: str, name_glob: str = "*state.json") -> DataFrame:
     """Cursors saved as JSON objects with ``page``, ``offset`` and ``completed``, one per feed."""
-    cursor = F.from_json(
-        F.col("content").cast("string"),
-        "page bigint, offset bigint, completed boolean",
-        {"mode": "FAILFAST"},
-    )
-    return _matching(spark, root, name_glob, allow_empty=False).select(
-        _folder_id(spark, root).alias("feed_id"),
+    fields = "page bigint, offset bigint, completed boolean"
+    cursor = F.from_json("body", fields, {"mode": "FAILFAST"})
+    return read_files(spark, root, name_glob=name_glob).select(
+        "feed_id",
         cursor["page"].alias("page"),
         cursor["offset"].alias("page_offset"),
         cursor["completed"].alias("completed"),
     )
 
 
-def _matching(spark: SparkSession, root: str, name_glob: str, allow_empty: bool) -> DataFrame:
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(f"{root} does not exist")
-    reader = spark.read.format("binaryFile")
-    files = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True).load(root)
-    if not allow_empty and files.select("path").isEmpty():
-        raise FileNotFoundError(f"{root} holds no {name_glob}")
-    return files
+def write_files(files: DataFrame, root: str, id_column: str = "feed_id") -> int:
+    """Write each row's body to ``root/<id>/<file_name>``, for tools that want single files.
+
+    ``root`` must be new, so that no stale page can mix with the rest. Each file appears whole, by
+    a rename, and a task that runs again writes the same bytes. Returns the number of files.
+    """
+    spark = files.sparkSession
+    if filesystem.exists(spark, root):
+        raise FileExistsError(f"{root} already exists")
+    uri = filesystem.uri(spark, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = pyarrow.fs.FileSystem.from_uri(uri)
+        draft_name = f".draft_{TaskContext.get().taskAttemptId()}"
+        for batch in batches:
+            for folder_id, name, body in zip(*batch.to_pydict().values()):
+                if "/" in name:
+                    raise ValueError(f"not a plain file name: {name!r}")
+                folder = f"{base}/{folder_id:d}"
+                store.create_dir(folder)
+                with store.open_output_stream(f"{folder}/{draft_name}") as draft:
+                    draft.write(body)
+                store.move(f"{folder}/{draft_name}", f"{folder}/{name}")
+            yield batch.select(["file_name"])
+
+    contents = files.select(id_column, "file_name", F.col("body").cast("binary"))
+    return contents.mapInArrow(write, "file_name string").count()
+
+
+def _below(spark: SparkSession, root: str, path: Column) -> Column:
+    """The part of ``path`` after the folder ``root``."""
+    folder = F.regexp_replace(F.lit(filesystem.qualified(spark, root)), _SCHEME_AND_HOST, "")
+    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.length(folder) + 2)
 
 
-def _folder_id(spark: SparkSession, root: str) -> Column:
-    below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, root)) + 2))
-    folder = F.regexp_extract(below_root, r"\A(.*)/", 1)
-    not_a_number = F.raise_error(F.concat(F.lit("not in a numbered folder: "), F.col("path")))
+def _folder_id(path: Column) -> Column:
+    folder = F.regexp_extract(path, r"\A(.*)/", 1)
+    not_a_number = F.raise_error(F.concat(F.lit("not in a numbered folder: "), path))
     numbered = F.coalesce(folder.try_cast("bigint"), not_a_number)
     return F.when(folder == "", SOLE_FOLDER_ID).otherwise(numbered)

@@ -38,24 +38,25 @@ class PageService(ABC):
     def fetch(self, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         """Answer each ``(feed_id, page_offset)`` on its own, under the retry policy.
 
-        Adds ``outcome`` ('ok', 'invalid_json', 'client_error' or 'exhausted'), ``calls``,
-        ``wait_seconds``, ``http_status``, ``body`` and, if the body is a page, ``n_records``.
+        Adds ``outcome``, ``calls``, ``wait_seconds``, ``http_status``, ``body`` and, if the body is
+        a page, ``n_records``. The outcome is 'ok', 'invalid_json', 'client_error' (refused for
+        good), 'request_error' (could not be made, as with a bad address) or 'exhausted'.
         """
         failed, status, body = F.col("network_error"), F.col("http_status"), F.col("body")
         failure = (
             F.when(is_transient() & (F.col("calls") == self.policy.max_calls), "exhausted")
-            .when(failed.isNotNull() | status.between(*CLIENT_ERRORS), "client_error")
+            .when(failed.isNotNull(), "request_error")
+            .when(status.between(*CLIENT_ERRORS), "client_error")
         )
         counted = self.last_calls(requests, page_size).withColumn(
             "n_records", F.when(failure.isNull(), count_records(body))
         )
         readable = F.col("n_records").isNotNull() | is_json(body)
-        total_waits = F.lit([0, *accumulate(self.policy.waits)])
         return counted.select(
             *requests.columns,
             F.coalesce(failure, F.when(readable, "ok"), F.lit("invalid_json")).alias("outcome"),
             "calls",
-            F.element_at(total_waits, F.col("calls")).alias("wait_seconds"),
+            total_wait(self.policy, F.col("calls")).alias("wait_seconds"),
             F.when(failed.isNull(), status).alias("http_status"),
             "body",
             "n_records",
@@ -68,6 +69,11 @@ def is_transient() -> Column:
     return F.col("network_error").isNotNull() | server_error
 
 
+def total_wait(policy: RetryPolicy, n_calls: Column) -> Column:
+    """The seconds that ``policy`` waits, in all, between ``n_calls`` calls for one page."""
+    return F.element_at(F.lit([0, *accumulate(policy.waits)]), n_calls)
+
+
 class LiveService(PageService):
     """Calls the service from the executors, over at most ``max_connections`` connections.
 
@@ -128,7 +134,8 @@ class RecordedService(PageService):
 
     def last_calls(self, requests: DataFrame, page_size: int) -> DataFrame:
         attempt, limit = F.col("attempt"), self.policy.max_calls
-        final = self._calls.where(attempt.between(1, limit) & (~is_transient() | (attempt == limit)))
+        ends_the_request = ~is_transient() | (attempt == limit)
+        final = self._calls.where(attempt.between(1, limit) & ends_the_request)
         answered = requests.join(best_per_group(final, ADDRESS, ["attempt"]), ADDRESS, "left")
         error = F.when(attempt.isNull(), "connection").otherwise(F.col("network_error"))
         return answered.select(

@@ -7,7 +7,7 @@ at a time.
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake import filesystem
-from assaylake.operators.joins import lookup_join
-from assaylake.operators.ordered import best_per_group
+from assaylake.operators.joins import equi_join, lookup_join
 from assaylake.scratch import unique_name
 from assaylake.sources.datasets import no_rows, save_parquet
 
@@ -28,6 +27,8 @@ WRITTEN = "_written"
 
 _HISTORY = "version_no bigint, operation string, n_rows bigint, committed_micros bigint"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -83,25 +84,34 @@ class VersionedTable:
             F.timestamp_micros("committed_micros").alias("committed_at"),
         ).orderBy(F.desc("version_no"))
 
-    def read(self, version_no: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect them."""
-        return self.read_marked(version_no).drop(WRITTEN)
+    def read(self, version_no: int | None = None, keep: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes do not affect them.
+
+        ``keep`` selects rows, for example by a semi join. It runs before the merged changes are
+        applied, so that the rows it leaves out are never shuffled.
+        """
+        return self.read_marked(version_no, keep).drop(WRITTEN)
 
-    def read_marked(self, version_no: int | None = None) -> DataFrame:
+    def read_marked(
+        self, version_no: int | None = None, keep: RowFilter = lambda rows: rows
+    ) -> DataFrame:
         """Like ``read``, with the ``WRITTEN`` flag."""
         version = self.version(version_no)
-        schema = StructType.fromJson(version.schema)
-        snapshot = self.spark.read.schema(schema).parquet(self.folder(version.snapshot))
+        schema, keys = StructType.fromJson(version.schema), version.keys
+        snapshot = keep(self.spark.read.schema(schema).parquet(self.folder(version.snapshot)))
         if not version.patches:
             return snapshot.withColumn(WRITTEN, F.lit(version.operation == "overwrite"))
+
         patches = self._read_patches(version, version.patches)
-        patched_keys = patches.select(*version.keys)
-        untouched = lookup_join(snapshot, patched_keys, version.keys, "left_anti", null_safe=True)
+        untouched = lookup_join(snapshot, patches.select(*keys), keys, "left_anti", null_safe=True)
+        patched = keep(patches.where(~F.col(DELETED)))
         if len(version.patches) > 1:
-            patches = best_per_group(patches, version.keys, [F.desc("_version")])
-        is_newest = (F.col("_version") == version.version_no).alias(WRITTEN)
-        patched = patches.where(~F.col(DELETED)).select(*schema.names, is_newest)
-        return untouched.withColumn(WRITTEN, F.lit(False)).unionByName(patched)
+            newest = patches.groupBy(*keys).agg(F.max("_version").alias("_version"))
+            patched = equi_join(patched, newest, newest.columns, "left_semi", null_safe=True)
+        is_written = (F.col("_version") == version.version_no).alias(WRITTEN)
+        return untouched.withColumn(WRITTEN, F.lit(False)).unionByName(
+            patched.select(*schema.names, is_written)
+        )
 
     def changes(self, version_no: int) -> DataFrame:
         """The rows that a version wrote; for a merge, with the ``DELETED`` flag."""

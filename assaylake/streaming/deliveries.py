@@ -23,7 +23,7 @@ from assaylake.streaming.runner import AppendedTable, StreamJob, UpdatedTable
 _CURRENT = (
     f"{SILVER_ACTIVITY}, activity_value_status string, delivery_id bigint, fetched_at timestamp"
 )
-_QUARANTINED = f"delivery_id bigint, {TEXT_ACTIVITY}, reasons string"
+_QUARANTINED = f"delivery_id bigint, {TEXT_ACTIVITY}, fetched_at timestamp, reasons string"
 _CHECKED = (
     "delivery_id bigint, fetched_at timestamp, "
     "invalid_number boolean, missing_required boolean, late boolean"
@@ -52,17 +52,23 @@ class CurrentSilver(StreamJob):
         return stream.select(*ACTIVITY_FIELDS, *RECENCY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        known = self.quarantine.read(before=batch_no)
-        invalid = rejected(batch).join(known, "delivery_id", "left_anti")
+        invalid = _first_sightings(rejected(batch, "fetched_at"), self.quarantine, batch_no)
         run_together(
             self.spark,
-            lambda: self.silver.update(batch_no, lambda current: _newer_than(current, batch)),
+            lambda: self.silver.update(batch_no, lambda: self._newer_than_stored(batch)),
             lambda: self.quarantine.append(invalid, batch_no),
         )
 
     def result(self) -> DataFrame:
         return self.silver.read()
 
+    def _newer_than_stored(self, batch: DataFrame) -> DataFrame:
+        """The batch's latest valid delivery per activity, unless the stored one is as recent."""
+        recency = F.struct(*RECENCY)
+        stored = self.silver.touched_by(batch).select("activity_id", recency.alias("stored"))
+        latest = label(latest_per_activity(accepted(batch))).join(stored, "activity_id", "left")
+        return latest.where(F.col("stored").isNull() | (recency > F.col("stored")))
+
 
 class CurrentGold(CurrentSilver):
     """Also keeps ``gold`` in step with ``silver``, recomputing the pairs that a batch touches."""
@@ -102,12 +108,12 @@ class HourlyQuality(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.hourly.update(batch_no, lambda hourly: self._add_up(hourly, batch, batch_no))
+        self.hourly.update(batch_no, lambda: self._add_up(batch, batch_no))
 
     def result(self) -> DataFrame:
         return self.hourly.read()
 
-    def _add_up(self, hourly: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
+    def _add_up(self, batch: DataFrame, batch_no: int) -> DataFrame:
         new = self._seen.append(_first_sightings(batch, self._seen, batch_no), batch_no)
 
         # Every row counts as a replay, and every new delivery takes one back.
@@ -122,7 +128,7 @@ class HourlyQuality(StreamJob):
         )
         totals = [F.sum(name).alias(name) for name in deliveries.columns[1:]]
         return (
-            hourly.join(arrivals, "hour_start", "left_semi")
+            self.hourly.touched_by(arrivals)
             .unionByName(deliveries)
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy("hour_start")
@@ -163,18 +169,11 @@ class PotentHitAlerts(StreamJob):
         return self.alerts.read()
 
 
-def _newer_than(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's latest valid delivery per activity, unless the stored one is as recent."""
-    stored = current.select("activity_id", F.struct(*RECENCY).alias("stored"))
-    latest = label(latest_per_activity(accepted(batch))).join(stored, "activity_id", "left")
-    return latest.where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored")))
-
-
 def _first_sightings(rows: DataFrame, seen: AppendedTable, batch_no: int) -> DataFrame:
     """Each delivery of ``rows`` once, unless an earlier batch wrote it to ``seen``.
 
     A replay has the ``fetched_at`` of its original, so only that span of ``seen`` is read. Parquet
-    skips the rest by its statistics.
+    skips the rest by its statistics, and the semi join keeps the span out of the shuffle.
     """
     if not batch_no:
         return rows.distinct()
@@ -182,4 +181,5 @@ def _first_sightings(rows: DataFrame, seen: AppendedTable, batch_no: int) -> Dat
     span = rows.agg(F.min(fetched), F.max(fetched)).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
     earlier = seen.read(before=batch_no).where(F.col("fetched_at").between(first, last))
-    return rows.distinct().join(earlier, "delivery_id", "left_anti")
+    replayed = earlier.join(rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    return rows.distinct().join(replayed, "delivery_id", "left_anti")

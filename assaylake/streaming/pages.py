@@ -71,14 +71,13 @@ class FeedProgress(StreamJob):
         return numbered_pages(stream).where(F.col("n_records").isNotNull())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.progress.update(batch_no, lambda progress: self._advance(progress, batch, batch_no))
+        self.progress.update(batch_no, lambda: self._advance(batch, batch_no))
 
     def result(self) -> DataFrame:
         return self.progress.read().drop("first_short_page")
 
-    def _advance(self, progress: DataFrame, batch: DataFrame, batch_no: int) -> DataFrame:
-        feeds = batch.select("feed_id").distinct()
-        touched = progress.join(feeds, "feed_id", "left_semi")
+    def _advance(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        touched = self.progress.touched_by(batch)
         runs = touched.select("feed_id", "contiguous_through")
 
         def past_the_run(pages: DataFrame, how: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.operators.joins import equi_join
 from assaylake.schemas import TABLES
 from assaylake.sources.datasets import no_rows, read_parquet_or_empty, save_parquet
 from assaylake.sources.versioned import VersionedTable
@@ -103,14 +104,14 @@ class UpdatedTable:
         self._empty = no_rows(spark, schema)
         self._keys = keys
 
-    def update(self, batch_no: int, changes: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``changes(current rows)``, unless a stopped attempt at this batch already did."""
+    def update(self, batch_no: int, changes: Callable[[], DataFrame]) -> None:
+        """Merge the rows of ``changes()``, unless a stopped attempt at this batch already did."""
         n_versions = self.versions.n_versions()
         if n_versions == batch_no + 1:
             return
         if n_versions != batch_no:
             raise ValueError(f"{self.versions.root} does not belong to this stream's checkpoint")
-        rows = changes(self.read()).select(*self._empty.columns)
+        rows = changes().select(*self._empty.columns)
         if n_versions:
             self.versions.merge(rows, self._keys)
         else:
@@ -118,3 +119,10 @@ class UpdatedTable:
 
     def read(self) -> DataFrame:
         return self.versions.read() if self.versions.n_versions() else self._empty
+
+    def touched_by(self, batch: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``batch``. For a small batch, only a scan."""
+        if not self.versions.n_versions():
+            return self._empty
+        keys = batch.select(*self._keys).distinct()
+        return self.versions.read(keep=lambda rows: equi_join(rows, keys, self._keys, "left_semi"))

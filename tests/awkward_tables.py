@@ -37,7 +37,9 @@ def awkward_tables():
             (41, 1, 0, True),
             (99, 4, 15, False),
         ],
-        "assays": [(f"A{n}", chance.choice([None, "binding", "é" * 5000])) for n in range(0, 70, 2)],
+        "assays": [
+            (f"A{n}", chance.choice([None, "binding", "é" * 5000])) for n in range(0, 70, 2)
+        ],
         "targets": [
             (f"T{n}", chance.choice([None, f"target {n}"]), chance.choice([None, "kinase", ""]))
             for n in range(9)
@@ -92,7 +94,9 @@ def deliveries(chance):
             fields[column] = chance.choice(NUMBERS + NOT_NUMBERS)
         minute = chance.randrange(0, MINUTES_IN_A_QUARTER, 1999)
         delay = chance.choice([0, 1, 60, 61, 20_000])
-        rows.append(_with_nulls(chance, delivery(delivery_id, activity_id, minute, delay, **fields)))
+        fields["standard_relation"] = ["=", "=", ">", None][delivery_id % 4]
+        row = delivery(delivery_id, activity_id, minute, delay, **fields)
+        rows.append(_with_nulls(chance, row))
     return rows + rows[:60] + [delivery(10_000, 1559)] * 40
 
 
@@ -100,7 +104,8 @@ def _records(chance, n, dirt):
     records = []
     for _ in range(n):
         row = record(chance.randrange(2**40), standard_value=chance.choice([*NUMBERS, 2.25, 40]))
-        row |= _fields(chance) | {"conditions": chance.choice([[{"standard_value": "x"}], {}, True])}
+        row |= _fields(chance)
+        row["conditions"] = chance.choice([[{"standard_value": "x"}], {}, True])
         if chance.random() < dirt:
             flaw = {"activity_id": 5}, {"target_id": None}, {"potency_value": ">1"}
             row |= chance.choice([*flaw, {"activity_id": None}, {"standard_value": ""}])

@@ -31,6 +31,7 @@ SQL = {
     "pending_page_requests": ingest.PENDING_PAGES_SQL,
     "audit_ingest_cursors": ingest.CURSOR_AUDIT_SQL,
     "service_health_by_day": ingest.DAILY_HEALTH_SQL,
+    "retry_budget_tradeoff": ingest.RETRY_BUDGETS_SQL,
     "page_file_inventory": pages.FILE_INVENTORY_SQL,
     "page_record_counts": pages.FEED_TOTALS_SQL,
     "missing_page_ranges": pages.MISSING_RANGES_SQL,
@@ -52,6 +53,7 @@ SQL = {
     "repeated_across_documents": quality.QUOTED_MEASUREMENTS_SQL,
     "unit_slip_suspects": quality.UNIT_SLIPS_SQL,
     "assay_outliers": quality.OUTLIERS_SQL,
+    "frequent_hitters": quality.PROMISCUOUS_MOLECULES_SQL,
     "table_profile": profile.COLUMN_PROFILE_SQL,
     "type_distribution": profile.TYPE_COUNTS_SQL,
     "status_distribution": profile.STATUS_COUNTS_SQL,
@@ -68,6 +70,7 @@ SQL = {
     "molecules_per_target": gold.TARGET_MOLECULES_SQL,
     "distinct_assay_target_pairs": gold.MEASURED_PAIRS_SQL,
     "gold_exclusion_reasons": gold.EXCLUSIONS_SQL,
+    "gold_censored_values": gold.CENSORED_PAIRS_SQL,
     "filter_by_type": tables.KI_VALUES_SQL,
     "read_type_partition": tables.KI_VALUES_SQL,
     "publish_labelled_table": tables.LABELLED_SQL,
@@ -84,6 +87,7 @@ SQL = {
     "molecule_selectivity": potency.SELECTIVITY_SQL,
     "target_overlap": potency.TARGET_OVERLAP_SQL,
     "assay_agreement": assays.AGREEMENT_SQL,
+    "replicate_noise_by_type": assays.REPLICATE_NOISE_SQL,
     "comparable_assay_groups": assays.ASSAY_GROUPS_SQL,
     "dense_potency_core": assays.DENSE_CORE_SQL,
     "approx_similar_assays": assays.SIMILAR_ASSAYS_SQL,
@@ -138,7 +142,8 @@ def check_sample(result, activities):
 def check_molecule_estimates(result, activities):
     groups = {("target", key): rows for key, rows in grouped(activities, "target_id").items()}
     groups["all", None] = activities
-    assert Counter((row["total_level"], row["target_id"]) for row in result) == Counter(list(groups))
+    keys = [(row["total_level"], row["target_id"]) for row in result]
+    assert Counter(keys) == Counter(list(groups))
     for row in result:
         rows = groups[row["total_level"], row["target_id"]]
         exact = len({member["molecule_id"] for member in rows} - {None})
@@ -285,6 +290,27 @@ def check_target_suggestions(result, activities):
     assert_same_rows(only(result, *shown), expected)
 
 
+def check_cursors_without_a_service(result, data_dir):
+    """Against a walk through each feed's stored files."""
+    files = run_sql(data_dir, pages.FILE_INVENTORY_SQL)
+    sizes = {(file["feed_id"], file["page"]): file["n_records"] for file in files}
+    cursors = {file["feed_id"]: (1, 0, False) for file in files}
+    for feed_id, *cursor in map(dict.values, table_rows(data_dir, "ingest_state")):
+        cursors[feed_id] = cursor
+    expected = []
+    for feed_id, (page, offset, completed) in cursors.items():
+        reused, cause = 0, None
+        while not completed and not cause:
+            if (size := sizes.get((feed_id, page))) is None:
+                cause = "unreadable_stored_page" if (feed_id, page) in sizes else "request_error"
+            elif size < 5:
+                reused, completed = reused + 1, True
+            else:
+                reused, page, offset = reused + 1, page + 1, offset + 5
+        expected.append((feed_id, page, offset, completed, reused, 0, cause))
+    assert sorted(tuple(row.values()) for row in result) == sorted(expected)
+
+
 # Each query without SQL: its check, and the table that the check is given.
 CHECKS = {
     "review_sample_by_type": (check_sample, "silver_activities"),
@@ -303,7 +329,9 @@ CHECKS = {
 
 
 def assert_right_result(name, result, data_dir):
-    if name in SQL:
+    if name == "ingest_live_service":
+        check_cursors_without_a_service(result, data_dir)
+    elif name in SQL:
         assert_same_rows(result, run_sql(data_dir, SQL[name]))
     else:
         check, table = CHECKS[name]
