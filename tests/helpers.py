@@ -19,6 +19,14 @@ START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 NAN, INF = math.nan, math.inf
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
 def activity(activity_id=1, **fields):
     """A typed activity that reaches Gold, unless ``fields`` say otherwise."""
     return {

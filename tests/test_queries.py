@@ -3,6 +3,7 @@
 The awkward rows go through the routes that are meant for huge data.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from assaylake.queries.catalogue import all_queries
 from tests.awkward_tables import awkward_tables
 from tests.expectations import assert_right_result
-from tests.helpers import dicts, write_tables
+from tests.helpers import dicts, plan_of, write_tables
 
 QUERIES = all_queries()
 
@@ -29,9 +30,11 @@ def results(request, setups):
     """The selected queries, started ahead and side by side, since each leaves most cores idle."""
 
     def run(name, tables):
-        return dicts(QUERIES[name](*setups[tables]))
+        result = QUERIES[name](*setups[tables])
+        return result, dicts(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -41,4 +44,6 @@ def results(request, setups):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, tables, setups, results):
     _, data_dir = setups[tables]
-    assert_right_result(name, results[name, tables].result(), data_dir)
+    result, rows = results[name, tables].result()
+    assert_right_result(name, rows, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
