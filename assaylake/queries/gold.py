@@ -19,7 +19,11 @@ from assaylake.scratch import new_folder
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save labelled Silver, then build, save and check Gold; return it as read by name."""
+    """Save labelled Silver, then build, save and check Gold; return it as read by name.
+
+    Gold has a row per assay and target with IC50 values in nM: the sorted molecules of those rows,
+    the number of different ones, and the mean value. No unit is converted.
+    """
     tables = new_named_table(spark, "labelled"), new_named_table(spark, "gold")
     return publish_gold(load_silver(spark, data_dir), *tables).rows
 
@@ -39,7 +43,10 @@ GOLD_BY_POTENCY_SQL = f"""
 
 
 def most_potent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten assay and target pairs with the lowest mean IC50."""
+    """The ten assay and target pairs with the lowest mean IC50.
+
+    Zero and negative means are not removed, so they come first. Ties go by assay, then target.
+    """
     return gold.most_potent(gold.gold_summary(load_silver(spark, data_dir), list_molecules=False))
 
 
@@ -62,7 +69,10 @@ GOLD_MOLECULES_SQL = f"""
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save Gold, and check its grain, counts and means on the table as read back."""
+    """Save Gold, and check its grain, counts and means on the table as read back.
+
+    One row. A molecule count is invalid if null or negative, and a mean if null or at most 0.
+    """
     table = new_named_table(spark, "gold")
     table.overwrite(gold.gold_summary(load_silver(spark, data_dir), list_molecules=False))
     return check_gold(table.read())
@@ -77,7 +87,11 @@ GOLD_CHECKS_SQL = f"""
 
 
 def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save Gold, merge the deliveries into Silver, and recompute only the pairs they touch."""
+    """Save Gold, merge the deliveries into Silver, and recompute only the pairs they touch.
+
+    The result equals a full rebuild: a corrected activity leaves its old pair, and a pair without
+    rows disappears.
+    """
     silver, summary = new_versioned_table(spark, "silver"), new_versioned_table(spark, "gold")
     silver.overwrite(load_silver(spark, data_dir))
     refresh_gold(silver, summary)
@@ -91,7 +105,11 @@ REFRESHED_GOLD_SQL = f"""
 
 
 def molecules_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The molecules with an IC50 in nM on each target, one entry per measurement."""
+    """The molecules with an IC50 in nM on each target, one entry per measurement.
+
+    Each list is a single value, which Spark limits to 2 GB. ``gold_molecules`` has the same facts
+    as rows, for tables on which a target outgrows that.
+    """
     return gold.list_target_molecules(gold.gold_measurements(load_silver(spark, data_dir)))
 
 
@@ -111,7 +129,10 @@ MEASURED_PAIRS_SQL = f"""
 
 
 def gold_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per target: how many rows reach Gold, and which condition removes the others."""
+    """Per target: how many rows reach Gold, and which condition removes the others.
+
+    Each row counts once, under the first of: another type, no value, no units, other units, kept.
+    """
     return gold.exclusion_reasons(load_silver(spark, data_dir))
 
 

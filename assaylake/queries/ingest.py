@@ -64,7 +64,11 @@ def _zone_after_earlier_ingests(spark: SparkSession, data_dir: str) -> LandingZo
 
 
 def ingest_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every feed from its first page, and list the pages that landed."""
+    """Ingest every feed from its first page, and list the pages that landed.
+
+    A feed ends at its first page with fewer than five records (``is_last``), or just before the
+    first page that fails. ``calls`` is the number of attempts that the page took.
+    """
     service = _recorded_service(spark, data_dir)
     zone = LandingZone(spark, new_folder(spark, "raw"))
     ingest(service, service.feeds(), zone)
@@ -78,7 +82,12 @@ LANDED_PAGES_SQL = f"""
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry on from the saved cursors and stored files, and show where each feed ends up."""
+    """Carry on from the saved cursors and stored files, and show where each feed ends up.
+
+    Stored pages are reused and only the missing ones are fetched; ``pages_reused`` and
+    ``pages_fetched`` count them. A completed feed is left alone, and a feed that meets a page it
+    cannot get keeps its cursor there.
+    """
     service = _recorded_service(spark, data_dir)
     zone = _zone_after_earlier_ingests(spark, data_dir)
     return ingest(service, service.feeds(), zone).cursors.drop("stop_cause")
@@ -124,7 +133,11 @@ def ingest_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from the service to Gold, and return the saved Gold table."""
+    """Run every stage from the service to Gold, and return the saved Gold table.
+
+    Each feed is ingested, flattened and gated on its own. A feed that fails the gate is left out
+    whole; one that stopped early counts with the pages it has.
+    """
     service = _recorded_service(spark, data_dir)
     root, prefix = new_folder(spark, "lake"), unique_name("activity")
     return run_chain(service, service.feeds(), root, prefix).gold.rows
@@ -144,7 +157,11 @@ GOLD_FROM_SERVICE_SQL = f"""
 
 
 def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request every recorded page on its own, and show how the retry policy ends each request."""
+    """Request every recorded page on its own, and show how the retry policy ends each request.
+
+    Network and server errors are retried, three calls at most. ``outcome`` is 'ok', 'invalid_json',
+    'client_error' or 'exhausted', and ``wait_seconds`` is the back-off due.
+    """
     service = _recorded_service(spark, data_dir)
     return service.fetch(service.addresses()).drop("body", "n_records")
 
@@ -155,7 +172,10 @@ FETCH_OUTCOMES_SQL = f"""
 
 
 def pending_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that the service offers for open feeds and that have no file yet."""
+    """The pages that the service offers for open feeds and that have no file yet.
+
+    This is the work list of the next fetch. A stored file counts as landed whatever it holds.
+    """
     offered = _recorded_service(spark, data_dir).addresses()
     cursors = load_table(spark, data_dir, "ingest_state")
     return pending_requests(offered, load_raw_files(spark, data_dir), cursors)
@@ -171,7 +191,12 @@ PENDING_PAGES_SQL = """
 
 
 def audit_ingest_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each saved cursor matches its feed's files, to be checked before a restart."""
+    """Whether each saved cursor matches its feed's files, to be checked before a restart.
+
+    The files imply a cursor at the first page that is missing, unreadable or short. The ``verdict``
+    is 'no_cursor', 'behind', 'ahead', 'flag_differs' or 'agrees'. A cursor that is ahead would make
+    a restart skip pages.
+    """
     cursors = load_table(spark, data_dir, "ingest_state")
     return audit_cursors(load_raw_files(spark, data_dir), cursors)
 
@@ -195,7 +220,10 @@ CURSOR_AUDIT_SQL = f"""
 
 
 def service_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's errors and slow calls per day, for tuning retries and timeouts."""
+    """The service's errors and slow calls per day, for tuning retries and timeouts.
+
+    Days are in UTC. ``p95_elapsed_ms`` is exact and includes the calls that failed.
+    """
     return daily_health(load_table(spark, data_dir, "api_responses"))
 
 

@@ -11,23 +11,39 @@ from assaylake.scratch import new_folder
 
 
 def predict_potency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on four fifths of the activities, and predict every row from the saved model."""
+    """Train on four fifths of the activities, and predict every row from the saved model.
+
+    The model adds an effect each for target, molecule and assay. Its error on the ``held_out`` rows
+    goes to the log, beside that of predicting the target's mean.
+    """
     scored = train_and_score(load_silver(spark, data_dir), new_folder(spark, "potency_model"))
     return scored.rows.drop("baseline_potency")
 
 
 def infer_missing_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest units for every finite value, learned from training rows that have them."""
+    """Suggest units for every finite value, learned from training rows that have them.
+
+    ``row_role`` is 'fill' for rows without units, else 'train' or 'test'. The accuracy on the test
+    rows goes to the log, and Silver is not changed.
+    """
     suggested = suggest_units(load_silver(spark, data_dir), new_folder(spark, "unit_model"))
     return suggested.rows.drop("baseline_units")
 
 
 def cluster_targets(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Targets in eight clusters of similar potency profiles, from hard to tractable."""
+    """Targets in eight clusters of similar potency profiles, from hard to tractable.
+
+    A profile is the share of a target's results in each of four bands of potency, and needs ten
+    results. The centres are saved.
+    """
     profiles = potency_profiles(load_silver(spark, data_dir))
     return cluster_profiles(profiles, new_folder(spark, "clusters"), seed=seed)
 
 
 def suggest_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every molecule, the three untested targets on which it is most likely to be active."""
+    """For every molecule, the three untested targets on which it is most likely to be active.
+
+    ``hit_chance`` rests on how often molecules that hit ``evidence_target_id`` also hit the
+    suggested target or, without such evidence, on that target's plain hit rate.
+    """
     return suggest_targets(load_silver(spark, data_dir))

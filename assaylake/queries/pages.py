@@ -25,7 +25,11 @@ _SILVER_RECORDS_SQL = f"""
 
 
 def page_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw file with its size, readability and record count, so that none is lost unseen."""
+    """Every raw file with its size, readability and record count, so that none is lost unseen.
+
+    ``file_status`` is 'ignored' (not a page file), 'malformed' (not JSON), 'no_activities' or 'ok'.
+    The totals of pages and records go to the log.
+    """
     return take_inventory(load_raw_files(spark, data_dir), new_folder(spark, "audit")).rows
 
 
@@ -51,7 +55,10 @@ FEED_TOTALS_SQL = f"""
 
 
 def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes among each feed's pages, as ranges to fetch again."""
+    """The holes among each feed's pages, as ranges to fetch again.
+
+    A hole is a run of numbers, up to the feed's highest file, without a readable page.
+    """
     return pages.missing_ranges(load_raw_files(spark, data_dir))
 
 
@@ -67,7 +74,10 @@ MISSING_RANGES_SQL = f"""
 
 
 def overlapping_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities that landed on several pages of a feed, a sign that its listing shifted."""
+    """Activities that landed on several pages of a feed, a sign that its listing shifted.
+
+    Such repeats would later make the whole feed fail the gate's check on repeated ids.
+    """
     return pages.overlapping_records(load_raw_files(spark, data_dir))
 
 
@@ -80,7 +90,11 @@ OVERLAPPING_RECORDS_SQL = f"""
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON kinds that raw records really have, including those Silver drops."""
+    """The fields and JSON kinds that raw records really have, including those Silver drops.
+
+    Counts records and feeds per top-level key and kind. A new row here means that the service has
+    changed its format.
+    """
     return pages.field_census(load_raw_files(spark, data_dir))
 
 
@@ -98,7 +112,11 @@ FIELD_CENSUS_SQL = f"""
 
 
 def compact_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the page files into an archive of few large files, and list what it holds."""
+    """Pack the page files into an archive of few large files, and list what it holds.
+
+    Unreadable pages are kept too. ``n_bytes`` and the SHA-256 ``body_digest`` are taken from the
+    archive, after it has been verified against the source.
+    """
     archived = archive_pages(load_raw_files(spark, data_dir), new_folder(spark, "archive"))
     return fingerprints(archived)
 
@@ -109,7 +127,11 @@ ARCHIVED_FILES_SQL = f"""
 
 
 def flatten_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write Silver JSON for every fully readable feed, and return the combined records."""
+    """Write Silver JSON for every fully readable feed, and return the combined records.
+
+    Records are cut down to the nine fields, with the type in upper case. Measurements stay text, so
+    that the gate can still see bad ones. One unreadable page fails its whole feed.
+    """
     return flatten_feeds(load_raw_files(spark, data_dir), new_folder(spark, "silver_json")).records
 
 
@@ -120,7 +142,11 @@ FLATTENED_FEEDS_SQL = f"""
 
 
 def export_silver_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each readable raw page as the text of a Silver JSON array, and return those texts."""
+    """Store each readable raw page as the text of a Silver JSON array, and return those texts.
+
+    The text is compact, in record order and with explicit nulls, so equal pages give equal text. An
+    unreadable file is reported and costs only itself.
+    """
     export = export_pages(load_raw_files(spark, data_dir), new_folder(spark, "silver_json"))
     return export.rows.withColumnRenamed("body", "json_text")
 
@@ -135,7 +161,11 @@ SILVER_PAGE_TEXTS_SQL = f"""
 
 
 def combine_silver_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each batch's Silver pages as one numbered sequence of records, and read it back."""
+    """Export each batch's Silver pages as one numbered sequence of records, and read it back.
+
+    Records are numbered by file name as text, then by their place in the file. Repeats stay. A
+    batch with an unreadable page is reported and left out.
+    """
     files = load_table(spark, data_dir, "silver_pages")
     return combine_batches(files, new_folder(spark, "export")).rows
 
@@ -148,7 +178,11 @@ COMBINED_BATCHES_SQL = f"""
 
 
 def silver_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the quality gate finds in each batch, without writing anything."""
+    """What the quality gate finds in each batch, without writing anything.
+
+    Counts bad values, bad potencies, records without a required id, and repeated ids. The
+    ``verdict`` is the first of those that is not zero, or 'no_files', 'unreadable' or 'passed'.
+    """
     files = load_table(spark, data_dir, "silver_pages")
     return gate_report(pages.parse_silver_pages(files), files)
 
@@ -179,7 +213,11 @@ GATE_REPORT_SQL = f"""
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the batches that pass the gate as flat and partitioned Parquet; return the flat one."""
+    """Write the batches that pass the gate as flat and partitioned Parquet; return the flat one.
+
+    A batch passes or fails as a whole, so Silver never holds part of a run. Both measurements
+    become doubles.
+    """
     files = load_table(spark, data_dir, "silver_pages")
     return publish_silver(files, new_folder(spark, "silver")).flat
 

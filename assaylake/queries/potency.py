@@ -12,7 +12,11 @@ _IDENTIFIED_SQL = f"molecule_id IS NOT NULL AND target_id IS NOT NULL AND {sql.P
 
 
 def gold_across_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IC50 per assay and target over all molar units, as a geometric mean and a median in nM."""
+    """IC50 per assay and target over all molar units, as a geometric mean and a median in nM.
+
+    Gold itself leaves out results in other units, and its arithmetic mean follows the weakest
+    result. This summary does neither.
+    """
     return potency.summarise_across_units(load_silver(spark, data_dir))
 
 
@@ -29,7 +33,10 @@ MOLAR_SUMMARY_SQL = f"""
 
 
 def family_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage and mean potency by target family and measurement type, with totals."""
+    """Coverage and mean potency by target family and measurement type, with totals.
+
+    ``total_level`` is 'family_type', 'family' or 'all'. Molecules are counted exactly at each.
+    """
     targets = load_table(spark, data_dir, "targets")
     return potency.family_totals(load_silver(spark, data_dir), targets)
 
@@ -45,7 +52,11 @@ FAMILY_TOTALS_SQL = f"""
 
 
 def top_molecules_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most potent molecules of every target, by median IC50."""
+    """The ten most potent molecules of every target, by median IC50.
+
+    Only positive, finite values in nM count. The median keeps one stray result from deciding a
+    rank.
+    """
     return potency.top_molecules(load_silver(spark, data_dir))
 
 
@@ -77,7 +88,11 @@ TYPE_MATRIX_SQL = f"""
 
 
 def molecule_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more potent each molecule is on its best target than on its second best."""
+    """How much more potent each molecule is on its best target than on its second best.
+
+    A molecule scores its highest potency on each target. ``fold_selectivity`` is the ratio of the
+    two concentrations, so 1 means not selective at all.
+    """
     return potency.selectivity(load_silver(spark, data_dir))
 
 
@@ -94,7 +109,11 @@ SELECTIVITY_SQL = f"""
 
 
 def target_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of targets on which the same molecules are active, a sign of cross-reactivity."""
+    """Pairs of targets on which the same molecules are active, a sign of cross-reactivity.
+
+    Active means a potency of 6 or more, and a pair must share three such molecules. ``jaccard`` is
+    their share of the molecules that are active on either target.
+    """
     return active_overlap(load_silver(spark, data_dir))
 
 

@@ -15,7 +15,10 @@ _DESCRIBED = ("activity_id", "molecule_id", "standard_value")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's size and, for each column, its type, nulls and different values."""
+    """Silver's size and, for each column, its type, nulls and different values.
+
+    The counts are exact. Empty text and NaN are values, not nulls.
+    """
     return profile.column_profile(load_silver(spark, data_dir))
 
 
@@ -29,7 +32,10 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per measurement type, the most frequent first."""
+    """Rows per measurement type, the most frequent first.
+
+    Types are compared exactly as stored, so null, empty and padded ones show up on their own.
+    """
     return profile.ranked_counts(load_silver(spark, data_dir), "standard_type")
 
 
@@ -69,7 +75,10 @@ PREVIEW_SQL = "SELECT * FROM silver_activities ORDER BY ALL NULLS LAST LIMIT 10"
 
 
 def review_sample_by_type(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Ten random rows of each measurement type to check by hand, the same for the same seed."""
+    """Ten random rows of each measurement type to check by hand, the same for the same seed.
+
+    Every row of a type has the same chance, however the table is ordered or split into files.
+    """
     drawn = sampling.sample_per_group(load_silver(spark, data_dir), "standard_type", seed=seed)
     shown = ("activity_id", "molecule_id", "target_id", "standard_value", "standard_units")
     sized = drawn.withColumnRenamed("n_group_rows", "n_type_rows")
@@ -77,23 +86,37 @@ def review_sample_by_type(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 
 def approx_distinct_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a mergeable sketch per target, and estimate the different molecules from those."""
+    """Save a mergeable sketch per target, and estimate the different molecules from those.
+
+    One row per target, and one with ``total_level`` 'all'. The standard error is below 1%, and a
+    later load can be merged in without reading this one again.
+    """
     summaries = sketches.molecule_sketches(load_silver(spark, data_dir))
     return sketches.estimate_molecules(save_parquet(summaries, new_folder(spark, "sketches")).rows)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated 5th, 50th and 95th percentile of the values of each type and unit."""
+    """The estimated 5th, 50th and 95th percentile of the values of each type and unit.
+
+    Only finite values count. Each estimate is a value that occurs, within 0.1% of the wanted rank.
+    """
     return sketches.value_spread(load_silver(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that are frequent enough to skew a join or a grouping."""
+    """The ids that are frequent enough to skew a join or a grouping.
+
+    Lists the molecules, targets, assays and documents with about 0.4% of the rows or more, from
+    sketches instead of a count of every id.
+    """
     return sketches.frequent_values(load_silver(spark, data_dir))
 
 
 def join_assay_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities with their assay's description. That lookup grows, so hot assays are salted."""
+    """Activities with their assay's description. That lookup grows, so hot assays are salted.
+
+    Rows with a null or unlisted assay are dropped; ``orphan_lookup_keys`` names the unlisted ones.
+    """
     activities = load_silver(spark, data_dir).select("assay_id", *_DESCRIBED)
     return salted_join(activities, load_table(spark, data_dir, "assays"), ["assay_id"])
 
@@ -104,7 +127,10 @@ ASSAY_DESCRIPTIONS_SQL = """
 
 
 def join_target_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities with their target's description and family, broadcast if it measures small."""
+    """Activities with their target's description and family, broadcast if it measures small.
+
+    Rows with a null or unlisted target are dropped; ``orphan_lookup_keys`` names the unlisted ones.
+    """
     activities = load_silver(spark, data_dir).select("target_id", *_DESCRIBED)
     return broadcast_join(activities, load_table(spark, data_dir, "targets"), ["target_id"])
 

@@ -11,7 +11,11 @@ from assaylake.sources.datasets import load_table
 
 
 def invalid_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered measurement texts that are not numbers, and how often each occurs."""
+    """The delivered measurement texts that are not numbers, and how often each occurs.
+
+    The gate only counts them. This shows what they are, such as '>10' or '5,5', so that the source
+    can be asked to fix them.
+    """
     return quality.invalid_numbers(load_deliveries(spark, data_dir))
 
 
@@ -23,7 +27,10 @@ INVALID_NUMBERS_SQL = f"""
 
 
 def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered rows that lack a required id, by which ids they lack."""
+    """Delivered rows that lack a required id, by which ids they lack.
+
+    The activity, molecule and target are required. Empty text counts as an id.
+    """
     return quality.missing_id_patterns(load_deliveries(spark, data_dir))
 
 
@@ -34,7 +41,11 @@ MISSING_IDS_SQL = f"""
 
 
 def duplicate_activity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity ids that were delivered more than once, and whether their contents conflict."""
+    """Activity ids that were delivered more than once, and whether their contents conflict.
+
+    Replays add to ``n_rows`` alone, and repeated deliveries to ``n_deliveries``. Only a correction
+    or a clash of ids makes ``n_variants`` exceed 1.
+    """
     return quality.repeated_ids(load_deliveries(spark, data_dir))
 
 
@@ -45,7 +56,11 @@ REPEATED_IDS_SQL = f"""
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split deliveries into an accepted and a quarantine table, and return the quarantine."""
+    """Split deliveries into an accepted and a quarantine table, and return the quarantine.
+
+    Unlike the gate, this lets good records go on without the bad ones. ``reasons`` names every
+    check that a delivery failed.
+    """
     return triage(load_deliveries(spark, data_dir), new_folder(spark, "triage")).quarantined
 
 
@@ -58,7 +73,10 @@ QUARANTINED_SQL = f"""
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver's counts of nulls, repeated ids, negative values and implausible potencies."""
+    """Silver's counts of nulls, repeated ids, negative values and implausible potencies.
+
+    One row per check. These checks only report; they never stop a job or remove a row.
+    """
     return quality.check_silver(load_silver(spark, data_dir))
 
 
@@ -79,7 +97,10 @@ SILVER_CHECKS_SQL = """
 
 
 def orphan_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target and assay ids whose rows an inner join to the lookups would drop."""
+    """The target and assay ids whose rows an inner join to the lookups would drop.
+
+    ``n_rows`` says how many activities each missing lookup entry would cost.
+    """
     lookups = {
         "target_id": load_table(spark, data_dir, "targets"),
         "assay_id": load_table(spark, data_dir, "assays"),
@@ -97,7 +118,11 @@ ORPHAN_KEYS_SQL = """
 
 
 def potency_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows whose reported potency contradicts their concentration."""
+    """Silver rows whose reported potency contradicts their concentration.
+
+    A value in nM implies a potency of 9 - log10(value). A difference above 0.015 is more than
+    rounding, so one of the two numbers is wrong.
+    """
     return suspects.potency_mismatches(load_silver(spark, data_dir))
 
 
@@ -110,7 +135,11 @@ POTENCY_MISMATCHES_SQL = f"""
 
 
 def repeated_across_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements that several documents quote, and that averages therefore count twice."""
+    """Measurements that several documents quote, and that averages therefore count twice.
+
+    They agree in molecule, target, type, units and value but have ids of their own, so the check on
+    repeated ids misses them.
+    """
     return suspects.quoted_measurements(load_silver(spark, data_dir))
 
 
@@ -124,7 +153,11 @@ QUOTED_MEASUREMENTS_SQL = f"""
 
 
 def unit_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values of one measurement that are a factor of 1000 apart, as after a mixed-up unit."""
+    """Values of one measurement that are a factor of 1000 apart, as after a mixed-up unit.
+
+    Compares the values in nM of each molecule, target and type. ``low_rows`` and ``high_rows`` hint
+    at which of the two is the slip.
+    """
     return suspects.unit_slips(load_silver(spark, data_dir))
 
 
@@ -139,7 +172,11 @@ UNIT_SLIPS_SQL = f"""
 
 
 def assay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible potencies that lie far from the rest of their assay."""
+    """Plausible potencies that lie far from the rest of their assay.
+
+    Far means over 1.5 interquartile ranges outside the quartiles. Assays with fewer than eight
+    potencies are not judged.
+    """
     return suspects.outliers(load_silver(spark, data_dir))
 
 

@@ -16,7 +16,11 @@ from assaylake.streaming.runner import stream_table
 
 
 def stream_flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten and type raw pages as they land, and return the Silver dataset."""
+    """Flatten and type raw pages as they land, and return the Silver dataset.
+
+    A measurement that is not a number becomes null and sets ``bad_number``. An unreadable file goes
+    to a quarantine, and its feed goes on.
+    """
     job = PageFlattener(spark, new_folder(spark, "flattened"))
     return job.catch_up(stream_table(spark, data_dir, "raw_pages"))
 
@@ -27,7 +31,11 @@ TYPED_RECORDS_SQL = f"""
 
 
 def stream_feed_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how far each feed has landed without a gap, while pages arrive in any order."""
+    """Track how far each feed has landed without a gap, while pages arrive in any order.
+
+    Pages 1 to ``contiguous_through`` are all readable, and the feed is ``completed`` once one of
+    them is short. A late page closes its gap however late it is.
+    """
     job = FeedProgress(spark, new_folder(spark, "progress"))
     return job.catch_up(stream_table(spark, data_dir, "raw_pages"))
 
@@ -43,7 +51,10 @@ FEED_PROGRESS_SQL = f"""
 
 
 def stream_upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per activity as deliveries and corrections arrive."""
+    """Keep one current row per activity as deliveries and corrections arrive.
+
+    The valid delivery that was fetched last wins, whenever it lands. Invalid ones are quarantined.
+    """
     job = CurrentSilver(spark, new_folder(spark, "current"))
     return job.catch_up(stream_table(spark, data_dir, "raw_activities"))
 
@@ -54,7 +65,10 @@ CURRENT_SILVER_SQL = f"""
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep Gold current from a stream in which corrections retract earlier values."""
+    """Keep Gold current from a stream in which corrections retract earlier values.
+
+    Each activity counts once, by its latest valid delivery. A pair left without any disappears.
+    """
     job = CurrentGold(spark, new_folder(spark, "current"))
     return job.catch_up(stream_table(spark, data_dir, "raw_activities"))
 
@@ -67,7 +81,10 @@ CURRENT_GOLD_SQL = f"""
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count deliveries, replays, failed checks and late arrivals per hour of fetch time."""
+    """Count deliveries, replays, failed checks and late arrivals per hour of fetch time.
+
+    A delivery counts in its own UTC hour however late it lands; late means after more than an hour.
+    """
     job = HourlyQuality(spark, new_folder(spark, "hourly"))
     return job.catch_up(stream_table(spark, data_dir, "raw_activities"))
 
@@ -82,7 +99,10 @@ HOURLY_QUALITY_SQL = f"""
 
 
 def stream_potent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert, with the target's description, per delivered IC50 of 100 nM or better."""
+    """Raise one alert, with the target's description, per delivered IC50 of 100 nM or better.
+
+    A replay never alerts again, and a later correction retracts nothing.
+    """
     targets = load_table(spark, data_dir, "targets")
     job = PotentHitAlerts(spark, new_folder(spark, "hits"), targets)
     return job.catch_up(stream_table(spark, data_dir, "raw_activities"))

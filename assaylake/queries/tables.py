@@ -55,7 +55,10 @@ def filter_by_type(spark: SparkSession, data_dir: str, standard_type: str = "KI"
 
 
 def read_type_partition(spark: SparkSession, data_dir: str, standard_type: str = "KI") -> DataFrame:
-    """Write Silver with a folder per type, then read one type's values from its folder alone."""
+    """Write Silver with a folder per type, then read one type's values from its folder alone.
+
+    The rows are those of ``filter_by_type``, but no file of another type is opened.
+    """
     return values_of_type(_silver_by_type(spark, data_dir), standard_type)
 
 
@@ -64,7 +67,10 @@ KI_VALUES_SQL = """
 
 
 def partition_layout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write Silver with a folder per type and measure each, to expose skew and small files."""
+    """Write Silver with a folder per type and measure each, to expose skew and small files.
+
+    Null and empty types share a folder, which is reported with a null type.
+    """
     return folder_profile(_silver_by_type(spark, data_dir), "standard_type")
 
 
@@ -79,7 +85,11 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish Silver as a base table and as a labelled one; return the latter as read by name."""
+    """Publish Silver as a base table and as a labelled one; return the latter as read by name.
+
+    The label ``activity_value_status`` says whether a value is 'present' or 'missing'. Every row is
+    kept, and the saved table is reconciled with its source.
+    """
     return publish_labelled(
         load_silver(spark, data_dir),
         base_copy=new_versioned_table(spark, "base_copy"),
@@ -92,7 +102,10 @@ LABELLED_SQL = f"SELECT *, {sql.VALUE_STATUS} AS activity_value_status FROM silv
 
 
 def reconcile_saved_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save labelled Silver by name, and count each type and status before and after the write."""
+    """Save labelled Silver by name, and count each type and status before and after the write.
+
+    ``counts_match`` is true everywhere unless the write lost or altered rows.
+    """
     labelled, table = label(load_silver(spark, data_dir)), new_named_table(spark, "labelled")
     table.overwrite(labelled)
     return reconcile(labelled, table, "standard_type", "activity_value_status")
@@ -105,7 +118,10 @@ RECONCILED_COUNTS_SQL = f"""
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask twice for one named table, from Silver and then from deliveries; count what it holds."""
+    """Ask twice for one named table, from Silver and then from deliveries; count what it holds.
+
+    The second request changes nothing, which is what makes registering a table safe to repeat.
+    """
     table = new_named_table(spark, "base")
     table.create_if_absent(load_silver(spark, data_dir))
     table.create_if_absent(load_deliveries(spark, data_dir))
@@ -119,12 +135,18 @@ VALUES_PER_TYPE_SQL = """
 
 
 def table_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite a table with three monthly states of the deliveries, and list its versions."""
+    """Overwrite a table with three monthly states of the deliveries, and list its versions.
+
+    A state holds each activity's latest delivery among those landed by then.
+    """
     return _snapshots(spark, data_dir).history()
 
 
 def read_table_version(spark: SparkSession, data_dir: str, version_no: int = 1) -> DataFrame:
-    """Write three monthly states of the deliveries, then read an earlier one back."""
+    """Write three monthly states of the deliveries, then read an earlier one back.
+
+    Version 1 is the table as it stood at the end of February, whatever has landed since.
+    """
     return _snapshots(spark, data_dir).read(version_no)
 
 
@@ -134,7 +156,11 @@ FEBRUARY_STATE_SQL = _snapshot_sql(1)
 def diff_table_versions(
     spark: SparkSession, data_dir: str, old: int = 1, new: int = 2
 ) -> DataFrame:
-    """Write three monthly states of the deliveries, then list what changed between two."""
+    """Write three monthly states of the deliveries, then list what changed between two.
+
+    ``change_kind`` is 'added', 'changed' or 'removed', and ``changed_fields`` names the fields that
+    differ. A new delivery with the same content is no change.
+    """
     table = _snapshots(spark, data_dir)
     return changed_rows(table.read(old), table.read(new))
 
@@ -154,7 +180,11 @@ MARCH_CHANGES_SQL = f"""
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into a saved copy of Silver, and show what became of each row."""
+    """Merge the deliveries into a saved copy of Silver, and show what became of each row.
+
+    An activity's latest valid delivery replaces all its stored rows ('updated') or is added
+    ('inserted'). Other rows are 'kept', and invalid deliveries are set aside.
+    """
     table = new_versioned_table(spark, "silver")
     table.overwrite(load_silver(spark, data_dir))
     merged = upsert(table, load_deliveries(spark, data_dir), new_folder(spark, "quarantine"))
@@ -169,7 +199,11 @@ MERGED_SILVER_SQL = f"""
 
 
 def activity_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each activity's revisions with their periods of validity, and return that table."""
+    """Save each activity's revisions with their periods of validity, and return that table.
+
+    A revision starts whenever a delivery differs from the one fetched before it. The current one
+    has no ``valid_to``.
+    """
     history = revision_history(load_deliveries(spark, data_dir))
     return save_parquet(history, new_folder(spark, "revisions")).rows
 
