@@ -1,6 +1,7 @@
 """The command line: one sub-command per job.
 
-The exit status is 0 on success, and 1 if a feed stopped or an enforced check failed.
+The exit status is 0 on success, and 1 if a feed stopped, an enforced check failed or an input
+is missing.
 """
 
 import argparse
@@ -30,7 +31,7 @@ from assaylake.sources.http_client import PageClient, RetryPolicy
 from assaylake.sources.landing import LandingZone
 from assaylake.sources.page_files import SOLE_FOLDER_ID, read_cursor_files, read_files, write_files
 from assaylake.sources.service import LiveService, PageService, RecordedService
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import UnknownVersionError, VersionedTable
 from assaylake.streaming import deliveries as delivery_jobs
 from assaylake.streaming import pages as page_jobs
 from assaylake.streaming.runner import StreamJob, read_stream
@@ -46,27 +47,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("assaylake").setLevel(logging.INFO)
     try:
         return arguments.run(create_session(), arguments) or 0
-    except (DataQualityError, FileExistsError, FileNotFoundError) as problem:
+    except (DataQualityError, FileExistsError, FileNotFoundError, UnknownVersionError) as problem:
         log.error(problem)
         return 1
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> int:
     """Land the service's pages, or carry on where an earlier run stopped."""
-    files = cursors = None
-    if arguments.earlier_pages:
-        files = _raw_files(spark, arguments.earlier_pages, arguments.layout)
-    if arguments.earlier_cursors and arguments.layout == "files":
-        cursors = read_cursor_files(spark, arguments.earlier_cursors)
-    elif arguments.earlier_cursors:
-        cursors = read_checked(spark, arguments.earlier_cursors, schemas.CURSOR)
-    zone = LandingZone(spark, arguments.output, arguments.page_size, files, cursors)
+    zone = _landing_zone(spark, arguments.output, arguments)
     return 1 if ingest(*_service(spark, arguments), zone).n_stopped else 0
 
 
 def _flatten(spark: SparkSession, arguments: Arguments) -> None:
     """Turn raw pages into nine-field Silver JSON, per page and combined."""
     files = _raw_files(spark, arguments.input, arguments.layout)
+    if arguments.landed:
+        files = LandingZone(spark, arguments.landed, earlier_files=files).files()
     flatten_feeds(files, arguments.output, dict(arguments.source_key))
 
 
@@ -105,9 +101,9 @@ def _chain(spark: SparkSession, arguments: Arguments) -> int:
     """Run every stage from the service to Gold."""
     result = run_chain(
         *_service(spark, arguments),
+        zone=_landing_zone(spark, f"{arguments.output}/raw", arguments),
         root=arguments.output,
         table_prefix=arguments.table_prefix,
-        page_size=arguments.page_size,
         source_keys=dict(arguments.source_key),
         list_molecules=arguments.molecule_lists,
     )
@@ -185,6 +181,17 @@ def _service(spark: SparkSession, arguments: Arguments) -> tuple[PageService, Da
     return service, named if arguments.feed else service.feeds()
 
 
+def _landing_zone(spark: SparkSession, root: str, arguments: Arguments) -> LandingZone:
+    files = cursors = None
+    if arguments.earlier_pages:
+        files = _raw_files(spark, arguments.earlier_pages, arguments.layout)
+    if arguments.earlier_cursors and arguments.layout == "files":
+        cursors = read_cursor_files(spark, arguments.earlier_cursors)
+    elif arguments.earlier_cursors:
+        cursors = read_checked(spark, arguments.earlier_cursors, schemas.CURSOR)
+    return LandingZone(spark, root, arguments.page_size, files, cursors)
+
+
 def _raw_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
     if layout == "files":
         return read_files(spark, path, name_glob="*", allow_empty=True)
@@ -256,6 +263,7 @@ _OPTIONS = {
     "--timeout": dict(type=float, default=RetryPolicy.timeout_seconds, help="seconds per call"),
     "--earlier-pages": dict(help="raw pages that another ingest left"),
     "--earlier-cursors": dict(help="cursors that another ingest left"),
+    "--landed": dict(help="the output of an ingest that carried on from the input's pages"),
     "--source-key": dict(
         type=_field_and_key,
         action="append",
@@ -289,16 +297,17 @@ _PATHS = ("--input", "--output")
 _PAGES = (*_PATHS, "--layout")
 _SILVER = (*_PATHS, "--source-key")
 _PAGING = ("--feed", "--page-size", "--connections", "--max-calls", "--first-wait", "--timeout")
+_LANDING = ("--output", *_PAGING, "--earlier-pages", "--earlier-cursors", "--layout")
 _SHOWING = ("--rows", "--save", "--explain")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "ingest": (_ingest, ("--output", *_PAGING, "--earlier-pages", "--earlier-cursors", "--layout")),
-    "flatten": (_flatten, (*_PAGES, "--source-key")),
+    "ingest": (_ingest, _LANDING),
+    "flatten": (_flatten, (*_PAGES, "--landed", "--source-key")),
     "combine": (_combine, (*_PAGES, "--source-key")),
     "silver": (_silver, (*_PAGES, "--source-key", "--strict")),
     "labelled": (_labelled, (*_SILVER, "--base-table", "--labelled-table")),
     "gold": (_gold, (*_SILVER, "--labelled-table", "--gold-table", "--molecule-lists")),
-    "chain": (_chain, ("--output", *_PAGING, "--source-key", "--table-prefix", "--molecule-lists")),
+    "chain": (_chain, (*_LANDING, "--source-key", "--table-prefix", "--molecule-lists")),
     "inventory": (_inventory, _PAGES),
     "archive": (_archive, _PAGES),
     "unpack": (_unpack, _PATHS),

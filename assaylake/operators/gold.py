@@ -1,7 +1,5 @@
 """Gold: IC50 measurements in nM, summarised per assay and target."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ def gold_measurements(
     return kept.select("activity_id", "molecule_id", "target_id", "standard_value", "assay_id")
 
 
-def molecule_totals(measurements: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Rows and their summed value per group and molecule: Gold's lists, one entry per row."""
-    return measurements.groupBy(*keys, "molecule_id").agg(
+def molecule_totals(measurements: DataFrame) -> DataFrame:
+    """Rows and their summed value per pair and molecule: Gold's lists, as rows of their own."""
+    return measurements.groupBy(*PAIR, "molecule_id").agg(
         F.count("*").alias("n_activities"), F.sum("standard_value").alias("sum_standard_value")
     )
 
@@ -31,17 +29,18 @@ def summarise_pairs(measurements: DataFrame, list_molecules: bool = False) -> Da
 
     ``list_molecules`` adds the sorted ``molecule_ids``, repeats included. A list is a single
     value, which Spark limits to 2 GB; where a pair may outgrow that, use ``molecule_totals``.
+    Without lists, no pair is ever gathered in one task.
     """
-    listed = [_molecule_list()] if list_molecules else []
-    return (
-        molecule_totals(measurements)
-        .groupBy(*PAIR)
-        .agg(
-            *listed,
-            F.sum("n_activities").alias("n_activities"),
-            F.count("molecule_id").alias("count_distinct_mol_id"),
-            (F.sum("sum_standard_value") / F.sum("n_activities")).alias("avg_standard_value"),
-        )
+    listed, n_molecules = [], F.count_distinct("molecule_id")
+    if list_molecules:
+        # Counting within the list spares the second shuffle that a distinct count takes.
+        listed = [_molecule_list().alias("molecule_ids")]
+        n_molecules = F.array_size(F.array_distinct(_molecule_list())).cast("bigint")
+    return measurements.groupBy(*PAIR).agg(
+        *listed,
+        F.count("*").alias("n_activities"),
+        n_molecules.alias("count_distinct_mol_id"),
+        F.avg("standard_value").alias("avg_standard_value"),
     )
 
 
@@ -52,8 +51,9 @@ def gold_summary(activities: DataFrame, list_molecules: bool = True) -> DataFram
 
 def list_target_molecules(measurements: DataFrame) -> DataFrame:
     """Per target: the sorted ``molecule_ids``, repeats included, and the length of that list."""
-    lists = molecule_totals(measurements, ["target_id"]).groupBy("target_id").agg(_molecule_list())
-    return lists.withColumn("count_mol_id", F.array_size("molecule_ids").cast("bigint"))
+    return measurements.groupBy("target_id").agg(
+        _molecule_list().alias("molecule_ids"), F.count("molecule_id").alias("count_mol_id")
+    )
 
 
 def sort_by_potency(gold: DataFrame) -> DataFrame:
@@ -103,8 +103,4 @@ def censored_pairs(activities: DataFrame) -> DataFrame:
 
 
 def _molecule_list() -> Column:
-    """Aggregates ``molecule_totals``, in which a molecule's repeats are only a count."""
-    molecule = F.col("molecule_id")
-    repeats = F.array_repeat(molecule, F.col("n_activities").cast("int"))
-    gathered = F.collect_list(F.when(molecule.isNotNull(), repeats))
-    return F.sort_array(F.flatten(gathered)).alias("molecule_ids")
+    return F.sort_array(F.collect_list("molecule_id"))

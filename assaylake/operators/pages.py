@@ -9,6 +9,7 @@ from assaylake.functions import page_json
 from assaylake.functions.paging import is_page_file, page_number
 from assaylake.operators.ordered import Groups, over_groups
 from assaylake.operators.skew import HotKeys
+from assaylake.schemas import ACTIVITY_FIELDS
 
 
 def page_files(files: DataFrame) -> DataFrame:
@@ -144,15 +145,16 @@ def field_census(files: DataFrame) -> DataFrame:
 def concatenate_pages(pages: DataFrame, key: str = "batch_id") -> DataFrame:
     """The records of readable pages, numbered per ``key`` by file name and place in the file.
 
-    Only pages are put in order. A record's number is its page's offset plus its own place.
+    Only the pages' names and sizes are put in order, so a large batch's records stay spread over
+    all tasks. A record's number is its page's offset plus its own place.
     """
-    size = F.array_size("records")
+    page = [key, "file_name"]
 
-    def with_offsets(part: DataFrame, batches: Groups) -> DataFrame:
-        summed = batches.running_sum(part, size, "through")
-        return summed.select(key, (F.col("through") - size).alias("before"), "records")
+    def offsets(sizes: DataFrame, batches: Groups) -> DataFrame:
+        summed = batches.running_sum(sizes, F.col("size"), "through")
+        return summed.select(*page, (F.col("through") - F.col("size")).alias("before"))
 
-    records = unnest_records(over_groups(pages, [key], ["file_name"], with_offsets))
-    record_no = F.col("before") + F.col("record_index") + 1
-    numbered = records.withColumn("record_index", record_no).drop("before")
-    return numbered.withColumnRenamed("record_index", "record_no")
+    sizes = pages.select(*page, F.array_size("records").alias("size"))
+    placed = pages.join(over_groups(sizes, [key], ["file_name"], offsets), page, "left")
+    record_no = (F.col("before") + F.col("record_index") + 1).alias("record_no")
+    return unnest_records(placed).select(key, record_no, *ACTIVITY_FIELDS)

@@ -53,22 +53,13 @@ def family_totals(activities: DataFrame, targets: DataFrame) -> DataFrame:
     """Rows, different molecules and mean potency by family and type, by family, and overall."""
     families = targets.select("target_id", "target_family")
     plausible = F.when(has_plausible_potency(), F.col("potency_value"))
-    # Summing per molecule first means that the rollup repeats those sums, not every row.
-    per_molecule = (
-        broadcast_join(activities, families, ["target_id"], "left")
-        .groupBy("target_family", "standard_type", "molecule_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(plausible).alias("potency"),
-            F.count(plausible).alias("potencies"),
-        )
-    )
+    described = broadcast_join(activities, families, ["target_id"], "left")
     depth = F.grouping("target_family") + F.grouping("standard_type")
-    totals = per_molecule.rollup("target_family", "standard_type").agg(
+    totals = described.rollup("target_family", "standard_type").agg(
         F.get(F.lit(["family_type", "family", "all"]), depth).alias("total_level"),
-        F.sum("rows").alias("n_rows"),
+        F.count("*").alias("n_rows"),
         F.count_distinct("molecule_id").alias("n_molecules"),
-        F.try_divide(F.sum("potency"), F.sum("potencies")).alias("mean_potency"),
+        F.avg(plausible).alias("mean_potency"),
     )
     # A rollup of no rows has no grand total.
     zero = F.lit(0).cast("bigint")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from assaylake.functions.paging import PAGE_SIZE
 from assaylake.plans.flatten import FlattenResult, flatten_feeds
 from assaylake.plans.gold import GoldResult, publish_gold
 from assaylake.plans.ingest import IngestResult, ingest
@@ -26,20 +25,19 @@ class ChainResult:
 def run_chain(
     service: PageService,
     feeds: DataFrame,
+    zone: LandingZone,
     root: str,
     table_prefix: str = "activity",
-    page_size: int = PAGE_SIZE,
     source_keys: Mapping[str, str] | None = None,
     list_molecules: bool = True,
 ) -> ChainResult:
-    """Ingest, flatten, gate and summarise ``feeds``, with one folder per stage below ``root``.
+    """Ingest ``feeds`` into ``zone``; flatten, gate and summarise them in folders of ``root``.
 
     Each feed meets the gate as a batch of its own, with the pages it has. Every stage reads what
     the one before has saved. Ingest only adds pages and the later stages replace their output,
     so running the chain again after any stop gives the same Gold and fetches no page twice.
     """
     spark = feeds.sparkSession
-    zone = LandingZone(spark, f"{root}/raw", page_size)
     labelled_table = NamedTable(spark, f"{table_prefix}_labelled", f"{root}/labelled")
     gold_table = NamedTable(spark, f"{table_prefix}_gold", f"{root}/gold")
 

@@ -140,7 +140,8 @@ def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     service = _recorded_service(spark, data_dir)
     root, prefix = new_folder(spark, "lake"), unique_name("activity")
-    return run_chain(service, service.feeds(), root, prefix).gold.rows
+    zone = LandingZone(spark, f"{root}/raw")
+    return run_chain(service, service.feeds(), zone, root, prefix).gold.rows
 
 
 GOLD_FROM_SERVICE_SQL = f"""

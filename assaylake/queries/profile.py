@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators import profile, sampling, sketches
-from assaylake.operators.joins import broadcast_join, salted_join
+from assaylake.operators.joins import broadcast_join, lookup_join
 from assaylake.operators.records import label
 from assaylake.queries import sql_parts as sql
 from assaylake.queries.workspace import load_silver
@@ -118,7 +118,7 @@ def join_assay_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a null or unlisted assay are dropped; ``orphan_lookup_keys`` names the unlisted ones.
     """
     activities = load_silver(spark, data_dir).select("assay_id", *_DESCRIBED)
-    return salted_join(activities, load_table(spark, data_dir, "assays"), ["assay_id"])
+    return lookup_join(activities, load_table(spark, data_dir, "assays"), ["assay_id"])
 
 
 ASSAY_DESCRIPTIONS_SQL = """

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A row can be a whole page. At 1000 records each, the default 4096 rows take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

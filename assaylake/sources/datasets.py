@@ -13,6 +13,8 @@ from assaylake.schemas import TABLES
 
 Schema = StructType | str
 
+_WRITERS_PER_FOLDER = 8
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -84,10 +86,13 @@ def save_parquet(rows: DataFrame, path: str, **metrics: Column) -> Saved:
 def save_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace a dataset that has one folder per value of ``column``, and read it back.
 
-    Rebalancing gathers a rare value into one file and splits a frequent one over many tasks.
+    Each value is dealt to at most eight writers, so a rare one makes few files and a frequent one
+    does not wait for a single task. Rebalancing splits any writer's share that is still too large.
     Null and empty text share a folder, and both read back as null. No stale folder is left.
     """
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
+    dealt = rows.withColumn("_writer", F.spark_partition_id() % _WRITERS_PER_FOLDER)
+    balanced = dealt.hint("rebalance", column, "_writer").drop("_writer")
+    writer = balanced.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     return read_parquet(rows.sparkSession, path, rows.schema)
 

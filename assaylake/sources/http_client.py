@@ -4,6 +4,8 @@ The module imports nothing from the package and travels with the task, so that e
 copy of the library.
 """
 
+from __future__ import annotations
+
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -11,9 +13,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-import requests
 from pyspark import cloudpickle
 
+try:
+    import requests
+except ImportError:
+    requests = None
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # First and last HTTP status of the answers that are refused for good, and of those worth a retry.
@@ -56,18 +62,25 @@ class Reply(NamedTuple):
 
 @dataclass(frozen=True)
 class PageClient:
-    """Fetches pages from ``url``, in which ``{feed_id}`` stands for the feed."""
+    """Fetches pages from ``url``, in which ``{feed_id}`` stands for the feed.
+
+    Pass ``open_session`` to give each task's session its own headers, proxies or credentials.
+    """
 
     url: str
     policy: RetryPolicy = RetryPolicy()
-    open_session: Callable[[], requests.Session] = requests.Session
+    open_session: Callable[[], requests.Session] | None = None
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        if requests is None:
+            raise ImportError("calling a live service needs the package 'requests'")
+
     def answer_batches(
         self, batches: Iterator[pa.RecordBatch], page_size: int
     ) -> Iterator[pa.RecordBatch]:
         """Append the number of calls and the last reply to each request, over one connection."""
-        with self.open_session() as session:
+        with (self.open_session or requests.Session)() as session:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                     yield self._answer(session, batch.slice(start, _PAGES_PER_BATCH), page_size)

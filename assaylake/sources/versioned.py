@@ -30,6 +30,10 @@ _HISTORY = "version_no bigint, operation string, n_rows bigint, committed_micros
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+class UnknownVersionError(LookupError):
+    """The version asked for is not in the table's history."""
+
+
 @dataclass(frozen=True)
 class Version:
     """A snapshot folder, and the folders of the changes merged since, oldest first."""
@@ -63,11 +67,11 @@ class VersionedTable:
         return filesystem.count_files(self.spark, f"{self.root}/history", "*.json")
 
     def version(self, version_no: int | None = None) -> Version:
-        """The record of a version, by default the newest. Raises ``LookupError`` without one."""
+        """The record of a version, by default the newest, or ``UnknownVersionError``."""
         version_no = max(self.n_versions() - 1, 0) if version_no is None else version_no
         record = self._record_path(version_no)
         if not filesystem.exists(self.spark, record):
-            raise LookupError(f"{self.root} has no version {version_no}")
+            raise UnknownVersionError(f"{self.root} has no version {version_no}")
         return Version(**json.loads(filesystem.read_text(self.spark, record)))
 
     def history(self) -> DataFrame:

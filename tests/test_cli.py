@@ -51,15 +51,21 @@ def test_failures_show_in_the_exit_status(tmp_path, run):
     assert run("silver --input @pages --layout files --output @silver --strict") == 1
     assert run("silver --input @absent --layout files --output @silver") == 1
     assert run("gold --input @absent --output @lake") == 1
+    assert run("read @absent --version 3") == 1
     assert not (tmp_path / "silver/flat").exists()
 
 
-def test_the_chain(spark, tmp_path, run):
-    calls = [call(1, 0, body=page(1, 2)), call(1, 2, body=page(3))]
-    write_file(tmp_path / "calls.parquet", RECORDED_CALL, calls)
-    assert run("chain --recorded @calls.parquet --output @lake --page-size 2 --table-prefix c") == 0
+def test_the_chain_carries_on_from_another_ingests_files(spark, tmp_path, run):
+    write_text(tmp_path / "old/raw/page_1.json", page(1, 2))
+    write_text(tmp_path / "old/state.json", '{"page": 2, "offset": 2, "completed": false}')
+    write_file(tmp_path / "calls.parquet", RECORDED_CALL, [call(1, 2, body=page(3))])
+    earlier = "--earlier-pages @old/raw --earlier-cursors @old --layout files --page-size 2"
+    assert run(f"chain --recorded @calls.parquet --output @lake --table-prefix c {earlier}") == 0
     assert tuples(spark.table("c_gold")) == [("A1", "T1", ["M1"] * 3, 1, 10.0)]
 
+    assert run("flatten --input @old/raw --layout files --landed @lake/raw --output @json") == 0
+    assert spark.read.parquet(f"{tmp_path}/json/pages").count() == 2
+
 
 def test_deliveries_as_a_batch_and_as_a_stream(spark, tmp_path, run, capsys):
     write_file(tmp_path / "stored.parquet", SILVER_ACTIVITY, [activity(1), activity(2)])

@@ -9,6 +9,7 @@ from assaylake.plans.gold import publish_gold, refresh_gold
 from assaylake.schemas import DELIVERY, RECORDED_CALL
 from assaylake.scratch import unique_name
 from assaylake.sources.catalog import NamedTable
+from assaylake.sources.landing import LandingZone
 from assaylake.sources.service import RecordedService
 from assaylake.sources.versioned import DELETED, VersionedTable
 from tests.helpers import (
@@ -90,14 +91,14 @@ def test_the_chain_restarts_after_every_stage_without_the_service(spark, folder,
         call(3, 0, body=page(*(record(n, assay_id="A2") for n in range(5)))),
     ]
     service = RecordedService(frame(spark, RECORDED_CALL, calls))
-    feeds, prefix = service.feeds(), unique_name("chain")
+    feeds, zone, prefix = service.feeds(), LandingZone(spark, f"{folder}/raw"), unique_name("chain")
     for stage in ("flatten_feeds", "publish_silver", "publish_gold"):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(chain, stage, stop)
-            chain.run_chain(service, feeds, folder, prefix)
+            chain.run_chain(service, feeds, zone, folder, prefix)
         service = RecordedService(frame(spark, RECORDED_CALL, []))
 
-    result = chain.run_chain(service, feeds, folder, prefix, list_molecules=False)
+    result = chain.run_chain(service, feeds, zone, folder, prefix, list_molecules=False)
     assert tuples(spark.table(f"{prefix}_gold")) == [("A1", "T1", 1, 15.0), ("A2", "T1", 1, 10.0)]
     assert tuples(result.ingested.stopped) == [(3, 2, "exhausted")]
     assert result.silver.n_rejected == 1

@@ -13,7 +13,7 @@ from assaylake.plans.reporting import DataQualityError
 from assaylake.scratch import SHARED_FOLDER_SETTING, Staged, shared_folder, unique_name
 from assaylake.sources.catalog import NamedTable
 from assaylake.sources.datasets import read_checked, save_partitioned
-from assaylake.sources.versioned import DELETED, VersionedTable
+from assaylake.sources.versioned import DELETED, UnknownVersionError, VersionedTable
 from tests.helpers import Stop, activity, frame, silver, stop, tuples, write_file
 
 
@@ -49,7 +49,7 @@ def test_every_overwrite_stays_readable_in_another_session(spark, folder):
     history = tuples(table.history(), "version_no", "n_rows", "is_current")
     assert history == [(0, 2, False), (1, 0, False), (2, 1, True)]
     for unknown in (3, -1):
-        with pytest.raises(LookupError):
+        with pytest.raises(UnknownVersionError):
             table.read(unknown)
 
 
