@@ -1,7 +1,7 @@
 """The command line: one sub-command per job.
 
-The exit status is 0 on success, and 1 if a feed stopped, an enforced check failed or an input
-is missing.
+The exit status is 0 on success. It is 1 if an input is missing or an enforced check failed, and
+also if the job ran to its end but a feed stopped or a feed or batch had to be left out.
 """
 
 import argparse
@@ -58,23 +58,27 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> int:
     return 1 if ingest(*_service(spark, arguments), zone).n_stopped else 0
 
 
-def _flatten(spark: SparkSession, arguments: Arguments) -> None:
+def _flatten(spark: SparkSession, arguments: Arguments) -> int:
     """Turn raw pages into nine-field Silver JSON, per page and combined."""
     files = _raw_files(spark, arguments.input, arguments.layout)
     if arguments.landed:
         files = LandingZone(spark, arguments.landed, earlier_files=files).files()
-    flatten_feeds(files, arguments.output, dict(arguments.source_key))
+    result = flatten_feeds(files, arguments.output, dict(arguments.source_key))
+    return 1 if result.n_unreadable else 0
 
 
-def _combine(spark: SparkSession, arguments: Arguments) -> None:
+def _combine(spark: SparkSession, arguments: Arguments) -> int:
     """Export each batch of Silver pages as one numbered sequence of records."""
-    combine_batches(_silver_files(spark, arguments), arguments.output, dict(arguments.source_key))
+    files = _silver_files(spark, arguments)
+    result = combine_batches(files, arguments.output, dict(arguments.source_key))
+    return 1 if result.n_unreadable else 0
 
 
-def _silver(spark: SparkSession, arguments: Arguments) -> None:
+def _silver(spark: SparkSession, arguments: Arguments) -> int:
     """Gate Silver pages, and write flat and type-partitioned Parquet."""
     files = _silver_files(spark, arguments)
-    publish_silver(files, arguments.output, arguments.strict, dict(arguments.source_key))
+    result = publish_silver(files, arguments.output, arguments.strict, dict(arguments.source_key))
+    return 1 if result.n_rejected else 0
 
 
 def _labelled(spark: SparkSession, arguments: Arguments) -> None:
@@ -107,7 +111,7 @@ def _chain(spark: SparkSession, arguments: Arguments) -> int:
         source_keys=dict(arguments.source_key),
         list_molecules=arguments.molecule_lists,
     )
-    return 1 if result.ingested.n_stopped else 0
+    return 0 if result.is_complete else 1
 
 
 def _inventory(spark: SparkSession, arguments: Arguments) -> None:
@@ -170,15 +174,18 @@ def _retired(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _service(spark: SparkSession, arguments: Arguments) -> tuple[PageService, DataFrame]:
-    """The service and the feeds to read from it."""
+    """The service and its feeds: those named, or else all recorded ones or the one live feed."""
     policy = RetryPolicy(arguments.max_calls, arguments.first_wait, arguments.timeout)
-    ids = F.lit(arguments.feed or [SOLE_FOLDER_ID]).cast("array<bigint>")
-    named = spark.range(1).select(F.explode(ids).alias("feed_id"))
+    if arguments.feed_table:
+        named = read_checked(spark, arguments.feed_table, "feed_id bigint")
+    else:
+        ids = F.lit(arguments.feed or [SOLE_FOLDER_ID]).cast("array<bigint>")
+        named = spark.range(1).select(F.explode(ids).alias("feed_id"))
     if arguments.url:
         return LiveService(PageClient(arguments.url, policy), arguments.connections), named
     calls = read_checked(spark, arguments.recorded, schemas.RECORDED_CALL)
     service = RecordedService(calls, policy)
-    return service, named if arguments.feed else service.feeds()
+    return service, named if arguments.feed or arguments.feed_table else service.feeds()
 
 
 def _landing_zone(spark: SparkSession, root: str, arguments: Arguments) -> LandingZone:
@@ -253,7 +260,6 @@ _OPTIONS = {
         default="table",
         help="whether pages and cursors are rows of a Parquet table or JSON files",
     ),
-    "--feed": dict(type=int, action="append", help="a feed to read; may be repeated"),
     "--page-size": dict(type=int, default=PAGE_SIZE, help="records per page"),
     "--connections": dict(type=int, default=8, help="calls to the live service at a time"),
     "--max-calls": dict(type=int, default=RetryPolicy.max_calls, help="calls per page"),
@@ -271,7 +277,11 @@ _OPTIONS = {
         metavar="FIELD=KEY",
         help="the input's own name for a field; may be repeated",
     ),
-    "--strict": dict(action="store_true", help="write no Silver if any batch fails the gate"),
+    "--strict": dict(
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="leave Silver as it is if any batch fails the gate (the default), or write the others",
+    ),
     "--base-table": dict(default="activity_base", help="catalog name of the base table"),
     "--labelled-table": dict(default="activity_labelled", help="catalog name of labelled Silver"),
     "--gold-table": dict(default="activity_gold", help="catalog name of Gold"),
@@ -296,7 +306,7 @@ _OPTIONS = {
 _PATHS = ("--input", "--output")
 _PAGES = (*_PATHS, "--layout")
 _SILVER = (*_PATHS, "--source-key")
-_PAGING = ("--feed", "--page-size", "--connections", "--max-calls", "--first-wait", "--timeout")
+_PAGING = ("--page-size", "--connections", "--max-calls", "--first-wait", "--timeout")
 _LANDING = ("--output", *_PAGING, "--earlier-pages", "--earlier-cursors", "--layout")
 _SHOWING = ("--rows", "--save", "--explain")
 
@@ -333,10 +343,17 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)
-        if "--feed" in options:
-            source = command.add_mutually_exclusive_group(required=True)
-            source.add_argument("--url", help="the live service; {feed_id} stands for the feed")
-            source.add_argument("--recorded", help="a Parquet table of recorded calls")
+        if run in (_ingest, _chain):
+            _add_service_options(command)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
+
+
+def _add_service_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="the live service; {feed_id} stands for the feed")
+    source.add_argument("--recorded", help="a Parquet table of recorded calls")
+    feeds = command.add_mutually_exclusive_group()
+    feeds.add_argument("--feed", type=int, action="append", help="a feed to read; may be repeated")
+    feeds.add_argument("--feed-table", help="a Parquet table whose feed_id names the feeds")

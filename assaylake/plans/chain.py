@@ -21,6 +21,12 @@ class ChainResult:
     silver: SilverResult
     gold: GoldResult
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every feed was read to its end and passed the gate."""
+        losses = self.ingested.n_stopped, self.flattened.n_unreadable, self.silver.n_rejected
+        return not any(losses)
+
 
 def run_chain(
     service: PageService,

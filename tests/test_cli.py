@@ -6,9 +6,9 @@ import pytest
 
 from assaylake import cli
 from assaylake.queries.catalogue import all_queries
-from assaylake.schemas import DELIVERY, RECORDED_CALL, SILVER_ACTIVITY
+from assaylake.schemas import DELIVERY, RECORDED_CALL, SILVER_ACTIVITY, SILVER_FILE
 from assaylake.sources.versioned import VersionedTable
-from tests.helpers import activity, call, delivery, page, record, tuples, write_file
+from tests.helpers import activity, call, delivery, page, record, silver_file, tuples, write_file
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_from_single_files_to_gold_one_job_at_a_time(spark, tmp_path, run):
         "flatten --input @raw --layout files --output @json --source-key molecule_id=compound",
         "unpack --input @json/pages --output @files",
         "combine --input @json/pages --output @export",
-        "silver --input @files --layout files --output @silver --strict",
+        "silver --input @files --layout files --output @silver",
         "labelled --input @silver/flat --output @lake",
         "gold --input @silver/by_type --output @lake",
         "read @lake/labelled --version 0 --save @first",
@@ -48,13 +48,20 @@ def test_failures_show_in_the_exit_status(tmp_path, run):
     write_text(tmp_path / "pages/page_1.json", json.dumps([record()]))
     write_text(tmp_path / "pages/page_2.json", "")
     assert run("ingest --recorded @calls.parquet --output @raw") == 1
-    assert run("silver --input @pages --layout files --output @silver --strict") == 1
+    assert run("silver --input @pages --layout files --output @silver") == 1
     assert run("silver --input @absent --layout files --output @silver") == 1
     assert run("gold --input @absent --output @lake") == 1
     assert run("read @absent --version 3") == 1
     assert not (tmp_path / "silver/flat").exists()
 
 
+def test_passing_batches_can_be_written_without_the_others(spark, tmp_path, run):
+    files = [silver_file(1, 1, [record()]), silver_file(2, 1, [record(None)])]
+    write_file(tmp_path / "pages.parquet", SILVER_FILE, files)
+    assert run("silver --input @pages.parquet --output @silver --no-strict") == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/silver/flat"), "batch_id") == [(1,)]
+
+
 def test_the_chain_carries_on_from_another_ingests_files(spark, tmp_path, run):
     write_text(tmp_path / "old/raw/page_1.json", page(1, 2))
     write_text(tmp_path / "old/state.json", '{"page": 2, "offset": 2, "completed": false}')

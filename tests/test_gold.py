@@ -101,4 +101,4 @@ def test_the_chain_restarts_after_every_stage_without_the_service(spark, folder,
     result = chain.run_chain(service, feeds, zone, folder, prefix, list_molecules=False)
     assert tuples(spark.table(f"{prefix}_gold")) == [("A1", "T1", 1, 15.0), ("A2", "T1", 1, 10.0)]
     assert tuples(result.ingested.stopped) == [(3, 2, "exhausted")]
-    assert result.silver.n_rejected == 1
+    assert (result.silver.n_rejected, result.is_complete) == (1, False)

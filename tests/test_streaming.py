@@ -59,7 +59,7 @@ def stop_once_after_each_batch(job):
 
 
 @pytest.fixture(scope="module")
-def tables_dir(tmp_path_factory):
+def tables_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("data"), awkward_tables())
 
 
