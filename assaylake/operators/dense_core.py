@@ -21,6 +21,7 @@ def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int =
     ids = ["molecule_id", "assay_id"]
     pairs = Staged(with_potency(activities, *ids).select(*ids).distinct()).rows
     ends = _both_ways(pairs)
+    hot = HotKeys(ends, _NODE)
 
     is_thin = F.col("partners") < F.when(F.col("is_assay"), min_molecules).otherwise(min_assays)
     pairs_to_peel = F.sum(F.when(is_thin, F.col("count")))
@@ -29,7 +30,7 @@ def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int =
     while n_pairs := nodes.stats["pairs_to_peel"]:
         with nodes as before:
             thin, thick = before.rows.where(is_thin), before.rows.where(~is_thin)
-            nodes = Staged(_peel(ends, thin, thick, n_pairs), pairs_to_peel=pairs_to_peel)
+            nodes = Staged(_peel(ends, hot, thin, thick, n_pairs), pairs_to_peel=pairs_to_peel)
 
     core = pairs
     for is_assay, key, name in (
@@ -51,15 +52,16 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _peel(ends: DataFrame, thin: DataFrame, thick: DataFrame, n_pairs: int) -> DataFrame:
+def _peel(
+    ends: DataFrame, hot: HotKeys, thin: DataFrame, thick: DataFrame, n_pairs: int
+) -> DataFrame:
     """``thick`` without its partners among ``thin``, which have ``n_pairs`` pairs in all."""
-
-    def join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        if n_pairs <= MAX_BROADCAST_KEYS:
-            return equi_join(rows, F.broadcast(lookup), _NODE, how)
-        return lookup_join(rows, lookup, _NODE, how)
-
-    peeled = join(ends, thin.select(*_NODE), "left_semi")
+    are_few = n_pairs <= MAX_BROADCAST_KEYS
+    if are_few:
+        peeled = equi_join(ends, F.broadcast(thin.select(*_NODE)), _NODE, "left_semi")
+    else:
+        peeled = lookup_join(ends, thin.select(*_NODE), _NODE, "left_semi", hot=hot)
     losses = peeled.groupBy(~F.col("is_assay"), "partner").count().toDF(*_NODE, "lost")
+    weakened = equi_join(thick, F.broadcast(losses) if are_few else losses, _NODE, "left")
     left = F.col("partners") - F.coalesce("lost", F.lit(0))
-    return join(thick, losses, "left").withColumn("partners", left).drop("lost")
+    return weakened.withColumn("partners", left).drop("lost")

@@ -1,5 +1,6 @@
 """Tables by name. Their data lies at explicit paths, never in a machine's own warehouse."""
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -18,8 +19,17 @@ class NamedTable:
     location: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\w+(\.\w+){0,2}", self.name):
-            raise ValueError(f"not a table name: {self.name!r}")
+        _check_name(self.name)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> "NamedTable":
+        """The table that the catalog knows as ``name``, for reaching its history and versions."""
+        _check_name(name)
+        described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        location, _, _ = described.get("location", "").rpartition("/data/")
+        if not location or not VersionedTable(spark, location).n_versions():
+            raise ValueError(f"{name} is not a versioned table")
+        return cls(spark, name, location)
 
     @property
     def versions(self) -> VersionedTable:
@@ -57,3 +67,8 @@ class NamedTable:
                 return
             self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.catalog.createTable(self.name, folder, "parquet", rows.schema)
+
+
+def _check_name(name: str) -> None:
+    if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
+        raise ValueError(f"not a table name: {name!r}")

@@ -56,10 +56,13 @@ def test_components_of_a_long_chain_and_a_hub_whose_edges_lie_in_many_tasks(spar
     assert sorted(map(sorted, found)) == sorted(map(sorted, components_of(edges)))
 
 
-def test_peeling_follows_a_cascade_to_its_end(spark):
+def test_peeling_follows_a_cascade_to_its_end_without_broadcasts(crowded_spark, monkeypatch):
+    monkeypatch.setattr("assaylake.operators.dense_core.MAX_BROADCAST_KEYS", 0)
     ring = {f"ring {n}": [f"M{n}", f"M{(n + 1) % 3}"] for n in range(3)}
     tail = {f"tail {n}": [f"M{n}", f"M{n + 1}"] for n in range(2, 6)}
-    core = dense_core(measured(spark, "assay_id", ring | tail), min_assays=2, min_molecules=2)
+    star = {f"star {n}": ["M6"] for n in range(10)}
+    activities = measured(crowded_spark, "assay_id", ring | tail | star)
+    core = dense_core(activities, min_assays=2, min_molecules=2)
     assert tuples(core) == sorted((m, assay, 2, 2) for assay in ring for m in ring[assay])
 
 

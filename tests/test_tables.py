@@ -104,7 +104,7 @@ def test_a_name_follows_the_newest_version_even_to_another_schema(spark, folder)
     for rows in (keyed(spark, ("a", 1)), keyed(spark, ("b", 2)), spark.range(1)):
         table.overwrite(rows)
         assert tuples(spark.sql(f"SELECT * FROM {table.name}")) == tuples(rows)
-    assert tuples(table.versions.read(0)) == [("a", 1)]
+    assert tuples(NamedTable.existing(spark, table.name).versions.read(0)) == [("a", 1)]
 
 
 def test_an_existing_table_is_not_created_again_even_after_its_catalog_is_lost(spark, folder):
@@ -122,6 +122,8 @@ def test_a_name_never_takes_over_a_table_that_owns_its_data(spark, folder):
     with pytest.raises(ValueError, match="owns its data"):
         NamedTable(spark, name, folder).overwrite(keyed(spark))
     assert spark.table(name).count() == 2
+    with pytest.raises(ValueError, match="not a versioned table"):
+        NamedTable.existing(spark, name)
     with pytest.raises(ValueError, match="not a table name"):
         NamedTable(spark, "two words", folder)
 
