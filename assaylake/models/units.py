@@ -15,18 +15,18 @@ from assaylake.sources.datasets import Saved, save_parquet
 
 log = logging.getLogger(__name__)
 
-# From the most to the least telling. An assay keeps to one spelling; ``scale`` is the power of ten
-# that links value and potency (9 for nM); ``magnitude`` is the value's own power of ten.
+# From the most to the least telling. An assay keeps to one spelling for each type; ``scale`` is
+# the power of ten that links value and potency (9 for nM); ``magnitude`` is the value's own.
 CONTEXTS = {
     "assay_and_scale": ("assay_id", "scale"),
     "scale": ("scale",),
-    "assay": ("assay_id",),
+    "assay_and_type": ("assay_id", "standard_type"),
     "type_and_magnitude": ("standard_type", "magnitude"),
     "type": ("standard_type",),
 }
 
 # A missing type is a kind of measurement too; a missing assay or scale says nothing.
-_MATCHES_NULL = ("type_and_magnitude", "type")
+_USELESS_IF_NULL = {"assay_id", "scale"}
 
 _SCALE_TOLERANCE = 0.05
 
@@ -66,12 +66,14 @@ class UnitModel:
         described = answered = _with_clues(rows)
         for label, context in CONTEXTS.items():
             known = self.choices.where(F.col("context") == label)
+            for clue in _USELESS_IF_NULL.intersection(context):
+                known = known.where(F.col(clue).isNotNull())
             answered = lookup_join(
                 answered,
                 known.select(*context, F.col("units").alias(f"by_{label}")),
                 context,
                 "left",
-                null_safe=label in _MATCHES_NULL,
+                null_safe=True,
                 hot=HotKeys(described, context),
             )
         last_resort = F.lit(self.commonest).cast("string")

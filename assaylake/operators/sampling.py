@@ -27,8 +27,11 @@ def sample_per_group(rows: DataFrame, key: str, n: int = 10, seed: int = 0) -> D
     bucket = [key, "_bucket"]
     bucketed = rows.withColumn("_bucket", _row_hash(rows.columns, seed) % _BUCKETS_PER_GROUP)
 
-    group_rows = F.sum("_copies").over(Window.partitionBy(key))
-    sizes = _count_copies(bucketed.select(*bucket)).withColumn("n_group_rows", group_rows)
+    sizes = (
+        bucketed.groupBy(*bucket)
+        .agg(F.count("*").alias("_copies"), _as_text(bucket))
+        .withColumn("n_group_rows", F.sum("_copies").over(Window.partitionBy(key)))
+    )
     drawn_buckets = Staged(_draw(sizes, [key], n, seed, "sample_no")).rows
 
     shortlist = lookup_join(bucketed, drawn_buckets, bucket, "left_semi", null_safe=True)
@@ -38,7 +41,12 @@ def sample_per_group(rows: DataFrame, key: str, n: int = 10, seed: int = 0) -> D
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Each different row once, with its number of ``_copies`` and its ``_text``."""
+    # The row is carried as a value, since a grouping key would turn -0.0 into 0.0.
+    counted = rows.groupBy(_as_text(rows.columns), *rows.columns).agg(
+        F.any_value(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("_copies")
+    )
+    return counted.select("_row.*", "_text", "_copies")
 
 
 def _draw(counted: DataFrame, keys: Sequence[str], n: int, seed: int, name: str) -> DataFrame:
@@ -47,21 +55,25 @@ def _draw(counted: DataFrame, keys: Sequence[str], n: int, seed: int, name: str)
     Every copy gets an exponential waiting time, and the earliest are drawn. A row's times are
     generated in ascending order, so only the first ``n`` of the ``n`` earliest rows are needed.
     """
-    columns = [column for column in counted.columns if column != "_copies"]
     copies = F.col("_copies")
 
     def gap_before(copy: Column) -> Column:
         # Both rankings must see the same first gap, and integers of two widths hash differently.
-        bits = F.xxhash64(_row_hash(columns, seed), copy.cast("bigint"))
+        bits = F.xxhash64(F.lit(seed), "_text", copy.cast("bigint"))
         uniform = (F.shiftrightunsigned(bits, 11) + 0.5) / 2**53
         return -F.log(uniform) / (copies - copy + 1)
 
-    leaders = first_per_group(counted, keys, [gap_before(F.lit(1)), *columns], n, name)
+    leaders = first_per_group(counted, keys, [gap_before(F.lit(1)), "_text"], n, name)
     each_copy = leaders.withColumn("_copy", F.explode(_one_to(F.least(copies, F.lit(n)))))
     waiting_time = F.aggregate(
         _one_to(F.col("_copy")), F.lit(0.0), lambda time, copy: time + gap_before(copy)
     )
-    return first_per_group(each_copy, keys, [waiting_time, *columns], n, name).drop("_copies")
+    drawn = first_per_group(each_copy, keys, [waiting_time, "_text"], n, name)
+    return drawn.drop("_text", "_copies")
+
+
+def _as_text(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"timeZone": "UTC"}).alias("_text")
 
 
 def _one_to(last: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators import sketches
 from assaylake.operators.sampling import sample_per_group
-from tests.helpers import dicts, tuples
+from tests.helpers import NAN, dicts, frame, tuples
 
 
 def test_a_sample_depends_on_the_rows_and_the_seed_alone(spark):
@@ -28,6 +28,13 @@ def test_copies_are_drawn_as_often_as_any_other_rows(spark):
     assert list(drawn.values()) == pytest.approx([10 * n_groups / 3] * 3, rel=0.07)
 
 
+def test_drawn_rows_are_unchanged_down_to_the_sign_of_zero(spark):
+    values = [-0.0, -0.0, 0.0, NAN, None]
+    rows = frame(spark, "kind int, value double", [(None, value) for value in values])
+    drawn = [row["value"] for row in dicts(sample_per_group(rows, "kind"))]
+    assert sorted(map(repr, drawn)) == sorted(map(repr, values))
+
+
 def test_sketches_of_two_loads_merge_into_that_of_both(spark):
     def load(first, end):
         ids = "string(id % 2) AS target_id", "string(id) AS molecule_id"

@@ -81,6 +81,12 @@ def test_unit_model(activities, folder):
     assert_same_rows(*(dicts(run.rows.drop("standard_units")) for run in (again, suggested)))
 
 
+def test_unit_model_is_not_misled_by_a_huge_assay_of_mixed_types(activities, folder):
+    assay = F.when(F.col("activity_id") % 3 == 0, "huge").otherwise(F.col("assay_id"))
+    stats = suggest_units(activities.withColumn("assay_id", assay), folder).stats
+    assert 1 - stats["model_accuracy"] <= (1 - stats["baseline_accuracy"]) / 2
+
+
 def test_clusters_do_not_depend_on_the_layout_and_follow_the_saved_centres(activities, folder):
     clustered = cluster_profiles(potency_profiles(activities), folder)
     again = cluster_profiles(potency_profiles(activities).repartition(7), folder)
