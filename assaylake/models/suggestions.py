@@ -85,7 +85,8 @@ def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
     """The links that can matter to each molecule.
 
     A molecule that was tested on t targets finds ``n`` untested ones among the first ``n + t``
-    links of any list, so leaving out the later links changes nothing.
+    links of any list. So neither a later link nor one that is worse than the plain hit rate at
+    that depth can be among its best, and leaving those out changes nothing.
     """
     evidence = ["evidence_target_id"]
     molecule = ["molecule_id", (F.col("n_targets") + n).alias("depth")]
@@ -93,12 +94,16 @@ def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
     reasons = hits.select(*molecule, F.col("target_id").alias(*evidence)).unionByName(
         measured.select(*molecule).distinct(), allowMissingColumns=True
     )
+    plain = links.where(~all_present(*evidence)).select("place", "hit_chance")
+    floored = lookup_join(reasons, plain.toDF("depth", "floor"), ["depth"], "left")
 
     hot = HotKeys(reasons, evidence)
     lengths = links.groupBy(*evidence).agg(F.max("place").alias("length"))
-    wanted = lookup_join(reasons, lengths, evidence, null_safe=True, hot=hot).select(
+    wanted = lookup_join(floored, lengths, evidence, null_safe=True, hot=hot).select(
         "molecule_id",
         *evidence,
+        F.coalesce("floor", F.lit(0.0)).alias("floor"),
         F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("place"),
     )
-    return lookup_join(wanted, links, [*evidence, "place"], null_safe=True, hot=hot)
+    found = lookup_join(wanted, links, [*evidence, "place"], null_safe=True, hot=hot)
+    return found.where(F.col("hit_chance") >= F.col("floor"))
