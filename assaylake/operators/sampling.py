@@ -27,11 +27,8 @@ def sample_per_group(rows: DataFrame, key: str, n: int = 10, seed: int = 0) -> D
     bucket = [key, "_bucket"]
     bucketed = rows.withColumn("_bucket", _row_hash(rows.columns, seed) % _BUCKETS_PER_GROUP)
 
-    sizes = (
-        bucketed.groupBy(*bucket)
-        .agg(F.count("*").alias("_copies"), _as_text(bucket))
-        .withColumn("n_group_rows", F.sum("_copies").over(Window.partitionBy(key)))
-    )
+    group_rows = F.sum("_copies").over(Window.partitionBy(key))
+    sizes = _count_copies(bucketed.select(*bucket)).withColumn("n_group_rows", group_rows)
     drawn_buckets = Staged(_draw(sizes, [key], n, seed, "sample_no")).rows
 
     shortlist = lookup_join(bucketed, drawn_buckets, bucket, "left_semi", null_safe=True)
@@ -42,11 +39,15 @@ def sample_per_group(rows: DataFrame, key: str, n: int = 10, seed: int = 0) -> D
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     """Each different row once, with its number of ``_copies`` and its ``_text``."""
-    # The row is carried as a value, since a grouping key would turn -0.0 into 0.0.
-    counted = rows.groupBy(_as_text(rows.columns), *rows.columns).agg(
-        F.any_value(F.struct(*rows.columns)).alias("_row"), F.count("*").alias("_copies")
+    # Floats are grouped as text, since as a grouping key -0.0 would turn into 0.0.
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    return (
+        rows.withColumns({name: F.col(name).cast("string") for name in floats})
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumns({name: F.col(name).cast(kind) for name, kind in floats.items()})
+        .withColumn("_text", F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}))
     )
-    return counted.select("_row.*", "_text", "_copies")
 
 
 def _draw(counted: DataFrame, keys: Sequence[str], n: int, seed: int, name: str) -> DataFrame:
@@ -72,10 +73,6 @@ def _draw(counted: DataFrame, keys: Sequence[str], n: int, seed: int, name: str)
     return drawn.drop("_text", "_copies")
 
 
-def _as_text(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"timeZone": "UTC"}).alias("_text")
-
-
 def _one_to(last: Column) -> Column:
     return F.sequence(F.lit(1), last)
 
