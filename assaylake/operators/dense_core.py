@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import MAX_BROADCAST_KEYS, equi_join, lookup_join
 from assaylake.operators.potency import with_potency
 from assaylake.operators.skew import HotKeys
@@ -18,8 +19,7 @@ def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int =
     pass only subtracts the pairs of the nodes just peeled from a table of partner counts. Soon
     those pairs are few enough to broadcast, and a pass then shuffles nothing else.
     """
-    ids = ["molecule_id", "assay_id"]
-    pairs = Staged(with_potency(activities, *ids).select(*ids).distinct()).rows
+    pairs = Staged(_starting_pairs(activities, min_assays)).rows
     ends = _both_ways(pairs)
     hot = HotKeys(ends, _NODE)
 
@@ -42,6 +42,18 @@ def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int =
     return core
 
 
+def _starting_pairs(activities: DataFrame, min_assays: int) -> DataFrame:
+    """The different pairs, less those of the many molecules that are thin from the start."""
+    ids = ["molecule_id", "assay_id"]
+    counted = with_group_totals(
+        with_potency(activities, *ids).select(*ids),
+        ["molecule_id"],
+        {"n_assays": F.count("*")},
+        lambda rows: rows.distinct(),
+    )
+    return counted.where(F.col("n_assays") >= min_assays).select(*ids)
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as ``(is_assay, node, partner)``: once from either end."""
     is_assay, molecule, assay = F.col("is_assay"), F.col("molecule_id"), F.col("assay_id")

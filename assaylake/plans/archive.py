@@ -40,6 +40,7 @@ def archive_pages(files: DataFrame, archive: str) -> DataFrame:
     lost = equi_join(expected, found, expected.columns, "left_anti", null_safe=True)
     if n_lost := lost.count():
         raise DataQualityError(describe_rows(n_lost, "files differ from the archive", lost))
+    log.info("every page file is in %s, byte for byte", archive)
     return archived
 
 

@@ -5,11 +5,16 @@ import re
 import pytest
 
 from assaylake.queries import gold, ingest, pages, potency, profile, quality, tables
-from tests.helpers import plan_of
+from assaylake.streaming.runner import UpdatedTable
+from tests.helpers import plan_of, tuples
+
+
+def find_nodes(plan, names):
+    return re.findall(rf"^\(\d+\) ({names})", plan, re.MULTILINE)
 
 
 def count_nodes(plan, name):
-    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+    return len(find_nodes(plan, name))
 
 
 def test_a_type_filter_and_its_columns_reach_the_scan(spark, data_dir):
@@ -36,6 +41,18 @@ def test_activities_are_not_shuffled_for_a_small_lookup(spark, data_dir):
     assert (count_nodes(plan, "BroadcastHashJoin"), count_nodes(plan, "Exchange")) == (1, 0)
 
 
+def test_a_micro_batch_finds_its_stored_rows_before_any_shuffle(crowded_spark, folder):
+    table = UpdatedTable(crowded_spark, folder, "id bigint", ["id"])
+    table.update(0, lambda: crowded_spark.range(100))
+    table.update(1, lambda: crowded_spark.range(99, 102))
+    touched = table.touched_by(crowded_spark.range(98, 101).hint("broadcast"))
+
+    # The first scan is that of the snapshot, and the semi join must come before its shuffle.
+    steps = find_nodes(plan_of(touched), "Scan parquet|BroadcastHashJoin|Exchange")
+    assert steps[:2] == ["Scan parquet", "BroadcastHashJoin"]
+    assert tuples(touched) == [(98,), (99,), (100,)]
+
+
 @pytest.mark.parametrize("query", [ingest.pending_page_requests, ingest.retry_budget_tradeoff])
 def test_bodies_are_not_read_where_they_do_not_matter(spark, data_dir, query):
     assert "body" not in plan_of(query(spark, data_dir))

@@ -3,9 +3,13 @@
 from functools import partial
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from assaylake.operators.pages import parse_raw_pages, unnest_records
 from assaylake.plans.ingest import ingest
 from assaylake.schemas import CURSOR, RAW_FILE, RECORDED_CALL
+from assaylake.scratch import new_folder
 from assaylake.sources.http_client import PageClient
 from assaylake.sources.landing import LandingZone
 from assaylake.sources.service import LiveService, RecordedService
@@ -66,6 +70,21 @@ def test_live_ingest_stops_at_failures_and_resumes_without_fetching_twice(spark,
     ]
 
 
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.integers(1, 12))
+def test_paging_returns_every_record_once_for_any_page_size(spark, page_size):
+    sizes = range(25)
+    calls = [
+        call(*address, body=body)
+        for size in sizes
+        for address, body in listing(size, size, page_size).items()
+    ]
+    service, zone = recorded(spark, *calls), LandingZone(spark, new_folder(spark, "raw"), page_size)
+    assert ingest(service, service.feeds(), zone).n_stopped == 0
+    records = tuples(unnest_records(parse_raw_pages(zone.files())), "feed_id", "activity_id")
+    assert records == [(size, n) for size in sizes for n in range(size)]
+
+
 def test_live_answers_are_classified_like_recorded_ones(spark, tmp_path):
     bodies = {(1, 0): FULL_PAGE, (1, 5): "<html>", (1, 10): "[]", (1, 15): ""}
     requests = frame(spark, "feed_id bigint, page_offset bigint", [*bodies, (1, 20)])

@@ -31,6 +31,14 @@ def test_partitioning_keeps_odd_types_and_leaves_no_stale_folder(spark, tmp_path
     assert len(list(tmp_path.glob("key=*"))) == len(kept)
 
 
+def test_a_frequent_type_is_written_by_several_tasks_but_not_by_every_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 320, 1, 32).selectExpr("id", "'IC50' AS kind")
+    assert save_partitioned(rows, str(tmp_path), "kind").count() == 320
+    assert 1 < len(list(tmp_path.glob("kind=IC50/*.parquet"))) <= 8
+
+
 def test_a_foreign_dataset_is_checked_and_can_be_renamed(spark, folder):
     write_file(f"{folder}/part.parquet", "value int, code string", [(1, "a")])
     with pytest.raises(ValueError, match="lacks the columns"):
