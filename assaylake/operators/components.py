@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while graph.n_rows:
         with graph as current:
             merges.append(Staged(_merge_targets(current, seed=len(merges))))
-            graph = Staged(_contract(current.rows, merges[-1].rows))
+            graph = Staged(_contract(current, merges[-1]))
 
     labels = merges.pop() if merges else graph
     while merges:
         with labels as later, merges.pop() as earlier:
-            labels = Staged(_follow(earlier.rows, later.rows))
+            labels = Staged(_follow(earlier, later))
     return labels.rows.toDF("node", "component")
 
 
@@ -53,15 +53,18 @@ def _merge_targets(graph: Staged, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges
+def _contract(edges: Staged, merges: Staged) -> DataFrame:
+    moved = edges.rows
     for end in _ENDS:
-        targets = merges.toDF(end, f"new_{end}")
-        moved = lookup_join(moved, targets, [end], hot=HotKeys(edges, [end]))
+        targets = merges.rows.toDF(end, f"new_{end}")
+        hubs = HotKeys(edges.rows, [end], edges.n_rows)
+        moved = lookup_join(moved, targets, [end], hot=hubs, lookup_rows=merges.n_rows)
     return _undirected(moved.select("new_node", "new_neighbour").toDF(*_ENDS))
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(earlier: Staged, later: Staged) -> DataFrame:
     """Where each node of an earlier pass ends up after the later ones."""
-    onward = lookup_join(earlier, later.toDF("into", "onward"), ["into"], "left")
+    hubs = HotKeys(earlier.rows, ["into"], earlier.n_rows)
+    steps = later.rows.toDF("into", "onward")
+    onward = lookup_join(earlier.rows, steps, ["into"], "left", hot=hubs, lookup_rows=later.n_rows)
     return onward.select("node", F.coalesce("onward", "into").alias("into"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import equi_join
+from assaylake.operators.joins import equi_join, salted_join
 from assaylake.operators.skew import HotKeys
 
 
@@ -18,17 +18,20 @@ def with_group_totals(
     """Add a column for each of ``totals``, which are plain aggregates such as ``F.min("x")``.
 
     Ordinary groups are shuffled once and get a window. Hot groups are aggregated before the
-    shuffle, and their totals, one row for each of at most ``MAX_HOT_KEYS``, are broadcast back.
+    shuffle, and their totals, one row each, are broadcast back unless there are too many to list.
 
     ``condense`` first reduces the rows by a grouping that includes ``keys``, such as a
     ``distinct``. Done here, it shares that one shuffle.
     """
     hot = HotKeys(rows, keys)
-    ordinary = condense((rows.where(~hot.is_hot()) if hot else rows).repartition(*keys))
+    ordinary, heavy = hot.separate(rows) if hot else (rows, None)
     group = Window.partitionBy(*keys)
-    windowed = ordinary.withColumns({name: total.over(group) for name, total in totals.items()})
+    windows = {name: total.over(group) for name, total in totals.items()}
+    windowed = condense(ordinary.repartition(*keys)).withColumns(windows)
     if not hot:
         return windowed
-    heavy = condense(rows.where(hot.is_hot()))
+    heavy = condense(heavy)
     summed = heavy.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return windowed.unionByName(equi_join(heavy, F.broadcast(summed), keys, null_safe=True))
+    if hot.are_listed:
+        return windowed.unionByName(equi_join(heavy, F.broadcast(summed), keys, null_safe=True))
+    return windowed.unionByName(salted_join(heavy, summed, keys, null_safe=True, hot=hot))

@@ -2,19 +2,33 @@
 
 ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. With ``null_safe``, a null key matches a
 null key. The result has the columns of ``rows``, then the lookup's other columns.
+
+Spark chooses broadcasts by file size, but repeated text can decode to thousands of times that.
+So a lookup is broadcast here only once its decoded size is known, and shuffled otherwise.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from assaylake.operators.skew import HotKeys, estimated_bytes
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampType,
+)
+
+from assaylake.functions.names import column_named
+from assaylake.operators.skew import HotKeys
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 250_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
+_TEXT = (StringType, BinaryType)
 _BYTES_PER_CELL = 16
 _ROWS_PER_BLOCK = 128
 _MAX_BLOCKS = 4096
@@ -28,10 +42,15 @@ def lookup_join(
     *,
     null_safe: bool = False,
     hot: HotKeys | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """A salted join, unless the lookup is small enough for Spark to broadcast by itself."""
-    if _is_below_broadcast_threshold(lookup):
-        return equi_join(rows, lookup, keys, how, null_safe=null_safe)
+    """A salted join, unless the decoded lookup is within the session's broadcast threshold.
+
+    ``lookup_rows``, a known bound on its rows, spares measuring a lookup that holds no text.
+    """
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) <= limit and _decoded_bytes(lookup, lookup_rows) <= limit:
+        return equi_join(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
     return salted_join(rows, lookup, keys, how, null_safe=null_safe, hot=hot)
 
 
@@ -44,18 +63,20 @@ def salted_join(
     null_safe: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Spread each hot key of ``rows`` over many tasks and repeat its lookup rows for each.
+    """A shuffle join that spreads each hot key of ``rows`` and repeats its lookup rows to match.
 
     Pass ``hot`` if the keys can be counted on something cheaper than ``rows``, or were before.
-    The salt is the number of the input partition. Unlike a hash it also parts identical rows, and
-    unlike a random number it is the same when a lost task runs again.
+    The salt hashes a row's values, which parts rows that lie together, and its input partition,
+    which parts identical rows. Unlike a random number, it is the same when a lost task runs again.
     """
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
-        return equi_join(rows, lookup, keys, how, null_safe=null_safe)
-    n_salts = hot.n_splits()
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return equi_join(rows, lookup.hint("merge"), keys, how, null_safe=null_safe)
+    n_salts = F.col("_salt")
+    row_hash = F.xxhash64(F.spark_partition_id(), *_columns_of(rows, _FIXED_WIDTH + _TEXT))
+    salted = hot.with_splits(rows, "_salt").withColumn("_salt", F.pmod(row_hash, n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
+    repeated = hot.with_splits(lookup, "_salt").withColumn("_salt", every_salt).hint("merge")
     return equi_join(salted, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
@@ -66,15 +87,10 @@ def broadcast_join(
     how: str = "inner",
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Broadcast the lookup if it measures at most ``max_bytes``; otherwise use a salted join.
-
-    The decoded size is measured, since the files of a lookup with long texts say little about it.
-    """
-    cells = [F.col(name).cast("string") for name in lookup.columns]
-    row_bytes = F.octet_length(F.concat_ws("", *cells)) + _BYTES_PER_CELL * len(cells)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+    """Broadcast the lookup if it decodes to at most ``max_bytes``; otherwise use a salted join."""
+    if _decoded_bytes(lookup) <= max_bytes:
         return equi_join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup.hint("merge"), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def blocked_join(
@@ -84,12 +100,19 @@ def blocked_join(
 
     On both sides the column ``key_rows`` holds the same bound on the key's rows. A frequent key's
     left rows are dealt into blocks by ``spread_by``, and each block meets the right rows in a task
-    of its own.
+    of its own. The number of tasks is fixed, or Spark would merge them for their small input.
     """
     n_blocks = F.least(F.ceil(F.col(key_rows) / _ROWS_PER_BLOCK), F.lit(_MAX_BLOCKS))
     dealt = left.withColumn("_block", F.pmod(F.xxhash64(spread_by), n_blocks))
     repeated = right.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    return equi_join(dealt, repeated.drop(key_rows), [key, "_block"]).drop("_block")
+    block = [key, "_block"]
+    sides = spread(dealt, block), spread(repeated.drop(key_rows), block).hint("merge")
+    return equi_join(*sides, block).drop("_block")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into tasks that Spark will not merge, ahead of work that expands rows."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def equi_join(
@@ -111,6 +134,20 @@ def equi_join(
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _is_below_broadcast_threshold(lookup: DataFrame) -> bool:
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate, which follows the size of the files. Starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _decoded_bytes(rows: DataFrame, max_rows: int | None = None) -> int:
+    cell_bytes = _BYTES_PER_CELL * len(rows.columns)
+    varying = _columns_of(rows, _FIXED_WIDTH, wanted=False)
+    if max_rows is not None and not (varying and max_rows):
+        return max_rows * cell_bytes
+    text = F.concat_ws("", *(column.cast("string") for column in varying))
+    return rows.agg(F.sum(F.octet_length(text) + cell_bytes)).first()[0] or 0
+
+
+def _columns_of(rows: DataFrame, types: tuple[type, ...], wanted: bool = True) -> list[Column]:
+    fields = (field for field in rows.schema if isinstance(field.dataType, types) == wanted)
+    return [column_named(field.name) for field in fields]

@@ -94,11 +94,12 @@ def over_groups(
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return compute(rows, Groups(keys, order))
-    ranges = merge_ties(rows.where(hot.is_hot())).repartitionByRange(hot.n_tasks(), *keys, *order)
+    ordinary, heavy = hot.separate(rows)
+    ranges = merge_ties(heavy).repartitionByRange(hot.n_tasks(), *keys, *order)
     # Spark draws new range bounds on every execution, so the slices are fixed by writing them.
     slices = Staged(ranges.withColumn("_slice", F.spark_partition_id())).rows
-    ordinary = compute(rows.where(~hot.is_hot()), Groups(keys, order))
-    return ordinary.unionByName(compute(slices, _SlicedGroups(keys, order)).drop("_slice"))
+    whole = compute(ordinary, Groups(keys, order))
+    return whole.unionByName(compute(slices, _SlicedGroups(keys, order)).drop("_slice"))
 
 
 def number_rows(

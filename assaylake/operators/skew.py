@@ -9,18 +9,20 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.scratch import Staged
+
 HOT_KEY_SETTING = "spark.assaylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key that is not among this many heaviest holds less than one in this many of all rows.
-MAX_HOT_KEYS = 10_000
+MAX_LISTED_KEYS = 10_000
 MAX_TASKS = 20_000
 
+_TABLE_CELLS = 2**19
 _PROBES_PER_HOT_KEY = 200
-_SPLIT_BASE = 8
+_SPLIT_BASE = 8.0
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -32,35 +34,55 @@ class HotKeys:
     """The values of ``keys`` that have more than ``hot_key_rows`` rows. False if there are none.
 
     They only choose which of two exact routes a row takes, so an estimate is enough and a hash
-    collision is harmless. The estimate reads the key columns once, the first time it is needed.
+    collision is harmless. The estimate reads the key columns once, the first time it is needed,
+    and not at all if ``max_rows``, a known bound on the rows, leaves no room for a hot key.
+
+    Up to ``MAX_LISTED_KEYS`` are listed in the plan. More than that are hashed into a table with a
+    fixed number of cells, to which the rows are joined; no hot key is ever left out.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf):
         self._rows_per_task = hot_key_rows(rows.sparkSession)
         self._rows = rows
         self._keys = keys
+        self._max_rows = max_rows
 
     def __bool__(self) -> bool:
-        return bool(self._sizes)
-
-    def is_hot(self) -> Column:
-        """Whether a row's key is hot. Applies to any DataFrame that has the key columns."""
-        return self._fingerprint.isin(list(self._sizes))
-
-    def n_splits(self) -> Column:
-        """Into how many parts to split a row's key: 1, or a power of 8 that fits its size."""
+        return bool(self._listed)
+
+    @property
+    def are_listed(self) -> bool:
+        """Whether at most ``MAX_LISTED_KEYS`` keys count as hot."""
+        return len(self._listed) <= MAX_LISTED_KEYS
+
+    def with_splits(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add into how many parts to split each row's key: 1, or a power of 8 that fits its size.
+
+        Applies to any DataFrame that has the key columns.
+        """
+        if not self.are_listed:
+            cells = F.broadcast(self._table.rows.select("_cell", F.col("splits").alias(name)))
+            joined = rows.join(cells, _cell_of(self._fingerprint) == F.col("_cell"), "left")
+            return joined.withColumn(name, F.coalesce(name, F.lit(1))).drop("_cell")
         tiers = defaultdict(list)
-        for key, size in self._sizes.items():
-            power = math.ceil(math.log(size / self._rows_per_task, _SPLIT_BASE))
-            tiers[min(_SPLIT_BASE**power, MAX_TASKS)].append(key)
+        for key in self._listed:
+            tiers[key.splits].append(key.fingerprint)
         cases = [F.when(self._fingerprint.isin(keys), splits) for splits, keys in tiers.items()]
-        return F.coalesce(*cases, F.lit(1))
+        return rows.withColumn(name, F.coalesce(*cases, F.lit(1)))
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked, is_hot = self.with_splits(rows, "_splits"), F.col("_splits") > 1
+        return marked.where(~is_hot).drop("_splits"), marked.where(is_hot).drop("_splits")
 
     def n_tasks(self) -> int:
         """The number of tasks over which to spread all hot keys together."""
+        if self.are_listed:
+            n_rows = sum(key.size for key in self._listed)
+        else:
+            n_rows = self._table.stats["size"]
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(sum(self._sizes.values()) / self._rows_per_task)
-        return min(max(needed, cores), MAX_TASKS)
+        return min(max(math.ceil(n_rows / self._rows_per_task), cores), MAX_TASKS)
 
     @cached_property
     def _fingerprint(self) -> Column:
@@ -69,18 +91,27 @@ class HotKeys:
         return F.xxhash64(F.lit(0), *typed)
 
     @cached_property
-    def _sizes(self) -> dict[int, float]:
-        # Input with fewer bytes than a hot key has rows is not worth a job.
-        if estimated_bytes(self._rows) <= self._rows_per_task:
-            return {}
+    def _listed(self) -> list[Row]:
+        if self._max_rows <= self._rows_per_task:
+            return []
+        return self._estimates().orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 1)
+
+    @cached_property
+    def _table(self) -> Staged:
+        by_cell = self._estimates().groupBy(_cell_of(F.col("fingerprint")).alias("_cell"))
+        cells = by_cell.agg(F.max("splits").alias("splits"), F.sum("size").alias("size"))
+        return Staged(cells, size=F.sum("size"))
+
+    def _estimates(self) -> DataFrame:
+        """``(fingerprint, size, splits)`` of each hot key."""
         fraction = min(1.0, _PROBES_PER_HOT_KEY / self._rows_per_task)
         probes = self._rows.select(*self._keys).sample(fraction, seed=0)
-        counts = probes.groupBy(self._fingerprint).count()
-        hot = counts.where(F.col("count") > self._rows_per_task * fraction)
-        heaviest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return {key: count / fraction for key, count in heaviest}
+        by_key = probes.groupBy(self._fingerprint.alias("fingerprint"))
+        sizes = by_key.agg((F.count("*") / fraction).alias("size"))
+        power = F.ceil(F.log(_SPLIT_BASE, F.col("size") / self._rows_per_task))
+        splits = F.least(F.pow(_SPLIT_BASE, power), F.lit(MAX_TASKS)).cast("int")
+        return sizes.where(F.col("size") > self._rows_per_task).withColumn("splits", splits)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate of a DataFrame's size. Starts no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _cell_of(fingerprint: Column) -> Column:
+    return F.pmod(fingerprint, F.lit(_TABLE_CELLS))

@@ -32,14 +32,14 @@ def lowest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         by_rank = np.argsort(ranks)
         nodes = ends.dictionary.take(by_rank)
         left, right = np.argsort(by_rank)[ids].reshape(2, -1)
-        yield pa.record_batch({"node": nodes, "into": nodes.take(_roots(left, right, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "into": nodes.take(roots(left, right, len(nodes)))})
 
 
 def _stacked(batches: list[pa.RecordBatch], *columns: str) -> pa.Array:
     return pa.concat_arrays([batch[column] for column in columns for batch in batches])
 
 
-def _roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """Each node's lowest connected node: hook every root below a lower one, flatten, repeat."""
     root = np.arange(n_nodes)
     while (apart := root[left] != root[right]).any():

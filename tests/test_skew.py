@@ -7,13 +7,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from assaylake.operators import skew
 from assaylake.operators.group_totals import with_group_totals
-from assaylake.operators.joins import blocked_join, broadcast_join, equi_join, salted_join
+from assaylake.operators.joins import (
+    blocked_join,
+    broadcast_join,
+    equi_join,
+    lookup_join,
+    salted_join,
+)
 from assaylake.operators.ordered import Groups, number_rows, over_groups
 from assaylake.operators.quantiles import exact_quantiles, interpolated, nearest_rank
 from assaylake.operators.skew import HOT_KEY_SETTING, HotKeys
+from assaylake.queries.profile import join_assay_descriptions
+from assaylake.sources.datasets import save_parquet
 from tests.expectations import grouped
-from tests.helpers import dicts, frame, plan_of, tuples
+from tests.helpers import activity, dicts, frame, plan_of, silver, tuples
 
 N_ROWS = 1200
 
@@ -45,7 +54,9 @@ def largest_share_of_hot_key(result):
 
 def test_exactly_the_frequent_keys_are_hot(rows):
     hot = HotKeys(rows, ["key"])
-    assert tuples(rows.where(hot.is_hot()).select("key").distinct()) == [(None,), ("hot",)]
+    ordinary, heavy = hot.separate(rows)
+    assert tuples(heavy.select("key").distinct()) == [(None,), ("hot",)]
+    assert tuples(ordinary.union(heavy)) == tuples(rows)
     assert not HotKeys(rows, ["id"])
 
 
@@ -74,6 +85,50 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(rows, lookup):
     assert tuples(small) == tuples(large) == tuples(rows.join(lookup, "key"), *small.columns)
 
 
+def test_a_lookup_that_is_tiny_on_disk_and_huge_decoded_is_not_broadcast(spark, folder):
+    assay_id = F.concat(F.lit("A"), "id").alias("assay_id")
+    assays = spark.range(20_000).select(assay_id, F.lit("x" * 20_000).alias("description"))
+    assays.write.parquet(f"{folder}/assays.parquet")
+    silver(spark, [activity(1), activity(2)]).write.parquet(f"{folder}/silver_activities.parquet")
+
+    described = join_assay_descriptions(spark, folder)
+    assert len(dicts(described)) == 2
+    assert "Broadcast" not in plan_of(described)
+
+
+def test_a_known_number_of_rows_stands_in_for_measuring(spark):
+    ids = spark.range(10)
+    assert "Broadcast" in plan_of(lookup_join(ids, ids, ["id"], lookup_rows=10))
+    assert "Broadcast" not in plan_of(lookup_join(ids, ids, ["id"], lookup_rows=10**9))
+
+
+def test_a_hot_key_that_lies_in_one_file_is_spread(rows, lookup, folder):
+    one_file = save_parquet(rows.coalesce(1), folder).rows
+    assert largest_share_of_hot_key(salted_join(one_file, lookup, ["key"])) <= 0.4
+
+
+def test_a_hot_key_that_compresses_to_nothing_is_found(spark, folder):
+    same = save_parquet(spark.range(0, 500_000, 1, 1).select(F.lit("hot").alias("key")), folder)
+    assert HotKeys(same.rows, ["key"])
+
+
+def test_more_hot_keys_than_the_list_holds_are_all_split(rows, lookup, monkeypatch):
+    def results():
+        return [
+            salted_join(rows, lookup, ["key"], "left", null_safe=True),
+            number_rows(rows, ["key"], ["id"], "place"),
+            with_group_totals(rows, ["key"], {"size": F.count("*")}),
+        ]
+
+    listed = [tuples(result) for result in results()]
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    _, heavy = HotKeys(rows, ["key"]).separate(rows)
+    assert tuples(heavy.select("key").distinct()) == [(None,), ("hot",)]
+    for result, expected in zip(results(), listed):
+        assert tuples(result) == expected
+        assert largest_share_of_hot_key(result) <= 0.4
+
+
 def test_a_blocked_join_equals_the_plain_one(rows, lookup):
     bound = {"bound": F.lit(N_ROWS)}
     blocked = blocked_join(rows.withColumns(bound), lookup.withColumns(bound), "key", "bound", "id")
