@@ -4,10 +4,16 @@ A staged result is a Parquet table below ``spark.checkpoint.dir``. It cuts linea
 executor, and gives the optimiser a true size for the joins that follow.
 """
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +24,8 @@ from assaylake.sources.datasets import save_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may go without one."""
@@ -25,10 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="assaylake-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder()}"
+
+
+@cache
+def _local_folder() -> str:
+    """A new temporary folder, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="assaylake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def unique_name(label: str) -> str:
@@ -37,7 +52,28 @@ def unique_name(label: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/assaylake/{unique_name(label)}"
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/assaylake"
+    return f"{parent}/{unique_name(label)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep everything that the block stages in one new folder, and remove that folder at its end.
+
+    Operators return DataFrames that read staged tables, so save or collect them inside the block.
+    """
+    folder = new_folder(spark, "run")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    files, location = filesystem.resolve(spark, folder)
+    files.delete(location, True)
 
 
 class Staged:
@@ -55,8 +91,7 @@ class Staged:
 
     def discard(self) -> None:
         """Remove the folder that this object made. ``rows`` cannot be read afterwards."""
-        files, location = filesystem.resolve(self._spark, self._folder)
-        files.delete(location, True)
+        _remove_own(self._spark, self._folder)
 
     def __enter__(self) -> "Staged":
         return self
@@ -71,5 +106,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
