@@ -2,21 +2,21 @@
 
 The evidence is cross-reactivity: of the molecules that are active on one target and were tested
 on another, how many were active there too. A molecule's chance on a target is the best such share
-among its own active targets, and never less than the target's plain hit rate.
+among its own active targets, and never less than the target's plain hit rate. Molecules with the
+same results on the same targets share a profile, whose suggestions are worked out once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present, has_plausible_potency, is_active
-from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ordered import best_per_group, first_per_group, number_rows
-from assaylake.operators.overlap import shared_molecules
+from assaylake.operators.overlap import shared_molecules, weigh_profiles, with_profiles
 from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
-_KEYS = ["molecule_id", "target_id"]
+_KEYS = ["profile", "target_id"]
 
 
 def suggest_targets(
@@ -28,17 +28,21 @@ def suggest_targets(
     plain hit rate; ``n_support`` counts the molecules behind it. A link between two targets needs
     ``min_support`` molecules, and shares are smoothed with ``prior_molecules`` average ones.
     """
-    measured = Staged(
+    profiled = Staged(
         _measured_targets(activities),
         hit_rate=F.avg(F.when(all_present("target_id"), F.col("active").cast("int"))),
     )
-    outcomes = measured.rows.where(all_present("target_id", "active"))
-    links = _links(outcomes, measured.stats["hit_rate"] or 0.0, min_support, prior_molecules)
+    measured = Staged(weigh_profiles(profiled.rows)).rows
+    outcomes = measured.where(all_present("target_id", "active"))
+    links = _links(outcomes, profiled.stats["hit_rate"] or 0.0, min_support, prior_molecules)
 
     by_chance = [F.desc("hit_chance"), "target_id", "evidence_target_id"]
-    untested = _candidates(measured.rows, links, n).join(measured.rows, _KEYS, "left_anti")
+    untested = _candidates(measured, links, n).join(measured, _KEYS, "left_anti")
     best_reason = best_per_group(untested, _KEYS, by_chance)
-    return first_per_group(best_reason, ["molecule_id"], by_chance, n, "suggestion_rank").select(
+    best = Staged(first_per_group(best_reason, ["profile"], by_chance, n, "suggestion_rank")).rows
+    molecules = profiled.rows.select("molecule_id", "profile").distinct()
+    common = HotKeys(profiled.rows, ["profile"], profiled.n_rows)
+    return lookup_join(molecules, best, ["profile"], hot=common).select(
         "molecule_id",
         "suggestion_rank",
         "target_id",
@@ -49,22 +53,22 @@ def suggest_targets(
 
 
 def _measured_targets(activities: DataFrame) -> DataFrame:
-    """Per molecule and target: ``active``, null without a potency; and the molecule's targets."""
+    """Per molecule and target: ``active``, null without a potency; and the molecule's profile."""
+    keys = ["molecule_id", "target_id"]
     active = F.when(has_plausible_potency(), is_active()).alias("active")
-    return with_group_totals(
-        activities.where(all_present("molecule_id")).select(*_KEYS, active),
-        ["molecule_id"],
-        {"n_targets": F.count("target_id")},
-        lambda rows: rows.groupBy(*_KEYS).agg(F.max("active").alias("active")),
+    return with_profiles(
+        activities.where(all_present("molecule_id")).select(*keys, active),
+        lambda rows: rows.groupBy(*keys).agg(F.max("active").alias("active")),
     )
 
 
 def _links(outcomes: DataFrame, hit_rate: float, min_support: int, prior: float) -> DataFrame:
     """Each evidence target's links, numbered by ``place`` from the best. Null links to all."""
     hits = F.col("active").cast("int")
+    n_hits, n_tested = F.sum(hits * F.col("weight")), F.sum("weight")
     plain = outcomes.groupBy("target_id").agg(
-        ((F.sum(hits) + prior * hit_rate) / (F.count("*") + prior)).alias("hit_chance"),
-        F.count("*").alias("n_support"),
+        ((n_hits + prior * hit_rate) / (n_tested + prior)).alias("hit_chance"),
+        n_tested.alias("n_support"),
     )
     actives, different = outcomes.where("active"), F.col("target_a") != F.col("target_b")
     pairs = shared_molecules(actives, outcomes, min_support, different, n_hits=hits)
@@ -82,14 +86,14 @@ def _links(outcomes: DataFrame, hit_rate: float, min_support: int, prior: float)
 
 
 def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
-    """The links that can matter to each molecule.
+    """The links that can matter to the molecules of each profile.
 
     A molecule that was tested on t targets finds ``n`` untested ones among the first ``n + t``
     links of any list. So neither a later link nor one that is worse than the plain hit rate at
     that depth can be among its best, and leaving those out changes nothing.
     """
     evidence = ["evidence_target_id"]
-    molecule = ["molecule_id", (F.col("n_targets") + n).alias("depth")]
+    molecule = ["profile", (F.col("n_targets") + n).alias("depth")]
     hits = measured.where(F.col("active") & all_present("target_id"))
     reasons = hits.select(*molecule, F.col("target_id").alias(*evidence)).unionByName(
         measured.select(*molecule).distinct(), allowMissingColumns=True
@@ -100,7 +104,7 @@ def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
     hot = HotKeys(reasons, evidence)
     lengths = links.groupBy(*evidence).agg(F.max("place").alias("length"))
     wanted = lookup_join(floored, lengths, evidence, null_safe=True, hot=hot).select(
-        "molecule_id",
+        "profile",
         *evidence,
         F.coalesce("floor", F.lit(0.0)).alias("floor"),
         F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("place"),

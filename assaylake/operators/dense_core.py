@@ -1,33 +1,56 @@
 """The well-measured core: the part of the data in which molecules and assays can be compared."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import MAX_BROADCAST_KEYS, equi_join, lookup_join
+from assaylake.operators.peeling import peel_locally
 from assaylake.operators.potency import with_potency
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import MAX_TASKS, HotKeys, hot_key_rows
 from assaylake.scratch import Staged
 
 _NODE = ["is_assay", "node"]
+_LAYERS_PER_TURN = 3
 
 
 def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int = 5) -> DataFrame:
     """The largest set of measured molecule and assay pairs in which each has enough partners.
 
-    Nodes with too few partners are peeled off until none is left. The pairs are written once; a
-    pass only subtracts the pairs of the nodes just peeled from a table of partner counts. Soon
-    those pairs are few enough to broadcast, and a pass then shuffles nothing else.
+    Nodes with too few partners are peeled off until none is left, in two ways that take turns. A
+    layer only subtracts the pairs of thin nodes from a table of partner counts, which is cheap but
+    goes one step. Then each task follows the losses through its own range of assays as far as they
+    go, so that a long chain does not take a pass per link.
     """
-    pairs = Staged(_starting_pairs(activities, min_assays)).rows
+    peel = partial(peel_locally, min_assays=min_assays, min_molecules=min_molecules)
+    pairs = Staged(_starting_pairs(activities, min_assays))
+    while True:
+        counted, is_settled = _peel_layers(pairs, min_assays, min_molecules)
+        if is_settled:
+            return counted
+        with pairs as before:
+            n_tasks = min(math.ceil(before.n_rows / hot_key_rows(counted.sparkSession)), MAX_TASKS)
+            ranges = counted.repartitionByRange(n_tasks, "assay_id", "molecule_id")
+            left = ranges.sortWithinPartitions("assay_id").mapInArrow(peel, before.rows.schema)
+            pairs = Staged(left)
+
+
+def _peel_layers(staged: Staged, min_assays: int, min_molecules: int) -> tuple[DataFrame, bool]:
+    """The pairs left after a few layers, with their partner counts, and whether none is thin."""
+    pairs = staged.rows
     ends = _both_ways(pairs)
-    hot = HotKeys(ends, _NODE)
+    hot = HotKeys(ends, _NODE, staged.n_rows)
 
     is_thin = F.col("partners") < F.when(F.col("is_assay"), min_molecules).otherwise(min_assays)
     pairs_to_peel = F.sum(F.when(is_thin, F.col("count")))
     counts = ends.groupBy(*_NODE).count().withColumn("partners", F.col("count"))
     nodes = Staged(counts, pairs_to_peel=pairs_to_peel)
-    while n_pairs := nodes.stats["pairs_to_peel"]:
+    for _ in range(_LAYERS_PER_TURN):
+        if not (n_pairs := nodes.stats["pairs_to_peel"]):
+            break
         with nodes as before:
             thin, thick = before.rows.where(is_thin), before.rows.where(~is_thin)
             nodes = Staged(_peel(ends, hot, thin, thick, n_pairs), pairs_to_peel=pairs_to_peel)
@@ -38,8 +61,9 @@ def dense_core(activities: DataFrame, min_assays: int = 3, min_molecules: int =
         (True, "assay_id", "assay_molecules"),
     ):
         side = nodes.rows.where(F.col("is_assay") == is_assay).select("node", "partners")
-        core = lookup_join(core, side.toDF(key, name), [key], hot=HotKeys(pairs, [key]))
-    return core
+        hubs = HotKeys(pairs, [key], staged.n_rows)
+        core = lookup_join(core, side.toDF(key, name), [key], hot=hubs)
+    return core, not nodes.stats["pairs_to_peel"]
 
 
 def _starting_pairs(activities: DataFrame, min_assays: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DateType,
+    IntegralType,
     NumericType,
     StringType,
     TimestampType,
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
 
 from assaylake.functions.names import column_named
 from assaylake.operators.skew import HotKeys
+from assaylake.scratch import Staged
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 250_000
@@ -32,6 +34,7 @@ _TEXT = (StringType, BinaryType)
 _BYTES_PER_CELL = 16
 _ROWS_PER_BLOCK = 128
 _MAX_BLOCKS = 4096
+_MAX_FILTER_VALUES = 1000
 
 
 def lookup_join(
@@ -110,6 +113,28 @@ def blocked_join(
     return equi_join(*sides, block).drop("_block")
 
 
+def fanned_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A ``blocked_join`` that first counts each key's rows in ``left``."""
+    counts = Staged(left.groupBy(key).agg(F.count("*").alias("_key_rows"))).rows
+    sides = (lookup_join(side, counts, [key]) for side in (left, right))
+    return blocked_join(*sides, key, "_key_rows", spread_by).drop("_key_rows")
+
+
+def could_match(wanted: DataFrame, column: str) -> Column:
+    """A filter that passes at least the rows whose ``column`` has one of its values in ``wanted``.
+
+    Unlike a join, it reaches the scan, where sorted Parquet skips the rest by its statistics. It
+    passes everything if the values are many, or are neither integers nor text.
+    """
+    if not isinstance(wanted.schema[column].dataType, (IntegralType, StringType)):
+        return F.lit(True)
+    values = [value for (value,) in wanted.select(column).distinct().take(_MAX_FILTER_VALUES + 1)]
+    if len(values) > _MAX_FILTER_VALUES:
+        return F.lit(True)
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return is_listed | F.col(column).isNull() if None in values else is_listed
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by ``keys`` into tasks that Spark will not merge, ahead of work that expands rows."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -4,9 +4,14 @@ A control molecule may be active on nearly every target. Pairing up its targets
 work for pairs that mostly share nothing else. But two sets that share ``m`` molecules also share
 one that is not among the ``m - 1`` most widespread of the first. So only the rarer molecules
 propose pairs, and the widespread ones are then looked up for the proposed pairs alone.
+
+Molecules with the same results on the same targets have one *profile*, which is paired up once and
+counts with their number as its weight.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present, is_active
@@ -22,19 +27,32 @@ _TARGETS = ["target_a", "target_b"]
 def active_overlap(activities: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of targets with at least ``min_shared`` active molecules in common, and how alike."""
     hits = activities.where(is_active() & all_present(*_MEMBER)).select(*_MEMBER)
-    actives = Staged(count_targets(hits)).rows
+    actives = Staged(weigh_profiles(with_profiles(hits, lambda rows: rows.distinct()))).rows
     pairs = shared_molecules(actives, actives, min_shared, F.col("target_a") < F.col("target_b"))
-    sizes = actives.groupBy("target_id").count()
+    sizes = actives.groupBy("target_id").sum("weight")
     for side in ("a", "b"):
         pairs = lookup_join(pairs, sizes.toDF(f"target_{side}", f"n_{side}"), [f"target_{side}"])
     union = F.col("n_a") + F.col("n_b") - F.col("n_shared")
     return pairs.withColumn("jaccard", F.col("n_shared") / union)
 
 
-def count_targets(members: DataFrame) -> DataFrame:
-    """Each ``(target_id, molecule_id)`` row once, with its molecule's ``n_targets``."""
-    totals = {"n_targets": F.count("*")}
-    return with_group_totals(members, ["molecule_id"], totals, lambda rows: rows.distinct())
+def with_profiles(
+    results: DataFrame, one_per_target: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per molecule and target, with the molecule's ``n_targets`` and ``profile``.
+
+    The profile is a 128-bit digest of the molecule's rows that does not depend on their order.
+    """
+    values = [name for name in results.columns if name != "molecule_id"]
+    halves = {f"_half_{n}": F.bit_xor(F.xxhash64(F.lit(n), *values)) for n in range(2)}
+    totals = {"n_targets": F.count("target_id"), **halves}
+    summed = with_group_totals(results, ["molecule_id"], totals, one_per_target)
+    return summed.withColumn("profile", F.unhex(F.md5(F.concat_ws(",", *totals)))).drop(*halves)
+
+
+def weigh_profiles(profiled: DataFrame) -> DataFrame:
+    """The rows of each profile once, with the number of its molecules as ``weight``."""
+    return profiled.groupBy(*profiled.drop("molecule_id").columns).agg(F.count("*").alias("weight"))
 
 
 def shared_molecules(
@@ -42,11 +60,11 @@ def shared_molecules(
 ) -> DataFrame:
     """``(target_a, target_b, n_shared)`` for the ``wanted`` pairs with enough in common.
 
-    ``firsts`` has the molecules that count for ``target_a`` and ``seconds`` those for
-    ``target_b``, as distinct ``(target_id, molecule_id, n_targets)``. Both are read several times.
+    ``firsts`` has the profiles that count for ``target_a`` and ``seconds`` those for
+    ``target_b``, as ``weigh_profiles`` gives them. Both are read several times.
     ``sums`` add up values from the rows of ``seconds`` over the shared molecules.
     """
-    sums = {"n_shared": F.lit(1), **sums}
+    sums = {name: value * F.col("weight") for name, value in {"n_shared": 1, **sums}.items()}
 
     def summed(matches: DataFrame) -> DataFrame:
         return matches.groupBy(*_TARGETS).agg(*(F.sum(name).alias(name) for name in sums))
@@ -54,15 +72,17 @@ def shared_molecules(
     shareable = F.col("n_targets") > 1
     seconds = seconds.where(shareable).withColumnRenamed("target_id", "target_b")
     firsts = firsts.where(shareable).select(
-        F.col("target_id").alias("target_a"), "molecule_id", "n_targets"
+        F.col("target_id").alias("target_a"), "profile", "n_targets", "weight"
     )
-    by_spread = [F.desc("n_targets"), "molecule_id"]
-    leaders = first_per_group(firsts, ["target_a"], by_spread, min_shared - 1, "place")
-    with Staged(leaders.select("target_a", "molecule_id")) as widespread:
-        rare = firsts.join(widespread.rows, widespread.rows.columns, "left_anti")
-        matches = blocked_join(rare, seconds, "molecule_id", "n_targets", "target_a").where(wanted)
+    light, by_spread = firsts.where(F.col("weight") < min_shared), [F.desc("n_targets"), "profile"]
+    leaders = first_per_group(light, ["target_a"], by_spread, min_shared - 1, "place")
+    spared = F.sum("weight").over(Window.partitionBy("target_a").orderBy("place"))
+    leaders = leaders.withColumn("spared", spared).where(F.col("spared") < min_shared)
+    with Staged(leaders.select("target_a", "profile")) as widespread:
+        rare = firsts.drop("weight").join(widespread.rows, widespread.rows.columns, "left_anti")
+        matches = blocked_join(rare, seconds, "profile", "n_targets", "target_a").where(wanted)
         with Staged(summed(matches.withColumns(sums))) as proposed:
             probes = lookup_join(proposed.rows.select(*_TARGETS), widespread.rows, ["target_a"])
-            confirmed = lookup_join(probes, seconds, ["target_b", "molecule_id"]).withColumns(sums)
+            confirmed = lookup_join(probes, seconds, ["target_b", "profile"]).withColumns(sums)
             pairs = summed(proposed.rows.unionByName(confirmed.select(*proposed.rows.columns)))
             return Staged(pairs.where(F.col("n_shared") >= min_shared)).rows

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present
 from assaylake.operators.group_totals import with_group_totals
-from assaylake.operators.joins import blocked_join, lookup_join
+from assaylake.operators.joins import blocked_join, fanned_join
 from assaylake.operators.ordered import number_rows
-from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
 # Filters are loosened by this much, so that floating-point noise never rules out a true pair.
@@ -33,9 +32,8 @@ def similar_assays(
         assays = Staged(members.rows.drop("molecule_id").distinct()).rows
         tokens = Staged(_shareable_molecules(members.rows)).rows
 
-    large_sets = HotKeys(tokens, ["set_id"])
-    candidates = _candidates(tokens, large_sets, min_jaccard - _SLACK)
-    similar = _verify(candidates, tokens, large_sets).where(F.col("jaccard") >= min_jaccard)
+    candidates = _candidates(tokens, min_jaccard - _SLACK)
+    similar = _verify(candidates, tokens).where(F.col("jaccard") >= min_jaccard)
     repeated = assays.groupBy("set_id", "size").count().where(F.col("count") > 1)
     with_itself = repeated.select("set_id", "set_id", "size", F.lit(1.0)).toDF(*similar.columns)
     return _expand(similar.unionByName(with_itself), assays)
@@ -69,11 +67,11 @@ def _shareable_molecules(members: DataFrame) -> DataFrame:
     return counted.where(F.col("n_sets") > 1)
 
 
-def _candidates(tokens: DataFrame, large_sets: HotKeys, threshold: float) -> DataFrame:
+def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a small and a large set that meet while enough of both is still to come."""
     # Counted from the commonest molecule, a place is the number of molecules from there to the end.
     ordered = tokens.withColumn("rarity", -F.col("n_sets"))
-    placed = number_rows(ordered, ["set_id"], ["rarity", "molecule_id"], "rest", large_sets)
+    placed = number_rows(ordered, ["set_id"], ["rarity", "molecule_id"], "rest")
 
     def prefixes(side: str, least_share: float) -> DataFrame:
         return placed.where(F.col("rest") >= least_share * F.col("size")).select(
@@ -95,12 +93,12 @@ def _candidates(tokens: DataFrame, large_sets: HotKeys, threshold: float) -> Dat
     )
 
 
-def _verify(candidates: DataFrame, tokens: DataFrame, large_sets: HotKeys) -> DataFrame:
+def _verify(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     """``(small, large, n_shared, jaccard)``, by seeking the small set's molecules in the large."""
     molecules = tokens.select("set_id", "molecule_id")
-    by_small_set = candidates.withColumn("set_id", F.col("small"))
+    sought = tokens.withColumnsRenamed({"set_id": "small", "size": "small_size"})
     shared = (
-        lookup_join(molecules, by_small_set, ["set_id"], hot=large_sets)
+        blocked_join(sought, candidates, "small", "small_size", "molecule_id")
         .join(molecules.toDF("large", "molecule_id"), ["large", "molecule_id"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
@@ -110,10 +108,11 @@ def _verify(candidates: DataFrame, tokens: DataFrame, large_sets: HotKeys) -> Da
 
 
 def _expand(set_pairs: DataFrame, assays: DataFrame) -> DataFrame:
-    """From pairs of sets to the pairs of their assays."""
+    """From pairs of sets to the pairs of their assays, in blocks of bounded output."""
     ones = assays.select("assay_id", "set_id").toDF("one", "small")
     others = assays.select("assay_id", "set_id").toDF("other", "large")
-    pairs = lookup_join(others, lookup_join(ones, set_pairs, ["small"]), ["large"])
+    halves = Staged(fanned_join(ones, Staged(set_pairs).rows, "small", "one")).rows
+    pairs = fanned_join(halves, others, "large", "one")
     once = (F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))
     return pairs.where(once).select(
         F.least("one", "other").alias("assay_a"),

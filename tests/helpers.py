@@ -6,6 +6,7 @@ import json
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assaylake.schemas import SILVER_ACTIVITY, TABLES
+from assaylake.scratch import unique_name
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 NAN, INF = math.nan, math.inf
@@ -150,6 +152,23 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def work_of(spark):
+    """Afterwards, the ``n_jobs`` that the block started and the ``rows_read`` by their scans."""
+    context, work, group = spark.sparkContext, SimpleNamespace(), unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    work.n_jobs = len(jobs)
+    work.rows_read = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _exact_values_first(row):
     values = list(row.values())
     return _sort_key([0 if isinstance(value, float) else value for value in values] + values)

@@ -6,15 +6,18 @@ from itertools import combinations
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from assaylake.models.suggestions import suggest_targets
 from assaylake.operators.components import connected_components
 from assaylake.operators.dense_core import dense_core
+from assaylake.operators.joins import blocked_join
 from assaylake.operators.overlap import active_overlap
 from assaylake.operators.similarity import similar_assays
 from assaylake.operators.skew import HOT_KEY_SETTING
 from assaylake.operators.union_find import lowest_reachable
 from tests.expectations import grouped
-from tests.helpers import activity, dicts, frame, silver, tuples
+from tests.helpers import activity, dicts, frame, silver, tuples, work_of
 
 NODES = st.integers(0, 30)
 
@@ -88,3 +91,36 @@ def test_control_molecules_count_towards_an_overlap_but_make_none_alone(spark):
     sets["T299"].append("M0")
     overlaps = active_overlap(measured(spark, "target_id", sets))
     assert tuples(overlaps) == [("T000", "T299", 3, 3, 4, 0.75)]
+
+
+def test_the_pairs_of_many_equal_assays_come_from_many_tasks(spark):
+    rows = [activity(assay_id=f"A{n}", molecule_id=f"M{m}") for n in range(1500) for m in range(10)]
+    by_task = similar_assays(silver(spark, rows)).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tuples(by_task.groupBy("task").count())]
+    assert sum(sizes) == 1500 * 1499 // 2
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
+def test_equal_control_molecules_are_paired_up_once(spark, monkeypatch):
+    def counting(*sides):
+        matches = blocked_join(*sides)
+        sizes.append(matches.count())
+        return matches
+
+    sizes = []
+    monkeypatch.setattr("assaylake.operators.overlap.blocked_join", counting)
+    rows = [activity(target_id=f"T{n}", molecule_id=f"M{m}") for n in range(30) for m in range(10)]
+    assert suggest_targets(silver(spark, rows)).isEmpty()
+    assert tuples(active_overlap(silver(spark, rows)), "n_shared") == [(10,)] * (30 * 29 // 2)
+    assert sizes == [30 * 30] * 2
+
+
+def test_a_longer_chain_takes_no_more_passes_to_peel(spark):
+    def n_jobs(length):
+        links = [(f"M{n}", f"A{n + step}") for n in range(length) for step in (0, 1)]
+        rows = silver(spark, [activity(molecule_id=one, assay_id=other) for one, other in links])
+        with work_of(spark) as work:
+            assert dense_core(rows, 2, 2).count() == 0
+        return work.n_jobs
+
+    assert n_jobs(400) <= n_jobs(20) + 3
