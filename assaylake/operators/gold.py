@@ -1,9 +1,10 @@
 """Gold: IC50 measurements in nM, summarised per assay and target."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import GOLD_TYPE, GOLD_UNITS, is_measured_as
+from assaylake.operators.molecule_lists import molecule_lists
 from assaylake.schemas import PAIR
 
 _BY_POTENCY = ("avg_standard_value", *PAIR)
@@ -31,15 +32,17 @@ def summarise_pairs(measurements: DataFrame, list_molecules: bool = False) -> Da
     value, which Spark limits to 2 GB; where a pair may outgrow that, use ``molecule_totals``.
     Without lists, no pair is ever gathered in one task.
     """
-    listed, n_molecules = [], F.count_distinct("molecule_id")
     if list_molecules:
-        # Counting within the list spares the second shuffle that a distinct count takes.
-        listed = [_molecule_list().alias("molecule_ids")]
-        n_molecules = F.array_size(F.array_distinct(_molecule_list())).cast("bigint")
+        return molecule_lists(measurements, PAIR).select(
+            *PAIR,
+            "molecule_ids",
+            F.col("n_rows").alias("n_activities"),
+            F.col("n_different").alias("count_distinct_mol_id"),
+            (F.col("value_sum") / F.col("n_rows")).alias("avg_standard_value"),
+        )
     return measurements.groupBy(*PAIR).agg(
-        *listed,
         F.count("*").alias("n_activities"),
-        n_molecules.alias("count_distinct_mol_id"),
+        F.count_distinct("molecule_id").alias("count_distinct_mol_id"),
         F.avg("standard_value").alias("avg_standard_value"),
     )
 
@@ -51,9 +54,8 @@ def gold_summary(activities: DataFrame, list_molecules: bool = True) -> DataFram
 
 def list_target_molecules(measurements: DataFrame) -> DataFrame:
     """Per target: the sorted ``molecule_ids``, repeats included, and the length of that list."""
-    return measurements.groupBy("target_id").agg(
-        _molecule_list().alias("molecule_ids"), F.count("molecule_id").alias("count_mol_id")
-    )
+    lists = molecule_lists(measurements, ["target_id"])
+    return lists.select("target_id", "molecule_ids", F.col("n_listed").alias("count_mol_id"))
 
 
 def sort_by_potency(gold: DataFrame) -> DataFrame:
@@ -100,7 +102,3 @@ def censored_pairs(activities: DataFrame) -> DataFrame:
         F.avg("standard_value").alias("avg_standard_value"),
         F.avg(F.when(~is_bound, F.col("standard_value"))).alias("avg_exact_value"),
     ).where(F.col("n_censored") > 0)
-
-
-def _molecule_list() -> Column:
-    return F.sort_array(F.collect_list("molecule_id"))

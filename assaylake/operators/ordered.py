@@ -95,13 +95,20 @@ def over_groups(
     if not hot:
         return compute(rows, Groups(keys, order))
     ordinary, heavy = hot.separate(rows)
-    ranges = merge_ties(heavy).repartitionByRange(hot.n_tasks(), *keys, *order)
-    # Spark draws new range bounds on every execution, so the slices are fixed by writing them.
-    slices = Staged(ranges.withColumn("_slice", F.spark_partition_id())).rows
+    slices = cut_into_slices(merge_ties(heavy), keys, order, hot)
     whole = compute(ordinary, Groups(keys, order))
     return whole.unionByName(compute(slices, _SlicedGroups(keys, order)).drop("_slice"))
 
 
+def cut_into_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """The rows of hot groups with a ``_slice``, which rises with the order and fits a task."""
+    ranges = rows.repartitionByRange(hot.n_tasks(), *keys, *order)
+    # Spark draws new range bounds on every execution, so the slices are fixed by writing them.
+    return Staged(ranges.withColumn("_slice", F.spark_partition_id())).rows
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
