@@ -12,6 +12,7 @@ from assaylake.operators.deliveries import accepted, latest_per_activity, reject
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ordered import best_per_group
 from assaylake.operators.quality import reconcile_counts
+from assaylake.operators.records import label
 from assaylake.plans.reporting import DataQualityError, describe_rows
 from assaylake.scratch import run_together
 from assaylake.sources.datasets import save_parquet
@@ -64,7 +65,7 @@ def upsert(silver: VersionedTable, deliveries: DataFrame, quarantine: str) -> Up
     """
     folder = f"{quarantine}/version_no={silver.n_versions()}"
     invalid = save_parquet(rejected(deliveries), folder)
-    version = silver.merge(latest_per_activity(accepted(deliveries)), ["activity_id"])
+    version = silver.merge(label(latest_per_activity(accepted(deliveries))), ["activity_id"])
     log.info("merged %d activities and set %d deliveries aside", version.n_rows, invalid.n_rows)
     return UpsertResult(version.version_no, invalid.rows)
 

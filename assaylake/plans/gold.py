@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.activities import is_measured_as
 from assaylake.operators.gold import gold_measurements, gold_summary, summarise_pairs
-from assaylake.operators.joins import equi_join, lookup_join
+from assaylake.operators.joins import could_match, equi_join, lookup_join
 from assaylake.operators.quality import check_gold
 from assaylake.operators.records import label
 from assaylake.schemas import PAIR
 from assaylake.scratch import Staged
 from assaylake.sources.catalog import NamedTable
-from assaylake.sources.versioned import DELETED, VersionedTable
+from assaylake.sources.versioned import DELETED, Layout, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A refresh seeks Silver's rows by activity, and then by the assays that those belong to.
+SILVER_LAYOUT = Layout(files_by="assay_id", rows_by="activity_id")
+
 
 @dataclass(frozen=True)
 class GoldResult:
@@ -39,8 +42,8 @@ def publish_gold(
 
     Unsound Gold rows are reported, not removed.
     """
-    labelled.overwrite(label(silver))
-    gold.overwrite(gold_summary(labelled.read(), list_molecules))
+    source = labelled.overwrite(label(silver))
+    gold.overwrite(gold_summary(labelled.read(), list_molecules), source)
     saved = gold.read()
     result = GoldResult(saved, check_gold(saved).first())
     level = logging.INFO if result.is_sound else logging.WARNING
@@ -49,38 +52,58 @@ def publish_gold(
 
 
 def refresh_gold(silver: VersionedTable, gold: VersionedTable) -> DataFrame:
-    """Give ``gold`` a version for each version of ``silver`` that it lacks; return the newest.
+    """Bring ``gold`` up to the newest version of ``silver``, keeping its columns, and return it.
 
-    Version n of Gold summarises version n of Silver, so a refresh that was stopped, or is run
-    twice, knows exactly what is left to do. A merge into Silver by ``activity_id`` recomputes only
-    the pairs that it touched; an overwrite rebuilds Gold.
+    Each version of Gold records which version of which Silver it summarises, so a refresh that was
+    stopped, or is run twice, knows exactly what is left to do. A merge by ``activity_id``
+    recomputes only the pairs that it touched. An overwrite rebuilds Gold, and so does finding that
+    Gold was made from anything else.
     """
-    for version_no in range(gold.n_versions(), silver.n_versions()):
-        version = silver.version(version_no)
-        if version.operation == "merge" and version.keys == ["activity_id"]:
-            _refresh_touched_pairs(silver, gold, version_no)
-        else:
-            gold.overwrite(summarise_pairs(gold_measurements(silver.read(version_no))))
+    newest, done = silver.version(), -1
+    if gold.n_versions():
+        source = gold.version().source
+        done = min(source["version_no"] if source else 0, newest.version_no)
+        if source != silver.version(done).identity:
+            _rebuild(silver, gold, newest)
+            return gold.read()
+    for version in map(silver.version, range(done + 1, newest.version_no + 1)):
+        is_by_activity = version.operation == "merge" and version.keys == ["activity_id"]
+        (_refresh_touched_pairs if is_by_activity else _rebuild)(silver, gold, version)
     return gold.read()
 
 
-def _refresh_touched_pairs(silver: VersionedTable, gold: VersionedTable, version_no: int) -> None:
+def _summarise_like(gold: VersionedTable, measurements: DataFrame) -> DataFrame:
+    if not gold.n_versions():
+        return summarise_pairs(measurements)
+    columns = [field["name"] for field in gold.version().schema["fields"]]
+    return summarise_pairs(measurements, "molecule_ids" in columns).select(*columns)
+
+
+def _rebuild(silver: VersionedTable, gold: VersionedTable, version: Version) -> None:
+    measurements = gold_measurements(silver.read(version.version_no))
+    gold.overwrite(_summarise_like(gold, measurements), version)
+
+
+def _refresh_touched_pairs(silver: VersionedTable, gold: VersionedTable, version: Version) -> None:
     """Recompute, not adjust: neither a distinct count nor a sum with NaN in it can be undone."""
+    version_no = version.version_no
     changes = silver.changes(version_no)
     replaced = _measurements_of(changes.select("activity_id"), silver, version_no - 1)
     pairs = replaced.select(*PAIR).unionByName(gold_measurements(changes).select(*PAIR))
     with Staged(pairs.distinct()) as touched:
-        fresh = summarise_pairs(_measurements_of(touched.rows, silver, version_no))
+        fresh = _summarise_like(gold, _measurements_of(touched.rows, silver, version_no))
         updates = equi_join(touched.rows, fresh, PAIR, "left", null_safe=True)
-        gold.merge(updates.withColumn(DELETED, F.col("n_activities").isNull()), PAIR)
-    log.info("Gold version %d recomputed %d pairs", version_no, touched.n_rows)
+        is_emptied = F.col("count_distinct_mol_id").isNull()
+        gold.merge(updates.withColumn(DELETED, is_emptied), PAIR, version)
+    log.info("Silver version %d changed %d pairs of Gold", version_no, touched.n_rows)
 
 
 def _measurements_of(wanted: DataFrame, silver: VersionedTable, version_no: int) -> DataFrame:
     """The rows of a Silver version that reach Gold and match a row of ``wanted``."""
+    is_near = could_match(wanted, wanted.columns[0])
 
     def keep(rows: DataFrame) -> DataFrame:
-        in_gold = rows.where(is_measured_as())
+        in_gold = rows.where(is_measured_as() & is_near)
         return lookup_join(in_gold, wanted, wanted.columns, "left_semi", null_safe=True)
 
     return silver.read(version_no, keep)

@@ -1,6 +1,7 @@
 """Silver to named, versioned tables: a base copy, and the same rows labelled by value status."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,8 +35,10 @@ def publish_labelled(
     The checks on Silver only report: every row is kept. A labelled table that does not read back
     with the source's schema and status counts raises ``DataQualityError``.
     """
-    counted = {"n_rows": F.lit(True), **quality.silver_checks()}
+    is_missing = F.col("standard_value").isNull()
+    counted = {"n_rows": F.lit(True), "missing": is_missing, **quality.silver_checks()}
     checks = dict(quality.count_violations(silver, counted, unique_key="activity_id").collect())
+    n_missing = checks.pop("missing")
     log.info("Silver before writing: %s", checks)
 
     current = base_copy.read(base_copy.overwrite(silver).version_no)
@@ -44,17 +47,22 @@ def publish_labelled(
         lambda: base.create_if_absent(current),
         lambda: labelled.overwrite(label(current)),
     )
-    statuses = reconcile(label(silver), labelled, "activity_value_status").collect()
-    if not all(status.counts_match for status in statuses):
-        raise DataQualityError(f"{labelled.name} does not hold the rows of its source: {statuses}")
-    status_counts = {status.activity_value_status: status.rows_after for status in statuses}
+    saved = _read_like(label(silver), labelled)
+    status_counts = dict(saved.groupBy("activity_value_status").count().collect())
+    expected = {"present": checks["n_rows"] - n_missing, "missing": n_missing}
+    if Counter(status_counts) != Counter(expected):
+        raise DataQualityError(f"{labelled.name} holds {status_counts}, its source {expected}")
     log.info("%s is at version %d: %s", labelled.name, version.version_no, status_counts)
     return LabelledResult(labelled.read(), version.version_no, checks, status_counts)
 
 
 def reconcile(source: DataFrame, table: NamedTable, *keys: str) -> DataFrame:
     """Rows per group in ``source`` and in the saved table. Raises if their schemas differ."""
+    return quality.reconcile_counts(source, _read_like(source, table), keys)
+
+
+def _read_like(source: DataFrame, table: NamedTable) -> DataFrame:
     saved = table.read()
     if differences := quality.schema_differences(source, saved):
         raise DataQualityError(f"in {table.name}, " + "; ".join(differences))
-    return quality.reconcile_counts(source, saved, keys)
+    return saved

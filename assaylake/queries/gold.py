@@ -6,7 +6,7 @@ from assaylake.operators import gold
 from assaylake.operators.deliveries import accepted, latest_per_activity
 from assaylake.operators.quality import check_gold
 from assaylake.plans.deliveries import upsert
-from assaylake.plans.gold import publish_gold, refresh_gold
+from assaylake.plans.gold import SILVER_LAYOUT, publish_gold, refresh_gold
 from assaylake.queries import sql_parts as sql
 from assaylake.queries.tables import MERGED_SILVER_SQL
 from assaylake.queries.workspace import (
@@ -92,7 +92,8 @@ def refresh_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     The result equals a full rebuild: a corrected activity leaves its old pair, and a pair without
     rows disappears.
     """
-    silver, summary = new_versioned_table(spark, "silver"), new_versioned_table(spark, "gold")
+    silver = new_versioned_table(spark, "silver", SILVER_LAYOUT)
+    summary = new_versioned_table(spark, "gold")
     silver.overwrite(load_silver(spark, data_dir))
     refresh_gold(silver, summary)
     upsert(silver, load_deliveries(spark, data_dir), new_folder(spark, "quarantine"))

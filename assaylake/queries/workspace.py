@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake.scratch import new_folder, unique_name
 from assaylake.sources.catalog import NamedTable
 from assaylake.sources.datasets import load_table
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import Layout, VersionedTable
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +24,7 @@ def new_named_table(spark: SparkSession, label: str) -> NamedTable:
     return NamedTable(spark, unique_name(label), new_folder(spark, label))
 
 
-def new_versioned_table(spark: SparkSession, label: str) -> VersionedTable:
-    return VersionedTable(spark, new_folder(spark, label))
+def new_versioned_table(
+    spark: SparkSession, label: str, layout: Layout | None = None
+) -> VersionedTable:
+    return VersionedTable(spark, new_folder(spark, label), layout=layout)

@@ -1,12 +1,10 @@
 """Tables by name. Their data lies at explicit paths, never in a machine's own warehouse."""
 
-import json
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake import filesystem
+from assaylake.sources.names import is_table_name, location_of
 from assaylake.sources.versioned import Version, VersionedTable
 
 
@@ -25,24 +23,21 @@ class NamedTable:
     def existing(cls, spark: SparkSession, name: str) -> "NamedTable":
         """The table that the catalog knows as ``name``, for reaching its history and versions."""
         _check_name(name)
-        described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        location, _, _ = described.get("location", "").rpartition("/data/")
+        location, _, _ = location_of(spark, name).rpartition("/data/")
         if not location or not VersionedTable(spark, location).n_versions():
             raise ValueError(f"{name} is not a versioned table")
         return cls(spark, name, location)
 
     @property
     def versions(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.location)
+        return VersionedTable(self.spark, self.location, name=self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def overwrite(self, rows: DataFrame) -> Version:
+    def overwrite(self, rows: DataFrame, source: Version | None = None) -> Version:
         """Write a new version, then move the name to it. Until then, readers see the old one."""
-        version = self.versions.overwrite(rows)
-        self._point_at(version)
-        return version
+        return self.versions.overwrite(rows, source)
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Make the table, as a copy of ``rows``, unless it exists. Returns whether it was made.
@@ -51,24 +46,15 @@ class NamedTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return False
-        is_new = not self.versions.n_versions()
-        self._point_at(self.versions.overwrite(rows) if is_new else self.versions.version())
+        table = self.versions
+        is_new = not table.n_versions()
+        if is_new or not table.version().whole:
+            table.overwrite(rows if is_new else table.read())
+        else:
+            table.show(table.version(), self.name)
         return is_new
 
-    def _point_at(self, version: Version) -> None:
-        folder = filesystem.qualified(self.spark, self.versions.folder(version.snapshot))
-        rows = self.versions.read(version.version_no)
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is a view or owns its data; choose another name")
-            if self.read().dtypes == rows.dtypes:
-                literal = folder.replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{literal}'")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.catalog.createTable(self.name, folder, "parquet", rows.schema)
-
 
 def _check_name(name: str) -> None:
-    if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
+    if not is_table_name(name):
         raise ValueError(f"not a table name: {name!r}")

@@ -76,10 +76,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(_as_struct(schema))))).limit(0)
 
 
-def save_parquet(rows: DataFrame, path: str, **metrics: Column) -> Saved:
+def save_parquet(
+    rows: DataFrame, path: str, options: Mapping[str, Any] | None = None, **metrics: Column
+) -> Saved:
     """Replace a flat dataset. ``metrics`` are aggregates to measure on the way."""
     observed, observation = _observed(rows, metrics)
-    observed.write.parquet(path, mode="overwrite")
+    observed.write.options(**(options or {})).parquet(path, mode="overwrite")
     return Saved(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
 
 

@@ -18,6 +18,7 @@ from assaylake import filesystem
 from assaylake.operators.joins import equi_join, lookup_join
 from assaylake.scratch import unique_name
 from assaylake.sources.datasets import no_rows, save_parquet
+from assaylake.sources.names import location_of, point_name
 
 # The optional column of a merge that is true for keys to remove.
 DELETED = "_deleted"
@@ -26,6 +27,7 @@ DELETED = "_deleted"
 WRITTEN = "_written"
 
 _HISTORY = "version_no bigint, operation string, n_rows bigint, committed_micros bigint"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -34,9 +36,28 @@ class UnknownVersionError(LookupError):
     """The version asked for is not in the table's history."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Files that each hold a range of ``files_by``, in small pages sorted by ``rows_by``.
+
+    Parquet's own statistics then let a filter on either column skip nearly everything.
+    """
+
+    files_by: str
+    rows_by: str
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        ranges = rows.repartitionByRange(self.files_by, self.rows_by)
+        return ranges.sortWithinPartitions(self.rows_by)
+
+
 @dataclass(frozen=True)
 class Version:
-    """A snapshot folder, and the folders of the changes merged since, oldest first."""
+    """A snapshot folder, and the folders of the changes merged since, oldest first.
+
+    A table with a catalog ``name`` also has each merged version in one ``folded`` folder.
+    ``source`` is the ``identity`` of the version, in another table, that this one was made from.
+    """
 
     version_no: int
     operation: str
@@ -49,19 +70,46 @@ class Version:
     patches: list[str] = field(default_factory=list)
     patch_rows: int = 0
     committed_micros: int = 0
+    name: str | None = None
+    folded: str | None = None
+    folded_rows: int = 0
+    source: dict | None = None
+
+    @property
+    def identity(self) -> dict:
+        """Tells this version from every other, even of the same number in another table."""
+        return {"version_no": self.version_no, "written": self.written}
+
+    @property
+    def whole(self) -> str | None:
+        """The folder that holds exactly this version's rows, if there is one."""
+        return self.folded if self.patches else self.snapshot
 
 
 class VersionedTable:
     """The table at ``root``. Versions are numbered from 0.
 
-    A merge writes only its changes, and readers apply them. It first folds the earlier changes
-    into a new snapshot if they amount to half the old one's rows or number ``max_patches``.
+    A merge writes only its changes, and readers apply them. Earlier changes are folded into a new
+    snapshot once they amount to half its rows; until then, ``max_patches`` of them become one.
+
+    A catalog ``name`` follows every write, even one that opens the table by its folder. A name can
+    show only plain files, so each merge into a named table also writes the table whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_patches: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_patches: int = 64,
+        *,
+        layout: Layout | None = None,
+        name: str | None = None,
+    ):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self._max_patches = max_patches
+        self._layout = layout
+        self._name = name
 
     def n_versions(self) -> int:
         return filesystem.count_files(self.spark, f"{self.root}/history", "*.json")
@@ -100,18 +148,22 @@ class VersionedTable:
         self, version_no: int | None = None, keep: RowFilter = lambda rows: rows
     ) -> DataFrame:
         """Like ``read``, with the ``WRITTEN`` flag."""
-        version = self.version(version_no)
+        return self._read(self.version(version_no), keep)
+
+    def _read(self, version: Version, keep: RowFilter = lambda rows: rows) -> DataFrame:
         schema, keys = StructType.fromJson(version.schema), version.keys
         snapshot = keep(self.spark.read.schema(schema).parquet(self.folder(version.snapshot)))
         if not version.patches:
             return snapshot.withColumn(WRITTEN, F.lit(version.operation == "overwrite"))
 
         patches = self._read_patches(version, version.patches)
-        untouched = lookup_join(snapshot, patches.select(*keys), keys, "left_anti", null_safe=True)
+        changed, n_changed = patches.select(*keys), version.patch_rows
+        untouched = lookup_join(
+            snapshot, changed, keys, "left_anti", null_safe=True, lookup_rows=n_changed
+        )
         patched = keep(patches.where(~F.col(DELETED)))
         if len(version.patches) > 1:
-            newest = patches.groupBy(*keys).agg(F.max("_version").alias("_version"))
-            patched = equi_join(patched, newest, newest.columns, "left_semi", null_safe=True)
+            patched = _not_superseded(patched, patches, keys)
         is_written = (F.col("_version") == version.version_no).alias(WRITTEN)
         return untouched.withColumn(WRITTEN, F.lit(False)).unionByName(
             patched.select(*schema.names, is_written)
@@ -132,7 +184,7 @@ class VersionedTable:
         if keep_versions < 1:
             raise ValueError("the newest version must be kept")
         needs = [
-            {version.snapshot, version.written, *version.patches}
+            {version.snapshot, version.written, version.folded, *version.patches} - {None}
             for version in map(self.version, range(self.n_versions()))
         ]
         retired = set().union(*needs[:-keep_versions]).difference(*needs[-keep_versions:])
@@ -141,20 +193,25 @@ class VersionedTable:
     def folder(self, name: str) -> str:
         return f"{self.root}/data/{name}"
 
-    def overwrite(self, rows: DataFrame) -> Version:
+    def overwrite(self, rows: DataFrame, source: Version | None = None) -> Version:
         name, n_rows = self._write(rows)
+        version_no = self.n_versions()
         version = Version(
-            version_no=self.n_versions(),
+            version_no=version_no,
             operation="overwrite",
             n_rows=n_rows,
             written=name,
             schema=rows.schema.jsonValue(),
             snapshot=name,
             snapshot_rows=n_rows,
+            name=self._name or (self.version(version_no - 1).name if version_no else None),
+            source=source and source.identity,
         )
         return self._commit(version)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> Version:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], source: Version | None = None
+    ) -> Version:
         """Replace all rows of each key in ``changes`` by its one row there, or remove them.
 
         A null key is a key like any other.
@@ -181,15 +238,32 @@ class VersionedTable:
             keys=list(keys),
             patches=[*previous.patches, name] if n_rows else previous.patches,
             patch_rows=previous.patch_rows + n_rows,
+            name=self._name or previous.name,
+            source=source and source.identity,
         )
-        return self._commit(version)
+        return self._commit(self._folded(version) if version.name else version)
+
+    def show(self, version: Version, name: str) -> None:
+        """Point a catalog name at a version that lies ``whole`` in one folder."""
+        schema = StructType.fromJson(version.schema).toNullable()
+        point_name(self.spark, name, self.folder(version.whole), schema)
+
+    def _folded(self, version: Version) -> Version:
+        if version.whole:
+            return version
+        name, n_rows = self._write(self._read(version).drop(WRITTEN))
+        return replace(version, folded=name, folded_rows=n_rows)
 
     def _compacted(self, version: Version) -> Version:
-        few_rows = 2 * version.patch_rows <= version.snapshot_rows
-        if few_rows and len(version.patches) < self._max_patches:
+        if version.folded or 2 * version.patch_rows > version.snapshot_rows:
+            whole = self._folded(version)
+            restarted = replace(whole, snapshot=whole.folded, snapshot_rows=whole.folded_rows)
+            return replace(restarted, patches=[], patch_rows=0, folded=None, folded_rows=0)
+        if len(version.patches) < self._max_patches:
             return version
-        name, n_rows = self._write(self.read(version.version_no))
-        return replace(version, snapshot=name, snapshot_rows=n_rows, patches=[], patch_rows=0)
+        patches = self._read_patches(version, version.patches)
+        name, n_rows = self._write(_not_superseded(patches, patches, version.keys))
+        return replace(version, patches=[name], patch_rows=n_rows)
 
     def _read_patches(self, version: Version, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -198,7 +272,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         name = unique_name("part")
-        return name, save_parquet(rows, self.folder(name)).n_rows
+        if not self._layout:
+            return name, save_parquet(rows, self.folder(name)).n_rows
+        arranged = self._layout.arrange(rows)
+        return name, save_parquet(arranged, self.folder(name), _SMALL_PAGES).n_rows
 
     def _commit(self, version: Version) -> Version:
         now = time.time_ns() // 1000
@@ -207,7 +284,15 @@ class VersionedTable:
         version = replace(version, committed_micros=now)
         record = json.dumps(asdict(version))
         filesystem.publish_text(self.spark, self._record_path(version.version_no), record)
+        name = version.name
+        if self._name or name and location_of(self.spark, name).startswith(self.folder("")):
+            self.show(version, name)
         return version
 
     def _record_path(self, version_no: int) -> str:
         return f"{self.root}/history/{version_no:010d}.json"
+
+
+def _not_superseded(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = patches.groupBy(*keys).agg(F.max("_version").alias("_version"))
+    return equi_join(rows, newest, newest.columns, "left_semi", null_safe=True)

@@ -14,7 +14,7 @@ from assaylake.operators.deliveries import RECENCY, accepted, latest_per_activit
 from assaylake.operators.gold import gold_measurements, summarise_pairs
 from assaylake.operators.joins import broadcast_join
 from assaylake.operators.records import conform, label, type_unchecked
-from assaylake.plans.gold import refresh_gold
+from assaylake.plans.gold import SILVER_LAYOUT, refresh_gold
 from assaylake.schemas import ACTIVITY_FIELDS, DELIVERY, SILVER_ACTIVITY, TEXT_ACTIVITY
 from assaylake.scratch import run_together
 from assaylake.sources.versioned import VersionedTable
@@ -45,7 +45,8 @@ class CurrentSilver(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.silver = UpdatedTable(spark, f"{root}/silver", _CURRENT, ["activity_id"])
+        key = ["activity_id"]
+        self.silver = UpdatedTable(spark, f"{root}/silver", _CURRENT, key, SILVER_LAYOUT)
         self.quarantine = AppendedTable(spark, f"{root}/quarantine", _QUARANTINED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

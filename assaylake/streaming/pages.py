@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.paging import PAGE_SIZE
 from assaylake.operators.cursors import first_stop
-from assaylake.operators.joins import lookup_join
+from assaylake.operators.joins import could_match, lookup_join
 from assaylake.operators.pages import numbered_pages, parse_raw_pages, unnest_records
 from assaylake.operators.records import type_unchecked
 from assaylake.schemas import RAW_FILE, SILVER_ACTIVITY
-from assaylake.scratch import run_together
+from assaylake.scratch import Staged, run_together
+from assaylake.sources.versioned import Layout
 from assaylake.streaming.runner import AppendedTable, StreamJob, UpdatedTable
 
 _RECORD = (
@@ -56,14 +57,15 @@ class FeedProgress(StreamJob):
     """Keeps each feed's counts, and how far its good pages run without a gap, in ``progress``.
 
     A batch resumes each feed that it touches from the end of that run, so the pages before it are
-    never shuffled again.
+    never shuffled again, and files that hold only those or other feeds are skipped.
     """
 
     input_schema = RAW_FILE
 
     def __init__(self, spark: SparkSession, root: str, page_size: int = PAGE_SIZE):
         super().__init__(spark, root)
-        self.progress = UpdatedTable(spark, f"{root}/progress", _PROGRESS, ["feed_id"])
+        by_feed = Layout("feed_id", "feed_id")
+        self.progress = UpdatedTable(spark, f"{root}/progress", _PROGRESS, ["feed_id"], by_feed)
         self._pages = AppendedTable(spark, f"{root}/pages", _PAGE)
         self._page_size = page_size
 
@@ -77,14 +79,16 @@ class FeedProgress(StreamJob):
         return self.progress.read().drop("first_short_page")
 
     def _advance(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        touched = self.progress.touched_by(batch)
+        found = Staged(self.progress.touched_by(batch), shortest_run=F.min("contiguous_through"))
+        touched = found.rows
         runs = touched.select("feed_id", "contiguous_through")
 
         def past_the_run(pages: DataFrame, how: str) -> DataFrame:
             beyond = F.col("page") > _run_end()
             return lookup_join(pages, runs, ["feed_id"], how).where(beyond).select(*pages.columns)
 
-        waiting = past_the_run(self._pages.read(before=batch_no), "inner")
+        may_wait = could_match(runs, "feed_id") & (F.col("page") > found.stats["shortest_run"])
+        waiting = past_the_run(self._pages.read(before=batch_no).where(may_wait), "inner")
         unseen = past_the_run(batch, "left").join(waiting, ["feed_id", "page"], "left_anti")
         once_each = unseen.groupBy("feed_id", "page").agg(F.max("n_records").alias("n_records"))
         new = self._pages.append(once_each, batch_no)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.operators.joins import equi_join
+from assaylake.operators.joins import could_match, equi_join
 from assaylake.schemas import TABLES
+from assaylake.scratch import scratch_scope
 from assaylake.sources.datasets import no_rows, read_parquet_or_empty, save_parquet
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import Layout, VersionedTable
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -71,7 +72,8 @@ class StreamJob(ABC):
 
     def _apply_cached(self, batch: DataFrame, batch_no: int) -> None:
         try:
-            self.apply(batch.persist(), batch_no)
+            with scratch_scope(self.spark):
+                self.apply(batch.persist(), batch_no)
         finally:
             batch.unpersist()
 
@@ -99,8 +101,15 @@ class AppendedTable:
 class UpdatedTable:
     """A keyed table whose version n is its state after micro-batch n."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.versions = VersionedTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        layout: Layout | None = None,
+    ):
+        self.versions = VersionedTable(spark, path, layout=layout)
         self._empty = no_rows(spark, schema)
         self._keys = keys
 
@@ -121,8 +130,9 @@ class UpdatedTable:
         return self.versions.read() if self.versions.n_versions() else self._empty
 
     def touched_by(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``batch``. For a small batch, only a scan."""
+        """The stored rows whose keys occur in ``batch``. A small batch reads little else."""
         if not self.versions.n_versions():
             return self._empty
         keys = batch.select(*self._keys).distinct()
-        return self.versions.read(keep=lambda rows: equi_join(rows, keys, self._keys, "left_semi"))
+        found = self.versions.read(keep=lambda rows: equi_join(rows, keys, self._keys, "left_semi"))
+        return found.where(could_match(keys, self._keys[0]))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from assaylake.operators import molecule_lists
 from assaylake.operators.gold import gold_summary, sort_by_potency
 from assaylake.plans import chain
 from assaylake.plans.deliveries import triage, upsert
@@ -84,6 +85,32 @@ def test_a_refresh_writes_only_touched_pairs_and_can_be_repeated(spark, folder):
     assert written == [(None, False), ("emptied", True), ("new", False)]
 
 
+@pytest.mark.parametrize("n_publications", [1, 2])
+def test_published_gold_can_be_refreshed_lists_included(spark, folder, n_publications):
+    labelled, gold = (NamedTable(spark, unique_name(n), f"{folder}/{n}") for n in ("in", "out"))
+    for _ in range(n_publications):
+        publish_gold(silver(spark, [activity(1), activity(2, assay_id="A2")]), labelled, gold)
+    correction = delivery(1, 1, molecule_id="M9", standard_value="999")
+    upsert(labelled.versions, frame(spark, DELIVERY, [correction]), f"{folder}/aside")
+
+    expected = [("A1", "T1", ["M9"], 1, 999.0), ("A2", "T1", ["M1"], 1, 10.0)]
+    assert tuples(refresh_gold(labelled.versions, gold.versions)) == tuples(gold.read()) == expected
+    assert gold.versions.version().operation == "merge"
+
+    other = VersionedTable(spark, f"{folder}/other")
+    other.overwrite(silver(spark, [activity(5, assay_id="A5")]))
+    assert tuples(refresh_gold(other, gold.versions)) == [("A5", "T1", ["M1"], 1, 10.0)]
+
+
+def test_a_hot_list_is_whole_and_sorted_or_refused_by_name(crowded_spark, monkeypatch):
+    molecules = [f"M{n * n % 37}" for n in range(200)]
+    rows = silver(crowded_spark, [activity(molecule_id=name) for name in [*molecules, None]])
+    assert tuples(gold_summary(rows)) == [("A1", "T1", sorted(molecules), 19, 10.0)]
+    monkeypatch.setattr(molecule_lists, "MAX_LIST_BYTES", 200 * 16 - 1)
+    with pytest.raises(molecule_lists.ListTooLongError, match="A1"):
+        gold_summary(rows)
+
+
 def test_the_chain_restarts_after_every_stage_without_the_service(spark, folder, monkeypatch):
     calls = [
         call(1, 0, body=page(1, record(2, standard_type="ic50", standard_value="20"))),

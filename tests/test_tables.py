@@ -91,12 +91,32 @@ def test_merges_replace_and_remove_keys_across_compactions(spark, folder):
     assert tuples(fives) == [("a", 5), ("k5", 5)]
 
     retired = table.retired_folders(keep_versions=1)
-    assert len(retired) == 5
+    assert len(retired) == 4
+    assert table.version().snapshot == table.version(0).snapshot
     for path in retired:
         shutil.rmtree(urlparse(path).path)
     assert tuples(table.read()) == tuples(keyed(spark, *expected[-1]))
 
 
+def test_the_snapshot_is_rewritten_once_the_changes_are_a_large_part_of_it(spark, folder):
+    table = VersionedTable(spark, folder)
+    table.overwrite(keyed(spark, ("a", 0), ("b", 0)))
+    snapshots = [table.merge(keyed(spark, (key, 1)), ["key"]).snapshot for key in "acd"]
+    assert snapshots[0] == snapshots[1] != snapshots[2]
+    assert tuples(table.read()) == [("a", 1), ("b", 0), ("c", 1), ("d", 1)]
+
+
+def test_a_name_shows_every_merge_however_the_table_was_opened(spark, folder):
+    by_folder, named = VersionedTable(spark, folder), NamedTable(spark, unique_name("t"), folder)
+    by_folder.overwrite(keyed(spark, ("a", 0), ("b", 0)))
+    by_folder.merge(keyed(spark, ("a", 1)), ["key"])
+    named.create_if_absent(keyed(spark))
+    assert tuples(named.read()) == [("a", 1), ("b", 0)]
+    for value, table in ((2, named.versions), (3, by_folder)):
+        table.merge(keyed(spark, ("a", value)), ["key"])
+        assert tuples(spark.table(named.name)) == tuples(table.read()) == [("a", value), ("b", 0)]
+
+
 def test_a_merge_must_fit_the_table(spark, folder):
     table = VersionedTable(spark, folder)
     table.overwrite(keyed(spark, ("a", 1)))
