@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.page_json import count_records
 from assaylake.functions.times import utc_date
 from assaylake.operators.quantiles import exact_quantiles, nearest_rank
 from assaylake.sources.http_client import CLIENT_ERRORS, SERVER_ERRORS, RetryPolicy
@@ -30,26 +31,31 @@ def retry_budgets(calls: DataFrame, most_calls: int = 5) -> DataFrame:
     """How the recorded pages would end under a limit of 1, 2, ... ``most_calls`` calls each.
 
     A page's first answer that is not transient decides its fate under every limit, so the pages
-    are counted by that answer once and no body is read.
+    are counted by that answer once. An answer that is not a page, such as HTML or JSON that breaks
+    off, is not retried and gains nothing; those are ``n_unusable``.
     """
     is_final = (F.col("attempt") >= 1) & ~is_transient()
     is_refusal = is_final & F.col("http_status").between(*CLIENT_ERRORS)
+    is_page = is_final & count_records(F.col("body")).isNotNull()
     pages = calls.groupBy(*ADDRESS).agg(
         F.min(F.when(is_final, F.col("attempt"))).alias("ends_at"),
         F.min(F.when(is_refusal, F.col("attempt"))).alias("refused_at"),
+        F.min(F.when(is_page, F.col("attempt"))).alias("page_at"),
     )
     limits = F.explode(F.sequence(F.lit(1), F.lit(most_calls)))
-    fates = pages.groupBy("ends_at", "refused_at").count().withColumn("max_calls", limits)
+    fates = pages.groupBy("ends_at", "refused_at", "page_at").count()
 
     ended = F.coalesce(F.col("ends_at") <= F.col("max_calls"), F.lit(False))
     refused = F.col("refused_at").eqNullSafe(F.col("ends_at"))
+    usable = F.col("page_at").eqNullSafe(F.col("ends_at"))
     n_calls = F.least("ends_at", "max_calls")
     per_page = {
-        "n_answered": (ended & ~refused).cast("int"),
+        "n_pages": (ended & ~refused & usable).cast("int"),
+        "n_unusable": (ended & ~refused & ~usable).cast("int"),
         "n_refused": (ended & refused).cast("int"),
         "n_exhausted": (~ended).cast("int"),
         "n_calls": n_calls,
         "wait_seconds": total_wait(RetryPolicy(most_calls), n_calls),
     }
     totals = [F.sum(F.col("count") * value).alias(name) for name, value in per_page.items()]
-    return fates.groupBy("max_calls").agg(*totals)
+    return fates.withColumn("max_calls", limits).groupBy("max_calls").agg(*totals)

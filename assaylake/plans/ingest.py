@@ -85,7 +85,7 @@ def _run_wave(
     requests = wanted.join(stored, ["feed_id", "page"], "left_anti")
     counts = {"n_open": F.count_if(_is_open()), "n_stopped": F.count("stop_cause")}
     with (
-        Staged(service.fetch(requests, zone.page_size)) as answers,
+        Staged(service.fetch(requests, zone.page_size, stop_early=True)) as answers,
         Staged(_stops(service, zone, active, stored, answers.rows), **counts) as stops,
     ):
         good = answers.rows.where(F.col("n_records").isNotNull())
@@ -113,7 +113,7 @@ def _stops(
     )
     stops = first_stop(active, known, F.col("n_records") >= zone.page_size)
     is_short = F.col("n_records").isNotNull()
-    if_absent = F.lit("exhausted" if service.lists_every_page else None)
+    if_absent = F.lit(service.cause_if_unanswered)
     return stops.select(
         "feed_id",
         F.col("page").alias("stop"),

@@ -1,6 +1,7 @@
 """Ingest from the service, live or as recorded in ``api_responses``, and audits of it."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from assaylake.scratch import new_folder, unique_name
 from assaylake.sources.datasets import load_table
 from assaylake.sources.http_client import PageClient
 from assaylake.sources.landing import LandingZone
-from assaylake.sources.service import LiveService, RecordedService
+from assaylake.sources.service import LiveService, NoService, RecordedService
 
 log = logging.getLogger(__name__)
 
@@ -118,18 +119,22 @@ RESUMED_CURSORS_SQL = f"""
     """
 
 
-def ingest_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_live_service(
+    spark: SparkSession, data_dir: str, open_session: Callable | None = None
+) -> DataFrame:
     """Carry on every known feed against the real service, and show where each ends up and why.
 
     Executors call the address in ``spark.assaylake.serviceUrl``, in which ``{feed_id}`` stands for
     the feed: three calls of at most 30 seconds per page, with waits of 2 and 4 seconds. Without an
-    address nothing is called, and open feeds stop after their stored pages with 'request_error'.
+    address nothing is called, and open feeds stop after their stored pages with 'no_service'.
+    ``open_session`` can give each task an HTTP session with its own headers or credentials.
     """
     url = spark.conf.get(SERVICE_URL_SETTING, "")
     if not url:
         log.warning("%s is not set, so no page can be fetched", SERVICE_URL_SETTING)
     zone = _zone_after_earlier_ingests(spark, data_dir)
-    return ingest(LiveService(PageClient(url)), zone.cursors(), zone).cursors
+    service = LiveService(PageClient(url, open_session=open_session)) if url else NoService(spark)
+    return ingest(service, zone.cursors(), zone).cursors
 
 
 def api_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,18 +245,19 @@ DAILY_HEALTH_SQL = """
 def retry_budget_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a limit of one to five calls per page would gain and cost, from the recorded calls.
 
-    Per limit: the pages answered, refused and given up on, the calls made and the seconds waited.
-    It shows whether one more retry would save enough pages to be worth its load.
+    Per limit: the pages gained, answered with something that is no page, refused and given up on,
+    the calls made and the seconds waited. It shows whether one more retry is worth its load.
     """
     return retry_budgets(load_table(spark, data_dir, "api_responses"))
 
 
-RETRY_BUDGETS_SQL = """
-    SELECT max_calls, count(attempt) FILTER (NOT refused) AS n_answered,
+RETRY_BUDGETS_SQL = f"""
+    SELECT max_calls, count(n_records) FILTER (NOT refused) AS n_pages,
+           count(attempt) FILTER (NOT refused AND n_records IS NULL) AS n_unusable,
            count(*) FILTER (refused) AS n_refused, count(*) - count(attempt) AS n_exhausted,
            sum(calls)::BIGINT AS n_calls, sum(2 ** calls - 2)::BIGINT AS wait_seconds
     FROM (SELECT max_calls, attempt, coalesce(attempt, max_calls) AS calls,
-                 coalesce(http_status // 100 = 4, false) AS refused
+                 coalesce(http_status // 100 = 4, false) AS refused, {sql.RECORD_COUNT} AS n_records
           FROM (SELECT DISTINCT feed_id, page_offset, unnest([1, 2, 3, 4, 5]) AS max_calls
                 FROM api_responses) page
           LEFT JOIN api_responses answer

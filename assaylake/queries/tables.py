@@ -57,8 +57,11 @@ def filter_by_type(spark: SparkSession, data_dir: str, standard_type: str = "KI"
 def read_type_partition(spark: SparkSession, data_dir: str, standard_type: str = "KI") -> DataFrame:
     """Write Silver with a folder per type, then read one type's values from its folder alone.
 
-    The rows are those of ``filter_by_type``, but no file of another type is opened.
+    The rows are those of ``filter_by_type``, but no file of another type is opened. The empty type
+    is refused, because it shares its folder with null.
     """
+    if not standard_type:
+        raise ValueError("the empty type has no folder of its own; use filter_by_type")
     return values_of_type(_silver_by_type(spark, data_dir), standard_type)
 
 

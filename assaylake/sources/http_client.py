@@ -6,6 +6,7 @@ copy of the library.
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -59,6 +60,14 @@ class Reply(NamedTuple):
             return self.network_error in ("connection", "timeout")
         return SERVER_ERRORS[0] <= self.http_status <= SERVER_ERRORS[1]
 
+    def is_full_page(self, page_size: int) -> bool:
+        """Whether the feed may go on after this reply."""
+        try:
+            records = json.loads(self.body)["activities"]
+            return self.http_status < CLIENT_ERRORS[0] and len(records) >= page_size
+        except (KeyError, RecursionError, TypeError, ValueError):
+            return False
+
 
 @dataclass(frozen=True)
 class PageClient:
@@ -77,13 +86,18 @@ class PageClient:
             raise ImportError("calling a live service needs the package 'requests'")
 
     def answer_batches(
-        self, batches: Iterator[pa.RecordBatch], page_size: int
+        self, batches: Iterator[pa.RecordBatch], page_size: int, stop_early: bool
     ) -> Iterator[pa.RecordBatch]:
-        """Append the number of calls and the last reply to each request, over one connection."""
+        """Append the number of calls and the last reply to each request, over one connection.
+
+        With ``stop_early``, those after a feed's first failed or short page are left out.
+        """
+        ended_feeds = set() if stop_early else None
         with (self.open_session or requests.Session)() as session:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    yield self._answer(session, batch.slice(start, _PAGES_PER_BATCH), page_size)
+                    part = batch.slice(start, _PAGES_PER_BATCH)
+                    yield self._answer(session, part, page_size, ended_feeds)
 
     def get_page(
         self, session: requests.Session, feed_id: int, offset: int, page_size: int
@@ -99,13 +113,19 @@ class PageClient:
         return len(replies), replies[-1]
 
     def _answer(
-        self, session: requests.Session, batch: pa.RecordBatch, page_size: int
+        self, session: requests.Session, batch: pa.RecordBatch, page_size: int, ended: set | None
     ) -> pa.RecordBatch:
-        addresses = zip(batch["feed_id"].to_pylist(), batch["page_offset"].to_pylist())
-        results = [self.get_page(session, *address, page_size) for address in addresses]
-        columns = zip(*((calls, *reply) for calls, reply in results))
-        for name, kind, values in zip(("calls", *Reply._fields), _ANSWER_TYPES, columns):
-            batch = batch.append_column(name, pa.array(values, kind))
+        asked, answers = [], []
+        for place, request in enumerate(batch.to_pylist()):
+            if (feed_id := request["feed_id"]) not in (ended or ()):
+                calls, reply = self.get_page(session, feed_id, request["page_offset"], page_size)
+                asked.append(place)
+                answers.append((calls, *reply))
+                if ended is not None and not reply.is_full_page(page_size):
+                    ended.add(feed_id)
+        batch = batch.take(pa.array(asked, pa.int32()))
+        for column, (name, kind) in enumerate(zip(("calls", *Reply._fields), _ANSWER_TYPES)):
+            batch = batch.append_column(name, pa.array([row[column] for row in answers], kind))
         return batch
 
     def _call(self, session: requests.Session, url: str, query: dict[str, int]) -> Reply:

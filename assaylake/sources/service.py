@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,8 @@ from assaylake.functions.page_json import count_records, is_json
 from assaylake.functions.paging import PAGE_SIZE, whole_pages
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ordered import best_per_group
+from assaylake.schemas import RECORDED_CALL
+from assaylake.sources.datasets import no_rows
 from assaylake.sources.http_client import CLIENT_ERRORS, SERVER_ERRORS, PageClient, RetryPolicy
 
 ADDRESS = ["feed_id", "page_offset"]
@@ -24,23 +26,26 @@ class PageService(ABC):
 
     policy: RetryPolicy
 
-    # Whether ``pages_ahead`` names every page that could be answered, so that one wave is enough.
-    lists_every_page: bool
+    # Why a feed stops at a page for which a wave has no answer; None if the next wave may get it.
+    cause_if_unanswered: str | None
 
     @abstractmethod
     def pages_ahead(self, cursors: DataFrame, page_size: int, wave_no: int) -> DataFrame:
         """The ``(feed_id, page, page_offset)`` to ask for next, from each cursor on."""
 
     @abstractmethod
-    def last_calls(self, requests: DataFrame, page_size: int) -> DataFrame:
+    def last_calls(self, requests: DataFrame, page_size: int, stop_early: bool) -> DataFrame:
         """``requests`` with the number of calls made and the last call's error, status and body."""
 
-    def fetch(self, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    def fetch(
+        self, requests: DataFrame, page_size: int = PAGE_SIZE, stop_early: bool = False
+    ) -> DataFrame:
         """Answer each ``(feed_id, page_offset)`` on its own, under the retry policy.
 
         Adds ``outcome``, ``calls``, ``wait_seconds``, ``http_status``, ``body`` and, if the body is
         a page, ``n_records``. The outcome is 'ok', 'invalid_json', 'client_error' (refused for
-        good), 'request_error' (could not be made, as with a bad address) or 'exhausted'.
+        good), 'request_error' (could not be made, as with a bad address) or 'exhausted'. With
+        ``stop_early``, requests after a feed's failed or short page may be left out.
         """
         failed, status, body = F.col("network_error"), F.col("http_status"), F.col("body")
         failure = (
@@ -48,7 +53,7 @@ class PageService(ABC):
             .when(failed.isNotNull(), "request_error")
             .when(status.between(*CLIENT_ERRORS), "client_error")
         )
-        counted = self.last_calls(requests, page_size).withColumn(
+        counted = self.last_calls(requests, page_size, stop_early).withColumn(
             "n_records", F.when(failure.isNull(), count_records(body))
         )
         readable = F.col("n_records").isNotNull() | is_json(body)
@@ -78,11 +83,14 @@ class LiveService(PageService):
     """Calls the service from the executors, over at most ``max_connections`` connections.
 
     A feed's end is known only once it is seen, so each wave asks for twice as many pages per feed
-    as the one before, up to ``max_wave_pages``. Fewer than half of all requests lie past an end.
+    as the one before, up to ``max_wave_pages``. A connection takes its share of a feed in order,
+    so when it may stop early, an outage or a feed's end costs at most one page
+    per connection, however large the wave.
+
     Every action on the answers calls the service again: write them once, then read that.
     """
 
-    lists_every_page = False
+    cause_if_unanswered = None
 
     def __init__(self, client: PageClient, max_connections: int = 8, max_wave_pages: int = 4096):
         self.policy = client.policy
@@ -100,10 +108,11 @@ class LiveService(PageService):
             (F.col("page_offset") + step * page_size).alias("page_offset"),
         )
 
-    def last_calls(self, requests: DataFrame, page_size: int) -> DataFrame:
+    def last_calls(self, requests: DataFrame, page_size: int, stop_early: bool) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_LAST_CALL)])
         spread = requests.repartition(self._max_connections, *ADDRESS)
-        return spread.mapInArrow(partial(self._client.answer_batches, page_size=page_size), schema)
+        answer = partial(self._client.answer_batches, page_size=page_size, stop_early=stop_early)
+        return spread.sortWithinPartitions(*ADDRESS).mapInArrow(answer, schema)
 
 
 class RecordedService(PageService):
@@ -112,7 +121,7 @@ class RecordedService(PageService):
     The n-th call for a page gets the row whose ``attempt`` is n. No row means a network error.
     """
 
-    lists_every_page = True
+    cause_if_unanswered = "exhausted"
 
     def __init__(self, calls: DataFrame, policy: RetryPolicy = RetryPolicy()):
         self.policy = policy
@@ -132,7 +141,7 @@ class RecordedService(PageService):
         pages = offered.select("feed_id", (F.col("page") + step).alias("page"), "page_offset")
         return pages.where(F.col("page").isNotNull()).distinct()
 
-    def last_calls(self, requests: DataFrame, page_size: int) -> DataFrame:
+    def last_calls(self, requests: DataFrame, page_size: int, stop_early: bool) -> DataFrame:
         attempt, limit = F.col("attempt"), self.policy.max_calls
         ends_the_request = ~is_transient() | (attempt == limit)
         final = self._calls.where(attempt.between(1, limit) & ends_the_request)
@@ -145,3 +154,12 @@ class RecordedService(PageService):
             "http_status",
             "body",
         )
+
+
+class NoService(RecordedService):
+    """Stands in where no address is set. Nothing is called, so feeds only pass stored pages."""
+
+    cause_if_unanswered = "no_service"
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(no_rows(spark, RECORDED_CALL))

@@ -302,7 +302,7 @@ def check_cursors_without_a_service(result, data_dir):
         reused, cause = 0, None
         while not completed and not cause:
             if (size := sizes.get((feed_id, page))) is None:
-                cause = "unreadable_stored_page" if (feed_id, page) in sizes else "request_error"
+                cause = "unreadable_stored_page" if (feed_id, page) in sizes else "no_service"
             elif size < 5:
                 reused, completed = reused + 1, True
             else:

@@ -27,6 +27,8 @@ def test_a_partitioned_read_opens_one_folder(spark, data_dir):
     rows = tables.read_type_partition(spark, data_dir, "T1/2")
     assert re.search(r"PartitionFilters: .*standard_type#\d+ = T1/2", plan_of(rows))
     assert rows.count() == tables.filter_by_type(spark, data_dir, "T1/2").count() > 0
+    with pytest.raises(ValueError, match="empty type"):
+        tables.read_type_partition(spark, data_dir, "")
 
 
 def test_gold_filters_in_the_scan_and_takes_its_head_without_a_full_sort(spark, data_dir):
@@ -53,9 +55,8 @@ def test_a_micro_batch_finds_its_stored_rows_before_any_shuffle(crowded_spark, f
     assert tuples(touched) == [(98,), (99,), (100,)]
 
 
-@pytest.mark.parametrize("query", [ingest.pending_page_requests, ingest.retry_budget_tradeoff])
-def test_bodies_are_not_read_where_they_do_not_matter(spark, data_dir, query):
-    assert "body" not in plan_of(query(spark, data_dir))
+def test_bodies_are_not_read_where_they_do_not_matter(spark, data_dir):
+    assert "body" not in plan_of(ingest.pending_page_requests(spark, data_dir))
 
 
 @pytest.mark.parametrize(

@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 
 from assaylake.operators.pages import parse_raw_pages, unnest_records
 from assaylake.plans.ingest import ingest
+from assaylake.queries.ingest import SERVICE_URL_SETTING, ingest_live_service
 from assaylake.schemas import CURSOR, RAW_FILE, RECORDED_CALL
 from assaylake.scratch import new_folder
 from assaylake.sources.http_client import PageClient
 from assaylake.sources.landing import LandingZone
 from assaylake.sources.service import LiveService, RecordedService
 from tests.fake_service import URL, ListingSession
-from tests.helpers import Stop, call, frame, page, raw_file, stop, tuples
+from tests.helpers import Stop, call, frame, page, raw_file, stop, tuples, write_tables
 
 FULL_PAGE = page(1, 2, 3, 4, 5)
 
@@ -151,3 +152,21 @@ def test_a_zone_refuses_another_page_size(spark, folder):
     LandingZone(spark, folder).claim_page_size()
     with pytest.raises(ValueError, match="pages of 5 records"):
         ingest(recorded(spark), feeds(spark, 1), LandingZone(spark, folder, page_size=10))
+
+
+def test_an_outage_costs_one_page_per_connection_however_large_the_wave(spark, tmp_path):
+    bodies = {(1, offset): FULL_PAGE for offset in range(0, 85, 5)}
+    service, session = live(bodies, tmp_path / "calls")
+    result = ingest(service, feeds(spark, 1), LandingZone(spark, str(tmp_path / "zone")))
+    assert tuples(result.stopped) == [(1, 18, "exhausted")]
+    assert len([address for address in session.calls() if address not in bodies]) <= 2 * 3
+
+
+def test_the_live_query_lands_the_pages_after_those_stored(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SERVICE_URL_SETTING, URL)
+    data_dir = write_tables(tmp_path / "data", {"raw_pages": [raw_file(1, 1, FULL_PAGE)]})
+    open_session = partial(ListingSession, listing(1, 12), tmp_path / "calls")
+    cursors = ingest_live_service(session, data_dir, open_session)
+    assert tuples(cursors) == [(1, 3, 10, True, 1, 2, None)]
+    assert sorted(open_session().calls()) == [(1, 5), (1, 10)]
