@@ -5,6 +5,7 @@ Every parser here gives null for text of another shape, so that callers can repo
 instead of losing it.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -26,6 +27,18 @@ _BARE_NUMBER = (
     r"(?![1-9]\d*+[^.eE])"
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)"
 )
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+_RECORDS_KEY = "activities"
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_FRAME_KEYS = ["values", _SEAL]
+_KIND_BY_FIRST_CHARACTER = {
+    "s": "string",
+    "t": "boolean",
+    "f": "boolean",
+    "[": "array",
+    "{": "object",
+}
 
 
 def is_json(text: Column) -> Column:
@@ -74,60 +87,76 @@ def to_silver_page(records: Column) -> Column:
     return F.to_json(records, {"ignoreNullFields": "false"})
 
 
+def unreadable_ids(raw_page: Column, source_keys: Mapping[str, str] | None = None) -> Column:
+    """A raw page's activity ids that are no integers, and that ``raw_records`` gives as null."""
+    key = _json_keys(source_keys)["activity_id"]
+    ids = _elements(_quote_numbers(raw_page), _text_struct({key: key}))[key]
+    return F.filter(ids, lambda text: text.isNotNull() & text.try_cast("bigint").isNull())
+
+
 def field_kinds(raw_page: Column) -> Column:
-    """One ``(field_name, json_kind)`` for every top-level key of every record of a raw page."""
+    """One ``(field_name, json_kind)`` for every top-level key of every record of a raw page.
+
+    Every string, keys included, first gets an ``s`` in front. Read as text, a value then shows its
+    kind by its first character, and nothing inside it has to be understood.
+    """
 
     def describe(entry: Column) -> Column:
-        return _struct({"field_name": entry["key"], "json_kind": _json_kind(entry["value"])})
+        name, first = F.substr(entry["key"], F.lit(2)), F.left(entry["value"], F.lit(1))
+        kinds = [F.when(first == mark, kind) for mark, kind in _KIND_BY_FIRST_CHARACTER.items()]
+        kind = F.coalesce(*kinds, F.when(first.isNull(), "null"), F.lit("number"))
+        return _struct({"field_name": name, "json_kind": kind})
 
+    marked = F.regexp_replace(raw_page, _STRING, '"s$1"')
     per_record = F.transform(
-        F.array_compact(_elements(raw_page, "map<string, variant>")),
+        F.array_compact(_elements(marked, "map<string, string>", key=f"s{_RECORDS_KEY}")),
         lambda record: F.array_distinct(F.transform(F.map_entries(record), describe)),
     )
     return F.flatten(per_record)
 
 
-def _json_kind(value: Column) -> Column:
-    return _bind(
-        F.schema_of_variant(value),
-        lambda spark_type: F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number"),
-    )
-
-
 def _sole_value(text: Column, value_type: str) -> Column:
     """A one-element array with the parsed value, or null unless all the text is that one value.
 
-    ``from_json`` stops after the first value and keeps partial results. Parsing the text inside a
-    frame makes anything that trails it break the frame.
+    ``from_json`` stops after the first value and keeps partial results. So the text is parsed
+    inside a frame, which anything that trails the value either breaks or gives another key. No
+    text can mend the frame, since none knows its seal.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_type = f"values array<{value_type}>, closed boolean, unparsed string"
-    return _bind(
-        F.from_json(framed, frame_type, _PARSER_OPTIONS),
-        lambda frame: F.when(
-            frame["closed"] & frame["unparsed"].isNull() & (F.array_size(frame["values"]) == 1),
-            frame["values"],
-        ),
-    )
+    frame_type = f"{_SEAL} map<string, array<{value_type}>>, unparsed string"
+
+    def framed(body: Column) -> Column:
+        before, after = f'{{"{_SEAL}":{{"values":[', f'],"{_SEAL}":[]}}}}'
+        return F.when(~_has_foreign_infinity(body), F.concat(F.lit(before), body, F.lit(after)))
+
+    def content(frame: Column) -> Column:
+        is_intact = frame["unparsed"].isNull() & (F.map_keys(frame[_SEAL]) == F.lit(_FRAME_KEYS))
+        values = frame[_SEAL]["values"]
+        return F.when(is_intact & (F.array_size(values) == 1), values)
+
+    return _bind(F.from_json(_bind(text, framed), frame_type, _PARSER_OPTIONS), content)
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Spark's parser also takes ``+INF``, ``-INF`` and ``+Infinity``, which are not JSON."""
+
+    def mentions(part: Column) -> Column:
+        return part.contains("INF") | part.contains("+Inf")
+
+    return mentions(text) & mentions(F.regexp_replace(text, _STRING, ""))
 
 
-def _activities(raw_page: Column, element_type: str) -> Column:
-    page = _sole_value(raw_page, f"struct<activities: array<{element_type}>>")
-    return F.get(page, 0)["activities"]
+def _activities(raw_page: Column, element_type: str, key: str = _RECORDS_KEY) -> Column:
+    page = _sole_value(raw_page, f"struct<{key}: array<{element_type}>>")
+    return F.get(page, 0)[key]
 
 
-def _elements(raw_page: Column, element_type: str) -> Column:
+def _elements(raw_page: Column, element_type: str, key: str = _RECORDS_KEY) -> Column:
     """The page's elements. An element that is no object costs only itself, in a second parse."""
     one_by_one = F.transform(
-        _activities(raw_page, "string"),
+        _activities(raw_page, "string", key),
         lambda element: F.from_json(element, element_type, _PARSER_OPTIONS),
     )
-    return F.coalesce(_activities(raw_page, element_type), one_by_one)
+    return F.coalesce(_activities(raw_page, element_type, key), one_by_one)
 
 
 def _quote_numbers(text: Column) -> Column:

@@ -34,6 +34,8 @@ def applied(spark, function, texts):
 def test_only_one_whole_value_is_json(spark):
     valid = ["{}", "[]", "null", "7", '"text"', " true\n"]
     invalid = [None, "", " ", "{", "{} {}", "{},{}", "{}]", "{'a': 1}", "[1,]", "<html>", "01"]
+    valid += ["[NaN, Infinity, -Infinity]", '"+INF"', '["\\"", "-INF"]']
+    invalid += ['{"v":+INF}', "[-INF]", "[+Infinity]", '1],"x":[1', '1],"values":[1', "1]}}"]
     verdicts = applied(spark, page_json.is_json, valid + invalid)
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
@@ -53,6 +55,9 @@ def test_only_an_object_with_an_activities_array_is_a_page(spark):
         '[{"activities": []}]': None,
         page(1)[:-1]: None,
         page(1) + "}": None,
+        '{"activities":[]}],"x":[1': None,
+        '{"activities":[]}]},"x":{"values":[1': None,
+        '{"activities":[{"standard_value":+INF}]}': None,
     }
     assert applied(spark, page_json.count_records, expected) == expected
     sizes = applied(spark, lambda text: F.array_size(page_json.raw_records(text)), expected)
