@@ -8,27 +8,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import schemas
 from assaylake.functions.paging import PAGE_SIZE
+from assaylake.operators.molecule_lists import ListTooLongError
 from assaylake.plans.archive import archive_pages, take_inventory
 from assaylake.plans.chain import run_chain
 from assaylake.plans.deliveries import triage, upsert
 from assaylake.plans.flatten import combine_batches, flatten_feeds
-from assaylake.plans.gold import publish_gold, refresh_gold
+from assaylake.plans.gold import SILVER_LAYOUT, publish_gold, refresh_gold
 from assaylake.plans.ingest import ingest
 from assaylake.plans.labelled import publish_labelled
 from assaylake.plans.reporting import DataQualityError
 from assaylake.plans.silver import publish_silver
 from assaylake.queries.catalogue import all_queries, describe_queries
+from assaylake.scratch import scratch_scope
 from assaylake.session import create_session
 from assaylake.sources.catalog import NamedTable
 from assaylake.sources.datasets import read_checked, save_parquet
 from assaylake.sources.http_client import PageClient, RetryPolicy
 from assaylake.sources.landing import LandingZone
+from assaylake.sources.names import is_table_name
 from assaylake.sources.page_files import SOLE_FOLDER_ID, read_cursor_files, read_files, write_files
 from assaylake.sources.service import LiveService, PageService, RecordedService
 from assaylake.sources.versioned import UnknownVersionError, VersionedTable
@@ -40,14 +44,24 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_EXPECTED_PROBLEMS = (
+    DataQualityError,
+    FileExistsError,
+    FileNotFoundError,
+    ListTooLongError,
+    UnknownVersionError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s [%(levelname)s] %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
+    spark = create_session()
     try:
-        return arguments.run(create_session(), arguments) or 0
-    except (DataQualityError, FileExistsError, FileNotFoundError, UnknownVersionError) as problem:
+        with scratch_scope(spark):
+            return arguments.run(spark, arguments) or 0
+    except _EXPECTED_PROBLEMS as problem:
         log.error(problem)
         return 1
 
@@ -64,6 +78,8 @@ def _flatten(spark: SparkSession, arguments: Arguments) -> int:
     if arguments.landed:
         files = LandingZone(spark, arguments.landed, earlier_files=files).files()
     result = flatten_feeds(files, arguments.output, dict(arguments.source_key))
+    if arguments.page_files:
+        log.info("wrote %d files", write_files(result.pages, arguments.page_files, replace=True))
     return 1 if result.n_unreadable else 0
 
 
@@ -137,7 +153,7 @@ def _triage(spark: SparkSession, arguments: Arguments) -> None:
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     """Merge deliveries into versioned Silver, and refresh the Gold beside it."""
-    silver = VersionedTable(spark, f"{arguments.output}/silver")
+    silver = VersionedTable(spark, f"{arguments.output}/silver", layout=SILVER_LAYOUT)
     if arguments.initial_silver and not silver.n_versions():
         silver.overwrite(_silver_rows(spark, arguments.initial_silver, arguments))
     deliveries = read_checked(spark, arguments.input, schemas.DELIVERY)
@@ -154,12 +170,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _history(spark: SparkSession, arguments: Arguments) -> None:
     """List the versions of a versioned table."""
-    _present(VersionedTable(spark, arguments.table).history(), arguments)
+    _present(_versions(spark, arguments.table).history(), arguments)
 
 
 def _read(spark: SparkSession, arguments: Arguments) -> None:
     """Show or export a versioned table, as it is or as it was."""
-    _present(VersionedTable(spark, arguments.table).read(arguments.version), arguments)
+    _present(_versions(spark, arguments.table).read(arguments.version), arguments)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -169,10 +185,16 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _retired(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders that only a table's old versions need. Nothing is deleted."""
-    for folder in VersionedTable(spark, arguments.table).retired_folders(arguments.keep):
+    for folder in _versions(spark, arguments.table).retired_folders(arguments.keep):
         print(folder)
 
 
+def _versions(spark: SparkSession, name_or_folder: str) -> VersionedTable:
+    if is_table_name(name_or_folder) and spark.catalog.tableExists(name_or_folder):
+        return NamedTable.existing(spark, name_or_folder).versions
+    return VersionedTable(spark, name_or_folder)
+
+
 def _service(spark: SparkSession, arguments: Arguments) -> tuple[PageService, DataFrame]:
     """The service and its feeds: those named, or else all recorded ones or the one live feed."""
     policy = RetryPolicy(arguments.max_calls, arguments.first_wait, arguments.timeout)
@@ -252,6 +274,14 @@ def _field_and_key(text: str) -> tuple[str, str]:
     return field, key
 
 
+def _fields_and_keys(path: str) -> list[tuple[str, str]]:
+    try:
+        lines = Path(path).read_text(encoding="utf-8").splitlines()
+    except OSError as problem:
+        raise argparse.ArgumentTypeError(problem) from problem
+    return [_field_and_key(line.strip()) for line in lines if line.strip()]
+
+
 _OPTIONS = {
     "--input": dict(required=True, help="where the job reads"),
     "--output": dict(required=True, help="the folder in which the job keeps its datasets"),
@@ -277,6 +307,16 @@ _OPTIONS = {
         metavar="FIELD=KEY",
         help="the input's own name for a field; may be repeated",
     ),
+    "--source-keys": dict(
+        type=_fields_and_keys,
+        action="extend",
+        dest="source_key",
+        metavar="FILE",
+        help="a file with one FIELD=KEY per line",
+    ),
+    "--page-files": dict(
+        metavar="FOLDER", help="also write each Silver page as a file, over any of the same name"
+    ),
     "--strict": dict(
         action=argparse.BooleanOptionalAction,
         default=True,
@@ -293,7 +333,7 @@ _OPTIONS = {
     "job": dict(choices=("flatten", "progress", "silver", "gold", "quality", "hits")),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--targets": dict(help="the targets table, for the hits job"),
-    "table": dict(help="the folder of a versioned table"),
+    "table": dict(help="the catalog name or the folder of a versioned table"),
     "--version": dict(type=int, help="an earlier version to read"),
     "--keep": dict(type=int, required=True, help="how many of the newest versions stay readable"),
     "name": dict(choices=list(all_queries()), metavar="NAME", help="one of the queries below"),
@@ -312,7 +352,7 @@ _SHOWING = ("--rows", "--save", "--explain")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest": (_ingest, _LANDING),
-    "flatten": (_flatten, (*_PAGES, "--landed", "--source-key")),
+    "flatten": (_flatten, (*_PAGES, "--landed", "--source-key", "--page-files")),
     "combine": (_combine, (*_PAGES, "--source-key")),
     "silver": (_silver, (*_PAGES, "--source-key", "--strict")),
     "labelled": (_labelled, (*_SILVER, "--base-table", "--labelled-table")),
@@ -347,6 +387,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_service_options(command)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+        if "--source-key" in options:
+            command.add_argument("--source-keys", **_OPTIONS["--source-keys"])
     return parser
 
 

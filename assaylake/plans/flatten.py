@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.page_json import to_silver_page
+from assaylake.functions.page_json import to_silver_page, unreadable_ids
 from assaylake.operators import pages
 from assaylake.operators.joins import lookup_join
-from assaylake.plans.reporting import report_rows
+from assaylake.plans.reporting import report_absent_fields, report_rows, required_field_counts
 from assaylake.scratch import Staged, run_together
 from assaylake.sources import datasets
 
@@ -43,10 +43,12 @@ def flatten_feeds(
 
     Replaces three datasets below ``output``: ``pages`` (a JSON array per page, as table rows),
     ``combined`` (JSON Lines) and ``unreadable``. The raw JSON is parsed once for all of them.
+    The log names ids that became null for being no integers, and required keys that never occur.
     """
-    with Staged(pages.parse_raw_pages(files, source_keys)) as parsed:
-        unreadable, n_unreadable = _report(_unreadable(parsed.rows), output)
-        sound = _without_folders_of(unreadable, parsed.rows, "feed_id")
+    with _parse_and_audit(files, source_keys) as audited:
+        parsed = audited.rows.drop("unreadable_ids")
+        unreadable, n_unreadable = _report(_unreadable(parsed), output)
+        sound = _without_folders_of(unreadable, parsed, "feed_id")
         silver_pages, records = run_together(
             files.sparkSession,
             lambda: _save_pages(sound, output),
@@ -76,6 +78,22 @@ def combine_batches(
     return Export(records, unreadable, n_unreadable)
 
 
+def _parse_and_audit(files: DataFrame, source_keys: Mapping[str, str] | None) -> Staged:
+    """Only the few pages with a null id are parsed again, to see what stood there."""
+    parsed = pages.parse_raw_pages(files, source_keys, carried=["body"])
+    lacks_an_id = F.exists("records.activity_id", F.isnull)
+    ids = F.when(lacks_an_id, unreadable_ids(F.col("body"), source_keys))
+    staged = Staged(
+        parsed.withColumn("unreadable_ids", ids).drop("body"),
+        n_ids=F.sum(F.array_size("unreadable_ids")),
+        **required_field_counts(),
+    )
+    examples = staged.rows.select("feed_id", "file_name", F.explode("unreadable_ids").alias("id"))
+    report_rows(log, staged.stats["n_ids"], "ids are no integers and became null", examples)
+    report_absent_fields(log, staged.stats)
+    return staged
+
+
 def _unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("records").isNull()).drop("records")
 

@@ -1,8 +1,12 @@
 """How jobs speak up. Full reports are tables; the log gets a count and a few examples."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assaylake.schemas import REQUIRED_FIELDS
 
 _EXAMPLES = 5
 
@@ -23,3 +27,16 @@ def report_rows(log: logging.Logger, n_rows: int, what: str, rows: DataFrame) ->
     """Warn about the ``n_rows`` rows of a saved report, if there are any."""
     if n_rows:
         log.warning(describe_rows(n_rows, what, rows))
+
+
+def required_field_counts() -> dict[str, Column]:
+    """Aggregates over parsed pages: how many ``records`` have each required field."""
+    present = {name: F.array_compact(f"records.{name}") for name in REQUIRED_FIELDS}
+    present["n_records"] = F.col("records")
+    return {name: F.sum(F.array_size(values)) for name, values in present.items()}
+
+
+def report_absent_fields(log: logging.Logger, counts: Mapping[str, int | None]) -> None:
+    """Warn of required fields that no record has. The source may call them by other names."""
+    if counts["n_records"] and (absent := [name for name in REQUIRED_FIELDS if not counts[name]]):
+        log.warning("no record has %s; give the source's own keys for them", ", ".join(absent))

@@ -11,7 +11,13 @@ from assaylake.operators.gate import PASSED, gate_report, rejections
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.pages import parse_silver_pages, unnest_records
 from assaylake.operators.records import type_checked
-from assaylake.plans.reporting import DataQualityError, describe_rows, report_rows
+from assaylake.plans.reporting import (
+    DataQualityError,
+    describe_rows,
+    report_absent_fields,
+    report_rows,
+    required_field_counts,
+)
 from assaylake.schemas import ACTIVITY_FIELDS
 from assaylake.scratch import Staged, run_together
 from assaylake.sources.datasets import save_parquet, save_partitioned
@@ -41,7 +47,8 @@ def publish_silver(
     Nothing of a failing batch is written; ``gate_report`` says what stopped it. If ``strict``, a
     failing batch raises ``DataQualityError`` instead, and both datasets stay as they were.
     """
-    with Staged(parse_silver_pages(files, source_keys)) as parsed:
+    with Staged(parse_silver_pages(files, source_keys), **required_field_counts()) as parsed:
+        report_absent_fields(log, parsed.stats)
         report = save_parquet(
             gate_report(parsed.rows, files),
             f"{output}/gate_report",

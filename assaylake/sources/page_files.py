@@ -1,24 +1,31 @@
 """Folders of page files, as tables with one row per file, and back.
 
 Jobs work on such tables rather than on the files themselves. A page holds a handful of records,
-and a file system copes badly with billions of them.
+and a file system copes badly with billions of them. The executors list, read and write the files,
+through Arrow's file systems.
 """
 
+import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake import filesystem
 from assaylake.functions.paging import PAGE_FILE_GLOB
+from assaylake.operators.joins import spread
+from assaylake.scratch import Staged
 
 # The id of files that do not lie in a numbered folder of their own.
 SOLE_FOLDER_ID = 1
 
-_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
+_ENTRY = "path string, is_file boolean, modified_micros long"
+_FILES_PER_BATCH = 64
 
 
 def read_files(
@@ -31,28 +38,32 @@ def read_files(
     """``(id_column, file_name, modified_at, body)`` for the matching UTF-8 files of a folder.
 
     ``root`` holds either the files of one feed or batch, or one numbered folder for each. A file
-    of zero bytes has an empty body and no time. Raises ``FileNotFoundError`` if nothing matches,
-    unless ``allow_empty``.
+    of zero bytes has an empty body, and names that begin with ``.`` or ``_`` are skipped. Raises
+    ``FileNotFoundError`` if nothing matches, unless ``allow_empty``.
     """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"{root} does not exist")
-    reader = spark.read.format("binaryFile")
-    scan = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True).load(root)
-    uris = scan.inputFiles()
-    if not uris and not allow_empty:
+    uri = _arrow_uri(spark, root)
+    listing = Staged(_list_files(spark, uri, name_glob))
+    if not listing.n_rows and not allow_empty:
         raise FileNotFoundError(f"{root} holds no {name_glob}")
 
-    # Spark lists files of zero bytes but gives no row for them, which would hide a broken page.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = listing.select(_below(spark, root, decoded).alias("path"))
-    scanned = scan.withColumn("path", _below(spark, root, F.col("path")))
-    files = scanned.unionByName(listed.join(scanned, "path", "left_anti"), allowMissingColumns=True)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                part, bodies = batch.slice(start, _FILES_PER_BATCH), []
+                for path in part["path"].to_pylist():
+                    with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                        bodies.append(stream.readall())
+                yield part.append_column("body", pa.array(bodies, pa.binary()))
+
+    files = spread(listing.rows, ["path"]).mapInArrow(read, f"{_ENTRY}, body binary")
     return files.select(
         _folder_id(F.col("path")).alias(id_column),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
+        F.timestamp_micros("modified_micros").alias("modified_at"),
+        F.col("body").cast("string"),
     )
 
 
@@ -68,19 +79,22 @@ def read_cursor_files(spark: SparkSession, root: str, name_glob: str = "*state.j
     )
 
 
-def write_files(files: DataFrame, root: str, id_column: str = "feed_id") -> int:
+def write_files(
+    files: DataFrame, root: str, id_column: str = "feed_id", replace: bool = False
+) -> int:
     """Write each row's body to ``root/<id>/<file_name>``, for tools that want single files.
 
-    ``root`` must be new, so that no stale page can mix with the rest. Each file appears whole, by
-    a rename, and a task that runs again writes the same bytes. Returns the number of files.
+    ``root`` must be new, so that no stale page mixes with the rest. With ``replace`` it may exist;
+    files of the same name are written over, and others stay. Each file appears whole, by a rename,
+    and a task that runs again writes the same bytes. Returns the number of files.
     """
     spark = files.sparkSession
-    if filesystem.exists(spark, root):
+    if not replace and filesystem.exists(spark, root):
         raise FileExistsError(f"{root} already exists")
-    uri = filesystem.uri(spark, root)
+    uri = _arrow_uri(spark, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pyarrow.fs.FileSystem.from_uri(uri)
+        store, base = FileSystem.from_uri(uri)
         draft_name = f".draft_{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for folder_id, name, body in zip(*batch.to_pydict().values()):
@@ -97,10 +111,35 @@ def write_files(files: DataFrame, root: str, id_column: str = "feed_id") -> int:
     return contents.mapInArrow(write, "file_name string").count()
 
 
-def _below(spark: SparkSession, root: str, path: Column) -> Column:
-    """The part of ``path`` after the folder ``root``."""
-    folder = F.regexp_replace(F.lit(filesystem.qualified(spark, root)), _SCHEME_AND_HOST, "")
-    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.length(folder) + 2)
+def _list_files(spark: SparkSession, uri: str, name_glob: str) -> DataFrame:
+    """The matching files by their path below ``uri``. One task lists it, and many its folders."""
+
+    def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+                found = store.get_file_info(FileSelector(f"{base}/{folder}", recursive=recursive))
+                entries = [
+                    (entry.path[len(base) :].lstrip("/"), entry.is_file, entry.mtime_ns or 0)
+                    for entry in found
+                    if (fnmatchcase(entry.base_name, name_glob) if entry.is_file else not recursive)
+                ]
+                visible = [
+                    {"path": path, "is_file": is_file, "modified_micros": nanos // 1000}
+                    for path, is_file, nanos in entries
+                    if not re.search(r"(^|/)[._]", path)
+                ]
+                yield pa.RecordBatch.from_pylist(visible, batch.schema)
+
+    top = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(False), "id")
+    top = top.toDF("path", "is_file", "modified_micros")
+    children = top.mapInArrow(partial(descend, recursive=False), _ENTRY)
+    return spread(children, ["path"]).mapInArrow(partial(descend, recursive=True), _ENTRY)
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", filesystem.uri(spark, path))
 
 
 def _folder_id(path: Column) -> Column:

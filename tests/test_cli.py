@@ -7,6 +7,8 @@ import pytest
 from assaylake import cli
 from assaylake.queries.catalogue import all_queries
 from assaylake.schemas import DELIVERY, RECORDED_CALL, SILVER_ACTIVITY, SILVER_FILE
+from assaylake.scratch import unique_name
+from assaylake.sources.catalog import NamedTable
 from assaylake.sources.versioned import VersionedTable
 from tests.helpers import activity, call, delivery, page, record, silver_file, tuples, write_file
 
@@ -93,3 +95,27 @@ def test_queries_are_listed_and_run(data_dir, run, capsys):
     assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
     assert run(f"query status_distribution --data {data_dir}") == 0
     assert "present" in capsys.readouterr().out
+
+
+def test_keys_come_from_a_file_and_a_rerun_replaces_the_page_files(tmp_path, run, caplog):
+    sources = [record(key, molecule_id=None, compound="C1") for key in (1, 7.0, "x9")]
+    write_text(tmp_path / "raw/page_1.json", page(*sources))
+    write_text(tmp_path / "keys.txt", "molecule_id=compound\n\n")
+    command = "flatten --input @raw --layout files --output @json --page-files @files"
+
+    assert run(command) == 0
+    assert "no record has molecule_id" in caplog.text
+    assert all(part in caplog.text for part in ("2 ids are no integers", "id=7.0", "id=x9"))
+    assert run(f"{command} --source-keys @keys.txt") == 0
+    flattened = json.loads((tmp_path / "files/1/page_1.json").read_text())
+    assert [entry["molecule_id"] for entry in flattened] == ["C1"] * 3
+
+
+def test_history_and_versions_by_table_name(spark, tmp_path, run):
+    table = NamedTable(spark, unique_name("counts"), f"{tmp_path}/table")
+    for n_rows in (3, 5):
+        table.overwrite(spark.range(n_rows))
+    assert run(f"history {table.name} --save @history") == 0
+    assert run(f"read {table.name} --version 0 --save @first") == 0
+    saved = [spark.read.parquet(f"{tmp_path}/{name}/result") for name in ("history", "first")]
+    assert [rows.count() for rows in saved] == [2, 3]
