@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from assaylake.functions.names import column_named
 from assaylake.llm.randomness import fisher_yates
 from assaylake.llm.rows import distinct_rows, keyed, numbered_copies, unpack
 from assaylake.operators.ordered import Groups, over_groups
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import MAX_TASKS, HotKeys
 from assaylake.scratch import Staged
 
 BUCKET_BYTES = 16 * 2**20
@@ -53,7 +53,7 @@ def shuffle_into_shards(
     n_buckets = max(_MIN_BUCKETS, math.ceil(size / bucket_bytes))
 
     def scatter(counted: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), "key", "copy"), F.lit(n_buckets))
+        bucket = F.pmod(F.xxhash64(F.lit(seed), "key", "copy"), F.lit(n_buckets)).cast("int")
         return numbered_copies(counted, "n_rows", most).withColumn("bucket", bucket).drop("n_rows")
 
     def shuffle(bucket: pa.Table, extent: pa.Table) -> pa.Table:
@@ -70,7 +70,7 @@ def shuffle_into_shards(
     records = scatter(distinct_rows(rows) if most > 1 else keyed(rows, n_rows=once))
     extents = _bucket_ends(scatter(census.rows), n_buckets)
     schema = StructType().add("row", records.schema["row"].dataType)
-    buckets = records.groupBy("bucket").cogroup(extents.groupBy("bucket"))
+    buckets = _dealt(records, size // bucket_bytes).cogroup(_dealt(extents, size // bucket_bytes))
     placed = buckets.applyInArrow(shuffle, schema.add("slot", "long").add("shard", "integer"))
     return unpack(placed, slot=F.col("slot"), shard=F.col("shard"))
 
@@ -84,6 +84,13 @@ def save_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _dealt(scattered: DataFrame, n_full_buckets: int) -> GroupedData:
+    """Buckets go to the tasks in turn. By a hash, some would get several times their share."""
+    usual = int(scattered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual, min(n_full_buckets + 1, MAX_TASKS))
+    return scattered.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = (F.octet_length(column_named(name).cast("string")) for name in rows.columns)
     return sum((F.coalesce(length, F.lit(0)).cast("long") for length in lengths), _BYTES_PER_ROW)

@@ -1,5 +1,6 @@
 """Mixing and sharding lose nothing, look random, and do not depend on the layout of their input."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from assaylake.llm.randomness import fisher_yates, permuted
 from assaylake.llm.rows import COPIES_PER_RUN
 from assaylake.llm.sharding import save_shards, shuffle_into_shards
 from tests.expectations import grouped
-from tests.helpers import dicts, frame, tuples
+from tests.helpers import dicts, frame, plan_of, tuples
 from tests.llm.corpus import DOCS
 
 SETTINGS = {"share": 1.0, "max_epochs": 2.5, "block_length": 16, "blocks_per_shard": 5}
@@ -110,6 +111,11 @@ def test_shards_depend_on_their_seed_and_not_on_partitions(spark):
     assert tuples(shuffle_into_shards(rows, 3, seed=1), "shard", "slot", "id") != placed
 
 
+def test_rows_are_shuffled_once(spark):
+    plan = plan_of(shuffle_into_shards(spark.range(100), 2))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
 def test_copies_of_one_row_scatter_like_any_other_rows(spark):
     n_rows = 4 * COPIES_PER_RUN
     rows = spark.range(n_rows).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("id"))
