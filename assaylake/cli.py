@@ -18,11 +18,13 @@ from assaylake.functions.paging import PAGE_SIZE
 from assaylake.operators.molecule_lists import ListTooLongError
 from assaylake.plans.archive import archive_pages, take_inventory
 from assaylake.plans.chain import run_chain
+from assaylake.plans.cleaning import clean_silver
 from assaylake.plans.deliveries import triage, upsert
 from assaylake.plans.flatten import combine_batches, flatten_feeds
 from assaylake.plans.gold import SILVER_LAYOUT, publish_gold, refresh_gold
 from assaylake.plans.ingest import ingest
 from assaylake.plans.labelled import publish_labelled
+from assaylake.plans.mappings import check_mappings, parse_mapping
 from assaylake.plans.reporting import DataQualityError
 from assaylake.plans.silver import publish_silver
 from assaylake.queries.catalogue import all_queries, describe_queries
@@ -178,6 +180,22 @@ def _read(spark: SparkSession, arguments: Arguments) -> None:
     _present(_versions(spark, arguments.table).read(arguments.version), arguments)
 
 
+def _restore(spark: SparkSession, arguments: Arguments) -> None:
+    """Make an earlier version of a table current again. All versions stay readable."""
+    _versions(spark, arguments.table).restore(arguments.version)
+
+
+def _clean(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy stored Silver without its repeated rows, and set aside those with bad ids."""
+    clean_silver(_silver_rows(spark, arguments.input, arguments), arguments.output)
+
+
+def _mapping(spark: SparkSession, arguments: Arguments) -> None:
+    """Show, per feed and field, how many raw records have the key that it is read from."""
+    files = _raw_files(spark, arguments.input, arguments.layout)
+    _present(check_mappings(files, {"given": dict(arguments.source_key)}), arguments)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     _present(all_queries()[arguments.name](spark, arguments.data), arguments)
@@ -266,20 +284,18 @@ def _present(rows: DataFrame, arguments: Arguments) -> None:
         rows.show(arguments.rows, truncate=60)
 
 
-def _field_and_key(text: str) -> tuple[str, str]:
-    field, _, key = text.partition("=")
-    if field not in schemas.ACTIVITY_FIELDS or not key:
-        fields = ", ".join(schemas.ACTIVITY_FIELDS)
-        raise argparse.ArgumentTypeError(f"expected FIELD=KEY, with a FIELD among {fields}")
-    return field, key
+def _source_keys(text: str) -> list[tuple[str, str]]:
+    try:
+        return list(parse_mapping(text).items())
+    except ValueError as problem:
+        raise argparse.ArgumentTypeError(problem) from problem
 
 
-def _fields_and_keys(path: str) -> list[tuple[str, str]]:
+def _source_keys_in(path: str) -> list[tuple[str, str]]:
     try:
-        lines = Path(path).read_text(encoding="utf-8").splitlines()
+        return _source_keys(Path(path).read_text(encoding="utf-8"))
     except OSError as problem:
         raise argparse.ArgumentTypeError(problem) from problem
-    return [_field_and_key(line.strip()) for line in lines if line.strip()]
 
 
 _OPTIONS = {
@@ -301,14 +317,14 @@ _OPTIONS = {
     "--earlier-cursors": dict(help="cursors that another ingest left"),
     "--landed": dict(help="the output of an ingest that carried on from the input's pages"),
     "--source-key": dict(
-        type=_field_and_key,
-        action="append",
+        type=_source_keys,
+        action="extend",
         default=[],
         metavar="FIELD=KEY",
         help="the input's own name for a field; may be repeated",
     ),
     "--source-keys": dict(
-        type=_fields_and_keys,
+        type=_source_keys_in,
         action="extend",
         dest="source_key",
         metavar="FILE",
@@ -335,6 +351,7 @@ _OPTIONS = {
     "--targets": dict(help="the targets table, for the hits job"),
     "table": dict(help="the catalog name or the folder of a versioned table"),
     "--version": dict(type=int, help="an earlier version to read"),
+    "version": dict(type=int, help="the version to bring back"),
     "--keep": dict(type=int, required=True, help="how many of the newest versions stay readable"),
     "name": dict(choices=list(all_queries()), metavar="NAME", help="one of the queries below"),
     "--data": dict(required=True, help="the folder that holds <table>.parquet"),
@@ -366,6 +383,9 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "stream": (_stream, ("job", *_PATHS, "--every", "--targets", "--page-size", "--source-key")),
     "history": (_history, ("table", *_SHOWING)),
     "read": (_read, ("table", "--version", *_SHOWING)),
+    "restore": (_restore, ("table", "version")),
+    "clean": (_clean, _SILVER),
+    "mapping": (_mapping, ("--input", "--layout", "--source-key", *_SHOWING)),
     "retired": (_retired, ("table", "--keep")),
     "query": (_query, ("name", "--data", *_SHOWING)),
 }

@@ -94,12 +94,30 @@ def unreadable_ids(raw_page: Column, source_keys: Mapping[str, str] | None = Non
     return F.filter(ids, lambda text: text.isNotNull() & text.try_cast("bigint").isNull())
 
 
-def field_kinds(raw_page: Column) -> Column:
-    """One ``(field_name, json_kind)`` for every top-level key of every record of a raw page.
+def loose_records(raw_page: Column) -> Column:
+    """A raw page's records with all their top-level keys, for ``probe_key``.
 
     Every string, keys included, first gets an ``s`` in front. Read as text, a value then shows its
     kind by its first character, and nothing inside it has to be understood.
     """
+    marked = _quote_numbers(F.regexp_replace(raw_page, _STRING, '"s$1"'))
+    return _elements(marked, "map<string, string>", key=f"s{_RECORDS_KEY}")
+
+
+def probe_key(record: Column, key: Column) -> dict[str, Column]:
+    """Whether a loose record ``has_key``, whether it ``is_filled``, and its scalar's ``text``."""
+    marked = F.concat(F.lit("s"), key)
+    value = F.try_element_at(record, marked)
+    is_number = ~F.left(value, F.lit(1)).isin(*_KIND_BY_FIRST_CHARACTER)
+    return {
+        "has_key": F.map_contains_key(record, marked),
+        "is_filled": value.isNotNull(),
+        "text": F.when(value.startswith("s"), F.substr(value, F.lit(2))).when(is_number, value),
+    }
+
+
+def field_kinds(raw_page: Column) -> Column:
+    """One ``(field_name, json_kind)`` for every top-level key of every record of a raw page."""
 
     def describe(entry: Column) -> Column:
         name, first = F.substr(entry["key"], F.lit(2)), F.left(entry["value"], F.lit(1))
@@ -107,9 +125,8 @@ def field_kinds(raw_page: Column) -> Column:
         kind = F.coalesce(*kinds, F.when(first.isNull(), "null"), F.lit("number"))
         return _struct({"field_name": name, "json_kind": kind})
 
-    marked = F.regexp_replace(raw_page, _STRING, '"s$1"')
     per_record = F.transform(
-        F.array_compact(_elements(marked, "map<string, string>", key=f"s{_RECORDS_KEY}")),
+        F.array_compact(loose_records(raw_page)),
         lambda record: F.array_distinct(F.transform(F.map_entries(record), describe)),
     )
     return F.flatten(per_record)

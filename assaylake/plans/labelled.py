@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,22 @@ def publish_labelled(
     return LabelledResult(labelled.read(), version.version_no, checks, status_counts)
 
 
+def version_counts(labelled: VersionedTable) -> DataFrame:
+    """The labelled table's history, with each version's rows, missing values and activities."""
+    is_missing = F.col("activity_value_status") == "missing"
+    counts = [
+        labelled.read(version_no).agg(
+            F.lit(version_no).alias("version_no"),
+            F.count("*").alias("n_rows"),
+            F.count_if(is_missing).alias("n_missing"),
+            F.count_distinct("activity_id").alias("n_activities"),
+        )
+        for version_no in range(labelled.version().version_no + 1)
+    ]
+    history = labelled.history().select("version_no", "operation", "restored_from", "is_current")
+    return history.join(reduce(lambda some, more: some.union(more), counts), "version_no")
+
+
 def reconcile(source: DataFrame, table: NamedTable, *keys: str) -> DataFrame:
     """Rows per group in ``source`` and in the saved table. Raises if their schemas differ."""
     return quality.reconcile_counts(source, _read_like(source, table), keys)

@@ -10,8 +10,9 @@ from assaylake.operators.cursors import audit_cursors, pending_requests
 from assaylake.operators.service_health import daily_health, retry_budgets
 from assaylake.plans.chain import run_chain
 from assaylake.plans.ingest import ingest
+from assaylake.plans.refetch import collect_additions, repair_pages
 from assaylake.queries import sql_parts as sql
-from assaylake.queries.workspace import load_raw_files
+from assaylake.queries.workspace import load_raw_files, versioned_copy
 from assaylake.scratch import new_folder, unique_name
 from assaylake.sources.datasets import load_table
 from assaylake.sources.http_client import PageClient
@@ -267,3 +268,60 @@ RETRY_BUDGETS_SQL = f"""
           QUALIFY row_number() OVER (
               PARTITION BY page.feed_id, page.page_offset, max_calls ORDER BY attempt) = 1)
     GROUP BY max_calls"""
+
+
+def repair_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the missing and unreadable pages again, into a copy of the raw files.
+
+    Per page: its ``fault``, and whether it was 'repaired', 'failed', or not asked for because its
+    feed was saved with an 'other_page_size'.
+    """
+    raw, service = versioned_copy(spark, data_dir, "raw_pages"), _recorded_service(spark, data_dir)
+    return repair_pages(raw, service, new_folder(spark, "quarantine"))
+
+
+REPAIRS_SQL = f"""
+    WITH files AS (
+        SELECT feed_id, {sql.PAGE_NUMBER} AS page, {sql.RECORD_COUNT} AS n, 'unreadable' AS fault
+        FROM raw_pages WHERE page IS NOT NULL),
+    faults AS (
+        SELECT feed_id, page, 5 * (page - 1) AS page_offset, fault, skipped
+        FROM (SELECT feed_id, unnest(range(1, highest + 1)) AS page, skipped
+              FROM (SELECT feed_id, max(page) AS highest, coalesce(max(n), 0) > 5 AS skipped
+                    FROM files GROUP BY feed_id))
+        LEFT JOIN files USING (feed_id, page) WHERE n IS NULL)
+    SELECT feed_id, page, coalesce(fault, 'missing') AS fault,
+           CASE WHEN skipped THEN 'other_page_size'
+                WHEN good.n_records IS NULL THEN 'failed' ELSE 'repaired' END AS outcome,
+           CASE WHEN skipped THEN 0 ELSE coalesce(made.calls, 3) END AS calls,
+           CASE WHEN NOT skipped THEN good.n_records END AS n_records
+    FROM faults LEFT JOIN ({_LAST_CALLS_SQL}) made USING (feed_id, page_offset)
+    LEFT JOIN ({_GOOD_PAGES_SQL}) good USING (feed_id, page_offset)"""
+
+
+def collect_new_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that finished feeds have gained, found by reading on from their last pages.
+
+    A record is new if its id is in none of its feed's stored pages. The fetched pages and the
+    cursors go to copies of the stored ones.
+    """
+    raw, cursors = (versioned_copy(spark, data_dir, name) for name in ("raw_pages", "ingest_state"))
+    service = _recorded_service(spark, data_dir)
+    return collect_additions(raw, cursors, service, new_folder(spark, "additions"))
+
+
+NEW_RECORDS_SQL = f"""
+    WITH tails AS (
+        SELECT feed_id, (good.page_offset - saved.page_offset) // 5 AS step, page + step AS number,
+               {sql.RAW_RECORDS} AS records
+        FROM ingest_state saved JOIN ({_GOOD_PAGES_SQL}) good USING (feed_id)
+        WHERE completed AND good.page_offset >= saved.page_offset
+          AND (good.page_offset - saved.page_offset) % 5 = 0
+        QUALIFY step = count(*) FILTER (n_records >= 5) OVER (
+            PARTITION BY feed_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT * REPLACE ({sql.UPPER_TYPE}) FROM (
+        SELECT feed_id, number AS page, place::INTEGER AS record_index, {sql.RECORD_FIELDS}
+        FROM (SELECT feed_id, number, unnest(records) AS record,
+                     unnest(range(len(records))) AS place FROM tails))
+    ANTI JOIN ({sql.FLAT_RECORDS}) USING (feed_id, activity_id)
+    WHERE activity_id IS NOT NULL"""

@@ -1,8 +1,10 @@
 """Quality reports on deliveries and on Silver."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.operators import quality, suspects
+from assaylake.plans.cleaning import clean_silver
 from assaylake.plans.deliveries import triage
 from assaylake.queries import sql_parts as sql
 from assaylake.queries.workspace import load_deliveries, load_silver
@@ -215,3 +217,20 @@ PROMISCUOUS_MOLECULES_SQL = f"""
            sum(chance) AS expected_active,
            (n_active - expected_active) / sqrt(sum(chance * (1 - chance))) AS z_score
     FROM chances GROUP BY molecule_id HAVING n_targets >= 5 AND z_score >= 2"""
+
+
+def clean_stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a copy of Silver that passes the gate, and show what became of each different row.
+
+    Copies collapse into one row. The ``disposition`` is 'missing_required' without an id,
+    'conflicting_id' if complete rows disagree about the activity, and otherwise 'kept'.
+    """
+    cleaned = clean_silver(load_silver(spark, data_dir), new_folder(spark, "cleaned"))
+    return cleaned.kept.withColumn("disposition", F.lit("kept")).unionByName(cleaned.quarantined)
+
+
+DISPOSITIONS_SQL = f"""
+    SELECT *, CASE WHEN {sql.LACKS_ID} THEN 'missing_required'
+                   WHEN count(*) FILTER (NOT {sql.LACKS_ID}) OVER (PARTITION BY activity_id) > 1
+                   THEN 'conflicting_id' ELSE 'kept' END AS disposition
+    FROM (SELECT {sql.FIELDS}, count(*) AS n_copies FROM silver_activities GROUP BY ALL)"""

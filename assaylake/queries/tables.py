@@ -142,7 +142,7 @@ def table_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A state holds each activity's latest delivery among those landed by then.
     """
-    return _snapshots(spark, data_dir).history()
+    return _snapshots(spark, data_dir).history().drop("restored_from")
 
 
 def read_table_version(spark: SparkSession, data_dir: str, version_no: int = 1) -> DataFrame:

@@ -28,3 +28,9 @@ def new_versioned_table(
     spark: SparkSession, label: str, layout: Layout | None = None
 ) -> VersionedTable:
     return VersionedTable(spark, new_folder(spark, label), layout=layout)
+
+
+def versioned_copy(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    table = new_versioned_table(spark, name)
+    table.overwrite(load_table(spark, data_dir, name))
+    return table

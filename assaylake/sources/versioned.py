@@ -26,7 +26,10 @@ DELETED = "_deleted"
 # The column of ``read_marked`` that is true for the rows that the version itself wrote.
 WRITTEN = "_written"
 
-_HISTORY = "version_no bigint, operation string, n_rows bigint, committed_micros bigint"
+_HISTORY = (
+    "version_no bigint, operation string, n_rows bigint, committed_micros bigint, "
+    "restored_from bigint"
+)
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -74,6 +77,7 @@ class Version:
     folded: str | None = None
     folded_rows: int = 0
     source: dict | None = None
+    restored_from: int | None = None
 
     @property
     def identity(self) -> dict:
@@ -134,6 +138,7 @@ class VersionedTable:
             "n_rows",
             (F.col("version_no") == n_versions - 1).alias("is_current"),
             F.timestamp_micros("committed_micros").alias("committed_at"),
+            "restored_from",
         ).orderBy(F.desc("version_no"))
 
     def read(self, version_no: int | None = None, keep: RowFilter = lambda rows: rows) -> DataFrame:
@@ -154,7 +159,7 @@ class VersionedTable:
         schema, keys = StructType.fromJson(version.schema), version.keys
         snapshot = keep(self.spark.read.schema(schema).parquet(self.folder(version.snapshot)))
         if not version.patches:
-            return snapshot.withColumn(WRITTEN, F.lit(version.operation == "overwrite"))
+            return snapshot.withColumn(WRITTEN, F.lit(version.operation != "merge"))
 
         patches = self._read_patches(version, version.patches)
         changed, n_changed = patches.select(*keys), version.patch_rows
@@ -172,7 +177,7 @@ class VersionedTable:
     def changes(self, version_no: int) -> DataFrame:
         """The rows that a version wrote; for a merge, with the ``DELETED`` flag."""
         version = self.version(version_no)
-        if version.operation == "overwrite":
+        if version.operation != "merge":
             return self.read(version_no)
         return self._read_patches(version, [version.written]).drop("_version")
 
@@ -243,6 +248,20 @@ class VersionedTable:
         )
         return self._commit(self._folded(version) if version.name else version)
 
+    def restore(self, version_no: int) -> Version:
+        """Make an earlier version current again, as a new one. An overwrite is not even copied."""
+        current, earlier = self.version(), self._as_snapshot(self.version(version_no))
+        version = replace(
+            earlier,
+            version_no=current.version_no + 1,
+            operation="restore",
+            n_rows=earlier.snapshot_rows,
+            written=earlier.snapshot,
+            name=self._name or current.name,
+            restored_from=version_no,
+        )
+        return self._commit(version)
+
     def show(self, version: Version, name: str) -> None:
         """Point a catalog name at a version that lies ``whole`` in one folder."""
         schema = StructType.fromJson(version.schema).toNullable()
@@ -254,11 +273,16 @@ class VersionedTable:
         name, n_rows = self._write(self._read(version).drop(WRITTEN))
         return replace(version, folded=name, folded_rows=n_rows)
 
+    def _as_snapshot(self, version: Version) -> Version:
+        if not version.patches:
+            return version
+        whole = self._folded(version)
+        restarted = replace(whole, snapshot=whole.folded, snapshot_rows=whole.folded_rows)
+        return replace(restarted, patches=[], patch_rows=0, folded=None, folded_rows=0)
+
     def _compacted(self, version: Version) -> Version:
         if version.folded or 2 * version.patch_rows > version.snapshot_rows:
-            whole = self._folded(version)
-            restarted = replace(whole, snapshot=whole.folded, snapshot_rows=whole.folded_rows)
-            return replace(restarted, patches=[], patch_rows=0, folded=None, folded_rows=0)
+            return self._as_snapshot(version)
         if len(version.patches) < self._max_patches:
             return version
         patches = self._read_patches(version, version.patches)

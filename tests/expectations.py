@@ -32,6 +32,9 @@ SQL = {
     "audit_ingest_cursors": ingest.CURSOR_AUDIT_SQL,
     "service_health_by_day": ingest.DAILY_HEALTH_SQL,
     "retry_budget_tradeoff": ingest.RETRY_BUDGETS_SQL,
+    "repair_raw_pages": ingest.REPAIRS_SQL,
+    "collect_new_activities": ingest.NEW_RECORDS_SQL,
+    "clean_stored_silver": quality.DISPOSITIONS_SQL,
     "page_file_inventory": pages.FILE_INVENTORY_SQL,
     "page_record_counts": pages.FEED_TOTALS_SQL,
     "missing_page_ranges": pages.MISSING_RANGES_SQL,

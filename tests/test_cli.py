@@ -109,6 +109,13 @@ def test_keys_come_from_a_file_and_a_rerun_replaces_the_page_files(tmp_path, run
     assert run(f"{command} --source-keys @keys.txt") == 0
     flattened = json.loads((tmp_path / "files/1/page_1.json").read_text())
     assert [entry["molecule_id"] for entry in flattened] == ["C1"] * 3
+    assert run("mapping --input @raw --layout files --source-keys @keys.txt") == 0
+
+
+def test_cleaning_twice_gives_the_same_table(spark, tmp_path, run):
+    write_file(tmp_path / "in.parquet", SILVER_ACTIVITY, [activity(n) for n in (1, 1, None)])
+    assert [run("clean --input @in.parquet --output @out") for _ in range(2)] == [0, 0]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/cleaned"), "n_copies") == [(2,)]
 
 
 def test_history_and_versions_by_table_name(spark, tmp_path, run):
@@ -119,3 +126,5 @@ def test_history_and_versions_by_table_name(spark, tmp_path, run):
     assert run(f"read {table.name} --version 0 --save @first") == 0
     saved = [spark.read.parquet(f"{tmp_path}/{name}/result") for name in ("history", "first")]
     assert [rows.count() for rows in saved] == [2, 3]
+    assert (run(f"restore {table.name} 7"), table.read().count()) == (1, 5)
+    assert (run(f"restore {table.name} 0"), table.read().count()) == (0, 3)
