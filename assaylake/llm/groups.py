@@ -17,7 +17,7 @@ def with_least_reachable(nodes: DataFrame, links: DataFrame, value: str) -> Data
     """
     values = nodes.select("node", value).hint("merge")
     linked = Staged(equi_join(connected_components(links), values, ["node"]))
-    minima = linked.rows.groupBy("component").agg(F.min(value).alias("least"))
+    minima = Staged(linked.rows.groupBy("component").agg(F.min(value).alias("least"))).rows
     large = HotKeys(linked.rows, ["component"], linked.n_rows)
     named = lookup_join(linked.rows, minima, ["component"], hot=large, lookup_rows=linked.n_rows)
     joined = equi_join(nodes, named.select("node", "least").hint("merge"), ["node"], "left")

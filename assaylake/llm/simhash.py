@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.groups import with_least_reachable
 from assaylake.llm.rows import distinct_rows, keyed, unpack
-from assaylake.operators.joins import equi_join, salted_join
+from assaylake.operators.joins import equi_join, lookup_join
 from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
@@ -58,9 +58,9 @@ def near_duplicate_groups(
     so ``component_id`` is null only if the whole group lacks ids. Other columns are ignored.
     """
     prints = Staged(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("node")))
-    groups = _groups(prints.rows, "doc_id", max_distance).select("node", "least")
+    groups = Staged(_groups(prints.rows, "doc_id", max_distance).select("node", "least"))
     copied = HotKeys(prints.rows, ["node"], prints.n_rows)
-    named = salted_join(prints.rows, groups, ["node"], hot=copied)
+    named = lookup_join(prints.rows, groups.rows, ["node"], hot=copied, lookup_rows=groups.n_rows)
     return named.toDF("doc_id", "fingerprint", "component_id")
 
 
