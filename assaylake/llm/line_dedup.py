@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaylake.llm.rows import digest, keyed, unpack
 from assaylake.llm.words import WHITE_SPACE
-from assaylake.operators.joins import salted_join
+from assaylake.operators.joins import lookup_join, salted_join
 from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
@@ -51,9 +51,9 @@ def _lost_positions(lines: Staged, min_documents: int) -> DataFrame:
     """``(key, doc_id, lost)`` of the rows that lose a line."""
     holders = lines.rows.select("line", "doc_id").distinct()
     counted = holders.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-    shared = counted.where(F.col("n") >= min_documents).drop("n")
+    shared = Staged(counted.where(F.col("n") >= min_documents).drop("n")).rows
     frequent = HotKeys(lines.rows, ["line"], lines.n_rows)
-    found = salted_join(lines.rows, shared, ["line"], hot=frequent)
+    found = lookup_join(lines.rows, shared, ["line"], hot=frequent)
     lost = found.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     return lost.groupBy("key", "doc_id").agg(F.collect_set("position").alias("lost"))
 
