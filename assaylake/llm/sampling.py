@@ -6,10 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.ordered import first_per_group
-
-# Up to this many rows per group, Spark applies the limit before the shuffle too.
-MAX_ROWS_PER_CLASS = 1000
+from assaylake.operators.joins import broadcast_join
+from assaylake.scratch import Staged
 
 
 def training_sample(
@@ -18,16 +16,18 @@ def training_sample(
     """At most ``size`` different rows: the same, in the same order, however the table is laid out.
 
     They are those of lowest hash, so a row with many copies has no better chance than any other,
-    and only hashes are shuffled to choose them. The values of the column ``balance`` take turns,
-    with at most ``MAX_ROWS_PER_CLASS`` rows each. ``columns`` are fetched in place of whole rows.
+    and only hashes are shuffled to choose them. The values of the column ``balance`` get about
+    equal shares, as far as they have rows. ``columns`` are fetched in place of whole rows.
     """
     ranked = rows.withColumn("_rank", F.xxhash64(*rows.columns))
     if balance is None:
         ranks = ranked.select("_rank").distinct().orderBy("_rank")
     else:
-        classes = ranked.select(balance, "_rank").distinct()
-        turns = first_per_group(classes, [balance], ["_rank"], MAX_ROWS_PER_CLASS, "_turn")
-        ranks = turns.orderBy("_turn", "_rank")
+        classes = Staged(ranked.select(balance, "_rank").distinct()).rows
+        sized = broadcast_join(classes, classes.groupBy(balance).count(), [balance])
+        # Hashes are uniform, so this estimates a row's place in its class without sorting that.
+        place = (F.col("_rank") / 2.0**64 + 0.5) * F.col("count")
+        ranks = sized.orderBy(place, "_rank")
     chosen = ranked.join(F.broadcast(ranks.limit(size).select("_rank")), "_rank", "left_semi")
     once = chosen.select("_rank", *(columns or rows.columns)).dropDuplicates(["_rank"])
     return once.toArrow().sort_by("_rank").drop_columns("_rank")

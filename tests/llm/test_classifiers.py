@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from assaylake.llm import queries
 from assaylake.llm.language_id import identify_languages, train_language_model
 from assaylake.llm.quality import FourierFeatures, isotonic, score_quality, train_quality_model
+from assaylake.llm.sampling import training_sample
 from assaylake.llm.text_statistics import STATISTICS, text_statistics
 from tests.helpers import dicts, frame, plan_of, tuples
 from tests.llm.corpus import DOCS, SCHEMAS, SYLLABLES, junk, prose
 
 
+def test_a_balanced_sample_is_bounded_repeatable_and_keeps_rare_classes(spark):
+    number = F.col("id")
+    kind = F.when(number < 3, "rare").when(number < 1000, "middling").otherwise("common")
+    rows = spark.range(30_000).select(kind.alias("kind"), F.least(number, F.lit(20_000)).alias("n"))
+    sample = training_sample(rows, 203, balance="kind")
+    kinds = sample["kind"].to_pylist()
+    assert len(set(sample["n"].to_pylist())) == 203
+    assert kinds.count("rare") == 3 and 75 < kinds.count("middling") < 125
+    assert training_sample(rows.repartition(3), 203, balance="kind") == sample
+
+
 def test_statistics_are_those_counted_by_hand():
     _, counted, empty = text_statistics(pa.array(["a", "a a\nBC #1\na a", ""]))
     found = dict(zip(STATISTICS, counted))
