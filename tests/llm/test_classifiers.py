@@ -71,6 +71,14 @@ def test_models_without_examples_know_nothing(spark):
     assert "Exchange" not in plan_of(scored) + plan_of(labelled)
 
 
+def test_a_single_example_is_enough_to_train(spark):
+    docs = frame(spark, f"{DOCS}, lang string", [(1, "a", "aa"), (2, "other words", None)])
+    model = train_quality_model(docs, frame(spark, SCHEMAS["labels"], [(1, 1)]))
+    assert tuples(score_quality(docs, model), "score") == [(1,)] * 2
+    labelled = identify_languages(docs, train_language_model(docs))
+    assert tuples(labelled, "lang_pred", "score") == [("aa", 1)] * 2
+
+
 def test_languages_are_found_word_by_word_in_code_switched_text(spark):
     examples = [(n, prose(n, 100, lang), lang) for n in range(20) for lang in SYLLABLES]
     model = train_language_model(frame(spark, f"{DOCS}, lang string", examples))
