@@ -30,6 +30,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 
 _MIN_SLICE_BITS = 10
 _BLOCK = ["source_no", "block"]
+_ROW = ["key", "copy", "source_no", "size"]
 
 
 def repeating_weights(*pattern: float) -> Weights:
@@ -62,6 +63,7 @@ class Mix:
         if min(block_length, blocks_per_shard) < 1 or min(share, max_epochs) < 0:
             raise ValueError("lengths must be positive, and share and max_epochs not negative")
         self._docs, self._block_length, self._max_epochs = docs, block_length, max_epochs
+        self._seed = seed
         size = text_function(_count_words, "long")(F.col("text"))
         source = F.col("source").cast("string")
         sized = keyed(docs, doc_id=F.col("doc_id"), source=source, size=size)
@@ -81,7 +83,7 @@ class Mix:
         wanted = np.round(targets).astype(np.int64)
         schedule = Schedule(sizes, wanted, block_length, blocks_per_shard, seed)
         self.slots = schedule.slots(docs.sparkSession)
-        self._packed = self._pack(seed)
+        self._packed = self._pack()
 
     def spans(self) -> DataFrame:
         """Per ``(shard, slot)`` and document in it, the ``n_words`` from its ``first_word`` on."""
@@ -114,13 +116,26 @@ class Mix:
         return filled.select("shard", "slot", "source", "epoch", "block", tokens)
 
     def documents(self) -> DataFrame:
-        """The mix in whole rows of ``docs``: each as often as the mix takes its middle word.
+        """The mix in whole rows of ``docs``, within half a document of each source's target.
 
-        This keeps texts intact, and meets the targets on average instead of exactly.
+        A full epoch takes every row. A partial one takes the rows whose middle word its blocks
+        hold, and then adds or gives back rows until it is nearest the target. For that it prefers
+        rows no longer than a block, in a seeded order, so it is seldom off by half a block.
         """
+        wanted, source_size = F.bround("target").cast("long"), F.col("source_size")
         into_span = _div(F.col("size"), 2) - F.col("first_word")
-        hits = self._spans().where((into_span >= 0) & (into_span < F.col("n_words")))
-        counts = hits.groupBy("key").agg(F.count("*").alias("n_taken"))
+        n_draws = F.count_if((into_span >= 0) & (into_span < F.col("n_words"))).alias("n_draws")
+        by_row = self._spans().where(F.col("size") > 0).groupBy(*_ROW)
+        epochs = _div(wanted, source_size).alias("epochs"), (wanted % source_size).alias("rest")
+        rows = Staged(self._with_source(by_row.agg(n_draws)).select(*_ROW, "n_draws", *epochs)).rows
+
+        # Drawn rows queue from long to short and the others from short to long, so that the end of
+        # the partial epoch falls among short ones.
+        doublings = F.greatest(F.ceil(F.log2(F.col("size") / self._block_length)), F.lit(0))
+        tier = F.when(F.col("n_draws") > F.col("epochs"), -doublings - 1).otherwise(doublings)
+        fits = 2 * F.col("start") + F.col("size") < 2 * F.col("rest")
+        n_taken = F.sum(F.col("epochs") + fits.cast("long")).alias("n_taken")
+        counts = self._end_to_end(rows, tier).groupBy("key").agg(n_taken)
         taken = equi_join(distinct_rows(self._docs), counts.hint("merge"), ["key"])
         most = (self._census.stats["most"] or 0) * np.ceil(self._max_epochs)
         return unpack(numbered_copies(taken, "n_taken", most))
@@ -132,19 +147,24 @@ class Mix:
             raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them first")
         return [name for name, _ in found], np.array([size for _, size in found], np.int64)
 
-    def _pack(self, seed: int) -> DataFrame:
-        """Each row's ``start`` among the tokens of its source.
-
-        The order is that of a hash, whose leading bits cut every source into slices. Sums run
-        within a slice and over the slices' totals, so that no task sees a whole source.
-        """
-        n_rows, most = (self._census.stats[name] or 0 for name in ("total", "most"))
-        bits = max(_MIN_SLICE_BITS, (n_rows // hot_key_rows(self._docs.sparkSession)).bit_length())
+    def _pack(self) -> DataFrame:
+        """Each row's ``start`` among the tokens of its source."""
         numbers = F.broadcast(self.sources.select("source", "source_no"))
         numbered = equi_join(self._census.rows, numbers, ["source"], null_safe=True)
-        rank = F.xxhash64(F.lit(seed), "key", "copy")
-        rows = numbered_copies(numbered, "count", most).drop("source", "count")
-        rows = rows.withColumns({"rank": rank, "slice": F.shiftright(rank, 64 - bits)})
+        rows = numbered_copies(numbered, "count", self._census.stats["most"] or 0)
+        return self._end_to_end(rows.drop("source", "count"), tier=F.lit(0))
+
+    def _end_to_end(self, rows: DataFrame, tier: Column) -> DataFrame:
+        """Add ``start``: the tokens of a row's source before it, by ``tier`` and then by a hash.
+
+        The hash's leading bits cut every tier into slices. Sums run within a slice and over the
+        slices' totals, so that no task sees a whole source.
+        """
+        n_slices = (self._census.stats["total"] or 0) // hot_key_rows(rows.sparkSession)
+        bits = max(_MIN_SLICE_BITS, n_slices.bit_length())
+        rank = F.xxhash64(F.lit(self._seed), "key", "copy")
+        slice_no = F.shiftleft(tier.cast("long"), bits) + F.shiftright(rank, 64 - bits)
+        rows = rows.withColumns({"rank": rank, "slice": slice_no})
 
         def tokens_before(keys: Sequence[str], *order: str) -> Column:
             earlier = Window.partitionBy(*keys).orderBy(*order)
@@ -184,7 +204,7 @@ class Mix:
         return equi_join(rows, F.broadcast(self.sources), ["source_no"])
 
 
-def _div(number: Column, divisor: int) -> Column:
+def _div(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 

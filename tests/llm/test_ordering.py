@@ -93,7 +93,26 @@ def test_whole_documents_come_close_to_the_targets(docs, mix):
     assert set(taken) <= set(tuples(docs)) and max(Counter(taken).values()) == 3
     for source, target in tuples(mix.sources, "source", "target"):
         n_words = sum(len(text.split()) for _, text, own in taken if own == source)
-        assert n_words == pytest.approx(target, rel=0.1)
+        assert abs(n_words - round(target)) <= 20
+
+
+@pytest.mark.parametrize("share", [0.3, 1.0, 1.7])
+def test_short_documents_make_up_for_long_ones_that_stay_whole(spark, share):
+    sizes = [2000] * 6 + [10] * 3000
+    rows = [(number, "word " * size, "a") for number, size in enumerate(sizes)]
+    rows += [(None, "word " * 10, "a")] * 50 + [(-1, None, "a"), (-2, "", "wordless")]
+    docs = frame(spark, f"{DOCS}, source string", rows)
+    mix = Mix(docs, {"a": 1, "wordless": 1}, share, max_epochs=2, block_length=16)
+    taken = tuples(mix.documents(), "doc_id", "text")
+    assert abs(sum(len(text.split()) for _, text in taken) - share * 42_500) <= 5
+    times = Counter(doc_id for doc_id, _ in taken)
+    assert {times[number] for number in range(len(sizes))} == {np.floor(share), np.ceil(share)}
+
+
+def test_documents_that_fill_their_blocks_are_taken_just_as_the_blocks_are(spark):
+    rows = [(number, "word " * 16, "a") for number in range(200)]
+    mix = Mix(frame(spark, f"{DOCS}, source string", rows), {"a": 1}, 1.25, 2, block_length=16)
+    assert tuples(mix.documents(), "doc_id") == tuples(mix.spans(), "doc_id")
 
 
 def test_a_mix_depends_on_its_seed_and_not_on_partitions(docs, mix):
