@@ -38,7 +38,6 @@ _SENTENCE_ENDS = list(b".!?")
 _LONGEST_GRAM = 4
 _HASH_BITS = 18
 _LEXICON_SIZE = 200
-_PASSAGE_LENGTH = 2000
 _RESULT = f"struct<lang: string, score: double, spans: array<struct<lang: string, {SPAN_FIELDS}>>>"
 
 
@@ -94,17 +93,19 @@ def train_language_model(
     words_per_language: int = 12_000,
     iterations: int = 40,
     seed: int = 0,
+    passage_length: int = 2000,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents``, even over the languages.
 
+    Each gives a passage of at most ``passage_length`` code points, from a seeded place in its text.
     Documents have one label each, so code-switched text is made by splicing runs of their words,
     about ``words_per_language`` from each language. Rows without a ``lang`` or a letter teach
     nothing, and repeated rows count once. Without any other row, the model knows no language.
     """
     text = readable(F.col("text"))
-    room = F.greatest(F.length(text) - _PASSAGE_LENGTH, F.lit(0))
+    room = F.greatest(F.length(text) - passage_length, F.lit(0))
     first = F.pmod(F.xxhash64(F.lit(seed), text), room + 1).cast("int") + 1
-    passage = text.substr(first, F.lit(_PASSAGE_LENGTH)).alias("text")
+    passage = text.substr(first, F.lit(passage_length)).alias("text")
     usable = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
     labelled = usable.select(F.col("lang").cast("string"), "text")
     sample = training_sample(labelled, max_documents, balance="lang", columns=["lang", passage])
