@@ -8,6 +8,13 @@ from assaylake.operators.joins import lookup_join
 from assaylake.operators.pages import numbered_pages
 
 
+def at_or_after(pages: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The ``pages`` of the feeds in ``cursors``, from each cursor's ``page`` on."""
+    starts = cursors.select("feed_id", F.col("page").alias("start"))
+    joined = lookup_join(pages, starts, ["feed_id"])
+    return joined.where(F.col("page") >= F.col("start")).drop("start")
+
+
 def first_stop(starts: DataFrame, pages: DataFrame, passable: Column) -> DataFrame:
     """Where a walk through consecutive pages ends: the first that is absent or not ``passable``.
 

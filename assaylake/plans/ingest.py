@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.cursors import first_stop
+from assaylake.operators.cursors import at_or_after, first_stop
 from assaylake.operators.joins import lookup_join
 from assaylake.plans.reporting import report_rows
 from assaylake.scratch import Staged
@@ -45,14 +45,20 @@ def ingest(service: PageService, feeds: DataFrame, zone: LandingZone) -> IngestR
     """
     zone.claim_page_size()
     n_stopped = 0
-    with Staged(_starting_cursors(feeds, zone)) as start:
+    # A page landed in this run falls behind its cursor at once, so one index serves every wave.
+    with (
+        Staged(_starting_cursors(feeds, zone)) as start,
+        Staged(zone.stored_ahead(start.rows.where(_is_open()))) as index,
+    ):
         cursors = start.rows
+        stored = at_start = index.rows if index.n_rows else index.rows.limit(0)
         for wave_no in count():
-            cursors, stats = _run_wave(service, zone, cursors, wave_no)
+            cursors, stats = _run_wave(service, zone, cursors, stored, wave_no)
             n_stopped += stats["n_stopped"]
             log.info("wave %d: %d of %d feeds go on", wave_no, stats["n_open"], stats["n_rows"])
             if not stats["n_open"]:
                 break
+            stored = at_or_after(at_start, cursors.where(_is_open()))
     result = IngestResult(cursors, n_stopped)
     report_rows(log, n_stopped, "feeds stopped", result.stopped)
     return result
@@ -76,11 +82,10 @@ def _starting_cursors(feeds: DataFrame, zone: LandingZone) -> DataFrame:
 
 
 def _run_wave(
-    service: PageService, zone: LandingZone, cursors: DataFrame, wave_no: int
+    service: PageService, zone: LandingZone, cursors: DataFrame, stored: DataFrame, wave_no: int
 ) -> tuple[DataFrame, dict[str, int]]:
     """Fetch, land and save one wave. Returns the saved cursors and counts of the wave's feeds."""
     active = cursors.where(_is_open())
-    stored = zone.stored_ahead(active)
     wanted = service.pages_ahead(active, zone.page_size, wave_no)
     requests = wanted.join(stored, ["feed_id", "page"], "left_anti")
     counts = {"n_open": F.count_if(_is_open()), "n_stopped": F.count("stop_cause")}

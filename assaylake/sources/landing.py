@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake import filesystem
 from assaylake.functions.page_json import count_records
 from assaylake.functions.paging import PAGE_SIZE, page_file_name, page_number
-from assaylake.operators.joins import lookup_join
+from assaylake.operators.cursors import at_or_after
 from assaylake.schemas import CURSOR, RAW_FILE
 from assaylake.sources.datasets import no_rows, read_parquet_or_empty
 from assaylake.sources.versioned import VersionedTable
@@ -62,15 +62,12 @@ class LandingZone:
 
         ``n_records`` is null for an unreadable page. Only earlier files have to be parsed for it.
         """
-        starts = cursors.select("feed_id", F.col("page").alias("start"))
-
-        def ahead(pages: DataFrame) -> DataFrame:
-            return lookup_join(pages, starts, ["feed_id"]).where(F.col("page") >= F.col("start"))
-
         earlier = self._earlier_files.withColumn("page", page_number(F.col("file_name")))
-        counted = ahead(earlier).withColumn("n_records", count_records(F.col("body")))
-        columns = ("feed_id", "page", "n_records")
-        return counted.select(*columns).unionByName(ahead(self.landed()).select(*columns))
+        landed = self.landed().select("feed_id", "page", "n_records")
+        unparsed = earlier.select("feed_id", "page", "body")
+        known = landed.unionByName(unparsed, allowMissingColumns=True)
+        n_records = F.coalesce("n_records", count_records(F.col("body"))).alias("n_records")
+        return at_or_after(known, cursors).select("feed_id", "page", n_records)
 
     def land(self, answers: DataFrame) -> None:
         """Append whole responses, unused fields included."""

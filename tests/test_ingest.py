@@ -1,6 +1,7 @@
 """Paging, landing and resuming, against live and recorded services. Broken pages are made up."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -148,6 +149,16 @@ def test_a_resumed_feed_keeps_its_own_offset_and_fills_only_the_gaps(spark, fold
     assert tuples(zone.landed(), "page", "page_offset") == [(4, 14)]
 
 
+def test_stored_pages_are_indexed_once_and_reused_in_later_waves(spark, tmp_path):
+    files = frame(spark, RAW_FILE, [raw_file(1, number, FULL_PAGE) for number in (1, 6, 7)])
+    zone = LandingZone(spark, str(tmp_path / "zone"), earlier_files=files)
+    zone.stored_ahead = Mock(wraps=zone.stored_ahead)
+    service, session = live(listing(1, 42), tmp_path / "calls")
+    assert tuples(ingest(service, feeds(spark), zone).cursors) == [(1, 9, 40, True, 3, 6, None)]
+    assert zone.stored_ahead.call_count == 1
+    assert not {(1, 0), (1, 25), (1, 30)} & set(session.calls())
+
+
 def test_a_zone_refuses_another_page_size(spark, folder):
     LandingZone(spark, folder).claim_page_size()
     with pytest.raises(ValueError, match="pages of 5 records"):
