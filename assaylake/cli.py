@@ -20,7 +20,7 @@ from assaylake.plans.archive import archive_pages, take_inventory
 from assaylake.plans.chain import run_chain
 from assaylake.plans.cleaning import clean_silver
 from assaylake.plans.deliveries import triage, upsert
-from assaylake.plans.flatten import combine_batches, flatten_feeds
+from assaylake.plans.flatten import combine_batches, flatten_feeds, write_page_files
 from assaylake.plans.gold import SILVER_LAYOUT, publish_gold, refresh_gold
 from assaylake.plans.ingest import ingest
 from assaylake.plans.labelled import publish_labelled
@@ -80,9 +80,10 @@ def _flatten(spark: SparkSession, arguments: Arguments) -> int:
     if arguments.landed:
         files = LandingZone(spark, arguments.landed, earlier_files=files).files()
     result = flatten_feeds(files, arguments.output, dict(arguments.source_key))
+    n_stale = 0
     if arguments.page_files:
-        log.info("wrote %d files", write_files(result.pages, arguments.page_files, replace=True))
-    return 1 if result.n_unreadable else 0
+        n_stale = write_page_files(result, arguments.page_files, arguments.output)
+    return 1 if result.n_unreadable or n_stale else 0
 
 
 def _combine(spark: SparkSession, arguments: Arguments) -> int:
@@ -331,7 +332,8 @@ _OPTIONS = {
         help="a file with one FIELD=KEY per line",
     ),
     "--page-files": dict(
-        metavar="FOLDER", help="also write each Silver page as a file, over any of the same name"
+        metavar="FOLDER",
+        help="also write each Silver page as a file, over any of the same name; report stale ones",
     ),
     "--strict": dict(
         action=argparse.BooleanOptionalAction,

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from assaylake.plans.flatten import FlattenResult, flatten_feeds
+from assaylake.plans.flatten import FlattenResult, flattening
 from assaylake.plans.gold import GoldResult, publish_gold
 from assaylake.plans.ingest import IngestResult, ingest
-from assaylake.plans.silver import SilverResult, publish_silver
+from assaylake.plans.silver import SilverResult, publish_parsed
 from assaylake.sources.catalog import NamedTable
 from assaylake.sources.landing import LandingZone
 from assaylake.sources.service import PageService
@@ -39,17 +39,18 @@ def run_chain(
 ) -> ChainResult:
     """Ingest ``feeds`` into ``zone``; flatten, gate and summarise them in folders of ``root``.
 
-    Each feed meets the gate as a batch of its own, with the pages it has. Every stage reads what
-    the one before has saved. Ingest only adds pages and the later stages replace their output,
-    so running the chain again after any stop gives the same Gold and fetches no page twice.
+    Each feed meets the gate as a batch of its own, with the pages it has. Every stage saves its
+    output, though the gate takes the records as flattening parsed them. Ingest only adds pages and
+    the later stages replace their output, so running the chain again after any stop gives the same
+    Gold and fetches no page twice.
     """
     spark = feeds.sparkSession
     labelled_table = NamedTable(spark, f"{table_prefix}_labelled", f"{root}/labelled")
     gold_table = NamedTable(spark, f"{table_prefix}_gold", f"{root}/gold")
 
     ingested = ingest(service, feeds, zone)
-    flattened = flatten_feeds(zone.files(), f"{root}/silver_json", source_keys)
-    batches = flattened.pages.withColumnRenamed("feed_id", "batch_id")
-    silver = publish_silver(batches, f"{root}/silver")
+    with flattening(zone.files(), f"{root}/silver_json", source_keys) as (flattened, parsed):
+        pages = parsed.withColumnRenamed("feed_id", "batch_id")
+        silver = publish_parsed(pages, pages.select("batch_id"), f"{root}/silver")
     gold = publish_gold(silver.flat.drop("batch_id"), labelled_table, gold_table, list_molecules)
     return ChainResult(ingested, flattened, silver, gold)

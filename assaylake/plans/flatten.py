@@ -1,7 +1,8 @@
 """Raw pages to Silver JSON: nine fields per record, per page and combined."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from assaylake.operators.joins import lookup_join
 from assaylake.plans.reporting import report_absent_fields, report_rows, required_field_counts
 from assaylake.scratch import Staged, run_together
 from assaylake.sources import datasets
+from assaylake.sources.page_files import stale_files, write_files
 
 log = logging.getLogger(__name__)
 
@@ -45,16 +47,37 @@ def flatten_feeds(
     ``combined`` (JSON Lines) and ``unreadable``. The raw JSON is parsed once for all of them.
     The log names ids that became null for being no integers, and required keys that never occur.
     """
+    with flattening(files, output, source_keys) as (result, _):
+        return result
+
+
+@contextmanager
+def flattening(
+    files: DataFrame, output: str, source_keys: Mapping[str, str] | None = None
+) -> Iterator[tuple[FlattenResult, DataFrame]]:
+    """``flatten_feeds``, and until the block ends the ``records`` of the pages that it wrote."""
     with _parse_and_audit(files, source_keys) as audited:
         parsed = audited.rows.drop("unreadable_ids")
         unreadable, n_unreadable = _report(_unreadable(parsed), output)
-        sound = _without_folders_of(unreadable, parsed, "feed_id")
+        sound = _without_folders_of(unreadable, parsed, "feed_id") if n_unreadable else parsed
         silver_pages, records = run_together(
             files.sparkSession,
             lambda: _save_pages(sound, output),
             lambda: _save_combined(pages.unnest_records(sound), output),
         )
-    return FlattenResult(silver_pages, records, unreadable, n_unreadable)
+        yield FlattenResult(silver_pages, records, unreadable, n_unreadable), sound
+
+
+def write_page_files(result: FlattenResult, folder: str, output: str) -> int:
+    """Write the Silver pages to ``folder`` as single files, over any of the same name.
+
+    Files of earlier runs whose raw page is gone would reach the gate with the rest. They are never
+    removed here, but are listed in ``stale`` below ``output``. Returns their number.
+    """
+    log.info("wrote %d files", write_files(result.pages, folder, replace=True))
+    stale = datasets.save_parquet(stale_files(result.pages, folder), f"{output}/stale")
+    report_rows(log, stale.n_rows, f"page files in {folder} are stale", stale.rows)
+    return stale.n_rows
 
 
 def export_pages(

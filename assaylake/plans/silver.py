@@ -49,25 +49,36 @@ def publish_silver(
     """
     with Staged(parse_silver_pages(files, source_keys), **required_field_counts()) as parsed:
         report_absent_fields(log, parsed.stats)
-        report = save_parquet(
-            gate_report(parsed.rows, files),
-            f"{output}/gate_report",
-            n_rejected=F.count_if(F.col("verdict") != PASSED),
-        )
-        rejected, n_rejected = rejections(report.rows), report.stats["n_rejected"]
-        if strict and n_rejected:
-            raise DataQualityError(describe_rows(n_rejected, "batches failed the gate", rejected))
-        report_rows(log, n_rejected, "batches failed the gate", rejected)
-
-        passed = lookup_join(parsed.rows, rejected.select("batch_id"), ["batch_id"], "left_anti")
-        typed = type_checked(unnest_records(passed).select("batch_id", *ACTIVITY_FIELDS))
-        flat, by_type = run_together(
-            files.sparkSession,
-            lambda: save_parquet(typed, f"{output}/flat"),
-            lambda: save_partitioned(typed, f"{output}/by_type", "standard_type"),
-        )
+        return publish_parsed(parsed.rows, files, output, strict)
+
+
+def publish_parsed(
+    pages: DataFrame, batches: DataFrame, output: str, strict: bool = False
+) -> SilverResult:
+    """``publish_silver`` for ``pages`` that are already parsed, and cheap to read several times.
+
+    ``batches`` names every ``batch_id``, with or without pages.
+    """
+    report = save_parquet(
+        gate_report(pages, batches),
+        f"{output}/gate_report",
+        n_rejected=F.count_if(F.col("verdict") != PASSED),
+    )
+    rejected, n_rejected = rejections(report.rows), report.stats["n_rejected"]
+    if strict and n_rejected:
+        raise DataQualityError(describe_rows(n_rejected, "batches failed the gate", rejected))
+    report_rows(log, n_rejected, "batches failed the gate", rejected)
+
+    failed = rejected.select("batch_id")
+    passed = lookup_join(pages, failed, ["batch_id"], "left_anti", lookup_rows=n_rejected)
+    typed = type_checked(unnest_records(passed).select("batch_id", *ACTIVITY_FIELDS))
+    flat, by_type = run_together(
+        pages.sparkSession,
+        lambda: save_parquet(typed, f"{output}/flat"),
+        lambda: save_partitioned(typed, f"{output}/by_type", "standard_type"),
+    )
     run_together(
-        files.sparkSession,
+        pages.sparkSession,
         lambda: _verify("flat", flat.rows, flat.n_rows),
         lambda: _verify("by_type", by_type, flat.n_rows),
     )

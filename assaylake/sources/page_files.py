@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from assaylake import filesystem
 from assaylake.functions.paging import PAGE_FILE_GLOB
-from assaylake.operators.joins import spread
+from assaylake.operators.joins import lookup_join, spread
 from assaylake.scratch import Staged
 
 # The id of files that do not lie in a numbered folder of their own.
@@ -111,6 +111,23 @@ def write_files(
     return contents.mapInArrow(write, "file_name string").count()
 
 
+def stale_files(files: DataFrame, root: str, id_column: str = "feed_id") -> DataFrame:
+    """``(id_column, file_name)`` of the page files below ``root`` that ``files`` no longer has.
+
+    Only the folders that ``files`` names are judged, and nothing is changed.
+    """
+    spark, current = files.sparkSession, files.select(id_column, "file_name")
+    if not filesystem.exists(spark, root):
+        return current.limit(0)
+    present = _list_files(spark, _arrow_uri(spark, root), PAGE_FILE_GLOB).select(
+        F.regexp_extract("path", r"\A(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+    )
+    folders = current.select(id_column, F.col(id_column).cast("string").alias("folder")).distinct()
+    judged = lookup_join(Staged(present).rows, folders, ["folder"]).select(*current.columns)
+    return judged.join(current, current.columns, "left_anti")
+
+
 def _list_files(spark: SparkSession, uri: str, name_glob: str) -> DataFrame:
     """The matching files by their path below ``uri``. One task lists it, and many its folders."""
 

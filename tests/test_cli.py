@@ -112,6 +112,18 @@ def test_keys_come_from_a_file_and_a_rerun_replaces_the_page_files(tmp_path, run
     assert run("mapping --input @raw --layout files --source-keys @keys.txt") == 0
 
 
+def test_stale_page_files_are_reported_and_left_in_place(spark, tmp_path, run, caplog):
+    write_text(tmp_path / "raw/1/page_1.json", page(1))
+    earlier = ["1/page_2.json", "1/notes.txt", "2/page_1.json", "old/page_1.json"]
+    for name in earlier:
+        write_text(tmp_path / "files" / name, "[]")
+
+    assert run("flatten --input @raw --layout files --output @json --page-files @files") == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/json/stale")) == [(1, "page_2.json")]
+    assert "are stale: feed_id=1 file_name=page_2.json" in caplog.text
+    assert all((tmp_path / "files" / name).read_text() == "[]" for name in earlier)
+
+
 def test_cleaning_twice_gives_the_same_table(spark, tmp_path, run):
     write_file(tmp_path / "in.parquet", SILVER_ACTIVITY, [activity(n) for n in (1, 1, None)])
     assert [run("clean --input @in.parquet --output @out") for _ in range(2)] == [0, 0]

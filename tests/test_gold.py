@@ -7,6 +7,7 @@ from assaylake.operators.gold import gold_summary, sort_by_potency
 from assaylake.plans import chain
 from assaylake.plans.deliveries import triage, upsert
 from assaylake.plans.gold import publish_gold, refresh_gold
+from assaylake.plans.silver import publish_silver
 from assaylake.schemas import DELIVERY, RECORDED_CALL
 from assaylake.scratch import unique_name
 from assaylake.sources.catalog import NamedTable
@@ -119,7 +120,7 @@ def test_the_chain_restarts_after_every_stage_without_the_service(spark, folder,
     ]
     service = RecordedService(frame(spark, RECORDED_CALL, calls))
     feeds, zone, prefix = service.feeds(), LandingZone(spark, f"{folder}/raw"), unique_name("chain")
-    for stage in ("flatten_feeds", "publish_silver", "publish_gold"):
+    for stage in ("flattening", "publish_parsed", "publish_gold"):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(chain, stage, stop)
             chain.run_chain(service, feeds, zone, folder, prefix)
@@ -129,3 +130,8 @@ def test_the_chain_restarts_after_every_stage_without_the_service(spark, folder,
     assert tuples(spark.table(f"{prefix}_gold")) == [("A1", "T1", 1, 15.0), ("A2", "T1", 1, 10.0)]
     assert tuples(result.ingested.stopped) == [(3, 2, "exhausted")]
     assert (result.silver.n_rejected, result.is_complete) == (1, False)
+
+    saved_json = result.flattened.pages.withColumnRenamed("feed_id", "batch_id")
+    separately = publish_silver(saved_json, f"{folder}/from_json")
+    assert tuples(separately.flat) == tuples(result.silver.flat)
+    assert tuples(separately.report) == tuples(result.silver.report)
