@@ -54,8 +54,17 @@ PART_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond responses".split(),
     "tools": "byline share sharing social tags toolbar".split(),
 }
+# What authors put before and after those words without a gap, as in "topnav" and "commentlist".
+_NAME_PREFIXES = "article bottom global left main page post reader right site sub top user".split()
+_NAME_SUFFIXES = (
+    "area banner bar block body box container item items links list panel section slot text unit "
+    "wrap wrapper".split()
+)
 
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words}
+_PART_NAME = re.compile(
+    "(?:{})?({})(?:{})?".format(*map("|".join, (_NAME_PREFIXES, _PART_OF_WORD, _NAME_SUFFIXES)))
+)
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(?P<raw>{"|".join(_RAW_TEXT)})(?=[\s/>])(?![^<>]*/>).*?(?:</(?P=raw)\b[^<>]*>|\Z)
@@ -65,8 +74,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Names such as "has-sidebar" and "tag-cookies" say nothing about what the element itself is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# Names such as "has-sidebar" and "comments-open" say nothing about what the element itself is.
+_MODIFIER = re.compile(
+    r"(?<![a-z])(?:(?:has|no|with|without|tag|category)[-_]\S*"
+    r"|[a-z]+[-_](?:enabled|disabled)|comments[-_](?:open|closed))"
+)
+# A longer label for screen readers is a title or a sentence, not the name of a part.
+_LONGEST_LABEL_WORDS = 2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to convert thousands of digits, and no character has so many.
 _HUGE_NUMBER = re.compile(r"&#\d{100,};?")
@@ -82,6 +96,7 @@ class Element:
     parts: frozenset[str] = frozenset()
     is_hidden: bool = False
     is_link: bool = False
+    is_inline_advert: bool = False
     # The nearest element that is laid out as a block, which may be this one.
     box: "Element | None" = None
 
@@ -122,7 +137,13 @@ class Page:
             self._runs.append((decoded, self._current))
 
     def _end_block(self) -> None:
+        """An advert within a line of text becomes a block of its own, after that text."""
         runs, self._runs = self._runs, []
+        if adverts := [run for run in runs if run[1].is_inline_advert]:
+            self._add_block([run for run in runs if not run[1].is_inline_advert])
+        self._add_block(adverts or runs)
+
+    def _add_block(self, runs: list[tuple[str, Element]]) -> None:
         if text := " ".join("".join(run for run, _ in runs).split()):
             holders = [element for run, element in runs if run.strip()]
             linked = sum(len(" ".join(run.split())) + 1 for run, holder in runs if holder.is_link)
@@ -148,6 +169,8 @@ class Page:
         is_hidden, is_link = is_hidden or parent.is_hidden, tag == "a" or parent.is_link
         element = Element(tag, parent, parent.depth + 1, parts, is_hidden, is_link)
         element.box = element if tag in _BLOCKS else parent.box
+        if tag not in _BLOCKS:
+            element.is_inline_advert = "advert" in parts or parent.is_inline_advert
         self.elements.append(element)
         self._open_tags[tag] += 1
         self._current = element
@@ -169,10 +192,17 @@ def _read_attributes(tag: str, rest: str) -> tuple[frozenset[str], bool]:
     for name, value in _ATTRIBUTE.findall(rest):
         match name.lower():
             case "class" | "id" | "role" | "itemprop":
-                words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value)))
-                parts.update(_PART_OF_WORD[word] for word in words if word in _PART_OF_WORD)
+                parts.update(_named_parts(value))
+            case "aria-label" if tag in ("div", "section"):
+                if len(value.split()) <= _LONGEST_LABEL_WORDS:
+                    parts.update(_named_parts(value))
             case "hidden":
                 is_hidden = True
             case "style" if _INVISIBLE_STYLE.search(value):
                 is_hidden = True
     return frozenset(parts), is_hidden
+
+
+def _named_parts(names: str) -> list[str]:
+    words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))
+    return [_PART_OF_WORD[found[1]] for found in map(_PART_NAME.fullmatch, words) if found]

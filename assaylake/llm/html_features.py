@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from assaylake.llm.crf import START
 from assaylake.llm.html_blocks import CONTENT, PART_TAGS, Block, Element, Page
@@ -17,11 +18,23 @@ _TEXT_TAGS = frozenset(
 )
 _NEVER_WRAPPERS = frozenset(["aside", "footer", "header", "nav"])
 _STOCK_PHRASE = re.compile(
-    r"©|\b(?:advertisement|all rights reserved|comments?|cookies|leave a reply|log in|newsletter"
-    r"|privacy policy|read more|related|reply|says:|share this|sign up|sponsored|subscribe)(?!\w)",
+    r"(?P<legal>©|\ball rights reserved|\bprivacy policy)"
+    r"|\b(?P<prompt>advertisement|comments?|cookies|leave a reply|log in|newsletter"
+    r"|read more|related|reply|says:|share this|sign up|sponsored|subscribe)(?!\w)",
     re.IGNORECASE,
 )
 _LONGEST_STOCK_TEXT = 300
+# Whole captions with which a page announces one of its parts.
+_CAPTION = re.compile(
+    r"[\W\d]*(?:(?P<comments>(?:reader |user )?(?:comments?|replies)|leave a (?:comment|reply))"
+    r"|(?P<sidebar>related(?: articles| links| posts| stories)?|most read|you may also like)"
+    r"|(?P<advert>advertisements?|sponsored(?: content| links)?)"
+    r"|(?P<tools>share this(?: article| post| story)?))[\W\d]*",
+    re.IGNORECASE,
+)
+_LONGEST_CAPTION = 40
+_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+_CAPTION_TAGS = _SUBHEADINGS | {"div", "p", "section"}
 
 
 @dataclass(frozen=True, slots=True)
@@ -42,8 +55,12 @@ class Layout:
         page = Page(markup)
         self.blocks, self._elements = page.blocks, page.elements
         self._prose = self._count_prose()
-        self._ancestry = self._trace_ancestry()
-        self._plain = [block for block in self.blocks if not self._of(block).furniture]
+        self._name_captioned_parts()
+        self._trace()
+        if side_articles := self._side_articles():
+            for article in side_articles:
+                article.parts |= {"sidebar"}
+            self._trace()
         tags = frozenset().union(*(self._of(block).tags for block in self._plain))
         self._declared = next((tag for tag in ("article", "main") if tag in tags), None)
 
@@ -68,9 +85,11 @@ class Layout:
     def features(self) -> list[list[str]]:
         densest, titled = self._within(self._densest_holder()), self._within(self._titled_holder())
         names_content = any(self._of(block).is_named_content for block in self._plain)
-        described = []
-        for block in self.blocks:
+        headline, described = self._headline(), []
+        has_begun = False if headline else None
+        for block, following in zip_longest(self.blocks, self.blocks[1:]):
             ancestry, element = self._of(block), block.element
+            has_begun = block is headline or has_begun
             if ancestry.furniture:
                 setting = "furniture"
             elif self._declared:
@@ -82,9 +101,14 @@ class Layout:
                 f"densest={element in densest}",
                 f"titled={element in titled if titled else None}",
                 f"named={ancestry.is_named_content if names_content else None}",
+                f"begun={has_begun}",
+                f"beside_headline={headline and ancestry.holder is self._of(headline).holder}",
+                f"last={following is None}",
                 f"tag={element.box.tag}",
                 *_text_cues(block),
             ]
+            if element.box.tag in _SUBHEADINGS and (not following or self._of(following).furniture):
+                cues.append("heads_no_text")
             described.append(
                 [
                     setting,
@@ -107,6 +131,43 @@ class Layout:
             prose[element.parent] += prose[element]
         return prose
 
+    def _name_captioned_parts(self) -> None:
+        """A box without an h1 that opens with a caption such as "3 comments" is that part."""
+        opened = _around(element for element in self._elements if element.tag in ("h1", "main"))
+        for block in self.blocks:
+            box = block.element.box
+            holder = box.parent if box.tag in _TEXT_TAGS else box
+            opens_a_box = holder.tag in ("div", "section") and holder not in opened
+            if opens_a_box and box.tag in _CAPTION_TAGS and len(block.text) <= _LONGEST_CAPTION:
+                caption = _CAPTION.fullmatch(block.text)
+                # The body of an article may open with an advert's label or with its share links.
+                is_small = 4 * self._prose[holder] <= self._prose[self._elements[0]]
+                is_heading = box.tag in _SUBHEADINGS
+                if caption and CONTENT not in holder.parts and (is_small or is_heading):
+                    holder.parts |= {caption.lastgroup}
+            _around([box], opened)
+
+    def _side_articles(self) -> list[Element]:
+        """Article elements beside or within the headline's own text: comments and teasers."""
+        articles = [element for element in self._elements if element.tag == "article"]
+        headed = _around(element for element in self._elements if element.tag in ("h1", "main"))
+        others = [article for article in articles if article not in headed]
+        if not others or not (headline := self._headline()):
+            return []
+        above = _around([headline.element])
+        story = next((one for one in reversed(articles) if one in above), self._of(headline).holder)
+        own = self._within(story) - self._within(*others)
+        own_prose = sum(block.prose for block in self._plain if block.element in own)
+        if own_prose <= 2 * headline.prose:
+            return []
+        if story.tag == "article":
+            return others
+        return others if max(map(self._prose.get, others)) < own_prose else []
+
+    def _trace(self) -> None:
+        self._ancestry = self._trace_ancestry()
+        self._plain = [block for block in self.blocks if not self._of(block).furniture]
+
     def _trace_ancestry(self) -> dict[Element, _Ancestry]:
         root, wrappers = self._elements[0], self._wrappers()
         traced = {root: _Ancestry(holder=root)}
@@ -127,12 +188,15 @@ class Layout:
     def _wrappers(self) -> set[Element]:
         """Elements around the article, whatever their names, such as a form around a whole page."""
         found, half = set(), self._prose[self._elements[0]] / 2
-        for tag in ("main", "h1"):
+        tags = {element.tag for element in self._elements} & {"article", "main", "h1"}
+        for tag in tags - {"article"} if tags else ["h2"]:
             candidates = [element for element in self._elements if element.tag == tag]
             element = max(candidates, key=lambda one: self._prose[one.parent], default=None)
+            # Comments have lesser headings of their own, and can outweigh the article.
+            barred = {"header"} if tags else {"header", "comments"}
             while element:
                 holds_most = tag == "main" or self._prose[element] > half
-                may_wrap = element.tag not in _NEVER_WRAPPERS and "header" not in element.parts
+                may_wrap = element.tag not in _NEVER_WRAPPERS and not barred & element.parts
                 if holds_most and may_wrap:
                     found.add(element)
                 element = element.parent
@@ -148,31 +212,44 @@ class Layout:
                 scores[self._ancestry[holder.parent].holder] += block.prose / 2
         return max(scores, key=scores.get, default=None)
 
+    def _headline(self) -> Block | None:
+        """The longest h1. One that is nothing but a link is more often the name of the site."""
+        headlines = (one for one in self._plain if one.element.box.tag == "h1" and one.prose)
+        return max(headlines, key=lambda block: block.prose, default=None)
+
     def _titled_holder(self) -> Element | None:
         """The smallest element that holds the longest headline and twice as much prose besides."""
-        headlines = [block for block in self._plain if block.element.box.tag == "h1"]
-        if not headlines:
+        if not (headline := self._headline()):
             return None
-        headline = max(headlines, key=lambda block: block.prose)
         element = headline.element.box
         while element.parent and self._prose[element] <= 3 * headline.prose:
             element = element.parent
         return element
 
-    def _within(self, top: Element | None) -> set[Element]:
-        inside = {top} if top else set()
+    def _within(self, *tops: Element | None) -> set[Element]:
+        inside = set(tops) - {None}
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
         return inside
 
 
+def _around(elements: Iterable[Element], found: set[Element] | None = None) -> set[Element]:
+    """``elements`` and their ancestors, added to ``found``. No element is visited twice."""
+    found = set() if found is None else found
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _text_cues(block: Block) -> list[str]:
     text = block.text
-    is_stock = len(text) <= _LONGEST_STOCK_TEXT and bool(_STOCK_PHRASE.search(text))
+    stock = _STOCK_PHRASE.search(text) if len(text) <= _LONGEST_STOCK_TEXT else None
     return [
         f"length={min(len(text).bit_length() // 2, 5)}",
         f"prose={round(3 * block.prose / len(text))}",
         f"sentence={text[-1] in '.!?。'}",
-        f"stock={is_stock}",
+        f"stock={stock and stock.lastgroup}",
     ]

@@ -24,26 +24,36 @@ def practice_pages(n_pages: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _PageWriter:
     def __init__(self, dice: random.Random):
         self._dice = dice
-        self._naming = dice.choice(["tags", "tags", "classes", "classes", "none"])
+        self._naming = dice.choice(["tags", "classes", "none"])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
+        if self._maybe(0.06):
+            return self._bare_text()
         before = self._some(self._notice, self._header, self._menu, self._advert)
         columns = [self._main_column(), self._some(self._sidebar)]
         self._dice.shuffle(columns)
-        middle = "".join(columns)
         after = self._some(self._advert, self._form, self._footer, self._notice)
+        if self._naming != "tags" and self._maybe(0.15):
+            rows = "<tr><td>".join([self._words(1, 4) + before, "<td>".join(columns), after])
+            return f"<table><tr><td>{rows}<tr><td>{self._small_print()}</table>"
+        middle = "".join(columns)
         return f"<body>{before}{f'<div>{middle}</div>' if self._maybe() else middle}{after}</body>"
 
+    def _bare_text(self) -> str:
+        text = self._dice.choice([self._words(1, 6), self._words(1, 6) + ".", self._sentences()])
+        return self._main(self._dice.choice(["p", "div", "body"]), text)
+
     def _main_column(self) -> str:
-        column = self._article() + self._some(self._share_links, self._teasers, self._comments)
+        column = self._article() + self._some(self._share_links, self._teasers, self._discussion)
         if self._naming == "tags" and self._maybe():
             return f"<main>{column}</main>"
         return f"<div>{column}</div>" if self._maybe() else column
 
     def _article(self) -> str:
-        headline = self._main("h1", self._words(2, 12)) if self._maybe(0.9) else ""
-        if self._naming == "tags" and self._maybe(0.3):
+        level = "h1" if self._maybe(0.8) else "h2"
+        headline = self._main(level, self._words(2, 12)) if self._maybe(0.9) else ""
+        if self._naming == "tags" and level == "h1" and self._maybe(0.3):
             headline = f"<header>{headline}<p>{self._words(2, 5)}</p></header>"
         sections = [self._section() for _ in range(self._dice.choice([1, 1, 2, 4]))]
         tag = self._dice.choice(["", "", "div", "section"])
@@ -52,6 +62,10 @@ class _PageWriter:
             body += self._some(self._share_links, self._footer, self._comments)
         if self._naming == "tags" and self._maybe(0.2):
             return f"<main>{headline}{body}</main>"
+        if self._naming == "none" and self._maybe(0.3):
+            return headline + body
+        if self._maybe(0.15):
+            return f'<div class="content">{headline}{self._part(CONTENT, body)}</div>'
         return self._part(CONTENT, headline + body)
 
     def _section(self) -> str:
@@ -122,6 +136,11 @@ class _PageWriter:
         prompt = f"{self._dice.choice(['Subscribe', 'Log in', ''])} {self._words(1, 14)}"
         return self._part("form", f"<p>{prompt}</p><label>{self._words(1, 2)}</label><input>")
 
+    def _discussion(self) -> str:
+        if self._maybe():
+            return f"<section><h2>{self._words(1, 3)}</h2>{self._comments()}</section>"
+        return self._comments()
+
     def _comments(self) -> str:
         tag = self._dice.choice(["div", "li", "article" if self._naming == "tags" else "div"])
         reply = self._dice.choice(["<a href=/>Reply</a>", ""])
@@ -132,9 +151,13 @@ class _PageWriter:
         return self._part("comments", self._dice.choice(["<h2>Comments</h2>", ""]) + posts)
 
     def _footer(self) -> str:
-        notice = f"<p>{self._dice.choice(['&copy;', ''])} {self._words(2, 25)}.</p>"
+        text = self._small_print()
+        notice = self._dice.choice([text, f"<p>{text}</p>"])
         return self._part("footer", self._some(lambda: self._links(1, 3)) + notice)
 
+    def _small_print(self) -> str:
+        return f"{self._dice.choice(['&copy;', ''])} {self._words(2, 25)}."
+
     def _part(self, part: str, content: str) -> str:
         if self._naming == "tags" and part in _TAG_OF_PART:
             return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"

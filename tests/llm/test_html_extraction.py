@@ -73,6 +73,48 @@ def test_only_the_article_is_kept(extractor, markup):
     assert extracted(extractor, markup) == ["\n\n".join(STORY)]
 
 
+TEASER = "<article><h3><a href=/>Herons nest again</a></h3><p>Two pairs were seen.</p></article>"
+UNUSUAL_MARKUP = {
+    "joined_names": f"<div id=topnav>{LINKS}</div><div id=maincontent>{HEADLINE}"
+    f"<div class=adbox>{REMARK}</div>{BODY}<div class=commentlist>{REMARK * 4}</div></div>",
+    "screen_reader_labels": f"<main>{HEADLINE}<div aria-label=Advertisement>{REMARK}</div>{BODY}"
+    f"<section aria-label='Reader comments'>{REMARK}</section></main>",
+    "captions": f"<main>{HEADLINE}{BODY}<div><h3>Related</h3>{LINKS}</div>"
+    f"<section><h2>9 comments</h2>{REMARK * 9}</section></main>",
+    "comments_beside": f"<article>{HEADLINE}{BODY}</article><article>{REMARK * 9}</article>",
+    "comments_within": f"<article>{HEADLINE}{BODY}<article>{REMARK}</article></article>",
+    "only_teasers_are_articles": f"<div class=story>{HEADLINE}{BODY}</div><div>{TEASER * 3}</div>",
+    "headline_outside": f"<main>{HEADLINE}<article>{BODY}</article></main>",
+    "states": f"<article class='comments-open share-enabled'>{HEADLINE}{BODY}</article>"
+    f"<div class=comments>{REMARK * 9}</div>",
+    "no_h1": f"<div class=sidebar-right><div><h2>{STORY[0]}</h2>{BODY}</div>"
+    f"<div class=sidebar>{REMARK}</div></div>",
+    "advert_in_a_line": f"<article>{HEADLINE}"
+    + BODY.replace("cause. ", "cause. <span class=ad><b>Buy</b> a boat.</span>"),
+}
+
+
+@pytest.mark.parametrize("markup", UNUSUAL_MARKUP.values(), ids=UNUSUAL_MARKUP)
+def test_parts_are_known_by_more_than_their_usual_names(extractor, markup):
+    assert extracted(extractor, markup) == ["\n\n".join(STORY)]
+
+
+@pytest.mark.parametrize(
+    "section",
+    [
+        f"<section><h2>Related work</h2>{REMARK}</section>",
+        f"<section aria-label='Comments on the new law'>{REMARK}</section>",
+        f"<div class='address shadow loading'>{REMARK}</div>",
+        "<div><table><tr><th>Comments<td>Seen twice.</table></div>",
+    ],
+    ids=["heading", "label", "names", "table"],
+)
+def test_sections_that_only_resemble_such_parts_stay(extractor, section):
+    wanted = [*STORY, *(block.text for block in Page(section).blocks)]
+    markup = f"<article>{HEADLINE}{BODY}{section}</article>"
+    assert extracted(extractor, markup) == ["\n\n".join(wanted)]
+
+
 def test_a_page_without_an_article_is_empty(extractor):
     markup = f"<nav>{LINKS}</nav><div class=comments>{REMARK}</div><footer>Bye.</footer>"
     assert extracted(extractor, markup, "", "<p> </p>") == ["", "", ""]
