@@ -5,6 +5,9 @@ So tasks look only for exact pieces, and measure the edit distance around each h
 bit-parallel algorithm ("A fast bit-vector algorithm for approximate string matching based on
 dynamic programming", 1999). No passage within the budget is missed, and no text is shuffled.
 
+Thousands of items may share a piece, such as "which of the following". So hits are first screened,
+in bounded batches, by a lower bound on their distance: the item's words that are missing nearby.
+
 An edit inserts, deletes or replaces a word. Case, punctuation and spacing are ignored, and every
 ideograph is a word.
 """
@@ -26,6 +29,7 @@ from assaylake.llm.words import (
     HashIndex,
     Texts,
     Words,
+    batches,
     ramps,
     readable,
     text_function,
@@ -36,6 +40,8 @@ BLOCK_BYTES = 16 * 2**20
 
 # A longer piece is sought by this many of its words, which finds all its places and a few more.
 _LONGEST_PROBE = 8
+_SIGNATURE_BITS = 1024
+_HITS_AT_ONCE, _WORDS_AT_ONCE = 2**14, 2**20
 _NON_ASCII_SEPARATORS = r"[^\PP\x00-\x7F]|[^\PZ\x00-\x7F]"
 
 
@@ -101,6 +107,7 @@ class _Pieces:
         self._ids, self._bounds = items["item_id"].combine_chunks(), words.bounds
         sizes = words.counts
         self._budgets = np.minimum((sizes * error_rate + 1e-9).astype(np.int64), sizes - min_words)
+        self._signatures = _signatures(self._words, self._bounds[:-1], self._bounds[1:])
 
         n_pieces = (self._budgets + 1).clip(0)
         self._items, numbers = np.repeat(np.arange(len(sizes)), n_pieces), ramps(n_pieces)
@@ -136,17 +143,29 @@ class _Pieces:
             if length in self._lengths:
                 yield length, runs
 
+    def _hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, runs in self._runs(words):
+            yield from self._index.find_in_batches(runs, _HITS_AT_ONCE)
+
+    def _fewest_edits(
+        self, items: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Every bit that an item has and its window lacks stands for a word that was edited."""
+        windows, numbers = np.unique(starts * (len(words) + 1) + ends, return_inverse=True)
+        absent = ~_signatures(words, *np.divmod(windows, len(words) + 1))
+        return np.bitwise_count(self._signatures[items] & absent[numbers]).sum(1, dtype=np.int64)
+
     def _windows(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
         """``[item, start, end]``: where its pieces say an item could lie, overlaps merged."""
         reaches = []
-        for _, runs in self._runs(hashes):
-            places, pieces = self._index.find(runs)
+        for places, pieces in self._hits(hashes):
             items, origins = self._items[pieces], places - self._offsets[pieces]
             sizes, budgets = self._bounds[items + 1] - self._bounds[items], self._budgets[items]
             after = np.searchsorted(words.bounds, places, "right")
             starts = np.maximum(origins - budgets, words.bounds[after - 1])
             ends = np.minimum(origins + sizes + budgets, words.bounds[after])
-            reaches += np.column_stack([items, starts, ends]).tolist()
+            could_match = self._fewest_edits(items, hashes, starts, ends) <= budgets
+            reaches += np.column_stack([items, starts, ends])[could_match].tolist()
         reaches.sort()
         merged = reaches[:1]
         for item, start, end in islice(reaches, 1, None):
@@ -157,6 +176,18 @@ class _Pieces:
         return merged
 
 
+def _signatures(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row of bits for each stretch of hashed ``words``, in which each of its words sets one."""
+    parts = []
+    for part in batches(ends - starts + _SIGNATURE_BITS // 8, _WORDS_AT_ONCE):
+        lengths = ends[part] - starts[part]
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        bits = np.zeros((len(lengths), _SIGNATURE_BITS), bool)
+        bits[rows, words[starts[part][rows] + ramps(lengths)] % _SIGNATURE_BITS] = True
+        parts.append(np.packbits(bits, axis=1))
+    return np.concatenate(parts).view(np.uint64)
+
+
 def _read(chunk: pa.Array) -> tuple[Words, np.ndarray]:
     spaced = Texts.of(pc.replace_substring_regex(chunk, _NON_ASCII_SEPARATORS, " "))
     words = spaced.split(NOT_ALPHANUMERIC, split_ideographs=True)

@@ -7,7 +7,7 @@ memory follows the longest single text and not the size of its partition.
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +48,14 @@ def readable(text: Column) -> Column:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-    for first, last in pairwise([0, *cuts, len(texts)]):
-        yield texts[first:last].cast(pa.string())
+    for part in batches(pc.binary_length(texts).to_numpy() + 1, chunk_bytes):
+        yield texts[part].cast(pa.string())
+
+
+def batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices, at least one, whose ``sizes`` after the first stay within ``limit``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    return starmap(slice, pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
 @dataclass(frozen=True)
@@ -163,9 +167,24 @@ class HashIndex:
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places among ``probes``, and among the entries, of every equal pair."""
+        return self._pairs(*self._ranges(probes))
+
+    def find_in_batches(
+        self, probes: np.ndarray, n_pairs: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same, about ``n_pairs`` at a time, for hashes that repeat on both sides."""
+        places, firsts, counts = self._ranges(probes)
+        for part in batches(counts, n_pairs):
+            yield self._pairs(places[part], firsts[part], counts[part])
+
+    def _ranges(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = np.flatnonzero(self._sieve[(probes >> self._shift).view(np.int64)])
         firsts = np.searchsorted(self._hashes, probes[places])
-        counts = np.searchsorted(self._hashes, probes[places], "right") - firsts
+        return places, firsts, np.searchsorted(self._hashes, probes[places], "right") - firsts
+
+    def _pairs(
+        self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         return np.repeat(places, counts), self._order[np.repeat(firsts, counts) + ramps(counts)]
 
 

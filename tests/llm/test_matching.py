@@ -1,20 +1,24 @@
 """Benchmark passages, licences and shared lines, in texts that are made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from assaylake.llm import decontamination
 from assaylake.llm.decontamination import closest_end, drop_contaminated, match_benchmark
 from assaylake.llm.license_templates import NOTICES, TEMPLATES, Template
 from assaylake.llm.licenses import scan_licenses
 from assaylake.llm.line_dedup import drop_repeated_lines
-from tests.helpers import dicts, frame, plan_of, tuples
+from tests.helpers import arrow_table, dicts, frame, plan_of, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, SCHEMAS, prose
 
 LETTERS = st.integers(0, 3)
+PHRASES = st.text("abcde", min_size=7, max_size=30).map(" ".join)
 
 
 def numbered(spark, texts, schema=DOCS):
@@ -68,6 +72,30 @@ def test_matches_point_at_the_passage_whatever_its_case_and_punctuation(spark):
     assert "Exchange" not in plan_of(clean)
 
 
+def test_a_phrase_that_many_items_share_is_not_verified_against_each(monkeypatch):
+    stock = "Which of the following statements is true?"
+    items = [f"{stock} {prose(number, 30)}" for number in range(1000)]
+    texts = [f"{prose(-number, 40)} {stock} {prose(number + 0.5, 40)}" for number in range(1, 50)]
+    pieces = decontamination._Pieces(pa.table({"item_id": range(1000), "text": items}), 0.2, 8)
+    verify = Mock(wraps=closest_end)
+    monkeypatch.setattr(decontamination, "closest_end", verify)
+
+    *clean, quoting = pieces.match(pa.array([*texts, f"{stock} " * 300, items[7]])).to_pylist()
+    assert not any(clean) and [match["item_id"] for match in quoting] == [7]
+    assert verify.call_count < 50
+
+
+@settings(deadline=None)
+@given(st.lists(PHRASES, max_size=4), st.lists(PHRASES, max_size=4))
+def test_screening_loses_no_match_among_few_repeated_words(items, texts):
+    table = arrow_table(SCHEMAS["benchmark"], list(enumerate(items)))
+    found = decontamination._Pieces(table, 0.4, 8).match(pa.array(texts, pa.string()))
+    for text, matches in zip(texts, found.to_pylist(), strict=True):
+        closest_last = sorted(matches, key=lambda match: -match["distance"])
+        quoted = {match["item_id"]: match["distance"] for match in closest_last}
+        assert quoted == brute_force.quoted_items(text, enumerate(items), 0.4)
+
+
 def test_every_template_finds_each_of_its_places(spark):
     texts = [f"Über {template.text}\n{template.text.upper()}" for template in TEMPLATES]
     for row, template in zip(in_order(scan_licenses(numbered(spark, texts))), TEMPLATES):
