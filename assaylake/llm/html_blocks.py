@@ -44,15 +44,19 @@ PART_TAGS = {
 }
 PART_WORDS = {
     CONTENT: "article content entry main post prose story".split(),
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip".split(),
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip toc".split(),
     "header": "banner brand header logo masthead topbar".split(),
     "footer": "colophon contentinfo copyright foot footer legal".split(),
-    "sidebar": "aside complementary popular rail recommended related side sidebar widget".split(),
-    "notice": "alert consent cookie cookies dialog gdpr modal notice overlay popup".split(),
+    "sidebar": (
+        "aside complementary popular rail recommended related side sidebar trending widget"
+    ).split(),
+    "notice": (
+        "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup"
+    ).split(),
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored".split(),
-    "form": "form login newsletter search signup subscribe".split(),
+    "form": "cta feedback form login newsletter search signup subscribe".split(),
     "comments": "comment comments discussion disqus replies reply respond responses".split(),
-    "tools": "byline share sharing social tags toolbar".split(),
+    "tools": "bio byline meta share sharing social tags toolbar".split(),
 }
 # What authors put before and after those words without a gap, as in "topnav" and "commentlist".
 _NAME_PREFIXES = "article bottom global left main page post reader right site sub top user".split()
@@ -74,6 +78,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes by which common style sheets hide an element. "hidden md:block" does show it.
+_INVISIBLE_CLASS = re.compile(r"^\W*hidden\W*$|screen-reader-text|(?<!-)sr-only|visually-?hidden")
 # Names such as "has-sidebar" and "comments-open" say nothing about what the element itself is.
 _MODIFIER = re.compile(
     r"(?<![a-z])(?:(?:has|no|with|without|tag|category)[-_]\S*"
@@ -103,7 +109,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """``prose`` counts the characters outside links."""
+    """``prose`` counts the characters outside links, unless they are mere separators."""
 
     text: str
     prose: int
@@ -111,13 +117,17 @@ class Block:
 
 
 class Page:
-    """``elements`` and ``blocks``, both in page order, so that parents precede their children."""
+    """``elements`` and ``blocks``, both in page order, so that parents precede their children.
+
+    ``title`` is the text of the first title element, and empty if there is none.
+    """
 
     def __init__(self, markup: str):
         root = Element("html", None)
         root.box = root
         self.elements: list[Element] = [root]
         self.blocks: list[Block] = []
+        self.title = ""
         self._current, self._open_tags = root, Counter()
         self._runs: list[tuple[str, Element]] = []
         place = 1 if markup.startswith("\N{BYTE ORDER MARK}") else 0
@@ -128,13 +138,15 @@ class Page:
                 self._close(found["tag"].lower())
             elif found["tag"]:
                 self._open(found["tag"].lower(), found["rest"])
+            elif not self.title and (found["raw"] or "").lower() == "title":
+                content = found[0].partition(">")[2].partition("</")[0]
+                self.title = " ".join(_decoded(content).split())
         self._add_text(markup[place:])
         self._end_block()
 
     def _add_text(self, text: str) -> None:
         if text and not self._current.is_hidden:
-            decoded = html.unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
-            self._runs.append((decoded, self._current))
+            self._runs.append((_decoded(text), self._current))
 
     def _end_block(self) -> None:
         """An advert within a line of text becomes a block of its own, after that text."""
@@ -147,6 +159,9 @@ class Page:
         if text := " ".join("".join(run for run, _ in runs).split()):
             holders = [element for run, element in runs if run.strip()]
             linked = sum(len(" ".join(run.split())) + 1 for run, holder in runs if holder.is_link)
+            unlinked = "".join(run for run, holder in runs if not holder.is_link)
+            if linked and not any(map(str.isalnum, unlinked)):
+                linked = len(text)
             outermost = min(holders, key=lambda element: element.depth)
             self.blocks.append(Block(text, max(len(text) - linked, 0), outermost))
 
@@ -155,7 +170,9 @@ class Page:
             return
         if tag in _BLOCKS:
             self._end_block()
-            if self._current.box.tag == "p" and not self._current.is_hidden:
+            # A block within a button or the like does not end the paragraph around that.
+            box = self._current.box
+            if box.tag == "p" and self._current.is_hidden == box.is_hidden:
                 self._close("p")
         for sibling in _ENDS_OPEN_SIBLING.get(tag, ()):
             if sibling in (self._current.tag, self._current.box.tag):
@@ -185,6 +202,10 @@ class Page:
             is_open = closed.tag != tag
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _read_attributes(tag: str, rest: str) -> tuple[frozenset[str], bool]:
     """The parts of a page that a start tag suggests, and whether it hides its content."""
     parts = {PART_TAGS[tag]} if tag in PART_TAGS else set()
@@ -193,6 +214,7 @@ def _read_attributes(tag: str, rest: str) -> tuple[frozenset[str], bool]:
         match name.lower():
             case "class" | "id" | "role" | "itemprop":
                 parts.update(_named_parts(value))
+                is_hidden = is_hidden or bool(_INVISIBLE_CLASS.search(value))
             case "aria-label" if tag in ("div", "section"):
                 if len(value.split()) <= _LONGEST_LABEL_WORDS:
                     parts.update(_named_parts(value))

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise, zip_longest
+from itertools import pairwise, takewhile, zip_longest
 
 from assaylake.llm.crf import START
 from assaylake.llm.html_blocks import CONTENT, PART_TAGS, Block, Element, Page
@@ -18,7 +18,7 @@ _TEXT_TAGS = frozenset(
 )
 _NEVER_WRAPPERS = frozenset(["aside", "footer", "header", "nav"])
 _STOCK_PHRASE = re.compile(
-    r"(?P<legal>©|\ball rights reserved|\bprivacy policy)"
+    r"(?P<legal>©|^copyright\b|\ball rights reserved|\bprivacy policy)"
     r"|\b(?P<prompt>advertisement|comments?|cookies|leave a reply|log in|newsletter"
     r"|read more|related|reply|says:|share this|sign up|sponsored|subscribe)(?!\w)",
     re.IGNORECASE,
@@ -34,7 +34,12 @@ _CAPTION = re.compile(
 )
 _LONGEST_CAPTION = 40
 _SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _CAPTION_TAGS = _SUBHEADINGS | {"div", "p", "section"}
+# A shorter heading that the page's title repeats is more often the name of the site.
+_SHORTEST_TITLE_WORDS = 4
+_SENTENCE_ENDS = ".!?。"
+_LONGEST_LABEL = 80
 
 
 @dataclass(frozen=True, slots=True)
@@ -56,11 +61,14 @@ class Layout:
         self.blocks, self._elements = page.blocks, page.elements
         self._prose = self._count_prose()
         self._name_captioned_parts()
+        self._name_captioned_siblings()
         self._trace()
         if side_articles := self._side_articles():
             for article in side_articles:
                 article.parts |= {"sidebar"}
             self._trace()
+        if detached := self._detached_headline(page.title):
+            self._trace(detached.element.box)
         tags = frozenset().union(*(self._of(block).tags for block in self._plain))
         self._declared = next((tag for tag in ("article", "main") if tag in tags), None)
 
@@ -87,7 +95,8 @@ class Layout:
         names_content = any(self._of(block).is_named_content for block in self._plain)
         headline, described = self._headline(), []
         has_begun = False if headline else None
-        for block, following in zip_longest(self.blocks, self.blocks[1:]):
+        labelled = {self._of(one).holder for one in self._plain if not _is_running_text(one.text)}
+        for block, following, place in zip_longest(self.blocks, self.blocks[1:], self._places()):
             ancestry, element = self._of(block), block.element
             has_begun = block is headline or has_begun
             if ancestry.furniture:
@@ -103,11 +112,12 @@ class Layout:
                 f"named={ancestry.is_named_content if names_content else None}",
                 f"begun={has_begun}",
                 f"beside_headline={headline and ancestry.holder is self._of(headline).holder}",
-                f"last={following is None}",
+                f"last={following is None}" if len(self.blocks) > 1 else "alone",
                 f"tag={element.box.tag}",
-                *_text_cues(block),
+                f"only_sentences={ancestry.holder not in labelled and element in titled}",
+                *_text_cues(block, place),
             ]
-            if element.box.tag in _SUBHEADINGS and (not following or self._of(following).furniture):
+            if element.box.tag in _SUBHEADINGS and not (following and self._is_text(following)):
                 cues.append("heads_no_text")
             described.append(
                 [
@@ -122,6 +132,19 @@ class Layout:
     def _of(self, block: Block) -> _Ancestry:
         return self._ancestry[block.element]
 
+    def _is_text(self, block: Block) -> bool:
+        return not self._of(block).furniture and not _is_links(block)
+
+    def _places(self) -> list[str]:
+        """Whether each block comes before, amid or after the page's running text."""
+        running = [
+            number
+            for number, block in enumerate(self.blocks)
+            if self._is_text(block) and _is_running_text(block.text)
+        ]
+        first, end = (running[0], running[-1] + 1) if running else (0, len(self.blocks))
+        return ["before"] * first + ["amid"] * (end - first) + ["after"] * (len(self.blocks) - end)
+
     def _count_prose(self) -> dict[Element, int]:
         """The prose of each element, with that of its descendants."""
         prose = dict.fromkeys(self._elements, 0)
@@ -138,15 +161,45 @@ class Layout:
             box = block.element.box
             holder = box.parent if box.tag in _TEXT_TAGS else box
             opens_a_box = holder.tag in ("div", "section") and holder not in opened
-            if opens_a_box and box.tag in _CAPTION_TAGS and len(block.text) <= _LONGEST_CAPTION:
-                caption = _CAPTION.fullmatch(block.text)
+            if opens_a_box and box.tag in _CAPTION_TAGS and (part := _captioned_part(block)):
                 # The body of an article may open with an advert's label or with its share links.
                 is_small = 4 * self._prose[holder] <= self._prose[self._elements[0]]
                 is_heading = box.tag in _SUBHEADINGS
-                if caption and CONTENT not in holder.parts and (is_small or is_heading):
-                    holder.parts |= {caption.lastgroup}
+                if CONTENT not in holder.parts and (is_small or is_heading):
+                    holder.parts |= {part}
             _around([box], opened)
 
+    def _name_captioned_siblings(self) -> None:
+        """Comments without a box of their own run from their heading to the next of its rank."""
+        headings = (block for block in self.blocks if block.element.box.tag in _SUBHEADINGS)
+        captions = {one.element.box for one in headings if _captioned_part(one) == "comments"}
+        open_ranks: dict[Element | None, str] = {}
+        for element in self._elements if captions else ():
+            rank = open_ranks.pop(element.parent, None)
+            if element in captions:
+                rank = element.tag
+            elif not rank or element.tag in _HEADINGS and element.tag <= rank:
+                continue
+            open_ranks[element.parent] = rank
+            element.parts |= {"comments"}
+
+    def _detached_headline(self, title: str) -> Block | None:
+        """The heading in a header right before text that has none, unless it names the site."""
+        before = list(takewhile(lambda block: not self._is_text(block), self.blocks))
+        text = self.blocks[len(before) : len(before) + 1]
+        if not text or text[0].element.box.tag == "h2" or self._headline():
+            return None
+        for block in takewhile(lambda one: "header" in self._of(one).furniture, reversed(before)):
+            ancestry = self._of(block)
+            is_heading = block.element.box.tag in ("h1", "h2") and ancestry.furniture == {"header"}
+            fills_title = 2 * len(block.text) > len(title) and block.text in title
+            is_title = fills_title and len(block.text.split()) >= _SHORTEST_TITLE_WORDS
+            boxes = ancestry.holder, ancestry.holder.parent
+            is_named = all(box and CONTENT in box.parts for box in boxes)
+            if is_heading and (is_title or is_named or "article" in ancestry.tags):
+                return block
+        return None
+
     def _side_articles(self) -> list[Element]:
         """Article elements beside or within the headline's own text: comments and teasers."""
         articles = [element for element in self._elements if element.tag == "article"]
@@ -164,11 +217,11 @@ class Layout:
             return others
         return others if max(map(self._prose.get, others)) < own_prose else []
 
-    def _trace(self) -> None:
-        self._ancestry = self._trace_ancestry()
+    def _trace(self, headline: Element | None = None) -> None:
+        self._ancestry = self._trace_ancestry(headline)
         self._plain = [block for block in self.blocks if not self._of(block).furniture]
 
-    def _trace_ancestry(self) -> dict[Element, _Ancestry]:
+    def _trace_ancestry(self, headline: Element | None) -> dict[Element, _Ancestry]:
         root, wrappers = self._elements[0], self._wrappers()
         traced = {root: _Ancestry(holder=root)}
         for element in self._elements[1:]:
@@ -178,7 +231,7 @@ class Layout:
             furniture = above.furniture
             if element.parts and element not in wrappers:
                 furniture = furniture | element.parts - {CONTENT}
-            if tag == "h1" and is_named_content:
+            if element is headline or tag == "h1" and is_named_content:
                 # The headline belongs to the article, though the rest of its header does not.
                 furniture = furniture - {"header"}
             holder = element if element.box is element and tag not in _TEXT_TAGS else above.holder
@@ -244,12 +297,26 @@ def _around(elements: Iterable[Element], found: set[Element] | None = None) -> s
     return found
 
 
-def _text_cues(block: Block) -> list[str]:
+def _captioned_part(block: Block) -> str | None:
+    caption = _CAPTION.fullmatch(block.text) if len(block.text) <= _LONGEST_CAPTION else None
+    return caption and caption.lastgroup
+
+
+def _is_links(block: Block) -> bool:
+    return 2 * block.prose < len(block.text)
+
+
+def _is_running_text(text: str) -> bool:
+    return (len(text) > _LONGEST_LABEL or text[-1] in _SENTENCE_ENDS) and text[0] != "©"
+
+
+def _text_cues(block: Block, place: str) -> list[str]:
     text = block.text
     stock = _STOCK_PHRASE.search(text) if len(text) <= _LONGEST_STOCK_TEXT else None
     return [
         f"length={min(len(text).bit_length() // 2, 5)}",
         f"prose={round(3 * block.prose / len(text))}",
-        f"sentence={text[-1] in '.!?。'}",
+        f"sentence={text[-1] in _SENTENCE_ENDS}",
         f"stock={stock and stock.lastgroup}",
+        f"{place}={'links' if _is_links(block) else stock and stock.lastgroup}",
     ]

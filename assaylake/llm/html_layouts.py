@@ -30,6 +30,8 @@ class _PageWriter:
     def page(self) -> str:
         if self._maybe(0.06):
             return self._bare_text()
+        if self._maybe(0.15):
+            return self._flat_page()
         before = self._some(self._notice, self._header, self._menu, self._advert)
         columns = [self._main_column(), self._some(self._sidebar)]
         self._dice.shuffle(columns)
@@ -44,8 +46,26 @@ class _PageWriter:
         text = self._dice.choice([self._words(1, 6), self._words(1, 6) + ".", self._sentences()])
         return self._main(self._dice.choice(["p", "div", "body"]), text)
 
+    def _flat_page(self) -> str:
+        """Menus, article and small print side by side, with no box around any of them."""
+        headline = self._main(self._dice.choice(["h1", "h2"]), self._words(2, 12))
+        tag = self._dice.choice(["p", "p", "p", "p", "div", "address"])
+        mark = "" if tag == "address" else self._dice.choice(["&copy;", "Copyright"])
+        small_print = f"<{tag}>{mark} {self._words(2, 12)}{self._dice.choice(['.', ''])}</{tag}>"
+        return f"<body>{self._amid_links(headline + self._section(), 0.7)}{small_print}</body>"
+
+    def _amid_links(self, content: str, chance: float = 0.3) -> str:
+        """Menus that have no name are known only by their links and their place."""
+        before, after = (f"<div>{self._links(1, 3)}</div>" for _ in range(2))
+        if self._maybe():
+            before, after = self._links(1, 3), self._links(1, 7)
+        if self._maybe(0.3):
+            after = f"<h3>{self._words(1, 3)}</h3>{after}"
+        return before * self._maybe(chance) + content + after * self._maybe(chance)
+
     def _main_column(self) -> str:
-        column = self._article() + self._some(self._share_links, self._teasers, self._discussion)
+        column = self._amid_links(self._article())
+        column += self._some(self._share_links, self._teasers, self._discussion)
         if self._naming == "tags" and self._maybe():
             return f"<main>{column}</main>"
         return f"<div>{column}</div>" if self._maybe() else column
@@ -60,8 +80,10 @@ class _PageWriter:
         body = "".join(f"<{tag}>{section}</{tag}>" if tag else section for section in sections)
         if self._naming != "none" and self._maybe(0.3):
             body += self._some(self._share_links, self._footer, self._comments)
-        if self._naming == "tags" and self._maybe(0.2):
-            return f"<main>{headline}{body}</main>"
+        if self._naming == "tags" and self._maybe(0.3):
+            return f"<main>{self._amid_links(headline + body, 0.5)}</main>"
+        if self._naming == "classes" and self._maybe(0.2):
+            return self._part(CONTENT, self._amid_links(headline + body, 0.5))
         if self._naming == "none" and self._maybe(0.3):
             return headline + body
         if self._maybe(0.15):

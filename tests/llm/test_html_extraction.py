@@ -21,6 +21,11 @@ HEADLINE = f"<h1>{STORY[0]}</h1>"
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in STORY[1:])
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
 REMARK = "<p>I saw one there last week, and my neighbour says that she has seen two of them.</p>"
+SCRAPS = [
+    *'< > </ p h1 main a li &# ; = " <!-- x script'.split(),
+    *"<title> </title> <header> </header> <h2> </h2> <article> <a> Comments".split(),
+    " ",
+]
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +48,9 @@ def extracted(extractor, *pages):
         ('<p hidden>no</p><div style="display: none"><p>no</div><button>no</button>yes', ["yes"]),
         ("<![if x]><?php ?><table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000, ["deep \N{REPLACEMENT CHARACTER}"]),
+        ("<p class=hidden>no<p class='hidden md:block'>a<i class='x sr-only'>no</i>", ["a"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_hold_the_visible_text(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
@@ -74,7 +80,16 @@ def test_only_the_article_is_kept(extractor, markup):
 
 
 TEASER = "<article><h3><a href=/>Herons nest again</a></h3><p>Two pairs were seen.</p></article>"
+LINK_ROW = " | ".join(f"<a href=/>{name}</a>" for name in ("Up", "Top", "Map", "FAQ"))
 UNUSUAL_MARKUP = {
+    "headline_in_page_header": f"<title>{STORY[0]} &ndash; Pond</title><nav>{LINKS}</nav>"
+    f"<div class=page-header>{HEADLINE}</div><div class=content>{BODY}</div>",
+    "h2_in_own_header": "<header><h1>The Daily Pond</h1></header>"
+    f"<article><header><h2>{STORY[0]}</h2></header>{BODY}</article>",
+    "h2_in_named_header": f"<div class=post><div class=post-header><h2>{STORY[0]}</h2></div>{BODY}",
+    "comments_without_a_box": f"<main>{HEADLINE}{BODY}<h3>4 Comments</h3>{REMARK * 4}</main>",
+    "menus_without_a_name": f"<main><div>{LINK_ROW}</div>{HEADLINE}{BODY}<div>{LINKS}</div></main>",
+    "no_boxes": f"{LINK_ROW}<hr>{HEADLINE}{BODY}<hr><p>Copyright 2020 The Daily Pond</p>",
     "joined_names": f"<div id=topnav>{LINKS}</div><div id=maincontent>{HEADLINE}"
     f"<div class=adbox>{REMARK}</div>{BODY}<div class=commentlist>{REMARK * 4}</div></div>",
     "screen_reader_labels": f"<main>{HEADLINE}<div aria-label=Advertisement>{REMARK}</div>{BODY}"
@@ -115,6 +130,17 @@ def test_sections_that_only_resemble_such_parts_stay(extractor, section):
     assert extracted(extractor, markup) == ["\n\n".join(wanted)]
 
 
+@pytest.mark.parametrize("title", ["", "The Daily Pond", f"The Daily Pond: {STORY[0]}"])
+def test_the_name_of_the_site_is_no_headline(extractor, title):
+    markup = f"<title>{title}</title><header><h1>The Daily Pond</h1></header><main>{BODY}</main>"
+    assert extracted(extractor, markup) == ["\n\n".join(STORY[1:])]
+
+
+def test_comments_end_at_the_next_heading_of_their_rank(extractor):
+    markup = f"<article>{HEADLINE}{BODY}<h2>Comments</h2>{REMARK}<h2>Outlook</h2>{BODY}</article>"
+    assert extracted(extractor, markup) == ["\n\n".join([*STORY, "Outlook", *STORY[1:]])]
+
+
 def test_a_page_without_an_article_is_empty(extractor):
     markup = f"<nav>{LINKS}</nav><div class=comments>{REMARK}</div><footer>Bye.</footer>"
     assert extracted(extractor, markup, "", "<p> </p>") == ["", "", ""]
@@ -135,7 +161,7 @@ def test_held_out_layouts_are_extracted_well(extractor):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ p h1 main a li &# ; = \" <!-- x script".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(extractor, pieces):
     (text,) = extracted(extractor, "".join(pieces))
     assert text == text.strip()
