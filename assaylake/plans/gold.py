@@ -92,7 +92,7 @@ def _refresh_touched_pairs(silver: VersionedTable, gold: VersionedTable, version
     pairs = replaced.select(*PAIR).unionByName(gold_measurements(changes).select(*PAIR))
     with Staged(pairs.distinct()) as touched:
         fresh = _summarise_like(gold, _measurements_of(touched.rows, silver, version_no))
-        updates = equi_join(touched.rows, fresh, PAIR, "left", null_safe=True)
+        updates = equi_join(touched.rows, fresh.hint("merge"), PAIR, "left", null_safe=True)
         is_emptied = F.col("count_distinct_mol_id").isNull()
         gold.merge(updates.withColumn(DELETED, is_emptied), PAIR, version)
     log.info("Silver version %d changed %d pairs of Gold", version_no, touched.n_rows)

@@ -145,7 +145,9 @@ class RecordedService(PageService):
         attempt, limit = F.col("attempt"), self.policy.max_calls
         ends_the_request = ~is_transient() | (attempt == limit)
         final = self._calls.where(attempt.between(1, limit) & ends_the_request)
-        answered = requests.join(best_per_group(final, ADDRESS, ["attempt"]), ADDRESS, "left")
+        # Bodies compress so well that Spark, going by file size, would broadcast gigabytes of them.
+        last = best_per_group(final, ADDRESS, ["attempt"]).hint("merge")
+        answered = requests.join(last, ADDRESS, "left")
         error = F.when(attempt.isNull(), "connection").otherwise(F.col("network_error"))
         return answered.select(
             *requests.columns,

@@ -59,6 +59,11 @@ def test_bodies_are_not_read_where_they_do_not_matter(spark, data_dir):
     assert "body" not in plan_of(ingest.pending_page_requests(spark, data_dir))
 
 
+def test_recorded_bodies_are_never_broadcast(spark, data_dir):
+    plan = plan_of(ingest.fetch_with_retry(spark, data_dir))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     ("query", "n_shuffles"),
     [
