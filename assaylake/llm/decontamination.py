@@ -14,7 +14,6 @@ ideograph is a word.
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -165,15 +164,18 @@ class _Pieces:
             starts = np.maximum(origins - budgets, words.bounds[after - 1])
             ends = np.minimum(origins + sizes + budgets, words.bounds[after])
             could_match = self._fewest_edits(items, hashes, starts, ends) <= budgets
-            reaches += np.column_stack([items, starts, ends])[could_match].tolist()
-        reaches.sort()
-        merged = reaches[:1]
-        for item, start, end in islice(reaches, 1, None):
-            if item == merged[-1][0] and start < merged[-1][2]:
-                merged[-1][2] = max(merged[-1][2], end)
-            else:
-                merged.append([item, start, end])
-        return merged
+            reaches += _merged(np.column_stack([items, starts, ends])[could_match].tolist())
+        return _merged(reaches)
+
+
+def _merged(windows: list[list[int]]) -> list[list[int]]:
+    merged: list[list[int]] = []
+    for item, start, end in sorted(windows):
+        if merged and item == merged[-1][0] and start < merged[-1][2]:
+            merged[-1][2] = max(merged[-1][2], end)
+        else:
+            merged.append([item, start, end])
+    return merged
 
 
 def _signatures(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
