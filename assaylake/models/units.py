@@ -11,6 +11,7 @@ from assaylake.models.holdout import is_held_out
 from assaylake.operators.joins import lookup_join
 from assaylake.operators.ordered import best_per_group
 from assaylake.operators.skew import HotKeys
+from assaylake.scratch import Staged
 from assaylake.sources.datasets import Saved, save_parquet
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,8 @@ CONTEXTS = {
     "type": ("standard_type",),
 }
 
+_GENERAL_CONTEXTS = [label for label, context in CONTEXTS.items() if "assay_id" not in context]
+
 # A missing type is a kind of measurement too; a missing assay or scale says nothing.
 _USELESS_IF_NULL = {"assay_id", "scale"}
 
@@ -63,27 +66,45 @@ class UnitModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_units``, and ``baseline_units``, the commonest of the row's type."""
-        described = answered = _with_clues(rows)
-        for label, context in CONTEXTS.items():
-            known = self.choices.where(F.col("context") == label)
-            for clue in _USELESS_IF_NULL.intersection(context):
-                known = known.where(F.col(clue).isNotNull())
-            answered = lookup_join(
-                answered,
-                known.select(*context, F.col("units").alias(f"by_{label}")),
-                context,
-                "left",
-                null_safe=True,
-                hot=HotKeys(described, context),
-            )
+        # Apart from the many choices of the assays, the others are few enough to broadcast.
+        general = Staged(self.choices.where(F.col("context").isin(_GENERAL_CONTEXTS))).rows
+        answered = _with_clues(rows)
+        for label in _GENERAL_CONTEXTS:
+            context = CONTEXTS[label]
+            known = _known(general, label).select(*context, F.col("units").alias(f"by_{label}"))
+            answered = lookup_join(answered, known, context, "left", null_safe=True)
+        answered = self._by_assay(answered, HotKeys(rows, ["assay_id"]))
         last_resort = F.lit(self.commonest).cast("string")
-        answers = [f"by_{label}" for label in CONTEXTS]
+        answers = ["by_assay", *(f"by_{label}" for label in _GENERAL_CONTEXTS)]
         return answered.select(
             *rows.columns,
             F.coalesce(*answers, last_resort).alias("predicted_units"),
             F.coalesce("by_type", last_resort).alias("baseline_units"),
         )
 
+    def _by_assay(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add ``by_assay``, the assay's choice for the row's scale if that was seen, else its type.
+
+        A scale that was seen outranks the type, and no assay has a choice for one that was not. So
+        each row asks its assay one question, and is shuffled once.
+        """
+
+        def question(scale: Column) -> Column:
+            kind = F.concat(F.lit("="), "standard_type")
+            return F.coalesce(scale.cast("string"), kind, F.lit("")).alias("question")
+
+        known = _known(self.choices, "assay_and_scale").unionByName(
+            _known(self.choices, "assay_and_type")
+        )
+        return lookup_join(
+            rows.select("*", question(F.when(F.col("by_scale").isNotNull(), F.col("scale")))),
+            known.select("assay_id", question(F.col("scale")), F.col("units").alias("by_assay")),
+            ["assay_id", "question"],
+            "left",
+            hot=hot,
+            n_rows=hot.n_rows,
+        )
+
 
 def suggest_units(activities: DataFrame, output: str) -> Saved:
     """Replace ``model`` and ``suggestions`` below ``output``. Silver itself is not changed.
@@ -115,6 +136,14 @@ def suggest_units(activities: DataFrame, output: str) -> Saved:
     return saved
 
 
+def _known(choices: DataFrame, label: str) -> DataFrame:
+    """The choices of one context, without those that rest on a clue that says nothing."""
+    known = choices.where(F.col("context") == label)
+    for clue in _USELESS_IF_NULL.intersection(CONTEXTS[label]):
+        known = known.where(F.col(clue).isNotNull())
+    return known
+
+
 def _with_clues(rows: DataFrame) -> DataFrame:
     exponent = F.log10("standard_value")
     link = exponent + F.col("potency_value")

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from assaylake.functions.names import column_named
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import HotKeys, tasks_for
 from assaylake.scratch import Staged
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -46,6 +46,7 @@ def lookup_join(
     null_safe: bool = False,
     hot: HotKeys | None = None,
     lookup_rows: int | None = None,
+    n_rows: float = 0,
 ) -> DataFrame:
     """A salted join, unless the decoded lookup is within the session's broadcast threshold.
 
@@ -54,7 +55,7 @@ def lookup_join(
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(lookup) <= limit and _decoded_bytes(lookup, lookup_rows) <= limit:
         return equi_join(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
-    return salted_join(rows, lookup, keys, how, null_safe=null_safe, hot=hot)
+    return salted_join(rows, lookup, keys, how, null_safe=null_safe, hot=hot, n_rows=n_rows)
 
 
 def salted_join(
@@ -65,22 +66,30 @@ def salted_join(
     *,
     null_safe: bool = False,
     hot: HotKeys | None = None,
+    n_rows: float = 0,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` and repeats its lookup rows to match.
 
     Pass ``hot`` if the keys can be counted on something cheaper than ``rows``, or were before.
     The salt hashes a row's values, which parts rows that lie together, and its input partition,
     which parts identical rows. Unlike a random number, it is the same when a lost task runs again.
+    ``n_rows``, an estimate of the rows, sizes the tasks of a join that is not ``null_safe``.
     """
+
+    def merged(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if n_rows and not null_safe:
+            left, right = (in_bounded_tasks(side, on, n_rows) for side in (left, right))
+        return equi_join(left, right.hint("merge"), on, how, null_safe=null_safe)
+
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
-        return equi_join(rows, lookup.hint("merge"), keys, how, null_safe=null_safe)
+        return merged(rows, lookup, keys)
     n_salts = F.col("_salt")
     row_hash = F.xxhash64(F.spark_partition_id(), *_columns_of(rows, _FIXED_WIDTH + _TEXT))
     salted = hot.with_splits(rows, "_salt").withColumn("_salt", F.pmod(row_hash, n_salts))
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
-    repeated = hot.with_splits(lookup, "_salt").withColumn("_salt", every_salt).hint("merge")
-    return equi_join(salted, repeated, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
+    repeated = hot.with_splits(lookup, "_salt").withColumn("_salt", every_salt)
+    return merged(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def broadcast_join(
@@ -140,6 +149,16 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Shuffle about ``n_rows`` by ``keys``, into tasks whose number grows rather than their size.
+
+    Spark's own choice stops at the session's shuffle partitions and goes by compressed bytes, which
+    say little about the memory that sorting or grouping takes.
+    """
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)
+
+
 def equi_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -17,6 +17,9 @@ from assaylake.scratch import Staged
 HOT_KEY_SETTING = "spark.assaylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.assaylake.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 MAX_LISTED_KEYS = 10_000
 MAX_TASKS = 20_000
 
@@ -30,6 +33,17 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should sort or group in this session."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The number of tasks that hold ``n_rows``: 1, or whole waves over the session's cores."""
+    n_tasks, cores = n_rows / task_rows(spark), spark.sparkContext.defaultParallelism
+    return min(math.ceil(n_tasks / cores) * cores, MAX_TASKS) if n_tasks > 1 else 1
+
+
 class HotKeys:
     """The values of ``keys`` that have more than ``hot_key_rows`` rows. False if there are none.
 
@@ -55,6 +69,11 @@ class HotKeys:
         """Whether at most ``MAX_LISTED_KEYS`` keys count as hot."""
         return len(self._listed) <= MAX_LISTED_KEYS
 
+    @property
+    def n_rows(self) -> float:
+        """An estimate of all rows, hot or not; 0 if they are too few for a hot key."""
+        return sum(key.size for key in self._largest if key.fingerprint is None)
+
     def with_splits(self, rows: DataFrame, name: str) -> DataFrame:
         """Add into how many parts to split each row's key: 1, or a power of 8 that fits its size.
 
@@ -92,21 +111,26 @@ class HotKeys:
 
     @cached_property
     def _listed(self) -> list[Row]:
+        return [key for key in self._largest if key.fingerprint is not None]
+
+    @cached_property
+    def _largest(self) -> list[Row]:
         if self._max_rows <= self._rows_per_task:
             return []
-        return self._estimates().orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 1)
+        return self._estimates().orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 2)
 
     @cached_property
     def _table(self) -> Staged:
-        by_cell = self._estimates().groupBy(_cell_of(F.col("fingerprint")).alias("_cell"))
+        keys = self._estimates().where(F.col("fingerprint").isNotNull())
+        by_cell = keys.groupBy(_cell_of(F.col("fingerprint")).alias("_cell"))
         cells = by_cell.agg(F.max("splits").alias("splits"), F.sum("size").alias("size"))
         return Staged(cells, size=F.sum("size"))
 
     def _estimates(self) -> DataFrame:
-        """``(fingerprint, size, splits)`` of each hot key."""
+        """``(fingerprint, size, splits)`` of each hot key and, with a null one, of all rows."""
         fraction = min(1.0, _PROBES_PER_HOT_KEY / self._rows_per_task)
         probes = self._rows.select(*self._keys).sample(fraction, seed=0)
-        by_key = probes.groupBy(self._fingerprint.alias("fingerprint"))
+        by_key = probes.select(self._fingerprint.alias("fingerprint")).rollup("fingerprint")
         sizes = by_key.agg((F.count("*") / fraction).alias("size"))
         power = F.ceil(F.log(_SPLIT_BASE, F.col("size") / self._rows_per_task))
         splits = F.least(F.pow(_SPLIT_BASE, power), F.lit(MAX_TASKS)).cast("int")

@@ -154,7 +154,11 @@ def plan_of(rows):
 
 @contextlib.contextmanager
 def work_of(spark):
-    """Afterwards, the ``n_jobs`` that the block started and the ``rows_read`` by their scans."""
+    """Afterwards, the ``n_jobs`` that the block started and the ``rows_read`` by their scans.
+
+    ``rows_shuffled`` counts over all stages. ``task_rows``, read from shuffles, and ``task_bytes``
+    of memory are those of an average task in the stage that has the most.
+    """
     context, work, group = spark.sparkContext, SimpleNamespace(), unique_name("measured")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -166,7 +170,12 @@ def work_of(spark):
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     work.n_jobs = len(jobs)
-    work.rows_read = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    runs = [store.lastStageAttempt(stage) for stage in stages]
+    work.rows_read = sum(run.inputRecords() for run in runs)
+    work.rows_shuffled = sum(run.shuffleWriteRecords() for run in runs)
+    sized = [(run, max(run.numTasks(), 1)) for run in runs]
+    work.task_rows = max((run.shuffleReadRecords() / n for run, n in sized), default=0)
+    work.task_bytes = max((run.peakExecutionMemory() / n for run, n in sized), default=0)
 
 
 def _exact_values_first(row):
