@@ -6,11 +6,11 @@ among its own active targets, and never less than the target's plain hit rate. M
 same results on the same targets share a profile, whose suggestions are worked out once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present, has_plausible_potency, is_active
-from assaylake.operators.joins import lookup_join
+from assaylake.operators.joins import in_bounded_tasks, lookup_join, spread
 from assaylake.operators.ordered import best_per_group, first_per_group, number_rows
 from assaylake.operators.overlap import shared_molecules, weigh_profiles, with_profiles
 from assaylake.operators.skew import HotKeys
@@ -18,6 +18,9 @@ from assaylake.scratch import Staged
 
 _KEYS = ["profile", "target_id"]
 
+# Profiles of up to this many targets are handled as arrays, and wider ones row by row.
+_NARROW_TARGETS = 32
+
 
 def suggest_targets(
     activities: DataFrame, n: int = 3, min_support: int = 3, prior_molecules: float = 5
@@ -32,14 +35,17 @@ def suggest_targets(
         _measured_targets(activities),
         hit_rate=F.avg(F.when(all_present("target_id"), F.col("active").cast("int"))),
     )
-    measured = Staged(weigh_profiles(profiled.rows)).rows
-    outcomes = measured.where(all_present("target_id", "active"))
+    measured = Staged(weigh_profiles(profiled.rows))
+    outcomes = measured.rows.where(all_present("target_id", "active"))
     links = _links(outcomes, profiled.stats["hit_rate"] or 0.0, min_support, prior_molecules)
 
-    by_chance = [F.desc("hit_chance"), "target_id", "evidence_target_id"]
-    untested = _candidates(measured, links, n).join(measured, _KEYS, "left_anti")
-    best_reason = best_per_group(untested, _KEYS, by_chance)
-    best = Staged(first_per_group(best_reason, ["profile"], by_chance, n, "suggestion_rank")).rows
+    is_narrow = F.col("n_targets") <= _NARROW_TARGETS
+    narrow = in_bounded_tasks(measured.rows.where(is_narrow), ["profile"], measured.n_rows)
+    wide = measured.rows.where(~is_narrow)
+    heads = _heads(links, n)
+    of_narrow = _best(_first_untested(narrow, heads, n), n)
+    of_wide = _best_of_wide(wide, links, heads, n)
+    best = Staged(of_narrow.unionByName(of_wide)).rows
     molecules = profiled.rows.select("molecule_id", "profile").distinct()
     common = HotKeys(profiled.rows, ["profile"], profiled.n_rows)
     return lookup_join(molecules, best, ["profile"], hot=common).select(
@@ -85,29 +91,78 @@ def _links(outcomes: DataFrame, hit_rate: float, min_support: int, prior: float)
     return Staged(placed.drop("doubt")).rows
 
 
-def _candidates(measured: DataFrame, links: DataFrame, n: int) -> DataFrame:
-    """The links that can matter to the molecules of each profile.
+def _heads(links: DataFrame, n: int) -> DataFrame:
+    """Per evidence target: its first links as one array, enough for any narrow profile."""
+    link = F.struct("place", "target_id", "hit_chance", "n_support")
+    lists = links.where(F.col("place") <= _NARROW_TARGETS + n).groupBy("evidence_target_id")
+    return Staged(lists.agg(F.sort_array(F.collect_list(link)).alias("head"))).rows
+
+
+def _best(untested: DataFrame, n: int) -> DataFrame:
+    """Each profile's ``n`` best targets, each with its best link."""
+    by_chance = [F.desc("hit_chance"), "target_id", "evidence_target_id"]
+    links = untested.select(*_KEYS, "hit_chance", "evidence_target_id", "n_support")
+    best_reason = best_per_group(links, _KEYS, by_chance)
+    return first_per_group(best_reason, ["profile"], by_chance, n, "suggestion_rank")
+
+
+def _first_untested(narrow: DataFrame, heads: DataFrame, n: int) -> DataFrame:
+    """Per narrow profile: the first ``n`` untested links of each active target, and of no target.
+
+    A later link has ``n`` better ones before it. Tested targets are passed over within the array
+    of a list's first links, so the rows grow with a profile's targets and not with their square.
+    """
+    evidence = ["evidence_target_id"]
+    hit = F.when(F.col("active"), F.col("target_id"))
+    profiles = narrow.groupBy("profile").agg(
+        F.collect_list("target_id").alias("tested"), F.collect_list(hit).alias("hits")
+    )
+    sources = F.array_append("hits", F.lit(None).cast(narrow.schema["target_id"].dataType))
+    reasons = profiles.select("profile", "tested", F.explode(sources).alias(*evidence))
+
+    def is_untested(link: Column) -> Column:
+        return ~F.array_contains("tested", link["target_id"])
+
+    untested = F.filter(F.slice("head", 1, F.array_size("tested") + n), is_untested)
+    found = lookup_join(reasons, heads, evidence, null_safe=True)
+    return found.select("profile", *evidence, F.inline(F.slice(untested, 1, n)))
+
+
+def _best_of_wide(wide: DataFrame, links: DataFrame, heads: DataFrame, n: int) -> DataFrame:
+    """The best targets of profiles that may have been tested on the whole head of a list.
 
-    A molecule that was tested on t targets finds ``n`` untested ones among the first ``n + t``
-    links of any list. So neither a later link nor one that is worse than the plain hit rate at
-    that depth can be among its best, and leaving those out changes nothing.
+    The heads give a floor, the chance of the ``n``-th best target among them. Only lists whose head
+    ends at or above it are followed further. A molecule that was tested on t targets finds ``n``
+    untested ones among the first ``n + t`` links of any list, so no later link can matter.
     """
+
+    def best_untested(found: DataFrame) -> DataFrame:
+        return _best(found.join(wide, _KEYS, "left_anti"), n)
+
     evidence = ["evidence_target_id"]
     molecule = ["profile", (F.col("n_targets") + n).alias("depth")]
-    hits = measured.where(F.col("active") & all_present("target_id"))
+    hits = wide.where(F.col("active") & all_present("target_id"))
     reasons = hits.select(*molecule, F.col("target_id").alias(*evidence)).unionByName(
-        measured.select(*molecule).distinct(), allowMissingColumns=True
+        wide.select(*molecule).distinct(), allowMissingColumns=True
     )
-    plain = links.where(~all_present(*evidence)).select("place", "hit_chance")
-    floored = lookup_join(reasons, plain.toDF("depth", "floor"), ["depth"], "left")
-
     hot = HotKeys(reasons, evidence)
+    headed = lookup_join(reasons, heads, evidence, null_safe=True, hot=hot)
+    early = Staged(best_untested(headed.select("profile", *evidence, F.inline("head")))).rows
+
+    floors = early.where(F.col("suggestion_rank") == n).select("profile", "hit_chance")
+    last, floor = F.col("last"), F.coalesce("floor", F.lit(0.0))
+    ends = headed.withColumn("last", F.element_at("head", -1)).drop("head")
+    floored = ends.join(floors.toDF("profile", "floor"), "profile", "left")
     lengths = links.groupBy(*evidence).agg(F.max("place").alias("length"))
-    wanted = lookup_join(floored, lengths, evidence, null_safe=True, hot=hot).select(
+    unfinished = lookup_join(floored, lengths, evidence, null_safe=True, hot=hot).where(
+        (last["hit_chance"] >= floor) & (last["place"] < F.col("length"))
+    )
+    wanted = spread(unfinished, ["profile", *evidence]).select(
         "profile",
         *evidence,
-        F.coalesce("floor", F.lit(0.0)).alias("floor"),
-        F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("place"),
+        floor.alias("floor"),
+        F.explode(F.sequence(last["place"] + 1, F.least("depth", "length"))).alias("place"),
     )
     found = lookup_join(wanted, links, [*evidence, "place"], null_safe=True, hot=hot)
-    return found.where(F.col("hit_chance") >= F.col("floor"))
+    later = found.where(F.col("hit_chance") >= F.col("floor"))
+    return best_untested(later.unionByName(early, allowMissingColumns=True))

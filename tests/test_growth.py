@@ -1,16 +1,20 @@
 """More input makes more tasks rather than larger ones, and rows are not shuffled in vain."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from assaylake.models import suggestions
 from assaylake.models.units import UnitModel
-from tests.helpers import activity, silver, tuples, work_of
+from assaylake.scratch import Staged
+from tests.expectations import check_target_suggestions
+from tests.helpers import activity, dicts, silver, tuples, work_of
 
 
 def generated(spark, n_rows, **fields):
     """Made-up activities, with ``fields`` computed from the row's ``id``."""
     columns = {name: F.lit(value) for name, value in activity().items()}
     columns |= {name: F.expr(text) for name, text in {"activity_id": "id", **fields}.items()}
-    return spark.range(0, n_rows, 1, 2).withColumns(columns).drop("id")
+    return Staged(spark.range(0, n_rows, 1, 2).withColumns(columns).drop("id")).rows
 
 
 def test_rows_are_shuffled_once_for_a_unit_model_too_large_to_broadcast(spark, folder):
@@ -45,3 +49,31 @@ def test_units_come_from_the_most_telling_context_that_was_seen(spark, folder):
     predicted = UnitModel.fit(silver(spark, training), folder).predict(silver(spark, asked))
     expected = [(n, case[3]) for n, case in enumerate(cases)]
     assert tuples(predicted, "activity_id", "predicted_units") == expected
+
+
+def test_suggestions_do_not_shuffle_the_square_of_a_molecules_targets(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = generated(
+        session,
+        30_000,
+        molecule_id="string(id div 30)",
+        target_id="string(pmod(hash(id), 60))",
+        potency_value="if(id div 30 % 10 = 0, 4d, 8d)",
+    )
+    with work_of(session) as work:
+        assert suggestions.suggest_targets(rows).count() == 3000
+    assert work.rows_shuffled < 15 * 30_000
+
+
+@pytest.mark.parametrize("narrow_targets", [0, 5, 32])
+def test_narrow_and_wide_profiles_get_the_best_suggestions(spark, monkeypatch, narrow_targets):
+    monkeypatch.setattr(suggestions, "_NARROW_TARGETS", narrow_targets)
+    rows = generated(
+        spark,
+        900,
+        molecule_id="string(pmod(hash(id, 1), 150))",
+        target_id="string(nullif(pmod(hash(id, 2), 16), 0))",
+        potency_value="double(nullif(pmod(hash(id, 3), 12), 0))",
+    )
+    check_target_suggestions(dicts(suggestions.suggest_targets(rows)), dicts(rows))
