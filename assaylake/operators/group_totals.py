@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import equi_join, salted_join
+from assaylake.operators.joins import equi_join, in_bounded_tasks, salted_join
 from assaylake.operators.skew import HotKeys
 
 
@@ -27,7 +27,7 @@ def with_group_totals(
     ordinary, heavy = hot.separate(rows) if hot else (rows, None)
     group = Window.partitionBy(*keys)
     windows = {name: total.over(group) for name, total in totals.items()}
-    windowed = condense(ordinary.repartition(*keys)).withColumns(windows)
+    windowed = condense(in_bounded_tasks(ordinary, keys, hot.n_rows)).withColumns(windows)
     if not hot:
         return windowed
     heavy = condense(heavy)

@@ -106,20 +106,21 @@ def broadcast_join(
 
 
 def blocked_join(
-    left: DataFrame, right: DataFrame, key: str, key_rows: str, spread_by: str
+    left: DataFrame, right: DataFrame, key: str, key_rows: str, spread_by: str, n_rows: float = 0
 ) -> DataFrame:
     """An inner join in which both sides repeat ``key``, so that the output is what needs spreading.
 
     On both sides the column ``key_rows`` holds the same bound on the key's rows. A frequent key's
     left rows are dealt into blocks by ``spread_by``, and each block meets the right rows in a task
     of its own. The number of tasks is fixed, or Spark would merge them for their small input.
+    It grows with ``n_rows``, an estimate of the rows on both sides.
     """
     n_blocks = F.least(F.ceil(F.col(key_rows) / _ROWS_PER_BLOCK), F.lit(_MAX_BLOCKS))
     dealt = left.withColumn("_block", F.pmod(F.xxhash64(spread_by), n_blocks))
     repeated = right.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     block = [key, "_block"]
-    sides = spread(dealt, block), spread(repeated.drop(key_rows), block).hint("merge")
-    return equi_join(*sides, block).drop("_block")
+    dealt, repeated = (spread(side, block, n_rows) for side in (dealt, repeated.drop(key_rows)))
+    return equi_join(dealt, repeated.hint("merge"), block).drop("_block")
 
 
 def fanned_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -144,9 +145,10 @@ def could_match(wanted: DataFrame, column: str) -> Column:
     return is_listed | F.col(column).isNull() if None in values else is_listed
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: float = 0) -> DataFrame:
     """Shuffle by ``keys`` into tasks that Spark will not merge, ahead of work that expands rows."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    at_least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(at_least, tasks_for(rows.sparkSession, n_rows)), *keys)
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import equi_join
+from assaylake.operators.joins import equi_join, in_bounded_tasks
 from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
@@ -117,9 +117,14 @@ def number_rows(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number all rows of each group from 1. Without keys, the whole table is one group."""
-    return over_groups(
-        rows, keys, order, lambda part, groups: groups.running_sum(part, F.lit(1), name), hot
-    )
+    hot = HotKeys(rows, keys) if hot is None else hot
+
+    def numbered(part: DataFrame, groups: Groups) -> DataFrame:
+        if keys and not isinstance(groups, _SlicedGroups):
+            part = in_bounded_tasks(part, keys, hot.n_rows)
+        return groups.running_sum(part, F.lit(1), name)
+
+    return over_groups(rows, keys, order, numbered, hot)
 
 
 def first_per_group(

@@ -3,7 +3,7 @@
 Each assay's molecules are put in one order, rarest first. Two sets can only be similar if they
 already meet within their first few molecules, so control molecules, which come last, propose no
 pairs (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
-Unlike hashing schemes, this misses no pair. No set is ever gathered into one row.
+Unlike hashing schemes, this misses no pair. No large set is ever gathered into one row.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.activities import all_present
 from assaylake.operators.group_totals import with_group_totals
-from assaylake.operators.joins import blocked_join, fanned_join
+from assaylake.operators.joins import blocked_join, fanned_join, in_bounded_tasks, salted_join
 from assaylake.operators.ordered import number_rows
+from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
 # Filters are loosened by this much, so that floating-point noise never rules out a true pair.
 _SLACK = 1e-9
 
+# Sets of up to this many molecules are compared as arrays, and larger ones row by row.
+_ARRAY_MOLECULES = 1000
+
 
 def similar_assays(
     activities: DataFrame, min_jaccard: float = 0.7, min_molecules: int = 10
@@ -30,7 +34,7 @@ def similar_assays(
         raise ValueError("min_jaccard must be above 0 and at most 1")
     with Staged(_members(activities, min_molecules)) as members:
         assays = Staged(members.rows.drop("molecule_id").distinct()).rows
-        tokens = Staged(_shareable_molecules(members.rows)).rows
+        tokens = Staged(_shareable_molecules(members.rows))
 
     candidates = _candidates(tokens, min_jaccard - _SLACK)
     similar = _verify(candidates, tokens).where(F.col("jaccard") >= min_jaccard)
@@ -67,14 +71,15 @@ def _shareable_molecules(members: DataFrame) -> DataFrame:
     return counted.where(F.col("n_sets") > 1)
 
 
-def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
+def _candidates(tokens: Staged, threshold: float) -> Staged:
     """Pairs of a small and a large set that meet while enough of both is still to come."""
     # Counted from the commonest molecule, a place is the number of molecules from there to the end.
-    ordered = tokens.withColumn("rarity", -F.col("n_sets"))
+    ordered = tokens.rows.withColumn("rarity", -F.col("n_sets"))
     placed = number_rows(ordered, ["set_id"], ["rarity", "molecule_id"], "rest")
+    early = Staged(placed.where(F.col("rest") >= threshold * F.col("size")).drop("rarity"))
 
     def prefixes(side: str, least_share: float) -> DataFrame:
-        return placed.where(F.col("rest") >= least_share * F.col("size")).select(
+        return early.rows.where(F.col("rest") >= least_share * F.col("size")).select(
             "molecule_id",
             "n_sets",
             F.col("set_id").alias(side),
@@ -84,29 +89,58 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
 
     small, large = prefixes("small", 2 * threshold / (1 + threshold)), prefixes("large", threshold)
     needed = (F.col("small_size") + F.col("large_size")) * threshold / (1 + threshold)
-    return (
-        blocked_join(large, small, "molecule_id", "n_sets", "large")
+    pairs = (
+        blocked_join(large, small, "molecule_id", "n_sets", "large", 2 * early.n_rows)
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.least("small_rest", "large_rest") >= needed)
         .select("small", "large", "small_size", "large_size")
         .distinct()
     )
+    with early:
+        by_rows = F.when(F.col("large_size") > _ARRAY_MOLECULES, F.col("small_size"))
+        return Staged(pairs, n_sought=F.sum(by_rows), least_sought=F.min(by_rows))
 
 
-def _verify(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``(small, large, n_shared, jaccard)``, by seeking the small set's molecules in the large."""
-    molecules = tokens.select("set_id", "molecule_id")
-    sought = tokens.withColumnsRenamed({"set_id": "small", "size": "small_size"})
-    shared = (
-        blocked_join(sought, candidates, "small", "small_size", "molecule_id")
-        .join(molecules.toDF("large", "molecule_id"), ["large", "molecule_id"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("n_shared"))
-    )
+def _verify(candidates: Staged, tokens: Staged) -> DataFrame:
+    """``(small, large, n_shared, jaccard)`` of every candidate."""
+    shared = _shared_by_arrays(candidates, tokens)
+    if candidates.stats["n_sought"]:
+        shared = shared.unionByName(_shared_by_rows(candidates, tokens))
     union = F.col("small_size") + F.col("large_size") - F.col("n_shared")
     return shared.select("small", "large", "n_shared", (F.col("n_shared") / union).alias("jaccard"))
 
 
+def _shared_by_arrays(candidates: Staged, tokens: Staged) -> DataFrame:
+    """The candidates whose sets both fit an array, with ``n_shared``."""
+    n_rows = tokens.n_rows + candidates.n_rows
+    fitting = tokens.rows.where(F.col("size") <= _ARRAY_MOLECULES)
+    by_set = in_bounded_tasks(fitting, ["set_id"], n_rows).groupBy("set_id")
+    sets = by_set.agg(F.collect_list("molecule_id"))
+    pairs = candidates.rows.where(F.col("large_size") <= _ARRAY_MOLECULES)
+    for side in ("small", "large"):
+        hot = HotKeys(candidates.rows, [side], candidates.n_rows)
+        pairs = salted_join(pairs, sets.toDF(side, f"{side}_set"), [side], hot=hot, n_rows=n_rows)
+    n_shared = F.array_size(F.array_intersect("small_set", "large_set")).cast("long")
+    return pairs.select(*candidates.rows.columns, n_shared.alias("n_shared"))
+
+
+def _shared_by_rows(candidates: Staged, tokens: Staged) -> DataFrame:
+    """The other candidates with ``n_shared``, by seeking the small set's molecules in the large."""
+    member, n_rows = ["large", "molecule_id"], tokens.n_rows + candidates.stats["n_sought"]
+    pairs = candidates.rows.where(F.col("large_size") > _ARRAY_MOLECULES)
+    molecules = tokens.rows.select("set_id", "molecule_id", "size")
+    larges = molecules.where(F.col("size") > _ARRAY_MOLECULES).drop("size").toDF(*member)
+    smalls = molecules.where(F.col("size") >= candidates.stats["least_sought"])
+    smalls = smalls.toDF("small", "molecule_id", "small_size")
+    sought = blocked_join(smalls, pairs, "small", "small_size", "molecule_id", n_rows)
+    return (
+        in_bounded_tasks(sought, member, n_rows)
+        .join(in_bounded_tasks(larges, member, n_rows).hint("merge"), member)
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
 def _expand(set_pairs: DataFrame, assays: DataFrame) -> DataFrame:
     """From pairs of sets to the pairs of their assays, in blocks of bounded output."""
     ones = assays.select("assay_id", "set_id").toDF("one", "small")

@@ -5,10 +5,24 @@ from pyspark.sql import functions as F
 
 from assaylake.models import suggestions
 from assaylake.models.units import UnitModel
+from assaylake.operators import similarity
+from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from assaylake.scratch import Staged
 from tests.expectations import check_target_suggestions
 from tests.helpers import activity, dicts, silver, tuples, work_of
 
+TASK_ROWS = 500
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session with far too few shuffle partitions for the rows that a task should hold."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(HOT_KEY_SETTING, "3000")
+    session.conf.set(TASK_ROWS_SETTING, str(TASK_ROWS))
+    return session
+
 
 def generated(spark, n_rows, **fields):
     """Made-up activities, with ``fields`` computed from the row's ``id``."""
@@ -77,3 +91,14 @@ def test_narrow_and_wide_profiles_get_the_best_suggestions(spark, monkeypatch, n
         potency_value="double(nullif(pmod(hash(id, 3), 12), 0))",
     )
     check_target_suggestions(dicts(suggestions.suggest_targets(rows)), dicts(rows))
+
+
+@pytest.mark.parametrize("array_molecules", [0, 399, 1000])
+def test_assays_are_compared_in_tasks_of_bounded_size(small_tasks, monkeypatch, array_molecules):
+    monkeypatch.setattr(similarity, "_ARRAY_MOLECULES", array_molecules)
+    whole = generated(small_tasks, 6000, assay_id="'A' || (id div 400)", molecule_id="string(id)")
+    part = whole.where("activity_id % 400 > 0").withColumn("assay_id", F.lower("assay_id"))
+    with work_of(small_tasks) as work:
+        pairs = tuples(similarity.similar_assays(whole.union(part)))
+    assert pairs == sorted((f"A{n}", f"a{n}", 399, 399 / 400) for n in range(15))
+    assert work.task_rows <= 2 * TASK_ROWS
