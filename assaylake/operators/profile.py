@@ -1,16 +1,29 @@
 """Sizes, distributions and layouts of a table."""
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.joins import in_bounded_tasks
 from assaylake.operators.ordered import number_rows
+from assaylake.operators.skew import HotKeys, task_rows
 from assaylake.scratch import Staged
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: its place, type, nulls and exact number of different values, from one scan."""
-    cells = _cells(rows)
-    values = cells.groupBy(*cells.columns).count()
+    """Per column: its place, type, nulls and exact number of different values.
+
+    Columns of few values are counted together, before the shuffle. Each of the others is shuffled
+    by value first, so that no task has to remember more values as the table grows.
+    """
+    varied = _varied_columns(rows)
+    counts = [_count_varied(rows, name, n_values) for name, n_values in varied.items()]
+    if plain := [name for name in rows.columns if name not in varied]:
+        cells = _cells(rows, plain)
+        counts.append(cells.groupBy(*cells.columns).count().select("column_no", "is_null", "count"))
+    values = reduce(DataFrame.unionByName, counts)
 
     def described(place: int, name: str, kind: str) -> Column:
         own, is_null = F.col("column_no") == place, F.col("is_null")
@@ -68,12 +81,32 @@ def task_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per cell: its ``column_no``, ``is_null``, and its value in the slot of its type."""
-    kinds = sorted({kind for _, kind in rows.dtypes})
+def _varied_columns(rows: DataFrame) -> dict[str, int]:
+    """The estimated number of values of each column that has more than its share of a task."""
+    estimates = rows.agg(*(F.approx_count_distinct(rows[name]) for name in rows.columns)).first()
+    share = task_rows(rows.sparkSession) / len(rows.columns)
+    return {name: n_values for name, n_values in zip(rows.columns, estimates) if n_values > share}
+
+
+def _count_varied(rows: DataFrame, name: str, n_values: int) -> DataFrame:
+    """``(column_no, is_null, count)`` per value. Only hot values are counted before the shuffle."""
+    values = rows.select(rows[name].alias("value"))
+    hot = HotKeys(values, ["value"])
+    ordinary, heavy = hot.separate(values)
+    counts = in_bounded_tasks(ordinary, ["value"], n_values).groupBy("value").count()
+    if hot:
+        counts = counts.unionByName(heavy.groupBy("value").count())
+    column_no = F.lit(rows.columns.index(name) + 1).alias("column_no")
+    return counts.select(column_no, F.col("value").isNull().alias("is_null"), "count")
+
+
+def _cells(rows: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Per cell of ``wanted`` columns: ``column_no``, ``is_null``, its value in its type's slot."""
+    kinds = sorted({kind for name, kind in rows.dtypes if name in wanted})
     entries = []
     for place, (name, own_kind) in enumerate(rows.dtypes, start=1):
-        slots = [rows[name] if kind == own_kind else F.lit(None).cast(kind) for kind in kinds]
-        entries += [F.lit(place), rows[name].isNull(), *slots]
+        if name in wanted:
+            slots = [rows[name] if kind == own_kind else F.lit(None).cast(kind) for kind in kinds]
+            entries += [F.lit(place), rows[name].isNull(), *slots]
     names = ["column_no", "is_null", *(f"slot_{n}" for n in range(len(kinds)))]
-    return rows.select(F.stack(F.lit(len(rows.columns)), *entries).alias(*names))
+    return rows.select(F.stack(F.lit(len(wanted)), *entries).alias(*names))

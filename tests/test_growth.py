@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.models import suggestions
 from assaylake.models.units import UnitModel
 from assaylake.operators import similarity
+from assaylake.operators.profile import column_profile
 from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from assaylake.scratch import Staged
 from tests.expectations import check_target_suggestions
@@ -102,3 +103,22 @@ def test_assays_are_compared_in_tasks_of_bounded_size(small_tasks, monkeypatch,
         pairs = tuples(similarity.similar_assays(whole.union(part)))
     assert pairs == sorted((f"A{n}", f"a{n}", 399, 399 / 400) for n in range(15))
     assert work.task_rows <= 2 * TASK_ROWS
+
+
+def test_different_values_are_counted_in_tasks_of_bounded_size(small_tasks):
+    odd_values = "array(0d, double('-0'), double('nan'), double('inf') - double('inf'), null)"
+    rows = generated(
+        small_tasks,
+        12_000,
+        molecule_id="CASE id % 3 WHEN 0 THEN string(id) WHEN 1 THEN 'control' END",
+        standard_value=f"if(id < 5, get({odd_values}, int(id)), id)",
+    ).select("activity_id", "target_id", "molecule_id", "standard_value")
+    with work_of(small_tasks) as work:
+        profile = tuples(column_profile(rows), "column_no", "n_rows", "n_nulls", "n_distinct")
+    assert profile == [
+        (1, 12_000, 0, 12_000),
+        (2, 12_000, 0, 1),
+        (3, 12_000, 4000, 4001),
+        (4, 12_000, 1, 11_997),
+    ]
+    assert work.task_rows <= 2 * TASK_ROWS
