@@ -15,11 +15,11 @@ subjects' mean offsets. One sweep over the shared readings evaluates the right-h
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from assaylake.operators.assay_network import comparable_rows, shared_readings
-from assaylake.operators.joins import salted_join
+from assaylake.operators.joins import in_bounded_tasks, salted_join
 from assaylake.operators.skew import HotKeys
 from assaylake.schemas import SUBJECT
 from assaylake.scratch import Staged
@@ -100,17 +100,24 @@ def _sweep(
     links: DataFrame, guesses: DataFrame, hot_assays: HotKeys, hot_subjects: HotKeys
 ) -> DataFrame:
     """``(assay_id, guess, solved)``: every assay's equation, solved with the guesses' echo."""
-    guessed = salted_join(links, guesses, ["assay_id"], hot=hot_assays)
-    means = guessed.groupBy("subject").agg(_mean_over_rows("guess").alias("mean"))
+    n_links = hot_assays.n_rows
+
+    def grouped(rows: DataFrame, key: str, hot: HotKeys) -> GroupedData:
+        # Hot keys must be summed before the shuffle. Without any, the next join shares this one.
+        return (rows if hot else in_bounded_tasks(rows, [key], n_links)).groupBy(key)
+
+    guessed = salted_join(links, guesses, ["assay_id"], hot=hot_assays, n_rows=n_links)
+    means = grouped(guessed, "subject", hot_subjects).agg(_mean_over_rows("guess").alias("mean"))
+    echoed = salted_join(links, means, ["subject"], hot=hot_subjects, n_rows=n_links)
     is_own, mean = F.col("weight").isNotNull(), F.col("mean")
-    right_side = F.sum(F.when(is_own, F.col("excess")).otherwise(F.col("n_rows") * mean))
-    return (
-        salted_join(links, means, ["subject"], hot=hot_subjects)
-        .groupBy("assay_id")
-        .agg(
-            F.max(F.when(is_own, mean)).alias("guess"),
-            (right_side / F.max("weight")).alias("solved"),
-        )
+    terms = echoed.select(
+        "assay_id",
+        "weight",
+        F.when(is_own, mean).alias("guess"),
+        F.when(is_own, F.col("excess")).otherwise(F.col("n_rows") * mean).alias("term"),
+    )
+    return grouped(terms, "assay_id", hot_assays).agg(
+        F.max("guess").alias("guess"), (F.sum("term") / F.max("weight")).alias("solved")
     )
 
 

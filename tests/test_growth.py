@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from assaylake.models import suggestions
 from assaylake.models.units import UnitModel
 from assaylake.operators import similarity
+from assaylake.operators.calibration import assay_bias
 from assaylake.operators.profile import column_profile
 from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from assaylake.scratch import Staged
-from tests.expectations import check_target_suggestions
+from tests.expectations import check_bias, check_target_suggestions
 from tests.helpers import activity, dicts, silver, tuples, work_of
 
 TASK_ROWS = 500
@@ -122,3 +123,22 @@ def test_different_values_are_counted_in_tasks_of_bounded_size(small_tasks):
         (4, 12_000, 1, 11_997),
     ]
     assert work.task_rows <= 2 * TASK_ROWS
+
+
+def read_twice(spark):
+    """Made-up readings of 4000 subjects by pairs of assays, which are two log units apart."""
+    return generated(
+        spark,
+        8000,
+        molecule_id="string(id div 2)",
+        assay_id="string(id % 20)",
+        potency_value="5d + 2 * (id % 2)",
+    )
+
+
+def test_assays_are_calibrated_in_tasks_of_bounded_size(small_tasks):
+    rows = read_twice(small_tasks)
+    with work_of(small_tasks) as work:
+        factors = dicts(assay_bias(rows))
+    check_bias(factors, dicts(rows))
+    assert work.task_rows <= 3 * TASK_ROWS
