@@ -1,13 +1,13 @@
 """Mappings from the nine fields to a source's own keys, and whether the raw pages bear them out."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.page_json import loose_records, probe_key
-from assaylake.operators.pages import page_files
+from assaylake.operators.pages import computed_once, page_files
 from assaylake.plans.reporting import report_rows
 from assaylake.schemas import ACTIVITY_FIELDS, REQUIRED_FIELDS
 from assaylake.scratch import Staged
@@ -15,6 +15,7 @@ from assaylake.scratch import Staged
 log = logging.getLogger(__name__)
 
 _SOUGHT = ("mapping_name", "field_name", "source_key")
+_COUNTS = ("n_records", "n_with_key", "n_filled")
 
 
 def parse_mapping(text: str) -> dict[str, str]:
@@ -28,22 +29,27 @@ def parse_mapping(text: str) -> dict[str, str]:
 def check_mappings(files: DataFrame, mappings: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Per named mapping, feed and field: how many records have its key, and their lowest value.
 
-    The pages are parsed once for all mappings. Feeds that lack a required key are logged.
+    The pages are parsed once for all mappings, and each is reduced to one summary per key before
+    anything is grouped. Feeds that lack a required key are logged.
     """
     sought = [
-        F.struct(*map(F.lit, (name, field, keys.get(field, field))))
+        (name, field, keys.get(field, field))
         for name, keys in mappings.items()
         for field in ACTIVITY_FIELDS
     ]
-    record = F.explode(loose_records(F.col("body"))).alias("record")
-    records = page_files(files).select("feed_id", record)
-    found = probe_key(F.col("record"), F.col("source_key"))
-    probed = records.select("*", F.inline(F.array(*sought)).alias(*_SOUGHT))
-    counts = probed.groupBy("mapping_name", "feed_id", "field_name", "source_key").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(found["has_key"]).alias("n_with_key"),
-        F.count_if(found["is_filled"]).alias("n_filled"),
-        F.min(found["text"]).alias("example_value"),
+    records = computed_once(loose_records(F.col("body")), "records")
+    pages = page_files(files).select("feed_id", records).where(F.array_size("records") > 0)
+    summaries = F.transform(F.lit(sorted({key for *_, key in sought})), _page_summary)
+    by_key = pages.select("feed_id", F.inline(summaries)).groupBy("feed_id", "key")
+    totals = by_key.agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.min("example_value").alias("example_value"),
+    )
+    uses = F.inline(F.array(*(F.struct(*map(F.lit, use)) for use in sought))).alias(*_SOUGHT)
+    counts = (
+        totals.select("*", uses)
+        .where(F.col("source_key") == F.col("key"))
+        .select("mapping_name", "feed_id", "field_name", "source_key", *_COUNTS, "example_value")
     )
     verdict = (
         F.when(F.col("n_with_key") > 0, "found")
@@ -55,3 +61,18 @@ def check_mappings(files: DataFrame, mappings: Mapping[str, Mapping[str, str]])
     lacking = report.rows.where(is_fatal).select("feed_id", *_SOUGHT)
     report_rows(log, report.stats["n_fatal"], "required keys occur nowhere in their feed", lacking)
     return report.rows
+
+
+def _page_summary(key: Column) -> Column:
+    """How many of a page's ``records`` have ``key``, and their lowest value for it."""
+
+    def probe(aspect: str) -> Callable[[Column], Column]:
+        return lambda record: probe_key(record, key)[aspect]
+
+    return F.struct(
+        key.alias("key"),
+        F.array_size("records").alias("n_records"),
+        F.array_size(F.filter("records", probe("has_key"))).alias("n_with_key"),
+        F.array_size(F.filter("records", probe("is_filled"))).alias("n_filled"),
+        F.array_min(F.transform("records", probe("text"))).alias("example_value"),
+    )

@@ -9,9 +9,10 @@ from assaylake.operators import similarity
 from assaylake.operators.calibration import assay_bias
 from assaylake.operators.profile import column_profile
 from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
+from assaylake.plans.mappings import check_mappings
 from assaylake.scratch import Staged
 from tests.expectations import check_bias, check_target_suggestions
-from tests.helpers import activity, dicts, silver, tuples, work_of
+from tests.helpers import activity, dicts, page, silver, tuples, work_of
 
 TASK_ROWS = 500
 
@@ -142,3 +143,19 @@ def test_assays_are_calibrated_in_tasks_of_bounded_size(small_tasks):
         factors = dicts(assay_bias(rows))
     check_bias(factors, dicts(rows))
     assert work.task_rows <= 3 * TASK_ROWS
+
+
+def test_checking_a_mapping_takes_no_more_memory_for_longer_pages(spark):
+    def task_bytes(n_records):
+        body = page(*[{"activity_id": 1, "comment": "made up " * 500}] * n_records)
+        files = spark.range(0, 20, 1, 1).select(
+            F.col("id").alias("feed_id"),
+            F.lit("page_1.json").alias("file_name"),
+            F.when(F.col("id") >= 0, body).alias("body"),
+        )
+        with work_of(spark) as work:
+            report = check_mappings(files, {"default": {}}).where("verdict = 'found'")
+        assert tuples(report, "n_filled", "example_value") == [(n_records, "1")] * 20
+        return work.task_bytes
+
+    assert task_bytes(200) <= task_bytes(1)
