@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.models import suggestions
 from assaylake.models.units import UnitModel
 from assaylake.operators import similarity
+from assaylake.operators.assay_network import agreement
 from assaylake.operators.calibration import assay_bias
 from assaylake.operators.profile import column_profile
 from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
@@ -159,3 +160,10 @@ def test_checking_a_mapping_takes_no_more_memory_for_longer_pages(spark):
         return work.task_bytes
 
     assert task_bytes(200) <= task_bytes(1)
+
+
+def test_agreement_is_measured_in_tasks_of_bounded_size(small_tasks):
+    with work_of(small_tasks) as work:
+        compared = tuples(agreement(read_twice(small_tasks)).drop("assay_id"))
+    assert compared == [(400, 5.0, 7.0, 400)] * 10 + [(400, 7.0, 5.0, 400)] * 10
+    assert work.task_rows <= 2 * TASK_ROWS
