@@ -27,7 +27,8 @@ def with_group_totals(
     ordinary, heavy = hot.separate(rows) if hot else (rows, None)
     group = Window.partitionBy(*keys)
     windows = {name: total.over(group) for name, total in totals.items()}
-    windowed = condense(in_bounded_tasks(ordinary, keys, hot.n_rows)).withColumns(windows)
+    shuffled = in_bounded_tasks(ordinary, keys, hot.n_rows, hot.n_partitions)
+    windowed = condense(shuffled).withColumns(windows)
     if not hot:
         return windowed
     heavy = condense(heavy)

@@ -7,6 +7,7 @@ Spark chooses broadcasts by file size, but repeated text can decode to thousands
 So a lookup is broadcast here only once its decoded size is known, and shuffled otherwise.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -151,13 +152,16 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: float = 0) -> DataFrame
     return rows.repartition(max(at_least, tasks_for(rows.sparkSession, n_rows)), *keys)
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], n_rows: float, n_senders: float = math.inf
+) -> DataFrame:
     """Shuffle about ``n_rows`` by ``keys``, into tasks whose number grows rather than their size.
 
     Spark's own choice stops at the session's shuffle partitions and goes by compressed bytes, which
-    say little about the memory that sorting or grouping takes.
+    say little about the memory that sorting or grouping takes. With ``n_senders``, an estimate of
+    the partitions of ``rows``, the memory of the tasks that send them counts too.
     """
-    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    n_tasks = tasks_for(rows.sparkSession, n_rows, n_senders)
     return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)
 
 

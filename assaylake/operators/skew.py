@@ -27,6 +27,11 @@ _TABLE_CELLS = 2**19
 _PROBES_PER_HOT_KEY = 200
 _SPLIT_BASE = 8.0
 
+_STREAMED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+_DEFAULT_STREAMED_TASKS = 200
+# Grouping and then sorting a row takes about this many times the memory of merely holding it.
+_GROUPING_COST = 4
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is hot in this session."""
@@ -38,10 +43,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def tasks_for(spark: SparkSession, n_rows: float) -> int:
-    """The number of tasks that hold ``n_rows``: 1, or whole waves over the session's cores."""
+def tasks_for(spark: SparkSession, n_rows: float, n_senders: float = math.inf) -> int:
+    """The number of tasks that hold ``n_rows``: 1, or whole waves over the session's cores.
+
+    Spark streams a shuffle to only so many tasks; for more, each sender first holds all its rows.
+    If ``n_senders`` are so few that they would then be the largest tasks, the number stops there.
+    """
     n_tasks, cores = n_rows / task_rows(spark), spark.sparkContext.defaultParallelism
-    return min(math.ceil(n_tasks / cores) * cores, MAX_TASKS) if n_tasks > 1 else 1
+    wanted = min(math.ceil(n_tasks / cores) * cores, MAX_TASKS) if n_tasks > 1 else 1
+    streamed = int(spark.conf.get(_STREAMED_TASKS_SETTING, str(_DEFAULT_STREAMED_TASKS)))
+    return min(wanted, streamed) if n_senders * _GROUPING_COST < streamed else wanted
 
 
 class HotKeys:
@@ -74,6 +85,11 @@ class HotKeys:
         """An estimate of all rows, hot or not; 0 if they are too few for a hot key."""
         return sum(key.size for key in self._largest if key.fingerprint is None)
 
+    @property
+    def n_partitions(self) -> float:
+        """An estimate of the partitions that the rows lie in; infinite if ``n_rows`` is 0."""
+        return max((key.last_partition + 1 for key in self._largest), default=math.inf)
+
     def with_splits(self, rows: DataFrame, name: str) -> DataFrame:
         """Add into how many parts to split each row's key: 1, or a power of 8 that fits its size.
 
@@ -127,11 +143,15 @@ class HotKeys:
         return Staged(cells, size=F.sum("size"))
 
     def _estimates(self) -> DataFrame:
-        """``(fingerprint, size, splits)`` of each hot key and, with a null one, of all rows."""
+        """``(fingerprint, size, last_partition, splits)`` per hot key; a null one is all rows."""
         fraction = min(1.0, _PROBES_PER_HOT_KEY / self._rows_per_task)
         probes = self._rows.select(*self._keys).sample(fraction, seed=0)
-        by_key = probes.select(self._fingerprint.alias("fingerprint")).rollup("fingerprint")
-        sizes = by_key.agg((F.count("*") / fraction).alias("size"))
+        placed = probes.select(
+            self._fingerprint.alias("fingerprint"), F.spark_partition_id().alias("partition")
+        )
+        sizes = placed.rollup("fingerprint").agg(
+            (F.count("*") / fraction).alias("size"), F.max("partition").alias("last_partition")
+        )
         power = F.ceil(F.log(_SPLIT_BASE, F.col("size") / self._rows_per_task))
         splits = F.least(F.pow(_SPLIT_BASE, power), F.lit(MAX_TASKS)).cast("int")
         return sizes.where(F.col("size") > self._rows_per_task).withColumn("splits", splits)

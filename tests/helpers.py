@@ -157,7 +157,8 @@ def work_of(spark):
     """Afterwards, the ``n_jobs`` that the block started and the ``rows_read`` by their scans.
 
     ``rows_shuffled`` counts over all stages. ``task_rows``, read from shuffles, and ``task_bytes``
-    of memory are those of an average task in the stage that has the most.
+    of memory are those of an average task in the stage that has the most. ``scan_bytes`` is the
+    memory of all tasks that scan.
     """
     context, work, group = spark.sparkContext, SimpleNamespace(), unique_name("measured")
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -173,6 +174,7 @@ def work_of(spark):
     runs = [store.lastStageAttempt(stage) for stage in stages]
     work.rows_read = sum(run.inputRecords() for run in runs)
     work.rows_shuffled = sum(run.shuffleWriteRecords() for run in runs)
+    work.scan_bytes = sum(run.peakExecutionMemory() for run in runs if run.inputRecords())
     sized = [(run, max(run.numTasks(), 1)) for run in runs]
     work.task_rows = max((run.shuffleReadRecords() / n for run, n in sized), default=0)
     work.task_bytes = max((run.peakExecutionMemory() / n for run, n in sized), default=0)

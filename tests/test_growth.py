@@ -8,6 +8,7 @@ from assaylake.models.units import UnitModel
 from assaylake.operators import similarity
 from assaylake.operators.assay_network import agreement
 from assaylake.operators.calibration import assay_bias
+from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.profile import column_profile
 from assaylake.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from assaylake.plans.mappings import check_mappings
@@ -28,6 +29,15 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def many_tasks(spark):
+    """A session in which 8000 rows call for 250 tasks, more than Spark streams a shuffle to."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "200")
+    session.conf.set(TASK_ROWS_SETTING, "32")
+    return session
+
+
 def generated(spark, n_rows, **fields):
     """Made-up activities, with ``fields`` computed from the row's ``id``."""
     columns = {name: F.lit(value) for name, value in activity().items()}
@@ -167,3 +177,17 @@ def test_agreement_is_measured_in_tasks_of_bounded_size(small_tasks):
         compared = tuples(agreement(read_twice(small_tasks)).drop("assay_id"))
     assert compared == [(400, 5.0, 7.0, 400)] * 10 + [(400, 7.0, 5.0, 400)] * 10
     assert work.task_rows <= 2 * TASK_ROWS
+
+
+def test_agreement_does_not_hold_the_rows_of_a_large_file_while_scanning_it(many_tasks):
+    result = agreement(read_twice(many_tasks)).drop("assay_id")
+    with work_of(many_tasks) as work:
+        compared = tuples(result)
+    assert compared == [(400, 5.0, 7.0, 400)] * 10 + [(400, 7.0, 5.0, 400)] * 10
+    assert (work.rows_read, work.scan_bytes) == (8000, 0)
+
+
+@pytest.mark.parametrize(("n_partitions", "min_tasks"), [(2, 200), (60, 250)])
+def test_group_totals_of_many_rows_keep_many_tasks(many_tasks, n_partitions, min_tasks):
+    rows = many_tasks.range(0, 8000, 1, n_partitions)
+    assert with_group_totals(rows, ["id"], {"n": F.count("*")}).rdd.getNumPartitions() >= min_tasks
