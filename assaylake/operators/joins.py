Compare a large merge with Silver once when refreshing Gold

Symptom: refresh_gold_incrementally read 41.3 million rows for 5.2 million rows of input.
Evidence: After the merge, stored Silver was scanned five times: to find replaced rows, to find the rows of touched pairs, and for three hot-key estimates, one of which ran a whole join again. The merged rows were scanned six times.
Fix: When a merge is too large to filter by or to broadcast, join it to the earlier measurements once and stage the narrow result; touched pairs and their current rows both come from there. Smaller merges still seek their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1596 -> 950 s, shuffle 5.12 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 554 -> 403 MB; at 6 GB of input CPU 6419 -> 4742 s, shuffle 32.29 -> 30.76 GB, spill 0.00 -> 0.00 GB, read 25.99 -> 19.32 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 822 -> 541 MB; with hot keys, at 1 GB of input CPU 1460 -> 1239 s, shuffle 5.23 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.40 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 554 -> 373 MB.

@@ -146,6 +146,12 @@ def could_match(wanted: DataFrame, column: str) -> Column:
     return is_listed | F.col(column).isNull() if None in values else is_listed
 
 
+def needs_full_shuffle(wanted: DataFrame, n_wanted: int) -> bool:
+    """Whether ``n_wanted`` different keys are too many for ``could_match`` and to broadcast."""
+    limit = wanted.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return n_wanted > _MAX_FILTER_VALUES and _decoded_bytes(wanted, n_wanted) > limit
+
+
 def spread(rows: DataFrame, keys: Sequence[str], n_rows: float = 0) -> DataFrame:
     """Shuffle by ``keys`` into tasks that Spark will not merge, ahead of work that expands rows."""
     at_least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Building the Gold table in full, and keeping one current from Silver's changes."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.activities import is_measured_as
 from assaylake.operators.gold import gold_measurements, gold_summary, summarise_pairs
-from assaylake.operators.joins import could_match, equi_join, lookup_join
+from assaylake.operators.joins import could_match, equi_join, lookup_join, needs_full_shuffle
 from assaylake.operators.quality import check_gold
 from assaylake.operators.records import label
 from assaylake.schemas import PAIR
 from assaylake.scratch import Staged
 from assaylake.sources.catalog import NamedTable
-from assaylake.sources.versioned import DELETED, Layout, Version, VersionedTable
+from assaylake.sources.versioned import DELETED, Layout, RowFilter, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -85,25 +86,69 @@ def _rebuild(silver: VersionedTable, gold: VersionedTable, version: Version) ->
 
 
 def _refresh_touched_pairs(silver: VersionedTable, gold: VersionedTable, version: Version) -> None:
-    """Recompute, not adjust: neither a distinct count nor a sum with NaN in it can be undone."""
+    """A small merge seeks its rows in Silver, by activity and then by pair.
+
+    For a large one each search would shuffle all measurements, so those are read and compared
+    with the changes only once.
+    """
     version_no = version.version_no
     changes = silver.changes(version_no)
-    replaced = _measurements_of(changes.select("activity_id"), silver, version_no - 1)
-    pairs = replaced.select(*PAIR).unionByName(gold_measurements(changes).select(*PAIR))
-    with Staged(pairs.distinct()) as touched:
-        fresh = _summarise_like(gold, _measurements_of(touched.rows, silver, version_no))
+    ids = changes.select("activity_id")
+    if needs_full_shuffle(ids, version.n_rows):
+        earlier = silver.read(version_no - 1, lambda rows: rows.where(is_measured_as()))
+        with Staged(_before_and_after(earlier, changes)) as both:
+            changed, current = both.rows.where("is_changed"), both.rows.where("is_current")
+            _recompute(gold, version, changed, lambda pairs: _matching(pairs)(current))
+    else:
+        replaced = _measurements_of(ids, silver, version_no - 1)
+        changed = replaced.select(*PAIR).unionByName(gold_measurements(changes).select(*PAIR))
+        _recompute(
+            gold, version, changed, lambda pairs: _measurements_of(pairs, silver, version_no)
+        )
+
+
+def _before_and_after(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """The measurements on both sides of a merge.
+
+    ``is_changed`` marks those that it took away or brought, and ``is_current`` those that it left.
+    """
+    ids = changes.select("activity_id", F.lit(True).alias("is_changed"))
+    old = lookup_join(gold_measurements(earlier), ids, ["activity_id"], "left", null_safe=True)
+    old = old.fillna({"is_changed": False}).withColumn("is_current", ~F.col("is_changed"))
+    new = changes.where(is_measured_as()).withColumns(
+        {"is_changed": F.lit(True), "is_current": ~F.col(DELETED)}
+    )
+    return old.unionByName(new.select(*old.columns)).drop("activity_id")
+
+
+def _recompute(
+    gold: VersionedTable,
+    version: Version,
+    changed: DataFrame,
+    measurements_of: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge into Gold the pairs of the ``changed`` rows, summarised from ``measurements_of`` them.
+
+    Recompute, not adjust: neither a distinct count nor a sum with NaN in it can be undone.
+    """
+    with Staged(changed.select(*PAIR).distinct()) as touched:
+        fresh = _summarise_like(gold, measurements_of(touched.rows))
         updates = equi_join(touched.rows, fresh.hint("merge"), PAIR, "left", null_safe=True)
         is_emptied = F.col("count_distinct_mol_id").isNull()
         gold.merge(updates.withColumn(DELETED, is_emptied), PAIR, version)
-    log.info("Silver version %d changed %d pairs of Gold", version_no, touched.n_rows)
+    log.info("Silver version %d changed %d pairs of Gold", version.version_no, touched.n_rows)
 
 
 def _measurements_of(wanted: DataFrame, silver: VersionedTable, version_no: int) -> DataFrame:
     """The rows of a Silver version that reach Gold and match a row of ``wanted``."""
+    keep = _matching(wanted)
+    return silver.read(version_no, lambda rows: keep(rows.where(is_measured_as())))
+
+
+def _matching(wanted: DataFrame) -> RowFilter:
     is_near = could_match(wanted, wanted.columns[0])
 
     def keep(rows: DataFrame) -> DataFrame:
-        in_gold = rows.where(is_measured_as() & is_near)
-        return lookup_join(in_gold, wanted, wanted.columns, "left_semi", null_safe=True)
+        return lookup_join(rows.where(is_near), wanted, wanted.columns, "left_semi", null_safe=True)
 
-    return silver.read(version_no, keep)
+    return keep

@@ -1,6 +1,7 @@
 """Gold in full, Gold kept current, and the whole chain that leads to it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaylake.operators import molecule_lists
 from assaylake.operators.gold import gold_summary, sort_by_potency
@@ -18,14 +19,17 @@ from tests.helpers import (
     NAN,
     Stop,
     activity,
+    assert_same_rows,
     call,
     delivery,
+    dicts,
     frame,
     page,
     record,
     silver,
     stop,
     tuples,
+    work_of,
 )
 
 
@@ -86,6 +90,59 @@ def test_a_refresh_writes_only_touched_pairs_and_can_be_repeated(spark, folder):
     assert written == [(None, False), ("emptied", True), ("new", False)]
 
 
+def test_a_large_merge_does_not_search_stored_silver_again_and_again(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = [
+        activity(n, assay_id=f"A{n % 2000}", standard_type="KI" if n % 11 else "IC50")
+        for n in range(40_000)
+    ]
+    table, gold = (VersionedTable(session, f"{folder}/{name}") for name in ("silver", "gold"))
+    table.overwrite(silver(session, stored))
+    refresh_gold(table, gold)
+    corrected = [row | {"standard_value": 30.0} for row in stored[:2000]]
+    table.merge(silver(session, corrected), ["activity_id"])
+
+    with work_of(session) as work:
+        refreshed = refresh_gold(table, gold).drop("n_activities")
+    assert work.rows_read < 3 * len(stored)
+    assert tuples(refreshed) == tuples(gold_summary(table.read(), list_molecules=False))
+
+
+@pytest.mark.parametrize("list_molecules", [False, True])
+def test_large_merges_of_odd_rows_equal_a_rebuild(
+    crowded_spark, folder, monkeypatch, list_molecules
+):
+    monkeypatch.setattr("assaylake.operators.joins._MAX_FILTER_VALUES", 0)
+    stored = [
+        *[activity(1, assay_id="untouched")] * 2,
+        *(activity(2, assay_id=f"repeated {n % 2}", molecule_id=f"M{n}") for n in range(8)),
+        *(activity(None, assay_id="repeated 0", standard_value=float(n)) for n in range(8)),
+        activity(3, assay_id=None, standard_value=NAN),
+        activity(4, assay_id=None, molecule_id=None),
+        activity(5, assay_id="deleted"),
+        activity(6, assay_id="", target_id=None),
+        activity(7, assay_id="entered", standard_units="uM"),
+    ]
+    first = [activity(2), activity(3, assay_id=None), activity(5), activity(7, assay_id="entered")]
+    second = [activity(None), activity(2, standard_value=NAN), activity(6, standard_value=None)]
+    table, gold = (VersionedTable(crowded_spark, f"{folder}/{name}") for name in ("silver", "gold"))
+    source = table.overwrite(silver(crowded_spark, stored))
+    gold.overwrite(gold_summary(table.read(), list_molecules), source)
+
+    for rows, touched in (
+        (first, [None, "A1", "deleted", "entered", "repeated 0", "repeated 1"]),
+        (second, ["", "A1", "repeated 0"]),
+        ([activity(8, standard_type="KI")], []),
+    ):
+        changes = silver(crowded_spark, rows)
+        is_deleted = F.col("activity_id").eqNullSafe(5)
+        version = table.merge(changes.withColumn(DELETED, is_deleted), ["activity_id"])
+        rebuilt = gold_summary(silver(crowded_spark, dicts(table.read())), list_molecules)
+        assert_same_rows(dicts(refresh_gold(table, gold)), dicts(rebuilt))
+        assert tuples(gold.changes(version.version_no), "assay_id") == list(zip(touched))
+
+
 @pytest.mark.parametrize("n_publications", [1, 2])
 def test_published_gold_can_be_refreshed_lists_included(spark, folder, n_publications):
     labelled, gold = (NamedTable(spark, unique_name(n), f"{folder}/{n}") for n in ("in", "out"))
