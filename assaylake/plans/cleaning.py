@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaylake.functions.activities import lacks_required
 from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.quality import count_violations
+from assaylake.operators.skew import HotKeys
 from assaylake.plans.reporting import DataQualityError
 from assaylake.schemas import ACTIVITY_FIELDS
 from assaylake.scratch import Staged, run_together
@@ -32,7 +33,8 @@ def clean_silver(silver: DataFrame, output: str) -> Cleaned:
     for every row of ``silver``.
     """
     is_kept, n_copies = F.col("disposition") == "kept", F.sum("n_copies")
-    with Staged(_dispositions(silver)) as judged:
+    source = Observation()
+    with Staged(_dispositions(silver, source), split_by="disposition") as judged:
         good, bad = judged.rows.where(is_kept).drop("disposition"), judged.rows.where(~is_kept)
         kept, aside = run_together(
             silver.sparkSession,
@@ -42,20 +44,26 @@ def clean_silver(silver: DataFrame, output: str) -> Cleaned:
     checks = {"missing_required": lacks_required()}
     faults = dict(count_violations(kept.rows, checks, unique_key="activity_id").collect())
     n_saved = sum(table.stats["n_copies"] or 0 for table in (kept, aside))
-    faults["unaccounted_rows"] = silver.count() - n_saved
+    # An empty scan reports no count and a repeated task reports twice, so in doubt count again.
+    is_whole = n_saved > 0 and n_saved == source.get["n_rows"]
+    faults["unaccounted_rows"] = 0 if is_whole else silver.count() - n_saved
     if any(faults.values()):
         raise DataQualityError(f"the cleaned table is not sound: {faults}")
     log.info("kept %d rows and set %d aside", kept.n_rows, aside.n_rows)
     return Cleaned(kept.rows, aside.rows)
 
 
-def _dispositions(silver: DataFrame) -> DataFrame:
-    """Where complete rows disagree about an id, none wins, however often it is stored."""
+def _dispositions(silver: DataFrame, source: Observation) -> DataFrame:
+    """Where complete rows disagree about an id, none wins, however often it is stored.
+
+    ``source`` gets the ``n_rows`` of ``silver``, counted as the result reads them.
+    """
     counted = with_group_totals(
-        silver.select(*ACTIVITY_FIELDS),
+        silver.select(*ACTIVITY_FIELDS).observe(source, F.count("*").alias("n_rows")),
         ["activity_id"],
         {"n_versions": F.count_if(~lacks_required())},
         lambda rows: rows.groupBy(*ACTIVITY_FIELDS).agg(F.count("*").alias("n_copies")),
+        hot=HotKeys(silver, ["activity_id"]),
     )
     disposition = (
         F.when(lacks_required(), "missing_required")

Read fewer rows when cleaning stored Silver

Symptom: clean_stored_silver read 27.9 million rows for a table of 4 million.
Evidence: The cleaned table and the quarantine each scanned all judged rows, although the quarantine takes only 26,665 of them, and the source was scanned once more just to count it.
Fix: Stage the judged rows in one folder per disposition, without a sort, so that each table reads only its own rows, and count the source while it is read for judging. A separate count still decides when that one is missing or disagrees.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 687 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.00 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6248 -> 4506 s, shuffle 15.25 -> 15.25 GB, spill 1.85 -> 1.85 GB, read 30.20 -> 23.52 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1377 -> 907 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.00 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -20,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from assaylake import filesystem
-from assaylake.sources.datasets import save_parquet
+from assaylake.sources.datasets import save_parquet, save_split
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -81,12 +81,17 @@ class Staged:
 
     ``metrics`` are aggregates measured during the write; they end up in ``stats``, beside
     ``n_rows``. Used as a context manager, the folder is removed on exit.
+
+    ``split_by`` names a column with few values. A filter on it then reads only the rows it keeps.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, split_by: str | None = None, **metrics: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "staged")
-        saved = save_parquet(rows, self._folder, **metrics)
+        if split_by:
+            saved = save_split(rows, self._folder, split_by, **metrics)
+        else:
+            saved = save_parquet(rows, self._folder, **metrics)
         self.rows, self.stats, self.n_rows = saved.rows, saved.stats, saved.n_rows
 
     def discard(self) -> None:

@@ -15,6 +15,9 @@ Schema = StructType | str
 
 _WRITERS_PER_FOLDER = 8
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -99,6 +102,24 @@ def save_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def save_split(rows: DataFrame, path: str, column: str, **metrics: Column) -> Saved:
+    """Like ``save_parquet``, with one folder for each of the few values of ``column``.
+
+    The rows are neither shuffled nor sorted: a task keeps a file open in each folder. Spark offers
+    that only as a setting of the session, which is put back after the write.
+    """
+    spark = rows.sparkSession
+    observed, observation = _observed(rows, metrics)
+    writer = observed.write.option("partitionOverwriteMode", "static")
+    usual = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+    try:
+        writer.parquet(path, mode="overwrite", partitionBy=column)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual)
+    return Saved(read_parquet(spark, path, rows.schema), observation.get)
+
+
 def save_json_lines(rows: DataFrame, path: str) -> Saved:
     """Replace a JSON Lines dataset, with nulls written out."""
     observed, observation = _observed(rows, {})
