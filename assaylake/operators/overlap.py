@@ -18,6 +18,7 @@ from assaylake.functions.activities import all_present, is_active
 from assaylake.operators.group_totals import with_group_totals
 from assaylake.operators.joins import blocked_join, lookup_join
 from assaylake.operators.ordered import first_per_group
+from assaylake.operators.skew import HotKeys
 from assaylake.scratch import Staged
 
 _MEMBER = ["target_id", "molecule_id"]
@@ -29,11 +30,12 @@ def active_overlap(activities: DataFrame, min_shared: int = 3) -> DataFrame:
     hits = activities.where(is_active() & all_present(*_MEMBER)).select(*_MEMBER)
     actives = Staged(weigh_profiles(with_profiles(hits, lambda rows: rows.distinct()))).rows
     pairs = shared_molecules(actives, actives, min_shared, F.col("target_a") < F.col("target_b"))
-    sizes = actives.groupBy("target_id").sum("weight")
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, sizes.toDF(f"target_{side}", f"n_{side}"), [f"target_{side}"])
+    sizes = Staged(actives.groupBy("target_id").agg(F.sum("weight").alias("n_active"))).rows
+    sized = pairs
+    for target, size in zip(_TARGETS, ("n_a", "n_b")):
+        sized = lookup_join(sized, sizes.toDF(target, size), [target], hot=HotKeys(pairs, [target]))
     union = F.col("n_a") + F.col("n_b") - F.col("n_shared")
-    return pairs.withColumn("jaccard", F.col("n_shared") / union)
+    return sized.withColumn("jaccard", F.col("n_shared") / union)
 
 
 def with_profiles(
@@ -65,10 +67,6 @@ def shared_molecules(
     ``sums`` add up values from the rows of ``seconds`` over the shared molecules.
     """
     sums = {name: value * F.col("weight") for name, value in {"n_shared": 1, **sums}.items()}
-
-    def summed(matches: DataFrame) -> DataFrame:
-        return matches.groupBy(*_TARGETS).agg(*(F.sum(name).alias(name) for name in sums))
-
     shareable = F.col("n_targets") > 1
     seconds = seconds.where(shareable).withColumnRenamed("target_id", "target_b")
     firsts = firsts.where(shareable).select(
@@ -78,11 +76,39 @@ def shared_molecules(
     leaders = first_per_group(light, ["target_a"], by_spread, min_shared - 1, "place")
     spared = F.sum("weight").over(Window.partitionBy("target_a").orderBy("place"))
     leaders = leaders.withColumn("spared", spared).where(F.col("spared") < min_shared)
-    with Staged(leaders.select("target_a", "profile")) as widespread:
-        rare = firsts.drop("weight").join(widespread.rows, widespread.rows.columns, "left_anti")
+    with Staged(leaders.select("target_a", "profile", "place")) as widespread:
+        rare = firsts.drop("weight").join(widespread.rows, ["target_a", "profile"], "left_anti")
         matches = blocked_join(rare, seconds, "profile", "n_targets", "target_a").where(wanted)
-        with Staged(summed(matches.withColumns(sums))) as proposed:
-            probes = lookup_join(proposed.rows.select(*_TARGETS), widespread.rows, ["target_a"])
-            confirmed = lookup_join(probes, seconds, ["target_b", "profile"]).withColumns(sums)
-            pairs = summed(proposed.rows.unionByName(confirmed.select(*proposed.rows.columns)))
-            return Staged(pairs.where(F.col("n_shared") >= min_shared)).rows
+        summed = matches.groupBy(*_TARGETS).agg(*(F.sum(sums[name]).alias(name) for name in sums))
+        profiles = widespread.rows.select("profile").distinct()
+        terms = seconds.withColumns(sums).select("target_b", "profile", *sums)
+        with (
+            Staged(summed) as proposed,
+            Staged(lookup_join(terms, profiles, ["profile"], "left_semi")) as held,
+        ):
+            pairs = _add_widespread(proposed.rows, widespread.rows, held.rows, min_shared)
+            return Staged(pairs).rows
+
+
+def _add_widespread(
+    proposed: DataFrame, widespread: DataFrame, held: DataFrame, min_shared: int
+) -> DataFrame:
+    """Complete the sums of the ``proposed`` pairs, and keep those that reach ``min_shared``.
+
+    Each ``widespread`` profile of ``target_a`` is looked up in turn among those ``held`` by
+    ``target_b``, so a pair stays one row and is never grouped again. Together they weigh less than
+    ``min_shared``: a pair that has no more than ``n`` in common after ``n`` of them is out.
+    """
+    sums = proposed.drop(*_TARGETS).columns
+    held = held.withColumnsRenamed({name: f"more_{name}" for name in sums})
+    added = {
+        name: F.coalesce(F.col(name) + F.col(f"more_{name}"), name, f"more_{name}") for name in sums
+    }
+    hot_a, hot_b = (HotKeys(proposed, [target]) for target in _TARGETS)
+    pairs = proposed
+    for place in range(1, min_shared):
+        profiles = widespread.where(F.col("place") == place).drop("place")
+        probes = lookup_join(pairs, profiles, ["target_a"], "left", hot=hot_a)
+        found = lookup_join(probes, held, ["target_b", "profile"], "left", hot=hot_b)
+        pairs = found.withColumns(added).select(*proposed.columns).where(F.col("n_shared") > place)
+    return pairs

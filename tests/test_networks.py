@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from assaylake.operators.similarity import similar_assays
 from assaylake.operators.skew import HOT_KEY_SETTING
 from assaylake.operators.union_find import lowest_reachable
 from tests.expectations import grouped
-from tests.helpers import activity, dicts, frame, silver, tuples, work_of
+from tests.helpers import NAN, activity, dicts, frame, silver, tuples, work_of
 
 NODES = st.integers(0, 30)
 
@@ -93,6 +94,44 @@ def test_control_molecules_count_towards_an_overlap_but_make_none_alone(spark):
     assert tuples(overlaps) == [("T000", "T299", 3, 3, 4, 0.75)]
 
 
+def overlaps_of(sets, min_shared):
+    return [
+        (a, b, n_shared, len(sets[a]), len(sets[b]), n_shared / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if (n_shared := len(sets[a] & sets[b])) >= min_shared
+    ]
+
+
+@pytest.mark.parametrize(
+    ("session", "min_shared"), [("spark", 1), ("spark", 3), ("spark", 12), ("crowded_spark", 3)]
+)
+def test_overlaps_of_odd_rows_equal_a_comparison_of_all_pairs(request, session, min_shared):
+    chance, molecules = random.Random(5), ["", *(f"M{n}" for n in range(24))]
+    targets = ["", *(f"T{n}" for n in range(20))]
+    sets = {name: set(chance.sample(molecules, size)) for size, name in enumerate(targets, 1)}
+    for name in targets[::3] + targets[1::3]:
+        sets[name] |= {"twin 1", "twin 2", f"only on {name}"}
+    rows = [activity(target_id=name, molecule_id=m) for name in sets for m in sorted(sets[name])]
+    ignored = [
+        *(activity(target_id=None, molecule_id=name) for name in molecules),
+        *(activity(target_id=name, molecule_id=None) for name in targets),
+        *(activity(target_id=name, potency_value=v) for name in targets for v in (None, NAN, 5.9)),
+    ]
+    activities = silver(request.getfixturevalue(session), rows + rows[::2] + ignored)
+    assert tuples(active_overlap(activities, min_shared)) == overlaps_of(sets, min_shared) != []
+
+
+def test_pairs_of_targets_are_shuffled_once_where_their_lookups_are_small(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    chance, molecules = random.Random(5), [f"M{n}" for n in range(12)]
+    sets = {f"T{n}": set(chance.sample(molecules, 8)) for n in range(200)}
+    with work_of(session) as work:
+        overlaps = tuples(active_overlap(measured(session, "target_id", sets)))
+    assert overlaps == overlaps_of(sets, 3)
+    assert work.rows_shuffled < 1.5 * len(overlaps)
+
+
 def test_the_pairs_of_many_equal_assays_come_from_many_tasks(spark):
     rows = [activity(assay_id=f"A{n}", molecule_id=f"M{m}") for n in range(1500) for m in range(10)]
     by_task = similar_assays(silver(spark, rows)).select(F.spark_partition_id().alias("task"))
